@@ -1,17 +1,16 @@
 """How long transfers and whole runs take, learnt from finished ones."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakehaul import storage
 from lakehaul.defaults import MIB
 from lakehaul.functions.times import seconds_between
-from lakehaul.models.features import fit_hashed, hour_of_day
+from lakehaul.models.features import fit_and_save, hashed, hour_of_day
 from lakehaul.operators.ledger import with_session
 from lakehaul.operators.runs import distinct_results, newly_sent_bytes
 from lakehaul.operators.statistics import fit_line
+from lakehaul.storage import single_row
 
 # A first guess at a link, which the run model then corrects for each endpoint.
 _GUESSED_SECONDS_PER_FILE = 0.1
@@ -50,29 +49,26 @@ def timed_runs(results: DataFrame, session_jobs: DataFrame) -> DataFrame:
     return with_session(runs.where("actual_s > 0"), session_jobs, "endpoint", "concurrency")
 
 
-def train_run_time_model(runs: DataFrame) -> PipelineModel:
-    """Fit a ridge regression on the logarithm of how far runs were from a first guess.
+def train_run_time_model(runs: DataFrame, path: str) -> LinearRegressionModel:
+    """Fit a ridge regression on the logarithm of how far runs were from a first guess, and save it.
 
     Without history the model makes no correction, and so predicts the guess.
     """
-    examples = runs.withColumns(_features()).select(
-        *_features(), F.log(F.col("actual_s") / _guessed_seconds()).alias("label")
+    features = _features()
+    examples = runs.withColumns(features).select(
+        *features, F.log(F.col("actual_s") / _guessed_seconds()).alias("label")
     )
-    prior = storage.single_row(runs.sparkSession, label=0.0)
-    examples, seen = storage.observe(
-        examples.unionByName(prior, allowMissingColumns=True), rows=F.count("*")
-    )
-    examples = storage.materialize(examples)
-    regression = LinearRegression(
-        regParam=1 / seen.get["rows"], standardization=False, solver="l-bfgs", tol=1e-4
-    )
-    return fit_hashed(examples, regression)
+    prior = single_row(runs.sparkSession, label=0.0)
+    smoothed = examples.unionByName(prior, allowMissingColumns=True)
+    return fit_and_save(LinearRegression(solver="l-bfgs"), smoothed, path)
 
 
-def predict_run_time(model: PipelineModel, runs: DataFrame) -> DataFrame:
+def predict_run_time(model: LinearRegressionModel, runs: DataFrame) -> DataFrame:
     """Add ``predicted_s``, from the sizes, start time, endpoint and concurrency of each run."""
-    scored = model.transform(runs.withColumns(_features()))
-    return scored.select(*runs.columns, (_guessed_seconds() * F.exp("prediction")).alias("predicted_s"))
+    features = _features()
+    scored = model.transform(hashed(runs.withColumns(features), features))
+    predicted_s = _guessed_seconds() * F.exp("prediction")
+    return scored.select(*runs.columns, predicted_s.alias("predicted_s"))
 
 
 def _serial_seconds(files: Column | int, byte_count: str) -> Column:

@@ -1,15 +1,13 @@
 """The risk that a transfer fails, from what is known when it starts."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakehaul import storage
 from lakehaul.defaults import MIB
 from lakehaul.functions.paths import file_extension
-from lakehaul.models.features import fit_hashed, hour_of_day
+from lakehaul.models.features import fit_and_save, hashed, hour_of_day
 from lakehaul.operators.ledger import with_session
 from lakehaul.operators.runs import distinct_results
 
@@ -24,25 +22,22 @@ def transfer_attempts(results: DataFrame, session_jobs: DataFrame) -> DataFrame:
     return with_session(attempts, session_jobs, "endpoint", how="left")
 
 
-def train_failure_model(attempts: DataFrame) -> PipelineModel:
-    """Fit a logistic regression. Without history it gives every transfer even odds."""
-    examples = attempts.withColumns(_features()).select(
-        *_features(), F.col("failed").cast("double").alias("label")
+def train_failure_model(attempts: DataFrame, path: str) -> LogisticRegressionModel:
+    """Fit a logistic regression and save it. Without history it gives every transfer even odds."""
+    features = _features()
+    examples = attempts.withColumns(features).select(
+        *features, F.col("failed").cast("double").alias("label")
     )
     # One featureless example of each outcome is the usual prior, and keeps both classes present.
     prior = attempts.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label")
-    examples, seen = storage.observe(
-        examples.unionByName(prior, allowMissingColumns=True), rows=F.count("*")
-    )
-    examples = storage.materialize(examples)
-    # A penalty of this size is a unit normal prior on each weight, which fades as history grows.
-    regression = LogisticRegression(regParam=1 / seen.get["rows"], standardization=False, tol=1e-4)
-    return fit_hashed(examples, regression)
+    smoothed = examples.unionByName(prior, allowMissingColumns=True)
+    return fit_and_save(LogisticRegression(), smoothed, path)
 
 
-def score_failures(model: PipelineModel, transfers: DataFrame) -> DataFrame:
+def score_failures(model: LogisticRegressionModel, transfers: DataFrame) -> DataFrame:
     """Add ``risk``. Reads only ``endpoint``, ``local_path``, ``size_bytes`` and ``started_at``."""
-    scored = model.transform(transfers.withColumns(_features()))
+    features = _features()
+    scored = model.transform(hashed(transfers.withColumns(features), features))
     return scored.select(*transfers.columns, vector_to_array("probability")[1].alias("risk"))
 
 

@@ -1,10 +1,13 @@
 """Features and training steps that the transfer models share."""
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from collections.abc import Iterable
+
+from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakehaul import storage
 from lakehaul.functions.times import utc_clock
 
 # Hashing needs no pass to collect categories, and copes with ones that training never saw.
@@ -16,8 +19,22 @@ def hour_of_day(instant: str) -> Column:
     return F.hour(utc_clock(instant)).cast("string")
 
 
-def fit_hashed(examples: DataFrame, estimator: Estimator) -> PipelineModel:
-    """Fit ``estimator`` on ``label`` and all other columns; strings count as categories."""
+def hashed(rows: DataFrame, inputs: Iterable[str]) -> DataFrame:
+    """Add the vector ``features``. Strings count as categories, and nulls as nothing."""
+    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=HASHED_FEATURES)
+    return hasher.transform(rows)
+
+
+def fit_and_save(regression: Estimator, examples: DataFrame, path: str) -> Model:
+    """Fit a linear model of ``label`` on all other columns, save it, and return it as saved.
+
+    The penalty is a unit normal prior on each weight, which fades as the history grows.
+    """
     inputs = [name for name in examples.columns if name != "label"]
-    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASHED_FEATURES)
-    return Pipeline(stages=[hasher, estimator]).fit(examples)
+    examples, seen = storage.observe(examples, rows=F.count("*"))
+    examples = hashed(storage.materialize(examples), inputs)
+    regression.setRegParam(1 / seen.get["rows"]).setStandardization(False).setTol(1e-4)
+    model = regression.fit(examples)
+    model.save(path)
+    # A freshly fitted model holds on to its training data and session, and so cannot go to tasks.
+    return type(model).load(path)

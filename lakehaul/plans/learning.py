@@ -45,8 +45,8 @@ def predict_failures(
     results = read_table(spark, data_dir, "transfer_results")
     attempts = failure_risk.transfer_attempts(results, read_session_jobs(spark, data_dir))
     is_history = F.col("ended_at") < F.lit(split)
-    model = failure_risk.train_failure_model(attempts.where(is_history))
-    model.save(out_dir or scratch_folder(spark, "failure-model"))
+    out_dir = out_dir or scratch_folder(spark, "failure-model")
+    model = failure_risk.train_failure_model(attempts.where(is_history), out_dir)
     scored = failure_risk.score_failures(model, attempts.where(~is_history))
     return scored.select("result_id", "failed", "risk")
 
@@ -58,8 +58,8 @@ def predict_run_time(
     results = read_table(spark, data_dir, "transfer_results")
     runs = durations.timed_runs(results, read_session_jobs(spark, data_dir))
     is_history = F.col("started_at") < F.lit(split)
-    model = durations.train_run_time_model(runs.where(is_history))
-    model.save(out_dir or scratch_folder(spark, "run-time-model"))
+    out_dir = out_dir or scratch_folder(spark, "run-time-model")
+    model = durations.train_run_time_model(runs.where(is_history), out_dir)
     scored = durations.predict_run_time(model, runs.where(~is_history))
     return scored.select("run_id", "file_count", "total_bytes", "actual_s", "predicted_s")
 
