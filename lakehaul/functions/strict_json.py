@@ -6,7 +6,7 @@ remember their JSON type, and the accessors give null for any other type than th
 """
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +19,16 @@ _STRICT = {
 _SEAL = f"seal_{uuid.uuid4().hex[:12]}"
 
 
-def with_json_object(rows: DataFrame, text: str, fields: Iterable[str], into: str) -> DataFrame:
-    """Add ``into``: a struct with one variant per field, null unless ``text`` is one JSON object.
+def with_json_object(rows: DataFrame, text: str, fields: Mapping[str, str], into: str) -> DataFrame:
+    """Add ``into``: a struct of ``fields``, null unless ``text`` is exactly one JSON object.
+
+    ``fields`` gives SQL types. A ``variant`` takes any value; other types must fit, or the struct is
+    null as well.
 
     The text is parsed as the first item of a list whose second item is a seal with a random name.
     Anything after the object displaces the seal, and no input can know the name to forge it.
     """
-    members = "".join(f"`{name}` variant, " for name in fields)
+    members = "".join(f"`{name}` {sql_type}, " for name, sql_type in fields.items())
     schema = f"{_SEAL} array<struct<{members}{_SEAL} boolean>>, corrupt string"
     sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
     items = F.col(f"{into}.{_SEAL}")

@@ -93,7 +93,8 @@ def only_logs(rows: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Every line of every log, with ``is_event`` and the given event ``fields``."""
-    parsed = with_json_object(only_logs(lines), "line_text", fields, "_object")
+    any_values = dict.fromkeys(fields, "variant")
+    parsed = with_json_object(only_logs(lines), "line_text", any_values, "_object")
     event = F.col("_object")
     values = [FIELD_READERS[name](event[name]).alias(name) for name in fields]
     return parsed.select(*lines.columns, event.isNotNull().alias("is_event"), *values)

@@ -5,6 +5,8 @@ its start, the files as they were queued in key order, their outcomes as they fi
 A line has the fields of its own event type only, and leaves out those that are not known.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from lakehaul.operators.audit_events import LOG_SUFFIX
 LINE_ORDER = ["phase", "sort_us", "sort_key", "sort_id"]
 
 _START, _BENCHMARK, _QUEUED, _FINISHED, _END = range(5)
+_FILE_NAMES = {"local_path": "local_path", "s3_key": "object_key"}
 
 
 def audit_log_lines(results: DataFrame, runs: DataFrame) -> DataFrame:
@@ -36,11 +39,50 @@ def audit_log_lines(results: DataFrame, runs: DataFrame) -> DataFrame:
 
 def session_start_lines(runs: DataFrame) -> DataFrame:
     """Who sends what to where. ``user``, ``hostname``, ``platform`` and ``resume`` are optional."""
-    optional = [name for name in ("user", "hostname", "platform", "resume") if name in runs.columns]
+    unknown = {"user", "hostname", "platform", "resume"}.difference(runs.columns)
+    return _lines(runs.withColumns(dict.fromkeys(unknown, F.lit(None))), _start_text(), _START)
+
+
+def file_lines(results: DataFrame) -> DataFrame:
+    """A skip, or a start followed by a success or an error, for every result."""
+    queued = _lines(results, _queued_text(), _QUEUED, sort_key="object_key", sort_id="result_id")
+    finished = _lines(
+        _with_speed(results.where("status <> 'skipped'"), "size_bytes"),
+        _finished_text(),
+        _FINISHED,
+        sort_us="unix_micros(ended_at)",
+        sort_id="result_id",
+    )
+    return queued.unionByName(finished)
+
+
+def session_end_lines(runs: DataFrame) -> DataFrame:
+    """The closing totals of each run."""
+    return _lines(_with_speed(runs, "transferred_bytes"), _end_text(), _END)
+
+
+def benchmark_lines(runs: DataFrame) -> DataFrame:
+    """The link as measured before a run, and the time estimates that followed from it."""
     text = _event(
+        "benchmark",
+        "started_at",
+        latency_ms=_rounded("latency_ms", 1),
+        upload_mbps=_rounded("upload_mbps", 1),
+        est_time_optimistic=format_duration("optimistic_s"),
+        est_time_conservative=format_duration("conservative_s"),
+    )
+    return _lines(runs, text, _BENCHMARK)
+
+
+# These expressions take hundreds of JVM calls to build and every wave needs them, hence the caches.
+@cache
+def _start_text() -> Column:
+    return _event(
         "session_start",
         "started_at",
-        **{name: name for name in optional},
+        user="user",
+        hostname="hostname",
+        platform="platform",
         bucket="bucket_name",
         endpoint="endpoint_label",
         prefix="key_prefix",
@@ -51,53 +93,37 @@ def session_start_lines(runs: DataFrame) -> DataFrame:
         concurrency="concurrency",
         chunk_size_mb=F.floor(F.col("chunk_bytes") / MIB),
         dry_run=F.lit(False),
+        resume="resume",
     )
-    return _lines(runs, text, _START)
 
 
-def file_lines(results: DataFrame) -> DataFrame:
-    """A skip, or a start followed by a success or an error, for every result."""
-    names = {"local_path": "local_path", "s3_key": "object_key"}
-    sized = {**names, "size": "size_bytes", "size_human": format_size("size_bytes")}
-    status, began_at = F.col("status"), F.coalesce("started_at", "ended_at")
-    seconds = seconds_between(began_at, "ended_at")
-
-    skipped = _event("file_skipped", "ended_at", **names, reason=F.lit(ALREADY_STORED))
-    started = _event("file_start", began_at, **sized)
-    failed = _event("file_error", "ended_at", status=F.lit("failed"), **names, error="error_text")
+@cache
+def _queued_text() -> Column:
+    skipped = _event("file_skipped", "ended_at", **_FILE_NAMES, reason=F.lit(ALREADY_STORED))
+    started = _event("file_start", F.coalesce("started_at", "ended_at"), **_sized_file())
+    return F.when(F.col("status") == "skipped", skipped).otherwise(started)
+
+
+@cache
+def _finished_text() -> Column:
     done = _event(
         "file_done",
         "ended_at",
         status=F.lit("success"),
-        **sized,
-        elapsed_seconds=_rounded(seconds, 3),
+        **_sized_file(),
+        elapsed_seconds=_rounded("seconds", 3),
         speed_bytes_sec=_rounded("speed", 0),
         speed_human=format_speed("speed"),
     )
-    queued = _lines(
-        results,
-        F.when(status == "skipped", skipped).otherwise(started),
-        _QUEUED,
-        sort_key="object_key",
-        sort_id="result_id",
-    )
-    finished = _lines(
-        results.where(status != "skipped").withColumn("speed", transfer_rate("size_bytes", seconds)),
-        F.when(status == "done", done).otherwise(failed),
-        _FINISHED,
-        sort_us="unix_micros(ended_at)",
-        sort_id="result_id",
+    failed = _event(
+        "file_error", "ended_at", status=F.lit("failed"), **_FILE_NAMES, error="error_text"
     )
-    return queued.unionByName(finished)
+    return F.when(F.col("status") == "done", done).otherwise(failed)
 
 
-def session_end_lines(runs: DataFrame) -> DataFrame:
-    """The closing totals of each run."""
-    seconds = seconds_between("started_at", "ended_at")
-    timed = runs.withColumns(
-        {"seconds": seconds, "speed": transfer_rate("transferred_bytes", seconds)}
-    )
-    text = _event(
+@cache
+def _end_text() -> Column:
+    return _event(
         "session_end",
         "ended_at",
         completed_files="done_files",
@@ -110,20 +136,15 @@ def session_end_lines(runs: DataFrame) -> DataFrame:
         avg_speed_bytes_sec=_rounded("speed", 0),
         avg_speed_human=format_speed("speed"),
     )
-    return _lines(timed, text, _END)
 
 
-def benchmark_lines(runs: DataFrame) -> DataFrame:
-    """The link as measured before a run, and the time estimates that followed from it."""
-    text = _event(
-        "benchmark",
-        "started_at",
-        latency_ms=_rounded("latency_ms", 1),
-        upload_mbps=_rounded("upload_mbps", 1),
-        est_time_optimistic=format_duration("optimistic_s"),
-        est_time_conservative=format_duration("conservative_s"),
-    )
-    return _lines(runs, text, _BENCHMARK)
+def _sized_file() -> dict[str, ColumnOrName]:
+    return {**_FILE_NAMES, "size": "size_bytes", "size_human": format_size("size_bytes")}
+
+
+def _with_speed(rows: DataFrame, byte_count: str) -> DataFrame:
+    seconds = seconds_between(F.coalesce("started_at", "ended_at"), "ended_at")
+    return rows.withColumns({"seconds": seconds, "speed": transfer_rate(byte_count, seconds)})
 
 
 def _event(event_type: str, instant: ColumnOrName, **fields: ColumnOrName) -> Column:

@@ -9,7 +9,7 @@ from lakehaul.functions.columns import ColumnOrName, column, or_zero
 from lakehaul.functions.formatting import format_decimal, format_timestamp
 from lakehaul.functions.times import parse_timestamp
 from lakehaul.operators.audit_events import distinct_events, parse_lines
-from lakehaul.operators.joins import lookup
+from lakehaul.operators.joins import broadcast_if_small, lookup
 from lakehaul.operators.ordering import number_rows, top_rows
 
 # The viewer's label for each event type that it shows, and its text for a missing value.
@@ -98,7 +98,8 @@ def select_logs(indexed: DataFrame, selectors: Sequence[str]) -> DataFrame:
 
 def with_event_count(logs: DataFrame, lines: DataFrame) -> DataFrame:
     """Add ``event_count`` to the rows that name a log. Only those logs are parsed."""
-    wanted = lookup(lines, logs.select("log_name"), ["log_name"], "left_semi")
+    logs = broadcast_if_small(logs)
+    wanted = lookup(lines, logs, ["log_name"], "left_semi")
     counts = distinct_events(wanted, []).groupBy("log_name").agg(F.count("*").alias("event_count"))
     event_count = F.when(F.col("log_name").isNotNull(), or_zero("event_count"))
     return logs.join(counts, "log_name", "left").select(

@@ -7,6 +7,9 @@ integer ``size``, and nothing but the other :data:`ENTRY_FIELDS`. One bad entry
 and a spoilt document never fails a job.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +27,13 @@ from lakehaul.operators.ledger import progress_totals
 CHECKPOINT_SUFFIX = ".json"
 
 # The checkpoint format: the fields of a document, of an entry in its files, and of a recorded part.
-DOCUMENT_FIELDS = ("session_id", "bucket", "prefix", "created_at", "files")
+DOCUMENT_FIELDS = {
+    "session_id": "variant",
+    "bucket": "variant",
+    "prefix": "variant",
+    "created_at": "variant",
+    "files": "map<string, map<string, variant>>",
+}
 ENTRY_FIELDS = ("local_path", "s3_key", "size", "upload_id", "completed_parts", "done")
 PART_FIELDS = ("PartNumber", "ETag", "Size")
 
@@ -95,26 +104,19 @@ def cleanup_report(entries: DataFrame, uploads: DataFrame) -> DataFrame:
 
 def _parse(documents: DataFrame) -> DataFrame:
     named = documents.where(F.col("file_name").endswith(CHECKPOINT_SUFFIX))
-    document = F.col("document")
-    fields = F.struct(
-        json_string(document["session_id"]).alias("session_id"),
-        json_string(document["bucket"]).alias("bucket_name"),
-        json_string(document["prefix"]).alias("key_prefix"),
-        json_number(document["created_at"]).alias("created_s"),
-        document["files"].isNotNull().alias("has_files"),
-        document["files"].try_cast("map<string, map<string, variant>>").alias("entries"),
-    )
-    has_header = F.expr(
-        "session_id IS NOT NULL AND bucket_name IS NOT NULL"
-        " AND key_prefix IS NOT NULL AND created_s IS NOT NULL"
-    )
-    entries_valid = F.forall(F.map_values("entries"), _is_valid_entry).eqNullSafe(True)
-    # Through the generator, the entries are unpacked once for both the check and its consumers.
-    return (
-        with_json_object(named, "body", DOCUMENT_FIELDS, "document")
-        .select("file_name", F.inline(F.array(fields)))
-        .withColumn("created_at", F.col("created_s").try_cast("timestamp"))
-        .withColumn("is_valid", has_header & (~F.col("has_files") | entries_valid))
+    document, entries = F.col("document"), F.col("document.files")
+    header = {
+        "session_id": json_string(document["session_id"]),
+        "bucket_name": json_string(document["bucket"]),
+        "key_prefix": json_string(document["prefix"]),
+        "created_at": json_number(document["created_at"]).try_cast("timestamp"),
+    }
+    has_header = reduce(and_, [value.isNotNull() for value in header.values()])
+    # Both absent files and "files": null are parsed as null, but only the first is valid.
+    has_no_files = ~F.array_contains(F.json_object_keys("body"), "files")
+    has_sound_files = F.coalesce(F.forall(F.map_values(entries), _is_valid_entry), has_no_files)
+    return with_json_object(named, "body", DOCUMENT_FIELDS, "document").withColumns(
+        {**header, "entries": entries, "is_valid": has_header & has_sound_files}
     )
 
 

@@ -41,7 +41,8 @@ def route_transfers(files: DataFrame) -> DataFrame:
 
 def plan_chunks(files: DataFrame) -> DataFrame:
     """One row per multipart file and ``chunk_no``, with byte ranges that cover the file exactly."""
-    return with_ranges(route_transfers(files).where("route = 'multipart'"), _planned_numbers())
+    multipart = route_transfers(files).where("route = 'multipart'")
+    return with_ranges(multipart.withColumn("chunk_no", F.explode(_planned_numbers())))
 
 
 def missing_chunks(files: DataFrame) -> DataFrame:
@@ -49,18 +50,23 @@ def missing_chunks(files: DataFrame) -> DataFrame:
 
     ``is_gap`` marks those with a stored chunk behind them.
     """
-    stored = chunk_list("chunks")["chunk_no"]
-    missing = with_ranges(
-        files.withColumn("last_stored", F.array_max(stored)),
-        F.array_except(_planned_numbers(), stored),
+    return (
+        files.withColumn("last_stored", F.array_max("chunks.chunk_no"))
+        .withColumn("chunk_no", F.explode(missing_numbers()))
+        .transform(with_ranges)
+        .withColumn("is_gap", F.expr("coalesce(chunk_no < last_stored, false)"))
+        .drop("chunks", "last_stored")
     )
-    is_gap = F.coalesce(F.col("chunk_no") < F.col("last_stored"), F.lit(False))
-    return missing.withColumn("is_gap", is_gap).drop("chunks", "last_stored")
 
 
-def with_ranges(files: DataFrame, numbers: Column) -> DataFrame:
-    """One row per file and chunk number, with ``offset_bytes`` and ``length_bytes``."""
-    return files.withColumn("chunk_no", F.explode(numbers)).withColumns(
+def missing_numbers() -> Column:
+    """The planned chunk numbers that a file's ``chunks`` lack."""
+    return F.array_except(_planned_numbers(), chunk_list("chunks")["chunk_no"])
+
+
+def with_ranges(chunks: DataFrame) -> DataFrame:
+    """Add the ``offset_bytes`` and ``length_bytes`` of each ``chunk_no``."""
+    return chunks.withColumns(
         {
             "offset_bytes": chunk_offset("chunk_no", "chunk_bytes"),
             "length_bytes": chunk_length("chunk_no", "size_bytes", "chunk_bytes"),

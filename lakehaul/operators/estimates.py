@@ -10,6 +10,7 @@ from lakehaul.functions.times import seconds_between
 from lakehaul.operators.joins import lookup
 from lakehaul.operators.ordering import running_max, with_running
 from lakehaul.operators.runs import distinct_results
+from lakehaul.storage import materialize
 
 # Parallel transfers are assumed to help up to this many, at these shares of the measured speed.
 MAX_SPEEDUP = 4
@@ -119,7 +120,7 @@ def _with_last_benchmark(runs: DataFrame, probes: DataFrame) -> DataFrame:
     starts = runs.withColumn("at_us", F.unix_micros("started_at"))
     # A benchmark has no run id and nulls sort first, so one taken as a run begins counts for it.
     carried = with_running(
-        benchmarks.unionByName(starts, allowMissingColumns=True),
+        materialize(benchmarks.unionByName(starts, allowMissingColumns=True)),
         ["endpoint"],
         ["at_us", "run_id", "benchmark_id"],
         last=running_max("benchmark"),

@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakehaul.storage import materialize, observe
+
+# Summaries have short rows, so this many of them take a few megabytes.
+BROADCAST_ROWS = 50_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
@@ -22,6 +27,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     )
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute a summary now and, if it proves to have few rows, mark it for broadcasting.
+
+    Spark learns the size of an aggregate only after it has shuffled the other side of the join too.
+    """
+    table, seen = observe(table, rows=F.count("*"))
+    table = materialize(table)
+    return F.broadcast(table) if seen.get["rows"] <= BROADCAST_ROWS else table
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a scan with too few splits. Larger scans are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

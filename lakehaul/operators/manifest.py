@@ -62,23 +62,26 @@ def runnable_jobs(roots: DataFrame) -> DataFrame:
 def files_under_roots(entries: DataFrame, roots: DataFrame) -> DataFrame:
     """Pair each root with the files of a snapshot that a scan of it would find.
 
-    Every file offers its own path and those of its ancestors, which turns "lies below" into an
-    equi-join whose cost does not depend on the number of roots.
+    Every file offers the start of its path at each depth at which there is a root. That turns "lies
+    below" into an equi-join whose cost does not depend on the number of roots.
     """
+    roots = roots.withColumn("segments", path_depth("source_path") + 1)
     files = entries.where("kind = 'file'").select(
         F.col("entry_path").alias("local_path"),
         "size_bytes",
         "modified_at",
-        path_depth("entry_path").alias("depth"),
+        F.explode(roots.select(F.collect_set("segments")).scalar()).alias("segments"),
     )
-    offers = files.withColumn("levels_up", F.explode(F.sequence(F.lit(0), "depth"))).withColumn(
-        "source_path", path_segments("local_path", F.expr("depth + 1 - levels_up"))
+    rel_path = F.expr(
+        "if(local_path = source_path, substring_index(local_path, '/', -1),"
+        " substr(local_path, length(source_path) + 2))"
     )
     return (
-        offers.join(roots, "source_path")
-        .where("is_recursive OR levels_up <= 1")
-        .withColumn("rel_path", path_segments("local_path", F.expr("-greatest(levels_up, 1)")))
-        .drop("depth", "levels_up")
+        files.withColumn("source_path", path_segments("local_path", "segments"))
+        .join(roots, ["segments", "source_path"])
+        .withColumn("rel_path", rel_path)
+        .where("is_recursive OR NOT contains(rel_path, '/')")
+        .drop("segments")
     )
 
 
@@ -184,4 +187,4 @@ def _as_regex(spark: SparkSession, globs: Sequence[str] | Column) -> Column:
     if not globs:
         return F.lit(None).cast("string")
     # Spark does not fold the translation into a constant, so it is evaluated once here.
-    return F.lit(single_row(spark, regex=glob_regex(F.lit(list(globs)))).first()["regex"])
+    return F.lit(single_row(spark, globs=list(globs)).select(glob_regex("globs")).first()[0])

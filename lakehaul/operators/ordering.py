@@ -1,12 +1,13 @@
 """Numbering, running totals and top-k within groups, however large one group is.
 
 A plain window sends a whole group through one task, and one run, log or job can hold a large share
-of a table. :func:`with_running` therefore cuts the sort order into slices of similar size, runs the
+of a table. :func:`with_running` therefore cuts large groups into slices of similar size, runs the
 window inside each slice, and adds what the group's other slices carry into it. The cuts come from a
 sample, which decides only how the work is divided and never what the result is.
 """
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from lakehaul.functions.columns import ColumnOrName, column, or_zero
+from lakehaul.operators.joins import broadcast_if_small
 
 SLICE_ROWS_SETTING = "spark.lakehaul.sliceRows"
 DEFAULT_SLICE_ROWS = 65_536
@@ -56,12 +58,33 @@ def with_running(
 ) -> DataFrame:
     """Add running aggregates per ``group``, in ascending ``order``.
 
-    ``order`` must tell the rows of a group apart. The call runs one small job to sample the keys.
+    ``order`` must tell the rows of a group apart. The call runs a job to sample the keys, and large
+    groups are read once more for their totals, so materialise rows that are costly to compute.
     """
-    cuts, cut_count = _sample_cuts(rows, [*group, *order])
-    sliced = rows.withColumn("_slice", _count_cuts_up_to(F.struct(*group, *order), cuts, cut_count))
-    slice_key = [*group, "_slice"]
-    within = sliced.withColumns(
+    cuts = _sample_cuts(rows, group, order)
+    sliced = _with_slice_number(rows, [*group, *order], cuts)
+    in_cut_group = None
+    if cuts:
+        # One SQL list, since a Python call per value would take seconds for thousands of groups.
+        hashes = ", ".join({f"{cut['group_hash']}L": None for cut in cuts})
+        in_cut_group = F.expr(f"{_group_hash_sql(group)} IN ({hashes})")
+    return running_in_slices(sliced, group, ["_slice"], order, in_cut_group, columns).drop("_slice")
+
+
+def running_in_slices(
+    rows: DataFrame,
+    group: Sequence[str],
+    slices: Sequence[str],
+    order: Sequence[str],
+    in_cut_group: Column | None,
+    columns: Mapping[str, Running],
+) -> DataFrame:
+    """:func:`with_running` for rows that come in ``slices`` of bounded size, which sort in order.
+
+    ``in_cut_group`` holds for the rows of every group with several slices; None says there is none.
+    """
+    slice_key = [*group, *slices]
+    within = rows.withColumns(
         {
             name: spec.aggregate(spec.value).over(
                 _frame(slice_key, order, spec.reverse, spec.include_own)
@@ -69,19 +92,19 @@ def with_running(
             for name, spec in columns.items()
         }
     )
-    if cut_count == 0:
-        return within.drop("_slice")
+    if in_cut_group is None:
+        return within
 
     totals = (
-        sliced.where(_group_is_cut(group, cuts))
+        rows.where(in_cut_group)
         .groupBy(*slice_key)
         .agg(*[spec.aggregate(spec.value).alias(name) for name, spec in columns.items()])
     )
     from_other_slices = [
-        spec.aggregate(F.col(name)).over(_frame(group, ["_slice"], spec.reverse, False)).alias(name)
+        spec.aggregate(F.col(name)).over(_frame(group, slices, spec.reverse, False)).alias(name)
         for name, spec in columns.items()
     ]
-    # At most two rows per cut, whatever the size of the input, so this is safe to broadcast.
+    # Keys travel as one struct, in which nulls compare equal.
     carried = totals.select(
         F.struct(*slice_key).alias("_into"), F.struct(*from_other_slices).alias("_carried")
     )
@@ -89,9 +112,9 @@ def with_running(
         name: spec.combine(F.col(name), F.col("_carried")[name]) for name, spec in columns.items()
     }
     return (
-        within.join(F.broadcast(carried), F.struct(*slice_key) == F.col("_into"), "left")
+        within.join(broadcast_if_small(carried), F.struct(*slice_key) == F.col("_into"), "left")
         .withColumns(combined)
-        .drop("_slice", "_into", "_carried")
+        .drop("_into", "_carried")
     )
 
 
@@ -132,39 +155,38 @@ def _frame(
     return ordered.rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
 
 
-def _sample_cuts(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, int]:
-    """Pick sorted keys that divide ``rows`` evenly, as an array literal and its length.
+def _sample_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> list[dict]:
+    """Pick sorted keys that divide the large groups evenly, each with the hash of its group.
 
-    As a literal, the cuts are the same in every stage and in every retried task.
+    The cuts become literals, so they are the same in every stage and in every retried task.
     """
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    drawn = (
-        rows.select(F.struct(*keys).alias("key"), F.xxhash64(*keys).alias("draw"))
-        .where(F.pmod("draw", max(slice_rows // _KEYS_PER_CUT, 1)) == 0)
-        .withColumn("lane", F.pmod(F.hash("draw"), _SAMPLE_LANES))
-    )
-    sample = F.sort_array(F.collect_list("key"))
-    cuts = F.filter(sample, lambda _, index: (index + 1) % _KEYS_PER_CUT == 0)
-    bounded = top_rows(drawn, ["lane"], ["draw"], _EARLY_LIMIT)
-    text, count = bounded.agg(F.to_json(cuts), F.size(cuts)).first()
-    return F.from_json(F.lit(text), ArrayType(drawn.schema["key"].dataType)), count
-
-
-def _count_cuts_up_to(key: Column, cuts: Column, cut_count: int) -> Column:
-    """Binary search: how many of the sorted cuts are at or before ``key``."""
-    steps = [2**power for power in reversed(range(max(cut_count.bit_length(), 1)))]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda seen, step: F.when(F.get(cuts, seen + step - 1) <= key, seen + step).otherwise(seen),
+    keys = ", ".join([*group, *order])
+    drawn = rows.selectExpr(
+        f"named_struct('key', struct({keys}), 'group_hash', {_group_hash_sql(group)}) AS cut",
+        f"xxhash64({keys}) AS draw",
+        f"pmod(hash({keys}), {_SAMPLE_LANES}) AS lane",
+    ).where(f"draw % {max(slice_rows // _KEYS_PER_CUT, 1)} = 0")
+    sample = top_rows(drawn, ["lane"], ["draw"], _EARLY_LIMIT).selectExpr(
+        "sort_array(collect_list(cut)) AS cuts"
     )
-
-
-def _group_is_cut(group: Sequence[str], cuts: Column) -> Column:
-    """Whether a cut at either end of the row's slice falls inside the row's group."""
-    if not group:
-        return F.lit(True)
-    before, after = F.get(cuts, F.col("_slice") - 1), F.get(cuts, F.col("_slice"))
-    own = F.struct(*group)
-    groups = [F.struct(*[cut[name].alias(name) for name in group]) for cut in (before, after)]
-    return (own == groups[0]) | (own == groups[1])
+    # A key becomes a cut only if a whole slice before it belongs to its group.
+    chosen = f"""filter(cuts, (cut, place) ->
+        place % {_KEYS_PER_CUT} = 0 AND cut.group_hash = get(cuts, place - {_KEYS_PER_CUT}).group_hash)"""
+    return json.loads(sample.selectExpr(f"to_json({chosen})").first()[0])
+
+
+def _with_slice_number(rows: DataFrame, keys: Sequence[str], cuts: list[dict]) -> DataFrame:
+    """Add ``_slice``: how many cuts are at or before the row, by an unrolled binary search."""
+    keyed = rows.withColumns({"_key": F.struct(*keys), "_slice": F.lit(0)})
+    cuts_type = ArrayType(keyed.schema["_key"].dataType)
+    for level in reversed(range(len(cuts).bit_length())):
+        middles = [cut["key"] for cut in cuts[2**level - 1 :: 2 ** (level + 1)]]
+        middle = F.get(F.from_json(F.lit(json.dumps(middles)), cuts_type), "_slice")
+        is_beyond = F.when(middle <= F.col("_key"), 1).otherwise(0)
+        keyed = keyed.withColumn("_slice", F.col("_slice") * 2 + is_beyond)
+    return keyed.drop("_key")
+
+
+def _group_hash_sql(group: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(group) or 0})"

@@ -15,6 +15,7 @@ from lakehaul.operators.graphs import follow_chains
 from lakehaul.operators.joins import lookup
 from lakehaul.operators.ordering import number_rows, top_rows
 from lakehaul.operators.statistics import approx_percentiles
+from lakehaul.storage import materialize
 
 # An upload above either limit is large enough to deserve a second look before it starts.
 LARGE_FILE_COUNT = 100
@@ -64,7 +65,7 @@ def extension_breakdown(
 
 def manifest_listing(manifest: DataFrame, by: Sequence[str] = ("job_id",)) -> DataFrame:
     """Every file numbered in key order. ``in_preview`` marks those of the short report."""
-    files = manifest.select(*by, "object_key", "root_idx", "size_bytes")
+    files = materialize(manifest.select(*by, "object_key", "root_idx", "size_bytes"))
     return number_rows(files, by, ["object_key", "root_idx"]).select(
         *by,
         "position",

@@ -15,7 +15,7 @@ from lakehaul.functions.formatting import (
 )
 from lakehaul.functions.paths import parent_folder
 from lakehaul.functions.times import MICROS_PER_SECOND, seconds_between, transfer_rate, utc_clock
-from lakehaul.operators.joins import lookup
+from lakehaul.operators.joins import broadcast_if_small, lookup
 from lakehaul.operators.ledger import FILE_ID, with_session
 from lakehaul.operators.ordering import running_sum, top_rows, with_running
 from lakehaul.operators.statistics import exact_median
@@ -154,7 +154,7 @@ def peak_concurrency(results: DataFrame) -> DataFrame:
         .groupBy("run_id", F.unix_micros("instant").alias("at_us"))
         .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("starts"))
     )
-    swept = with_running(instants, ["run_id"], ["at_us"], active=running_sum("change"))
+    swept = with_running(materialize(instants), ["run_id"], ["at_us"], active=running_sum("change"))
     # A total of spans is the sum of their ends less the sum of their starts, which needs no
     # neighbouring row. Sums of epoch microseconds outgrow a bigint.
     at_us = F.col("at_us").cast("decimal(20, 0)")
@@ -189,7 +189,7 @@ def slow_transfers(
     median = "median_bytes_per_sec"
     medians = exact_median(speeds, ["bucket_name"], "bytes_per_sec", median)
     return (
-        lookup(speeds, medians, ["bucket_name"])
+        lookup(speeds, broadcast_if_small(medians), ["bucket_name"])
         .where(F.col("bytes_per_sec") < F.col(median) * share)
         .select("result_id", "run_id", "bucket_name", "object_key", "bytes_per_sec", median)
     )

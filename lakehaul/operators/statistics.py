@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakehaul.operators.joins import lookup
+from lakehaul.operators.joins import broadcast_if_small, lookup
 from lakehaul.operators.ordering import running_sum, with_running
+from lakehaul.storage import materialize
 
 # A percentile is off by at most one part in this many of its group's rows.
 PERCENTILE_ACCURACY = 2000
@@ -53,13 +54,14 @@ def fit_line(points: DataFrame, group: Sequence[str]) -> DataFrame:
     The last three are null if all ``x`` are equal. Residuals get a pass of their own, because
     deriving them from sums of squares loses all precision when the fit is close.
     """
+    points = materialize(points.select(*group, "x", "y"))
     varies = F.min("x") < F.max("x")
     lines = points.groupBy(*group).agg(
         F.when(varies, F.regr_intercept("y", "x")).alias("intercept"),
         F.when(varies, F.regr_slope("y", "x")).alias("slope"),
     )
     return (
-        lookup(points, lines, group)
+        lookup(points, broadcast_if_small(lines), group)
         .groupBy(*group, "intercept", "slope")
         .agg(
             F.count("*").alias("points"),

@@ -12,6 +12,7 @@ from lakehaul.functions.times import MICROS_PER_SECOND, transfer_rate
 from lakehaul.operators.joins import lookup
 from lakehaul.operators.ordering import running_max, running_min, running_sum, with_running
 from lakehaul.operators.runs import distinct_results
+from lakehaul.storage import materialize
 
 # The trailing time frame over which a rolling speed is measured.
 FRAME_SECONDS = 5
@@ -31,8 +32,7 @@ def rolling_speed(samples: DataFrame, seconds: float = FRAME_SECONDS) -> DataFra
     """
     closes = F.col("closes")
     marks = (
-        samples.select(*SAMPLE_COLUMNS)
-        .distinct()
+        materialize(samples.select(*SAMPLE_COLUMNS).distinct())
         .withColumn("closes", F.explode(F.lit([False, True])))
         .withColumn("at_us", F.col("t_us") - F.when(closes, 0).otherwise(frame_micros(seconds)))
     )
@@ -143,7 +143,7 @@ def merge_spans(spans: DataFrame, gap_seconds: float = FRAME_SECONDS) -> DataFra
         F.sum("total_bytes").alias("total_bytes"),
     ]
     reached = with_running(
-        spans.groupBy("run_id", "start_us").agg(*totals),
+        materialize(spans.groupBy("run_id", "start_us").agg(*totals)),
         ["run_id"],
         ["start_us"],
         reached_us=running_max("end_us", include_own=False),

@@ -17,36 +17,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakehaul import storage
-from lakehaul.operators.audit_events import ALL_FIELDS, event_table, only_logs, parse_events
-from lakehaul.operators.ordering import number_rows, running_sum, with_running
+from lakehaul.operators.audit_events import ALL_FIELDS, LOG_SUFFIX, event_table, parse_events
+from lakehaul.operators.ordering import running_in_slices, running_sum, with_running
 from lakehaul.sources.mounted import write_range
 
+_PARTITION = "log_name="
+
 
 def list_logs(spark: SparkSession, folder: str) -> DataFrame:
     """``log_name``, ``size_bytes`` and ``modified_at`` of the logs with content; none is opened."""
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     return (
-        only_logs(files.withColumn("log_name", _log_name(spark, folder)))
+        _with_log_name(files, folder)
         .groupBy("log_name")
         .agg(F.sum("length").alias("size_bytes"), F.max("modificationTime").alias("modified_at"))
     )
 
 
 def read_log_lines(spark: SparkSession, folder: str, log_name: str | None = None) -> DataFrame:
-    """The raw lines of all logs, or of one. Large files are read in parallel splits.
-
-    ``line_no`` is not a number here but a value that sorts in file order, which costs no shuffle.
-    """
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    lines = only_logs(text.withColumn("log_name", _log_name(spark, folder)))
-    if log_name is not None:
-        lines = lines.where(F.col("log_name") == log_name)
-    place = F.struct(
-        F.array_join(F.slice(_names_below(spark, folder), 2, 2**30), "/").alias("part"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-    return lines.select("log_name", place.alias("line_no"), F.col("value").alias("line_text"))
+    """The lines of all logs, or of one, as ``schemas.AUDIT_LINES`` for the audit operators."""
+    return _numbered(_read_splits(spark, folder, log_name)).select("log_name", "line_no", "line_text")
 
 
 def read_audit_logs(
@@ -58,10 +48,8 @@ def read_audit_logs(
     keep_text: bool = False,
 ) -> DataFrame:
     """The events of all logs, or of one. ``line_no`` counts a log's events from 1 in file order."""
-    events = parse_events(read_log_lines(spark, folder, log_name), fields)
-    parsed_once = storage.materialize(events if keep_text else events.drop("line_text"))
-    numbered = number_rows(parsed_once, ["log_name"], ["line_no"])
-    return numbered.withColumn("line_no", F.col("position")).drop("position")
+    events = parse_events(_read_splits(spark, folder, log_name), fields)
+    return _numbered(events if keep_text else events.drop("line_text"))
 
 
 def import_audit_logs(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
@@ -116,16 +104,45 @@ def _fill_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield pa.record_batch({"lines": [batch.num_rows]})
 
 
-def _names_below(spark: SparkSession, folder: str) -> Column:
-    """The still URL-encoded names that lead from ``folder`` to the file being read."""
-    folder_part = rf"\A[^/]*(//[^/]*)?(/[^/]+){{{storage.depth(spark, folder)}}}/"
-    return F.split(F.regexp_replace("_metadata.file_path", folder_part, ""), "/")
+def _read_splits(spark: SparkSession, folder: str, log_name: str | None) -> DataFrame:
+    """Lines with the ``part`` and ``split`` that they were read from, and their ``row`` in it."""
+    lines = _with_log_name(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True), folder)
+    if log_name is not None:
+        lines = lines.where(F.col("log_name") == log_name)
+    return lines.selectExpr(
+        "log_name",
+        "value AS line_text",
+        "part",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS row",
+        "part <> '' OR _metadata.file_block_length < _metadata.file_size AS is_cut",
+    )
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Count each log's lines. The splits that Spark read are the slices that share the work."""
+    count = {"line_no": running_sum(F.lit(1))}
+    numbered = running_in_slices(lines, ["log_name"], ["part", "split"], ["row"], F.col("is_cut"), count)
+    return numbered.drop("part", "split", "row", "is_cut")
 
 
-def _log_name(spark: SparkSession, folder: str) -> Column:
+def _with_log_name(files: DataFrame, folder: str) -> DataFrame:
+    """Keep what belongs to a log, and add ``log_name`` and the path of the ``part`` within it."""
+
     def decoded(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+        unescaped = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+        return F.when(text.contains("%"), unescaped).otherwise(text)
 
-    name = decoded(_names_below(spark, folder)[0])
-    partition_value = decoded(F.substring_index(name, "=", -1))
-    return F.when(name.startswith("log_name="), partition_value).otherwise(name)
+    start = storage.encoded_location(files.sparkSession, folder) + "/"
+    path = F.substr("_metadata.file_path", F.instr("_metadata.file_path", start) + len(start))
+    entry, name = F.substring_index("path_below", "/", 1), F.col("log_name")
+    is_partition = name.startswith(_PARTITION) & (F.col("part") != "")
+    return (
+        files.withColumn("path_below", path)
+        .withColumns({"log_name": decoded(entry), "part": F.substr("path_below", F.length(entry) + 2)})
+        .withColumn(
+            "log_name",
+            F.when(is_partition, decoded(F.substring_index(name, "=", -1))).otherwise(name),
+        )
+        .where(entry.endswith(LOG_SUFFIX))
+    )

@@ -28,7 +28,7 @@ def read_checkpoints(spark: SparkSession, folder: str) -> DataFrame:
     documents = files.where(F.col("rel_path").endswith(CHECKPOINT_SUFFIX))
     count, total_bytes = documents.agg(F.count("*"), F.sum("size_bytes")).first()
     shared_out = documents.repartition(task_count(spark, count, total_bytes or 0), "rel_path")
-    bodies = call_per_row(shared_out, _read_document, ["local_path"], "body string", batch_rows=32)
+    bodies = call_per_row(shared_out, _read_document, "body string", batch_rows=32)
     return bodies.select(F.col("rel_path").alias("file_name"), "body")
 
 

@@ -4,7 +4,9 @@ import fcntl
 import os
 
 
-def read_range(path: str, offset: int, length: int, size: int, modified_us: int | None) -> bytes:
+def read_range(
+    path: str, offset: int, length: int, size: int, modified_us: int | None = None
+) -> bytes:
     """Read a range of a file, provided it still has the scanned size and, if given, time."""
     with open(path, "rb") as source:
         source.seek(offset)

@@ -1,5 +1,6 @@
 """One file or store request per row, made on the executors."""
 
+import inspect
 import math
 import time
 from collections.abc import Callable, Iterator, Sequence
@@ -32,21 +33,24 @@ def task_count(spark: SparkSession, requests: int, byte_count: int = 0) -> int:
 def call_per_row(
     rows: DataFrame,
     request: Request,
-    arguments: Sequence[str],
     returns: str = "",
     *,
     threads: int = CONCURRENCY,
     batch_rows: int = TASK_REQUESTS,
     consumes: Sequence[str] = (),
 ) -> DataFrame:
-    """Call ``request`` with each row's ``arguments``, ``threads`` at a time in every task.
+    """Call ``request`` for each row, ``threads`` at a time in every task.
 
-    Adds the columns that ``returns`` declares, from the dict that the call gives back, and also
-    ``started_at``, ``ended_at`` and ``error_text``. An exception becomes its row's error and stops
-    no other row. A returned column that is also an argument keeps its value unless the call sets
-    it, and the arguments that it ``consumes`` are not sent back. Spark may repeat a task, so
-    requests must be safe to repeat, and the result should be written before it is used twice.
+    The request's parameters name the columns that it gets. The result has the columns that
+    ``returns`` declares, from the dict that the call gives back, and also ``started_at``,
+    ``ended_at`` and ``error_text``. An exception becomes its row's error and stops no other row. A
+    returned column that is also an argument keeps its value unless the call sets it, and the
+    arguments that it ``consumes`` are not sent back.
+
+    Spark may repeat a task, so requests must be safe to repeat, and the result should be written
+    before it is used twice.
     """
+    arguments = list(inspect.signature(request).parameters)
     added = StructType.fromDDL(", ".join(filter(None, [returns, _OUTCOME])))
     kept = [field for field in rows.schema if field.name not in {*added.names, *consumes}]
     kept_names, added_schema = [field.name for field in kept], to_arrow_schema(added)

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,8 +52,8 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def single_row(spark: SparkSession, **values: Any) -> DataFrame:
-    """Return a table of one row with the given literals or columns."""
-    return spark.sql("VALUES (0)").select(*[F.lit(value).alias(name) for name, value in values.items()])
+    """Return a table of one row with the given Python values."""
+    return spark.createDataFrame(pa.Table.from_pylist([values]))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -73,9 +74,10 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in file_system.globStatus(location) or [])
 
 
-def depth(spark: SparkSession, path: str) -> int:
-    """Count the names in ``path`` from the root of its file system."""
-    return _locate(spark, path)[1].depth()
+def encoded_location(spark: SparkSession, path: str) -> str:
+    """Return the host and absolute path of ``path``, escaped as they are in its URI."""
+    uri = _locate(spark, path)[1].toUri()
+    return (uri.getRawAuthority() or "") + uri.getRawPath().rstrip("/")
 
 
 def mounted_path(spark: SparkSession, path: str) -> str | None:

@@ -42,7 +42,6 @@ def stream_upload_arrivals(
         sent = call_per_row(
             spread(batch, "file_id").join(due, "file_id", "left_semi"),
             partial(_copy_body, store, options.chunk_bytes),
-            ["object_key", "body"],
             threads=options.concurrency,
             consumes=["body"],
         )

@@ -18,7 +18,7 @@ from lakehaul.operators.throughput import (
     merge_spans,
     rolling_speed,
 )
-from lakehaul.storage import materialize
+from lakehaul.storage import materialize, scratch_folder
 from lakehaul.streaming.live_table import LiveTable, StreamJob, latest_group, latest_row
 
 _SPEEDS = """
@@ -53,12 +53,12 @@ def stream_speed(samples: DataFrame, folder: str, seconds: float = FRAME_SECONDS
         )
         remembered = frames.read(before=batch_id).unionByName(forgotten)
         active = lookup(remembered, batch.select("run_id").distinct(), ["run_id"], "left_semi")
-        known = materialize(arrived.unionByName(active))
+        measured = materialize(rolling_speed(arrived.unionByName(active), seconds))
 
-        measured = lookup(rolling_speed(known, seconds), earlier, ["run_id"], "left")
-        current = speeds.commit(_run_figures(measured, F.expr(is_new)), batch_id)
-        in_frame = F.col("t_us") >= F.col("last_t_us") - frame_us
-        frames.commit(lookup(known, current, ["run_id"]).where(in_frame).select(*SAMPLE_COLUMNS), batch_id)
+        figures = _run_figures(lookup(measured, earlier, ["run_id"], "left"), F.expr(is_new))
+        current = lookup(measured, speeds.commit(figures, batch_id), ["run_id"])
+        last_frames = current.where(F.col("t_us") >= F.col("last_t_us") - frame_us)
+        frames.commit(last_frames.select(*SAMPLE_COLUMNS), batch_id)
 
     def read() -> DataFrame:
         return speeds.read().drop("last_sample_id", "forgotten_bytes")
@@ -73,13 +73,18 @@ def stream_activity_bursts(
 
     Samples may arrive late, twice and in any order; a late one may join two bursts into one.
     """
-    bursts = LiveTable(samples.sparkSession, f"{folder}/bursts", _BURSTS, latest_group("run_id"))
+    spark = samples.sparkSession
+    bursts = LiveTable(spark, f"{folder}/bursts", _BURSTS, latest_group("run_id"))
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        spans = materialize(activity_spans(batch, gap_seconds))
+        # A batch with state runs without adaptive execution, so the merge is handed back to the
+        # main session, which splits a busy run's partitions.
+        path, reduced = scratch_folder(spark, "spans"), activity_spans(batch, gap_seconds)
+        reduced.write.parquet(path)
+        spans = spark.read.schema(reduced.schema).parquet(path)
         active = spans.select("run_id").distinct()
         earlier = lookup(bursts.read(before=batch_id), active, ["run_id"], "left_semi")
-        known = materialize(spans.unionByName(earlier.drop("stall_before_us")))
+        known = spans.unionByName(earlier.drop("stall_before_us"))
         bursts.commit(merge_spans(known, gap_seconds), batch_id)
 
     once = samples.select(*SAMPLE_COLUMNS).dropDuplicates(["sample_id"])

@@ -8,16 +8,16 @@ write its result before the next stage reads it.
 
 import time
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakehaul.defaults import CONCURRENCY
-from lakehaul.functions.chunks import chunk_length, chunk_offset
+from lakehaul.functions.chunks import chunk_length
 from lakehaul.functions.columns import or_zero, sum_if
-from lakehaul.operators.chunks import missing_chunks, route_transfers
+from lakehaul.operators.chunks import missing_numbers, route_transfers, with_ranges
 from lakehaul.schemas import CHUNKS
 from lakehaul.sources.mounted import read_range
 from lakehaul.sources.requests import Request, call_per_row, task_count
@@ -48,8 +48,7 @@ class Copier:
         A file keeps the upload that it comes with if the store still has it.
         """
         shared_out = files.select(*FILE_COLUMNS, "upload_id").repartition(self.tasks, "object_key")
-        returns = f"upload_id string, chunks {CHUNKS}"
-        return self._call(shared_out, _open, ["object_key", "upload_id"], returns)
+        return self._call(shared_out, _open, f"upload_id string, chunks {CHUNKS}")
 
     def send(self, whole: DataFrame, opened: DataFrame | None) -> DataFrame:
         """Send the ``whole`` files and the chunks that the ``opened`` ones lack.
@@ -57,64 +56,69 @@ class Copier:
         Returns a receipt for every whole file and chunk, with its byte range, times and any error.
         Chunks that were already stored are not sent again and are marked ``resumed``.
         """
-        requests, receipts = [_whole_file_requests(whole)], []
+        ranges = whole.selectExpr(
+            *FILE_COLUMNS,
+            "string(NULL) AS upload_id",
+            "int(NULL) AS chunk_no",
+            "0L AS offset_bytes",
+            "size_bytes AS length_bytes",
+            "string(NULL) AS etag",
+            "string(NULL) AS error_text",
+        )
         if opened is not None:
-            ready = self._with_usable_chunks(opened.where("error_text IS NULL"))
-            requests.append(_chunk_requests(ready))
-            receipts += [_resumed_receipts(ready), _refusal_receipts(opened)]
-        shared_out = _union(requests).repartition(self.tasks, "object_key", "chunk_no")
-        arguments = [
-            *["object_key", "local_path", "size_bytes", "expected_us"],
-            *["upload_id", "chunk_no", "offset_bytes", "length_bytes"],
-        ]
-        sent = self._call(shared_out, _send, arguments, "etag string").drop("expected_us")
-        return _union([sent, *receipts]).fillna({"resumed": False})
+            ranges = ranges.union(self._chunk_ranges(opened).select(*ranges.columns))
+        shared_out = ranges.repartition(self.tasks, "object_key", "chunk_no").selectExpr(
+            "*", "etag IS NOT NULL AS resumed", "unix_micros(modified_at) AS modified_us"
+        )
+        return self._call(shared_out, _send, "etag string").drop("modified_us")
 
     def finish(self, receipts: DataFrame) -> DataFrame:
         """Complete each upload whose chunks all arrived, and give every file its one result."""
-        arrived = F.col("error_text").isNull()
-        whole = receipts.where("NOT is_multipart").withColumns(
-            {
-                "transferred_bytes": F.when(arrived, F.col("size_bytes")).otherwise(0),
-                "resumed_bytes": F.lit(0),
-            }
-        )
-        chunk = F.struct("chunk_no", "etag", F.col("length_bytes").alias("size_bytes"))
-        uploads = (
-            receipts.where("is_multipart")
-            .repartition(self.tasks, "object_key")
+        chunk = "if(etag IS NOT NULL, struct(chunk_no, etag, length_bytes AS size_bytes), NULL)"
+        files = (
+            receipts.repartition(self.tasks, "object_key")
             .groupBy(*FILE_COLUMNS, "upload_id")
             .agg(
-                F.sort_array(F.collect_list(F.when(arrived, chunk))).alias("chunks"),
-                sum_if(arrived, "length_bytes").alias("transferred_bytes"),
-                sum_if(F.col("resumed"), "length_bytes").alias("resumed_bytes"),
-                F.min("started_at").alias("first_sent_at"),
-                F.min("error_text").alias("error_text"),
+                F.expr(f"sort_array(collect_list({chunk})) AS chunks"),
+                F.expr("sum(if(error_text IS NULL, length_bytes, 0)) AS transferred_bytes"),
+                F.expr("sum(if(resumed, length_bytes, 0)) AS resumed_bytes"),
+                F.expr("min(started_at) AS first_sent_at"),
+                F.expr("max(ended_at) AS last_sent_at"),
+                F.expr("min(error_text) AS error_text"),
             )
         )
-        arguments = ["object_key", "upload_id", "chunks", "error_text"]
-        completed = self._call(uploads, _complete, arguments)
-        return _union([completed.withColumn("started_at", F.col("first_sent_at")), whole]).select(
+        return self._call(files, _complete).selectExpr(
             *FILE_COLUMNS,
-            F.when(arrived, "done").otherwise("failed").alias("status"),
-            *["transferred_bytes", "resumed_bytes", "upload_id", "chunks"],
-            *["started_at", "ended_at", "error_text"],
+            "if(error_text IS NULL, 'done', 'failed') AS status",
+            "transferred_bytes",
+            "resumed_bytes",
+            "upload_id",
+            "chunks",
+            "first_sent_at AS started_at",
+            "if(upload_id IS NULL, last_sent_at, ended_at) AS ended_at",
+            "error_text",
         )
 
-    def _with_usable_chunks(self, opened: DataFrame) -> DataFrame:
-        """Forget stored chunks of another size than planned, so that they are sent again."""
+    def _chunk_ranges(self, opened: DataFrame) -> DataFrame:
+        """Every chunk of the opened files, with its etag if it is stored.
+
+        A stored chunk of another size than planned counts as missing. A file whose upload could not
+        be opened keeps one row, which carries its error on.
+        """
 
         def fits(chunk: Column) -> Column:
-            return chunk["size_bytes"] == chunk_length(chunk["chunk_no"], "size_bytes", "chunk_bytes")
+            planned = chunk_length(chunk["chunk_no"], "size_bytes", "chunk_bytes")
+            return chunk["size_bytes"] == planned
 
         sized = opened.withColumn("chunk_bytes", F.lit(self.chunk_bytes).cast("bigint"))
-        return sized.withColumn("chunks", F.filter("chunks", fits))
+        usable = sized.withColumn("chunks", F.filter("chunks", fits))
+        # Zipping pads the shorter list, so the missing chunks come without an etag.
+        chunks = F.arrays_zip(F.concat("chunks.chunk_no", missing_numbers()), "chunks.etag")
+        each_chunk = F.inline_outer(F.when(F.col("error_text").isNull(), chunks))
+        return with_ranges(usable.select("*", each_chunk.alias("chunk_no", "etag")))
 
-    def _call(
-        self, rows: DataFrame, request: Request, arguments: list[str], returns: str = ""
-    ) -> DataFrame:
-        bound = partial(request, self.store)
-        return call_per_row(rows, bound, arguments, returns, threads=self.concurrency)
+    def _call(self, rows: DataFrame, request: Request, returns: str = "") -> DataFrame:
+        return call_per_row(rows, partial(request, self.store), returns, threads=self.concurrency)
 
 
 class Copied(NamedTuple):
@@ -152,8 +156,7 @@ def abort_uploads(uploads: DataFrame, store: Store) -> DataFrame:
     """Abort each ``upload_id`` at its ``object_key``; ``aborted`` tells whether it was still open."""
     cores = uploads.sparkSession.sparkContext.defaultParallelism
     shared_out = uploads.repartition(cores, "upload_id")
-    arguments = ["object_key", "upload_id"]
-    return call_per_row(shared_out, partial(_abort, store), arguments, "aborted boolean")
+    return call_per_row(shared_out, partial(_abort, store), "aborted boolean")
 
 
 def progress_samples(receipts: DataFrame, run_id: str, started_us: int) -> DataFrame:
@@ -167,52 +170,6 @@ def progress_samples(receipts: DataFrame, run_id: str, started_us: int) -> DataF
     )
 
 
-def _whole_file_requests(files: DataFrame) -> DataFrame:
-    return files.selectExpr(
-        *FILE_COLUMNS,
-        "false AS is_multipart",
-        "false AS resumed",
-        "CAST(NULL AS bigint) AS expected_us",
-        "CAST(NULL AS string) AS upload_id",
-        "CAST(NULL AS int) AS chunk_no",
-        "0L AS offset_bytes",
-        "size_bytes AS length_bytes",
-    )
-
-
-def _chunk_requests(opened: DataFrame) -> DataFrame:
-    # Chunks are read at different times, so each must find the file as the scan saw it.
-    return missing_chunks(opened).selectExpr(
-        *FILE_COLUMNS,
-        "true AS is_multipart",
-        "false AS resumed",
-        "unix_micros(modified_at) AS expected_us",
-        *["upload_id", "chunk_no", "offset_bytes", "length_bytes"],
-    )
-
-
-def _resumed_receipts(opened: DataFrame) -> DataFrame:
-    stored = opened.withColumn("chunk", F.explode("chunks"))
-    placed = stored.withColumn("offset_bytes", chunk_offset("chunk.chunk_no", "chunk_bytes"))
-    return placed.selectExpr(
-        *FILE_COLUMNS,
-        "true AS is_multipart",
-        "true AS resumed",
-        *["upload_id", "chunk.chunk_no", "offset_bytes", "chunk.size_bytes AS length_bytes"],
-        *["chunk.etag", "started_at", "ended_at"],
-    )
-
-
-def _refusal_receipts(opened: DataFrame) -> DataFrame:
-    return opened.where("error_text IS NOT NULL").selectExpr(
-        *FILE_COLUMNS, "true AS is_multipart", "upload_id", "started_at", "ended_at", "error_text"
-    )
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-
-
 def _open(store: Store, object_key: str, upload_id: str | None) -> dict[str, Any]:
     stored = store.list_chunks(object_key, upload_id) if upload_id else None
     if stored is None:
@@ -225,22 +182,28 @@ def _send(
     object_key: str,
     local_path: str,
     size_bytes: int,
-    expected_us: int | None,
+    modified_us: int | None,
     upload_id: str | None,
     chunk_no: int | None,
     offset_bytes: int,
     length_bytes: int,
+    etag: str | None,
+    error_text: str | None,
 ) -> dict[str, str] | None:
-    data = read_range(local_path, offset_bytes, length_bytes, size_bytes, expected_us)
+    if etag is not None or error_text is not None:
+        return None
     if upload_id is None:
-        return store.put(object_key, data)
+        store.put(object_key, read_range(local_path, 0, size_bytes, size_bytes))
+        return None
+    # Chunks are read at different times, so each must find the file as the scan saw it.
+    data = read_range(local_path, offset_bytes, length_bytes, size_bytes, modified_us)
     return {"etag": store.put_chunk(object_key, upload_id, chunk_no, offset_bytes, data)}
 
 
 def _complete(
-    store: Store, object_key: str, upload_id: str, chunks: list[dict], error_text: str | None
+    store: Store, object_key: str, upload_id: str | None, chunks: list, error_text: str | None
 ) -> None:
-    if error_text is None:
+    if upload_id is not None and error_text is None:
         store.complete(object_key, upload_id, [Chunk(**chunk) for chunk in chunks])
 
 

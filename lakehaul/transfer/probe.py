@@ -36,7 +36,7 @@ def probe_link(spark: SparkSession, store: Store) -> DataFrame:
     payloads = spark.range(1, numPartitions=1).select(
         F.posexplode(F.lit(list(PROBE_BYTES)).cast("array<bigint>")).alias("number", "size_bytes")
     )
-    timed = call_per_row(payloads, partial(_probe, store), ["size_bytes"], "elapsed_s double", threads=1)
+    timed = call_per_row(payloads, partial(_probe, store), "elapsed_s double", threads=1)
     probes = timed.select(
         F.xxhash64(F.lit(benchmark_id), "number").alias("probe_id"),
         F.lit(benchmark_id).cast("bigint").alias("benchmark_id"),

@@ -86,7 +86,7 @@ class Run:
             self._log(audit_lines.file_lines(results))
             if on_progress is not None:
                 on_progress(self)
-        self._log(audit_lines.session_end_lines(self._as_row(ended_at=F.current_timestamp())))
+        self._log(audit_lines.session_end_lines(self._as_row(ended_at=datetime.now(timezone.utc))))
 
     def _send(self, wave: DataFrame, size: Workload, number: int) -> DataFrame:
         skipped = wave.where("action = 'skip'").selectExpr(

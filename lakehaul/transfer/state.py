@@ -15,6 +15,7 @@ itself, so a step that a crash cuts short loses nothing but the entries it did n
 
 import secrets
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,7 +85,7 @@ class StateFolder:
             session_id=session_id,
             bucket_name=bucket,
             key_prefix=prefix,
-            created_at=F.current_timestamp(),
+            created_at=datetime.now(timezone.utc),
             chunk_bytes=chunk_bytes,
         )
         self._append_batch("sessions", _conform(record, UPLOAD_SESSIONS))

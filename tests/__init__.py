@@ -1,0 +1,6 @@
+import sys
+
+from pyspark import cloudpickle
+
+# The stores that tests define run in tasks, whose workers may not find this folder.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,13 +4,15 @@ import pytest
 
 from lakehaul import build_session
 from lakehaul.operators.ordering import SLICE_ROWS_SETTING
-from tests.support import settings
+from tests import awkward_tables
+from tests.support import settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
+    # Tasks get a second attempt, as on a cluster, so that tests can lose workers.
     session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+        "local[*, 2]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -21,6 +23,21 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables.build())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def tiny_slices(spark):
     """Cut even small groups into slices, as hot groups are cut on a cluster."""

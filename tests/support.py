@@ -4,9 +4,11 @@ import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -46,6 +48,27 @@ def by_key(rows: DataFrame, key: str) -> dict:
     return keyed
 
 
+def write_tables(folder: Path, tables: Mapping[str, list]) -> str:
+    """Write a data folder; the tables that are not given are empty."""
+    for name, schema in TABLES.items():
+        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def write_tree(root: Path, files: Mapping[str, bytes]) -> str:
+    """Write files below ``root`` by their relative paths."""
+    root.mkdir(parents=True, exist_ok=True)
+    for rel_path, body in files.items():
+        (root / rel_path).parent.mkdir(parents=True, exist_ok=True)
+        (root / rel_path).write_bytes(body)
+    return str(root)
+
+
+def read_tree(root: Path) -> dict[str, bytes]:
+    """All files below ``root`` by their relative paths."""
+    return {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL with the tables of ``data_dir`` as views."""
     with duckdb.connect() as database:
