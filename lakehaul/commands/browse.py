@@ -1,10 +1,10 @@
 """Look into a bucket or into the audit logs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakehaul.functions.formatting import format_size, format_timestamp
 from lakehaul.operators import audit_views
+from lakehaul.operators.audit_events import ALL_FIELDS
 from lakehaul.operators.inventory import LISTING_LIMIT, list_prefix
 from lakehaul.sources.audit_logs import list_logs, read_audit_logs
 from lakehaul.storage import single_row
@@ -46,10 +46,10 @@ def logs(
     log_name = audit_views.select_logs(catalog, [show]).first()["log_name"]
     if log_name is None:
         raise LookupError(f"No log matches {show!r}.")
-    fields = () if as_json else audit_views.TIMELINE_FIELDS
+    fields = () if as_json else ALL_FIELDS
     events = read_audit_logs(spark, logs_dir, fields, log_name=log_name, keep_text=as_json)
     if tail > 0:
         events = audit_views.audit_tail(events, tail)
     if as_json:
         return events.select("log_name", "line_no", "line_text").orderBy("line_no")
-    return audit_views.audit_timeline(events).orderBy("line_no")
+    return audit_views.audit_timeline(events, audit_views.event_notes()).orderBy("line_no")

@@ -178,6 +178,30 @@ def ledger_from_logs(lines: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
+def checkpoint_drift(entries: DataFrame, lines: DataFrame) -> DataFrame:
+    """The checkpoint entries that the logs contradict, each with its kind of ``drift``.
+
+    ``unrecorded`` files were logged as done and ``skipped`` ones were found stored, yet a resume
+    would send them again. ``unlogged`` files are marked done without a log to prove it.
+    """
+    logged = (
+        parse_events(lines, ["session_id", "s3_key"], ["file_done", "file_skipped"])
+        .groupBy("session_id", "s3_key")
+        .agg(F.bool_or(F.col("event") == "file_done").alias("was_sent"))
+    )
+    done, was_sent = F.col("done"), F.col("was_sent")
+    drift = (
+        F.when(~done & was_sent, "unrecorded")
+        .when(~done & ~was_sent, "skipped")
+        .when(done & ~was_sent.eqNullSafe(True), "unlogged")
+    )
+    return (
+        lookup(entries, logged, ["session_id", "s3_key"], "left")
+        .select("file_name", "session_id", "object_key", "size_bytes", drift.alias("drift"))
+        .where("drift IS NOT NULL")
+    )
+
+
 def speed_percentiles(lines: DataFrame, percentiles: Sequence[int] = (5, 50, 95)) -> DataFrame:
     """Approximate percentiles of the logged speed of single files, per endpoint of the header."""
     speeds = distinct_events(lines, ["speed_bytes_sec"], ["file_done"])

@@ -11,6 +11,7 @@ from lakehaul.functions.times import parse_timestamp
 from lakehaul.operators.audit_events import distinct_events, parse_lines
 from lakehaul.operators.joins import broadcast_if_small, lookup
 from lakehaul.operators.ordering import number_rows, top_rows
+from lakehaul.storage import materialize
 
 # The viewer's label for each event type that it shows, and its text for a missing value.
 LABELS = {
@@ -98,8 +99,8 @@ def select_logs(indexed: DataFrame, selectors: Sequence[str]) -> DataFrame:
 
 def with_event_count(logs: DataFrame, lines: DataFrame) -> DataFrame:
     """Add ``event_count`` to the rows that name a log. Only those logs are parsed."""
-    logs = broadcast_if_small(logs)
-    wanted = lookup(lines, logs, ["log_name"], "left_semi")
+    logs = materialize(logs)
+    wanted = lookup(lines, broadcast_if_small(logs.select("log_name")), ["log_name"], "left_semi")
     counts = distinct_events(wanted, []).groupBy("log_name").agg(F.count("*").alias("event_count"))
     event_count = F.when(F.col("log_name").isNotNull(), or_zero("event_count"))
     return logs.join(counts, "log_name", "left").select(
@@ -124,8 +125,8 @@ def labelled(events: DataFrame) -> DataFrame:
     return shown.withColumn("label", labels[F.col("event")])
 
 
-def audit_timeline(events: DataFrame) -> DataFrame:
-    """A ``label``, ``time_text``, ``subject`` and ``detail`` per shown event.
+def audit_timeline(events: DataFrame, *more: Column) -> DataFrame:
+    """A ``label``, ``time_text``, ``subject``, ``detail`` and any ``more`` per shown event.
 
     Needs the :data:`TIMELINE_FIELDS`. Session events show the whole timestamp, others its time.
     """
@@ -153,6 +154,29 @@ def audit_timeline(events: DataFrame) -> DataFrame:
         F.when(whole_time, timestamp).otherwise(F.substring(timestamp, 12, 8)).alias("time_text"),
         _shown(subject).alias("subject"),
         _shown(detail).alias("detail"),
+        *more,
+    )
+
+
+def event_notes() -> Column:
+    """``notes`` for a timeline: what else starts, successes and ends say. Needs all fields."""
+
+    def worded(template: str, *fields: str) -> Column:
+        return F.format_string(template, *map(_shown, fields))
+
+    start = F.concat_ws(
+        ", ",
+        worded("%s files (%s) to %s at %s", "total_files", "total_size_human", "bucket", "endpoint"),
+        worded("concurrency %s, %s MB chunks", "concurrency", "chunk_size_mb"),
+        F.when(F.col("resume"), "resumed"),
+    )
+    event = F.col("event")
+    return (
+        F.when(event == "session_start", start)
+        .when(event == "file_done", worded("%s in %ss", "size_human", "elapsed_seconds"))
+        .when(event == "session_end", worded("in %s at %s", "elapsed_human", "avg_speed_human"))
+        .otherwise("")
+        .alias("notes")
     )
 
 

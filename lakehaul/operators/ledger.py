@@ -40,6 +40,18 @@ def incomplete_files(ledger: DataFrame, open_only: bool = False) -> DataFrame:
     return pending.where(has_upload()) if open_only else pending
 
 
+def remaining_work(ledger: DataFrame) -> DataFrame:
+    """The :func:`incomplete_files`, with the bytes that their open uploads do not cover yet."""
+    recorded = F.when(has_upload(), chunk_list_bytes("chunks")).otherwise(0)
+    return incomplete_files(ledger).select(
+        *FILE_ID,
+        "local_path",
+        "size_bytes",
+        has_upload().alias("is_open"),
+        F.greatest(F.col("size_bytes") - recorded, F.lit(0)).alias("remaining_bytes"),
+    )
+
+
 def progress_totals(ledger: DataFrame, *by: str) -> DataFrame:
     """Files and bytes done so far per group. Rows without a key stand for empty sessions.
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from lakehaul import defaults
 from lakehaul.functions.chunks import chunk_count
+from lakehaul.functions.columns import or_zero
 from lakehaul.functions.globs import first_matching_glob, glob_regex, matches
-from lakehaul.functions.paths import base_name, object_key, path_depth, path_segments
+from lakehaul.functions.paths import base_name, object_key, parent_folder, path_depth, path_segments
 from lakehaul.operators.ordering import top_rows
 from lakehaul.storage import single_row
 
@@ -168,6 +169,21 @@ def key_collisions(manifest: DataFrame) -> DataFrame:
     )
 
 
+def uncovered_folders(jobs: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per folder, the files directly in it that the roots of no job reach, and their known bytes."""
+    reached = files_under_roots(entries, job_roots(jobs)).selectExpr("local_path AS entry_path")
+    return (
+        entries.where("kind = 'file'")
+        .join(reached, "entry_path", "left_anti")
+        .groupBy(parent_folder("entry_path").alias("folder_path"))
+        .agg(
+            F.count("*").alias("file_count"),
+            or_zero(F.sum("size_bytes")).alias("total_bytes"),
+            F.max("modified_at").alias("newest_at"),
+        )
+    )
+
+
 def key_problems(files: DataFrame) -> DataFrame:
     """One row per file and ``problem`` that would make a store refuse or mishandle it."""
     key = F.col("object_key")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakehaul.operators import audit_checks
 from lakehaul.operators.checkpoints import lost_sessions
-from lakehaul.plans.checkpoints import CHECKPOINT_CTES
+from lakehaul.plans.checkpoints import CHECKPOINT_CTES, read_checkpoint_entries
 from lakehaul.plans.inventory import OBJECTS_CTE
 from lakehaul.plans.logs import EVENTS_CTES
 from lakehaul.sources.tables import read_table
@@ -14,6 +14,7 @@ __all__ = [
     "approx_speed_quantiles",
     "audit_log_health",
     "audit_run_reconciliation",
+    "checkpoint_drift",
     "file_attempt_history",
     "recover_done_flags",
     "user_activity",
@@ -143,6 +144,23 @@ GROUP BY session_id, s3_key
 """
 
 
+def checkpoint_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files on which checkpoints and logs disagree, which a resume would resend or miss."""
+    entries = read_checkpoint_entries(spark, data_dir)
+    return audit_checks.checkpoint_drift(entries, _lines(spark, data_dir))
+
+
+CHECKPOINT_DRIFT_SQL = f"""
+WITH {EVENTS_CTES}, {CHECKPOINT_CTES},
+logged AS (SELECT session_id, s3_key, list(event) AS kinds FROM events GROUP BY ALL)
+SELECT file_name, session_id, object_key, size_bytes,
+       CASE WHEN list_contains(kinds, 'file_done') THEN if(done, NULL, 'unrecorded')
+            WHEN done THEN 'unlogged'
+            WHEN list_contains(kinds, 'file_skipped') THEN 'skipped' END AS drift
+FROM entries LEFT JOIN logged USING (session_id, s3_key) WHERE drift IS NOT NULL
+"""
+
+
 def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of the logged per-file speed for each endpoint."""
     return audit_checks.speed_percentiles(_lines(spark, data_dir))

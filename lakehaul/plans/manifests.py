@@ -14,6 +14,7 @@ __all__ = [
     "key_preflight",
     "manifest_listing",
     "rejected_files",
+    "uncovered_folders",
     "validate_jobs",
 ]
 
@@ -168,6 +169,22 @@ FROM manifest GROUP BY job_id, object_key HAVING count(*) > 1
 """
 
 
+def uncovered_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folders with files that no job even looks at, and so would never report as left out."""
+    return manifest.uncovered_folders(
+        read_table(spark, data_dir, "upload_jobs"), read_table(spark, data_dir, "fs_entries")
+    )
+
+
+UNCOVERED_FOLDERS_SQL = f"""
+WITH {MANIFEST_CTES}
+SELECT regexp_extract(entry_path, '(?s)^(.*)/', 1) AS folder_path, count(*) AS file_count,
+       coalesce(sum(size_bytes), 0)::BIGINT AS total_bytes, max(modified_at) AS newest_at
+FROM fs_entries WHERE kind = 'file' AND entry_path NOT IN (SELECT local_path FROM candidates)
+GROUP BY folder_path
+"""
+
+
 def manifest_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file of each job, numbered in key order, as the verbose dry run lists them."""
     return profiles.manifest_listing(read_manifest(spark, data_dir))

@@ -12,6 +12,7 @@ from lakehaul.transfer.state import StateFolder
 
 __all__ = [
     "balanced_batches",
+    "incomplete_files",
     "latest_session",
     "ledger_progress",
     "merge_ledger",
@@ -80,6 +81,20 @@ FROM upload_sessions LEFT JOIN session_files USING (session_id) GROUP BY session
 """
 
 
+def incomplete_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file that a session has not finished, and how much of it is still to send."""
+    return ledger.remaining_work(read_table(spark, data_dir, "session_files"))
+
+
+INCOMPLETE_FILES_SQL = """
+SELECT session_id, object_key, local_path, size_bytes, coalesce(upload_id <> '', false) AS is_open,
+       greatest(size_bytes - list_sum([0] || [c.size_bytes FOR c IN recorded]), 0)::BIGINT
+           AS remaining_bytes
+FROM (SELECT *, coalesce(if(upload_id <> '', chunks, NULL), []) AS recorded FROM session_files)
+WHERE NOT done
+"""
+
+
 def merge_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the ledger with the transfer results merged in, and show what each row now says."""
     merged = ledger.merge_ledger(

@@ -9,6 +9,7 @@ import os
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ _PARTITION = "log_name="
 
 def list_logs(spark: SparkSession, folder: str) -> DataFrame:
     """``log_name``, ``size_bytes`` and ``modified_at`` of the logs with content; none is opened."""
+    if not storage.exists(spark, folder):
+        return storage.empty_table(spark, "log_name string, size_bytes bigint, modified_at timestamp")
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     return (
         _with_log_name(files, folder)
@@ -96,14 +99,19 @@ def _fill_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         same_log = pc.equal(names[1:], names[:-1]).to_numpy(zero_copy_only=False)
         breaks = np.flatnonzero(~same_log | (starts[1:] != batch["end"].to_numpy()[:-1])) + 1
         for first, stop in pairwise([0, *breaks.tolist(), batch.num_rows]):
-            name = names[first].as_py()
-            if os.path.basename(name) != name:
-                raise ValueError(f"Not a plain file name: {name!r}")
+            path = os.path.join(folder, _file_name(names[first].as_py()))
             data = b"".join(batch["data"][first:stop].to_numpy(zero_copy_only=False))
-            write_range(os.path.join(folder, name), int(starts[first]), data, create=True)
+            write_range(path, int(starts[first]), data, create=True)
         yield pa.record_batch({"lines": [batch.num_rows]})
 
 
+def _file_name(log_name: str) -> str:
+    """A name that Spark would hide or could not open is spelt like a partition's instead."""
+    if log_name.startswith((".", "_", _PARTITION)) or {":", "/"}.intersection(log_name):
+        return _PARTITION + quote(log_name, safe="")
+    return log_name
+
+
 def _read_splits(spark: SparkSession, folder: str, log_name: str | None) -> DataFrame:
     """Lines with the ``part`` and ``split`` that they were read from, and their ``row`` in it."""
     lines = _with_log_name(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True), folder)
@@ -136,13 +144,10 @@ def _with_log_name(files: DataFrame, folder: str) -> DataFrame:
     start = storage.encoded_location(files.sparkSession, folder) + "/"
     path = F.substr("_metadata.file_path", F.instr("_metadata.file_path", start) + len(start))
     entry, name = F.substring_index("path_below", "/", 1), F.col("log_name")
-    is_partition = name.startswith(_PARTITION) & (F.col("part") != "")
+    escaped_name = decoded(F.substring_index(name, "=", -1))
     return (
         files.withColumn("path_below", path)
         .withColumns({"log_name": decoded(entry), "part": F.substr("path_below", F.length(entry) + 2)})
-        .withColumn(
-            "log_name",
-            F.when(is_partition, decoded(F.substring_index(name, "=", -1))).otherwise(name),
-        )
+        .withColumn("log_name", F.when(name.startswith(_PARTITION), escaped_name).otherwise(name))
         .where(entry.endswith(LOG_SUFFIX))
     )

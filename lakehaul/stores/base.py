@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakehaul.defaults import MAX_CHUNKS
 from lakehaul.sources.crawl import LIST, crawl
 
 
@@ -59,6 +60,7 @@ class Store(ABC):
     bucket: str
     endpoint: str = ""
     region: str = ""
+    max_chunks: int = MAX_CHUNKS
 
     @abstractmethod
     def check(self) -> None:

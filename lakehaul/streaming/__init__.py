@@ -4,5 +4,5 @@ Each job function takes a streaming DataFrame and a shared folder, and returns a
 Started again on the same folder, a job continues where it stopped.
 
 Rows may come late or twice without limit, so the jobs that count use no watermark and remember the
-id of every row. On a cluster, keep that state in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
+id of every row. ``build_session`` keeps that state in RocksDB, as any other session should.
 """

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakehaul.defaults import CONCURRENCY
-from lakehaul.functions.chunks import chunk_length
-from lakehaul.functions.columns import or_zero, sum_if
+from lakehaul.functions.chunks import chunk_count, chunk_length
+from lakehaul.functions.columns import or_zero
 from lakehaul.operators.chunks import missing_numbers, route_transfers, with_ranges
 from lakehaul.schemas import CHUNKS
 from lakehaul.sources.mounted import read_range
@@ -110,7 +110,9 @@ class Copier:
             planned = chunk_length(chunk["chunk_no"], "size_bytes", "chunk_bytes")
             return chunk["size_bytes"] == planned
 
-        sized = opened.withColumn("chunk_bytes", F.lit(self.chunk_bytes).cast("bigint"))
+        # A file with more chunks than the store allows gets larger ones, the same in every run.
+        least_chunk_bytes = chunk_count("size_bytes", F.lit(self.store.max_chunks))
+        sized = opened.withColumn("chunk_bytes", F.greatest(least_chunk_bytes, F.lit(self.chunk_bytes)))
         usable = sized.withColumn("chunks", F.filter("chunks", fits))
         # Zipping pads the shorter list, so the missing chunks come without an etag.
         chunks = F.arrays_zip(F.concat("chunks.chunk_no", missing_numbers()), "chunks.etag")
