@@ -119,8 +119,7 @@ def _print_rows(rows: DataFrame) -> None:
 
 
 def _print_progress(run: lakehaul.Run) -> None:
-    template = "{done_files} done, {failed_files} failed, {skipped_files} skipped of {total_files}"
-    print(f"{run.run_id}: {template.format_map(run.totals)}", file=sys.stderr)
+    print(run, file=sys.stderr)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -47,7 +47,7 @@ def logs(
     if log_name is None:
         raise LookupError(f"No log matches {show!r}.")
     fields = () if as_json else ALL_FIELDS
-    events = read_audit_logs(spark, logs_dir, fields, log_name=log_name, keep_text=as_json)
+    events = read_audit_logs(spark, logs_dir, fields, log_name)
     if tail > 0:
         events = audit_views.audit_tail(events, tail)
     if as_json:

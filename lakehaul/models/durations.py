@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from lakehaul.defaults import MIB
 from lakehaul.functions.times import seconds_between
-from lakehaul.models.features import fit_and_save, hashed, hour_of_day
+from lakehaul.models.features import fit_and_save, hashed
 from lakehaul.operators.ledger import with_session
 from lakehaul.operators.runs import distinct_results, newly_sent_bytes
 from lakehaul.operators.statistics import fit_line
@@ -50,9 +50,10 @@ def timed_runs(results: DataFrame, session_jobs: DataFrame) -> DataFrame:
 
 
 def train_run_time_model(runs: DataFrame, path: str) -> LinearRegressionModel:
-    """Fit a ridge regression on the logarithm of how far runs were from a first guess, and save it.
+    """Fit a regression on the logarithm of how far runs were from a first guess, and save it.
 
-    Without history the model makes no correction, and so predicts the guess.
+    Stalled and cancelled runs are far from any plan, so the loss is Huber's, which they cannot pull
+    far. Without history the model makes no correction, and so predicts the guess.
     """
     features = _features()
     examples = runs.withColumns(features).select(
@@ -60,11 +61,11 @@ def train_run_time_model(runs: DataFrame, path: str) -> LinearRegressionModel:
     )
     prior = single_row(runs.sparkSession, label=0.0)
     smoothed = examples.unionByName(prior, allowMissingColumns=True)
-    return fit_and_save(LinearRegression(solver="l-bfgs"), smoothed, path)
+    return fit_and_save(LinearRegression(loss="huber", epsilon=1.1), smoothed, path)
 
 
 def predict_run_time(model: LinearRegressionModel, runs: DataFrame) -> DataFrame:
-    """Add ``predicted_s``, from the sizes, start time, endpoint and concurrency of each run."""
+    """Add ``predicted_s``, from the sizes, endpoint and concurrency of each run."""
     features = _features()
     scored = model.transform(hashed(runs.withColumns(features), features))
     predicted_s = _guessed_seconds() * F.exp("prediction")
@@ -85,7 +86,8 @@ def _features() -> dict[str, Column]:
     per_file = F.col("file_count") * _GUESSED_SECONDS_PER_FILE
     return {
         "link": F.col("endpoint"),
-        "hour": hour_of_day("started_at"),
         "overhead_share": per_file / _serial_seconds(F.col("file_count"), "total_bytes"),
         "connections": F.log(F.least("concurrency", "file_count")),
+        "files": F.log("file_count"),
+        "guess": F.log(_guessed_seconds()),
     }

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lakehaul.defaults import MIB
 from lakehaul.functions.paths import file_extension
-from lakehaul.models.features import fit_and_save, hashed, hour_of_day
+from lakehaul.functions.times import utc_clock
+from lakehaul.models.features import fit_and_save, hashed
 from lakehaul.operators.ledger import with_session
 from lakehaul.operators.runs import distinct_results
 
@@ -46,6 +47,6 @@ def _features() -> dict[str, Column]:
         "link": F.col("endpoint"),
         "mount": F.substring_index("local_path", "/", 3),
         "extension": file_extension("local_path"),
-        "hour": hour_of_day("started_at"),
+        "hour": F.hour(utc_clock("started_at")).cast("string"),
         "bulk": F.log1p(F.col("size_bytes") / (8 * MIB)),
     }

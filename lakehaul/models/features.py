@@ -4,19 +4,15 @@ from collections.abc import Iterable
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakehaul import storage
-from lakehaul.functions.times import utc_clock
 
 # Hashing needs no pass to collect categories, and copes with ones that training never saw.
 HASHED_FEATURES = 4096
-
-
-def hour_of_day(instant: str) -> Column:
-    """The UTC hour as a category."""
-    return F.hour(utc_clock(instant)).cast("string")
+# Every pass reads all examples, and held-out accuracy has stopped rising well before this many.
+MAX_PASSES = 25
 
 
 def hashed(rows: DataFrame, inputs: Iterable[str]) -> DataFrame:
@@ -33,7 +29,7 @@ def fit_and_save(regression: Estimator, examples: DataFrame, path: str) -> Model
     inputs = [name for name in examples.columns if name != "label"]
     examples, seen = storage.observe(examples, rows=F.count("*"))
     examples = hashed(storage.materialize(examples), inputs)
-    regression.setRegParam(1 / seen.get["rows"]).setStandardization(False).setTol(1e-4)
+    regression.setRegParam(1 / seen.get["rows"]).setStandardization(False).setMaxIter(MAX_PASSES)
     model = regression.fit(examples)
     model.save(path)
     # A freshly fitted model holds on to its training data and session, and so cannot go to tasks.

@@ -6,10 +6,10 @@ costs the event its other fields.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakehaul.functions.strict_json import (
@@ -95,9 +95,8 @@ def parse_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Every line of every log, with ``is_event`` and the given event ``fields``."""
     any_values = dict.fromkeys(fields, "variant")
     parsed = with_json_object(only_logs(lines), "line_text", any_values, "_object")
-    event = F.col("_object")
-    values = [FIELD_READERS[name](event[name]).alias(name) for name in fields]
-    return parsed.select(*lines.columns, event.isNotNull().alias("is_event"), *values)
+    is_event = F.col("_object").isNotNull().alias("is_event")
+    return parsed.select(*lines.columns, is_event, *map(_typed_field, fields))
 
 
 def parse_events(
@@ -125,3 +124,8 @@ def event_table(events: DataFrame) -> DataFrame:
     """Shape events for storage: add ``event_time`` and give columns names that SQL can use."""
     timed = events.withColumn("event_time", parse_timestamp("timestamp"))
     return timed.drop("line_text").withColumnsRenamed(_COLUMN_NAMES)
+
+
+@cache
+def _typed_field(name: str) -> Column:
+    return FIELD_READERS[name](F.col(f"_object.{name}")).alias(name)

@@ -63,12 +63,12 @@ def with_running(
     """
     cuts = _sample_cuts(rows, group, order)
     sliced = _with_slice_number(rows, [*group, *order], cuts)
-    in_cut_group = None
+    cut_groups = None
     if cuts:
         # One SQL list, since a Python call per value would take seconds for thousands of groups.
-        hashes = ", ".join({f"{cut['group_hash']}L": None for cut in cuts})
-        in_cut_group = F.expr(f"{_group_hash_sql(group)} IN ({hashes})")
-    return running_in_slices(sliced, group, ["_slice"], order, in_cut_group, columns).drop("_slice")
+        hashes = ", ".join(sorted({f"{cut['group_hash']}L" for cut in cuts}))
+        cut_groups = sliced.where(f"{_group_hash_sql(group)} IN ({hashes})")
+    return running_in_slices(sliced, group, ["_slice"], order, cut_groups, columns).drop("_slice")
 
 
 def running_in_slices(
@@ -76,12 +76,12 @@ def running_in_slices(
     group: Sequence[str],
     slices: Sequence[str],
     order: Sequence[str],
-    in_cut_group: Column | None,
+    cut_groups: DataFrame | None,
     columns: Mapping[str, Running],
 ) -> DataFrame:
     """:func:`with_running` for rows that come in ``slices`` of bounded size, which sort in order.
 
-    ``in_cut_group`` holds for the rows of every group with several slices; None says there is none.
+    ``cut_groups`` holds at least the rows of the groups with several slices, if there are any.
     """
     slice_key = [*group, *slices]
     within = rows.withColumns(
@@ -92,13 +92,11 @@ def running_in_slices(
             for name, spec in columns.items()
         }
     )
-    if in_cut_group is None:
+    if cut_groups is None:
         return within
 
-    totals = (
-        rows.where(in_cut_group)
-        .groupBy(*slice_key)
-        .agg(*[spec.aggregate(spec.value).alias(name) for name, spec in columns.items()])
+    totals = cut_groups.groupBy(*slice_key).agg(
+        *[spec.aggregate(spec.value).alias(name) for name, spec in columns.items()]
     )
     from_other_slices = [
         spec.aggregate(F.col(name)).over(_frame(group, slices, spec.reverse, False)).alias(name)

@@ -57,8 +57,9 @@ def run_summary(results: DataFrame) -> DataFrame:
     columns = ["status", "size_bytes", "transferred_bytes", "resumed_bytes"]
     totals = (
         distinct_results(results, "run_id", "session_id", "started_at", "ended_at", *columns)
-        .groupBy("run_id", "session_id")
+        .groupBy("run_id")
         .agg(
+            F.max("session_id").alias("session_id"),
             F.min(F.coalesce("started_at", "ended_at")).alias("started_at"),
             F.max("ended_at").alias("ended_at"),
             F.count("*").alias("total_files"),

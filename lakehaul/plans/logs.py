@@ -162,7 +162,7 @@ def export_logs_json(spark: SparkSession, data_dir: str, out_dir: str | None = N
     events = parse_events(read_table(spark, data_dir, "audit_lines"), [])
     export_audit_json(events.distinct(), out_dir)
     names = F.sort_array(F.array_distinct(F.json_object_keys("line_text")))
-    return read_audit_logs(spark, out_dir, [], keep_text=True).select(
+    return read_audit_logs(spark, out_dir, []).select(
         "log_name",
         F.col("line_no").alias("position"),
         "event",

@@ -6,7 +6,7 @@ underscore are taken for work in progress and are not read.
 """
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 from urllib.parse import quote
@@ -39,20 +39,18 @@ def list_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_log_lines(spark: SparkSession, folder: str, log_name: str | None = None) -> DataFrame:
     """The lines of all logs, or of one, as ``schemas.AUDIT_LINES`` for the audit operators."""
-    return _numbered(_read_splits(spark, folder, log_name)).select("log_name", "line_no", "line_text")
+    lines = _read_numbered(spark, folder, log_name, lambda lines: lines)
+    return lines.select("log_name", "line_no", "line_text")
 
 
 def read_audit_logs(
     spark: SparkSession,
     folder: str,
     fields: Sequence[str] = ALL_FIELDS,
-    *,
     log_name: str | None = None,
-    keep_text: bool = False,
 ) -> DataFrame:
     """The events of all logs, or of one. ``line_no`` counts a log's events from 1 in file order."""
-    events = parse_events(_read_splits(spark, folder, log_name), fields)
-    return _numbered(events if keep_text else events.drop("line_text"))
+    return _read_numbered(spark, folder, log_name, lambda lines: parse_events(lines, fields))
 
 
 def import_audit_logs(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
@@ -112,26 +110,26 @@ def _file_name(log_name: str) -> str:
     return log_name
 
 
-def _read_splits(spark: SparkSession, folder: str, log_name: str | None) -> DataFrame:
-    """Lines with the ``part`` and ``split`` that they were read from, and their ``row`` in it."""
-    lines = _with_log_name(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True), folder)
+def _read_numbered(
+    spark: SparkSession, folder: str, log_name: str | None, pick: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Number the lines that ``pick`` keeps. The splits in which Spark reads share the work."""
+    text = _with_log_name(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True), folder)
     if log_name is not None:
-        lines = lines.where(F.col("log_name") == log_name)
-    return lines.selectExpr(
-        "log_name",
-        "value AS line_text",
-        "part",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS row",
-        "part <> '' OR _metadata.file_block_length < _metadata.file_size AS is_cut",
-    )
+        text = text.where(F.col("log_name") == log_name)
 
+    def picked(lines: DataFrame) -> DataFrame:
+        place = ["part", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS row"]
+        return pick(lines.selectExpr("log_name", "value AS line_text", *place))
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Count each log's lines. The splits that Spark read are the slices that share the work."""
+    # Only logs with several splits are read a second time, to count what each split holds.
+    is_large = F.col("_metadata.file_size") > storage.smallest_split_bytes(spark)
+    cut_logs = picked(text.where(is_large | (F.col("part") != "")))
     count = {"line_no": running_sum(F.lit(1))}
-    numbered = running_in_slices(lines, ["log_name"], ["part", "split"], ["row"], F.col("is_cut"), count)
-    return numbered.drop("part", "split", "row", "is_cut")
+    numbered = running_in_slices(
+        picked(text), ["log_name"], ["part", "split"], ["row"], cut_logs, count
+    )
+    return numbered.drop("part", "split", "row")
 
 
 def _with_log_name(files: DataFrame, folder: str) -> DataFrame:

@@ -16,11 +16,11 @@ _FILES = """
 def stream_audit_events(lines: DataFrame, folder: str) -> StreamJob:
     """Append each event to a typed table exactly once, passing over unreadable lines."""
     events = event_table(parse_events(lines)).dropDuplicates(_LINE_ID)
-    path = f"{folder}/events"
+    spark, path = lines.sparkSession, f"{folder}/events"
     writer = events.writeStream.format("parquet").options(
         path=path, checkpointLocation=f"{folder}/progress"
     )
-    return StreamJob(writer, lambda: lines.sparkSession.read.schema(events.schema).parquet(path))
+    return StreamJob(spark, writer, lambda: spark.read.schema(events.schema).parquet(path))
 
 
 def stream_unfinished_files(lines: DataFrame, folder: str) -> StreamJob:

@@ -16,6 +16,7 @@ from lakehaul.operators.ordering import top_rows
 Fold = Callable[[DataFrame], DataFrame]
 
 _COMMITTED = "_COMMITTED"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -93,8 +94,13 @@ def latest_group(*key: str) -> Fold:
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream that is ready to start, and ``read`` for its result at any time."""
+    """A stream that is ready to start, and ``read`` for its result at any time.
 
+    A job keeps the ``state_partitions`` of its first start for good, so choose them for the size
+    that the stream will reach. The default is the session's number of shuffle partitions.
+    """
+
+    spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
@@ -108,12 +114,23 @@ class StreamJob:
     ) -> "StreamJob":
         """A job that gives the new or updated ``rows`` of each batch to ``handle``."""
         writer = rows.writeStream.outputMode("update").foreachBatch(handle)
-        return cls(writer.option("checkpointLocation", f"{folder}/progress"), read)
+        return cls(rows.sparkSession, writer.option("checkpointLocation", f"{folder}/progress"), read)
 
-    def start(self, interval: str = "10 seconds") -> StreamingQuery:
+    def start(
+        self, interval: str = "10 seconds", state_partitions: int | None = None
+    ) -> StreamingQuery:
         """Run until the returned query is stopped."""
-        return self.writer.trigger(processingTime=interval).start()
+        return self._start(state_partitions, processingTime=interval)
 
-    def catch_up(self) -> None:
+    def catch_up(self, state_partitions: int | None = None) -> None:
         """Process everything that has arrived, then stop."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self._start(state_partitions, availableNow=True).awaitTermination()
+
+    def _start(self, state_partitions: int | None, **trigger: str | bool) -> StreamingQuery:
+        # A query copies the session's settings as it starts, and has no option of its own for this.
+        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
+        try:
+            return self.writer.trigger(**trigger).start()
+        finally:
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)

@@ -1,5 +1,6 @@
 """One attempt at a session: send a plan wave by wave, recording and logging as it goes."""
 
+import logging
 import platform
 import socket
 from collections import Counter
@@ -26,6 +27,8 @@ from lakehaul.transfer.probe import Link
 from lakehaul.transfer.state import StateFolder
 from lakehaul.transfer.waves import Workload, split_into_waves
 
+logger = logging.getLogger(__name__)
+
 
 class Run:
     """A run, while it goes and afterwards.
@@ -46,6 +49,13 @@ class Run:
         self.totals: Counter[str] = Counter()
         self._log_parts = 0
 
+    def __str__(self) -> str:
+        counts = (
+            "{done_files} done, {failed_files} failed and {skipped_files} skipped"
+            " of {total_files} files, {transferred_bytes} of {total_bytes} bytes"
+        )
+        return f"Run {self.run_id}: {counts.format_map(self.totals)}"
+
     def results(self) -> DataFrame:
         """Exactly one result per file of the run."""
         return self.state.results(self.session_id).where(F.col("run_id") == self.run_id)
@@ -84,6 +94,7 @@ class Run:
         for number, (wave, size) in enumerate(split_into_waves(plan, workload, self.options)):
             results = self._record_results(self._send(wave, size, number))
             self._log(audit_lines.file_lines(results))
+            logger.info("%s", self)
             if on_progress is not None:
                 on_progress(self)
         self._log(audit_lines.session_end_lines(self._as_row(ended_at=datetime.now(timezone.utc))))
