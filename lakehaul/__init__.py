@@ -6,10 +6,11 @@ from pyspark import cloudpickle
 
 from lakehaul.commands.browse import logs, ls
 from lakehaul.commands.status import adopt_checkpoints, cleanup_sessions, status
-from lakehaul.commands.upload import DryRun, upload, upload_until_done
+from lakehaul.commands.upload import upload, upload_until_done
 from lakehaul.session import build_session
 from lakehaul.sources.tree import scan_files
 from lakehaul.stores import FolderStore, S3Store, Store, StoreError, list_objects
+from lakehaul.transfer.dry_run import DryRun
 from lakehaul.transfer.options import UploadOptions
 from lakehaul.transfer.probe import probe_link
 from lakehaul.transfer.run import Run

@@ -2,42 +2,19 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lakehaul import storage
-from lakehaul.functions.chunks import has_upload
-from lakehaul.operators import profiles
-from lakehaul.operators.estimates import estimate_cost, estimate_time
-from lakehaul.operators.inventory import plan_transfers
-from lakehaul.operators.ledger import incomplete_files, latest_session, resume_manifest
-from lakehaul.operators.manifest import (
-    build_keys,
-    dedupe_keys,
-    filter_globs,
-    kept_files,
-    key_problems,
-)
-from lakehaul.schemas import BUCKET_OBJECTS
+from lakehaul.operators.ledger import incomplete_files, latest_session
+from lakehaul.operators.manifest import build_keys, dedupe_keys, filter_globs, kept_files
 from lakehaul.sources.tree import resolve_roots, scan_files
-from lakehaul.stores import Store, list_objects
-from lakehaul.transfer.copier import FILE_COLUMNS, abort_uploads
+from lakehaul.stores import Store
+from lakehaul.transfer.dry_run import DryRun, describe_upload
 from lakehaul.transfer.options import UploadOptions
-from lakehaul.transfer.probe import Link, measured_link
+from lakehaul.transfer.planning import first_attempt, next_attempt, plan_run
+from lakehaul.transfer.probe import measured_link
 from lakehaul.transfer.run import Run
 from lakehaul.transfer.state import StateFolder
-from lakehaul.transfer.waves import Workload, workload_columns
-
-
-class DryRun(NamedTuple):
-    """What an upload would do. Colliding keys all count and existing objects are ignored."""
-
-    summary: DataFrame
-    extensions: DataFrame
-    files: DataFrame
-    problems: DataFrame
 
 
 def upload(
@@ -86,32 +63,28 @@ def upload(
         .transform(build_keys, options.prefix)
     )
     if dry_run:
-        return _describe(candidates, options, link)
+        return describe_upload(candidates, options, link)
 
     state = StateFolder(spark, state_dir)
-    files = dedupe_keys(kept_files(candidates), by=[]).select(*FILE_COLUMNS)
+    files = dedupe_keys(kept_files(candidates), by=[])
     session = latest_session(state.sessions(), store.bucket, options.prefix).first() if resume else None
     if session is None:
-        files = files.withColumns({"earlier_upload": F.lit(None).cast("string"), "intact": F.lit(False)})
-    else:
-        options = replace(options, chunk_bytes=session.chunk_bytes)
-        pending = incomplete_files(state.ledger(session.session_id))
-        files = _still_to_send(pending, files)
-
-    plan, workload = _plan(files, store, options, inventory)
-    if workload.files == 0:
-        # Unfinished files that these roots don't reach may be on a share that is not mounted now.
-        if session is not None and pending.isEmpty():
-            state.close_session(session.session_id)
-        return None
-
-    if session is None:
+        plan, workload = plan_run(first_attempt(files), store, options, inventory)
+        if workload.files == 0:
+            return None
         session_id = state.open_session(plan, store.bucket, options.prefix, options.chunk_bytes)
     else:
-        session_id = session.session_id
+        session_id, options = session.session_id, replace(options, chunk_bytes=session.chunk_bytes)
+        pending = incomplete_files(state.ledger(session_id))
+        plan, workload = plan_run(next_attempt(files, pending), store, options, inventory)
+        if workload.files == 0:
+            # Unfinished files that these roots don't reach may be on a share that is not mounted now.
+            if pending.isEmpty():
+                state.close_session(session_id)
+            return None
+
     run = Run(state, store, session_id, options)
-    resumed = session is not None
-    run.execute(plan, workload, roots=roots, resumed=resumed, link=link, on_progress=on_progress)
+    run.execute(plan, workload, roots=roots, resumed=session is not None, link=link, on_progress=on_progress)
     if not run.totals["failed_files"]:
         state.close_session(session_id)
     return run
@@ -139,65 +112,3 @@ def upload_until_done(
         if not run.totals["failed_files"] or not run.totals["done_files"]:
             break
     return runs
-
-
-def _still_to_send(pending: DataFrame, rescanned: DataFrame) -> DataFrame:
-    """The unfinished files that still exist. One is ``intact`` if its stored chunks still fit."""
-    registered = pending.select(
-        "object_key",
-        "size_bytes",
-        F.col("modified_at").alias("ledger_modified_at"),
-        F.when(has_upload(), F.col("upload_id")).alias("earlier_upload"),
-    )
-    intact = F.expr(
-        "state = 'unchanged' AND size_bytes > 0 AND coalesce(modified_at = ledger_modified_at, true)"
-    )
-    return resume_manifest(registered, rescanned).where("state <> 'gone'").withColumn("intact", intact)
-
-
-def _plan(
-    files: DataFrame, store: Store, options: UploadOptions, inventory: DataFrame | None
-) -> tuple[DataFrame, Workload]:
-    """Decide each file's action, and abort the earlier uploads that the plan has no use for."""
-    spark = files.sparkSession
-    if not options.skip_existing:
-        inventory = storage.empty_table(spark, BUCKET_OBJECTS)
-    elif inventory is None:
-        inventory = list_objects(spark, store, f"{options.prefix}/".lstrip("/"))
-    described = files.withColumns(
-        {
-            "bucket_name": F.lit(store.bucket),
-            "chunk_bytes": F.lit(options.chunk_bytes).cast("bigint"),
-            "skip_existing": F.lit(options.skip_existing),
-            "upload_id": F.when(F.col("intact"), F.col("earlier_upload")),
-        }
-    )
-    plan = plan_transfers(described, inventory).selectExpr(
-        *FILE_COLUMNS,
-        *["upload_id", "action", "chunk_count"],
-        "if(action = 'skip' OR NOT intact, earlier_upload, NULL) AS stale_upload",
-    )
-    plan, seen = storage.observe(plan, stale=F.count("stale_upload"), **workload_columns())
-    plan = storage.materialize(plan)
-    sizes = dict(seen.get)
-    if sizes.pop("stale"):
-        stale = plan.selectExpr("object_key", "stale_upload AS upload_id").where(has_upload())
-        abort_uploads(stale, store).agg(F.count_if("aborted")).first()
-    return plan, Workload(**sizes)
-
-
-def _describe(candidates: DataFrame, options: UploadOptions, link: Link | None) -> DryRun:
-    measured = {name: F.lit(getattr(link, name, None)).cast("double") for name in Link._fields}
-    summary = (
-        profiles.scan_summary(candidates, by=[])
-        .withColumns({**measured, "concurrency": F.lit(options.concurrency)})
-        .transform(estimate_time)
-        .transform(estimate_cost)
-    )
-    manifest = kept_files(candidates).withColumn("chunk_bytes", F.lit(options.chunk_bytes))
-    return DryRun(
-        summary,
-        profiles.extension_breakdown(manifest, by=[]),
-        profiles.manifest_listing(manifest, by=[]),
-        key_problems(manifest).select("object_key", "problem", "local_path"),
-    )

@@ -16,9 +16,9 @@ from lakehaul.operators.runs import distinct_results
 def transfer_attempts(results: DataFrame, session_jobs: DataFrame) -> DataFrame:
     """The transfers that really started, with their endpoint if known and whether they ``failed``."""
     started = results.where("status IN ('done', 'failed') AND started_at IS NOT NULL")
+    labelled = started.withColumn("failed", F.col("status") == "failed")
     attempts = distinct_results(
-        started.withColumn("failed", F.col("status") == "failed"),
-        *["session_id", "local_path", "size_bytes", "started_at", "ended_at", "failed"],
+        labelled, "session_id", "local_path", "size_bytes", "started_at", "ended_at", "failed"
     )
     return with_session(attempts, session_jobs, "endpoint", how="left")
 

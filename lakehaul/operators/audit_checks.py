@@ -14,7 +14,7 @@ from lakehaul.functions.formatting import format_timestamp
 from lakehaul.functions.times import parse_timestamp
 from lakehaul.operators.audit_events import EVENT_TYPES, distinct_events, parse_events, parse_lines
 from lakehaul.operators.audit_views import MISSING
-from lakehaul.operators.inventory import OBJECT_ID
+from lakehaul.operators.inventory import OBJECT_ID, stored_objects
 from lakehaul.operators.joins import lookup
 from lakehaul.operators.statistics import approx_percentiles
 from lakehaul.storage import materialize
@@ -145,7 +145,7 @@ def verify_logged_uploads(lines: DataFrame, objects: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("log_name", "line_no", "user", "size")).alias("last"))
         .selectExpr(*OBJECT_ID, "last.log_name", "last.user AS user_name", "last.size AS logged_bytes")
     )
-    stored = objects.groupBy(*OBJECT_ID).agg(F.max("size_bytes").alias("stored_bytes"))
+    stored = stored_objects(objects).drop("stored_at")
     verdict = (
         F.when(F.col("stored_bytes").isNull(), "missing")
         .when(F.col("logged_bytes").isNull(), "unverified")

@@ -40,25 +40,30 @@ def audit_log_lines(results: DataFrame, runs: DataFrame) -> DataFrame:
 def session_start_lines(runs: DataFrame) -> DataFrame:
     """Who sends what to where. ``user``, ``hostname``, ``platform`` and ``resume`` are optional."""
     unknown = {"user", "hostname", "platform", "resume"}.difference(runs.columns)
-    return _lines(runs.withColumns(dict.fromkeys(unknown, F.lit(None))), _start_text(), _START)
-
-
-def file_lines(results: DataFrame) -> DataFrame:
-    """A skip, or a start followed by a success or an error, for every result."""
-    queued = _lines(results, _queued_text(), _QUEUED, sort_key="object_key", sort_id="result_id")
-    finished = _lines(
-        _with_speed(results.where("status <> 'skipped'"), "size_bytes"),
-        _finished_text(),
-        _FINISHED,
-        sort_us="unix_micros(ended_at)",
-        sort_id="result_id",
+    return _run_lines(runs.withColumns(dict.fromkeys(unknown, F.lit(None))), _start_text(), _START)
+
+
+def file_lines(results: DataFrame, *, in_order: bool = False) -> DataFrame:
+    """A skip, or a start followed by a success or an error, for every result.
+
+    ``in_order`` sorts the lines, before their text is built and so without shuffling it.
+    """
+    phases = f"if(status = 'skipped', array({_QUEUED}), array({_QUEUED}, {_FINISHED}))"
+    steps = results.withColumn("phase", F.explode(F.expr(phases))).selectExpr(
+        "*",
+        f"if(phase = {_FINISHED}, unix_micros(ended_at), 0) AS sort_us",
+        f"if(phase = {_QUEUED}, object_key, '') AS sort_key",
+        "result_id AS sort_id",
     )
-    return queued.unionByName(finished)
+    if in_order:
+        steps = steps.orderBy("run_id", *LINE_ORDER)
+    text = F.when(F.col("phase") == _QUEUED, _queued_text()).otherwise(_finished_text())
+    return _lines(_with_speed(steps, "size_bytes"), text)
 
 
 def session_end_lines(runs: DataFrame) -> DataFrame:
     """The closing totals of each run."""
-    return _lines(_with_speed(runs, "transferred_bytes"), _end_text(), _END)
+    return _run_lines(_with_speed(runs, "transferred_bytes"), _end_text(), _END)
 
 
 def benchmark_lines(runs: DataFrame) -> DataFrame:
@@ -71,7 +76,7 @@ def benchmark_lines(runs: DataFrame) -> DataFrame:
         est_time_optimistic=format_duration("optimistic_s"),
         est_time_conservative=format_duration("conservative_s"),
     )
-    return _lines(runs, text, _BENCHMARK)
+    return _run_lines(runs, text, _BENCHMARK)
 
 
 # These expressions take hundreds of JVM calls to build and every wave needs them, hence the caches.
@@ -158,22 +163,14 @@ def _event(event_type: str, instant: ColumnOrName, **fields: ColumnOrName) -> Co
     return F.to_json(values, {"ignoreNullFields": "true"})
 
 
-def _lines(
-    rows: DataFrame,
-    text: Column,
-    phase: int,
-    sort_us: str = "0L",
-    sort_key: str = "''",
-    sort_id: str = "0L",
-) -> DataFrame:
-    return rows.withColumn("line_text", text).selectExpr(
-        f"concat(run_id, '{LOG_SUFFIX}') AS log_name",
-        f"{phase} AS phase",
-        f"{sort_us} AS sort_us",
-        f"{sort_key} AS sort_key",
-        f"{sort_id} AS sort_id",
-        "line_text",
-    )
+def _run_lines(runs: DataFrame, text: Column, phase: int) -> DataFrame:
+    place = [f"{phase} AS phase", "0L AS sort_us", "'' AS sort_key", "0L AS sort_id"]
+    return _lines(runs.selectExpr("*", *place), text)
+
+
+def _lines(rows: DataFrame, text: Column) -> DataFrame:
+    log_name = F.concat("run_id", F.lit(LOG_SUFFIX)).alias("log_name")
+    return rows.select(log_name, *LINE_ORDER, text.alias("line_text"))
 
 
 def _rounded(value: ColumnOrName, places: int) -> Column:

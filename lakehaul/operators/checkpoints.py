@@ -23,6 +23,7 @@ from lakehaul.functions.strict_json import (
     with_json_object,
 )
 from lakehaul.operators.ledger import progress_totals
+from lakehaul.schemas import CHUNKS
 
 CHECKPOINT_SUFFIX = ".json"
 
@@ -35,7 +36,7 @@ DOCUMENT_FIELDS = {
     "files": "map<string, map<string, variant>>",
 }
 ENTRY_FIELDS = ("local_path", "s3_key", "size", "upload_id", "completed_parts", "done")
-PART_FIELDS = ("PartNumber", "ETag", "Size")
+PART_FIELDS = "PartNumber int, ETag string, Size bigint"
 
 SESSION_COLUMNS = ["file_name", "session_id", "bucket_name", "key_prefix", "created_at"]
 CLAIM_COLUMNS = ["file_name", "session_id", "bucket_name", "s3_key", "upload_id", "done"]
@@ -48,8 +49,7 @@ def checkpoint_entries(documents: DataFrame) -> DataFrame:
     entries gives one row whose ledger columns are null, so that its session is not lost.
     """
     entry = F.col("entry")
-    parts_type = ", ".join(f"{name}: variant" for name in PART_FIELDS)
-    parts = entry["completed_parts"].try_cast(f"array<struct<{parts_type}>>")
+    chunks = entry["completed_parts"].try_cast(f"array<struct<{PART_FIELDS}>>").cast(CHUNKS)
     present = entry.isNotNull()
     return (
         _parse(documents)
@@ -58,11 +58,11 @@ def checkpoint_entries(documents: DataFrame) -> DataFrame:
         .select(
             *SESSION_COLUMNS,
             "object_key",
-            json_string(entry["s3_key"]).alias("s3_key"),
-            json_string(entry["local_path"]).alias("local_path"),
-            json_integer(entry["size"]).alias("size_bytes"),
+            entry["s3_key"].try_cast("string").alias("s3_key"),
+            entry["local_path"].try_cast("string").alias("local_path"),
+            entry["size"].try_cast("bigint").alias("size_bytes"),
             json_string(entry["upload_id"]).alias("upload_id"),
-            F.when(present, chunk_list(F.transform(parts, _as_chunk))).alias("chunks"),
+            F.when(present, chunk_list(chunks)).alias("chunks"),
             F.when(present, json_boolean(entry["done"]).eqNullSafe(True)).alias("done"),
         )
     )
@@ -129,13 +129,5 @@ def _is_valid_entry(entry: Column) -> Column:
     )
 
 
-def _as_chunk(part: Column) -> Column:
-    return F.struct(
-        json_integer(part["PartNumber"]).try_cast("int").alias("chunk_no"),
-        json_string(part["ETag"]).alias("etag"),
-        json_integer(part["Size"]).alias("size_bytes"),
-    )
-
-
 def _is_open() -> Column:
     return ~F.col("done") & has_upload()

@@ -22,6 +22,16 @@ LISTING_LIMIT = 100
 OBJECT_ID = ["bucket_name", "object_key"]
 
 
+def stored_objects(objects: DataFrame) -> DataFrame:
+    """``stored_bytes`` and ``stored_at`` of each object, once.
+
+    Repeats are dropped by grouping on the object's identity, so a join on it reuses the shuffle.
+    """
+    return objects.groupBy(*OBJECT_ID).agg(
+        F.max("size_bytes").alias("stored_bytes"), F.max("last_modified").alias("stored_at")
+    )
+
+
 def keys_exist(keys: DataFrame, objects: DataFrame) -> DataFrame:
     """Add ``key_exists``: whether the bucket holds the key at any size; null without a bucket."""
     stored = objects.select(*OBJECT_ID).distinct().withColumn("key_exists", F.lit(True))
@@ -30,10 +40,10 @@ def keys_exist(keys: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def flag_existing(files: DataFrame, objects: DataFrame) -> DataFrame:
-    """Add ``is_stored``: whether key and size both match. Content and times are not compared."""
-    identity = [*OBJECT_ID, "size_bytes"]
-    stored = objects.select(*identity).distinct().withColumn("is_stored", F.lit(True))
-    return lookup(files, stored, identity, "left").fillna({"is_stored": False})
+    """Add ``is_stored`` to a manifest: whether key and size both match, whatever the content."""
+    return files.join(stored_objects(objects), OBJECT_ID, "left").selectExpr(
+        *files.columns, "size_bytes <=> stored_bytes AS is_stored"
+    )
 
 
 def plan_transfers(files: DataFrame, objects: DataFrame) -> DataFrame:
@@ -87,7 +97,7 @@ def sync_diff(manifest: DataFrame, objects: DataFrame) -> DataFrame:
         .when(F.col("source.modified_at") > F.col("stored_at"), "stale")
         .otherwise("same")
     )
-    return sources.join(_one_row_per_object(objects), OBJECT_ID, "full").select(
+    return sources.join(stored_objects(objects), OBJECT_ID, "full").select(
         *OBJECT_ID,
         state.alias("state"),
         "source.job_id",
@@ -112,7 +122,7 @@ def upsert_inventory(objects: DataFrame, results: DataFrame, sessions: DataFrame
         .when(F.col("stored_at") < F.col("change.ended_at"), "updated")
         .otherwise("kept")
     )
-    merged = _one_row_per_object(objects).join(changes, OBJECT_ID, "full")
+    merged = stored_objects(objects).join(changes, OBJECT_ID, "full")
     return merged.withColumn("action", action).selectExpr(
         *OBJECT_ID,
         "if(action = 'kept', stored_bytes, change.size_bytes) AS size_bytes",
@@ -125,7 +135,7 @@ def bucket_usage(objects: DataFrame) -> DataFrame:
     """Objects, bytes and monthly cost per top-level prefix, per bucket and overall."""
     level = F.get(F.lit(["prefix", "bucket", "all"]), F.bit_count(F.grouping_id()))
     totals = (
-        _one_row_per_object(objects)
+        stored_objects(objects)
         .withColumn("top_prefix", top_prefix("object_key"))
         .rollup("bucket_name", "top_prefix")
         .agg(
@@ -146,10 +156,3 @@ def bucket_usage(objects: DataFrame) -> DataFrame:
         "newest_at",
         storage_cost("total_bytes").alias("monthly_cost"),
     )
-
-
-def _one_row_per_object(objects: DataFrame) -> DataFrame:
-    """Drop repeats by grouping on the object's identity, which a join on it can then reuse."""
-    return objects.groupBy(*OBJECT_ID).agg(
-        F.max("size_bytes").alias("stored_bytes"), F.max("last_modified").alias("stored_at")
-    )

@@ -150,7 +150,14 @@ def fold_ledger(rows: DataFrame) -> DataFrame:
         F.max_by(F.struct("upload_id", "chunks", *version), F.struct(*version)).alias("latest"),
     )
     return folded.where("local_path IS NOT NULL").select(
-        *FILE_ID, "local_path", "size_bytes", "done", "latest.*"
+        *FILE_ID,
+        "local_path",
+        "size_bytes",
+        "latest.upload_id",
+        "latest.chunks",
+        "done",
+        "latest.updated_at",
+        "latest.last_result_id",
     )
 
 

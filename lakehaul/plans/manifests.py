@@ -36,7 +36,9 @@ def read_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one file that each job would store at each key."""
-    return manifest.dedupe_keys(read_manifest(spark, data_dir))
+    # Partitioned by object, the winners can be joined with an inventory without another shuffle.
+    by_object = read_manifest(spark, data_dir).repartition("bucket_name", "object_key")
+    return manifest.dedupe_keys(by_object, by=["job_id", "bucket_name"])
 
 
 JOBS_CTE = """

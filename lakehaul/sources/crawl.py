@@ -8,7 +8,7 @@ small tree is thus listed in one job, while a deep tree or one enormous folder f
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
-from itertools import islice
+from itertools import chain, islice
 from typing import TypeVar
 
 import pyarrow as pa
@@ -72,7 +72,12 @@ def _explore(
 ) -> Iterator[Entry]:
     """Expand every assigned entry, then their descendants breadth first while the budget lasts."""
     queue: deque[Entry] = deque()
-    while entry := next(assigned, None) or (budget > 0 and queue and queue.popleft()):
+
+    def affordable() -> Iterator[Entry]:
+        while queue and budget > 0:
+            yield queue.popleft()
+
+    for entry in chain(assigned, affordable()):
         for found in expand(entry):
             budget -= 1
             if found.todo and budget > 0:

@@ -48,7 +48,9 @@ class S3Store(Store):
         except ImportError as error:
             raise StoreError("S3 destinations need the boto3 package") from error
         session = boto3.Session(profile_name=self.profile, region_name=self.region)
-        return session.client("s3", endpoint_url=self.endpoint or None, verify=self.verify_ssl and None)
+        # Unlike True, None verifies against a certificate bundle that the machine has configured.
+        verify = None if self.verify_ssl else False
+        return session.client("s3", endpoint_url=self.endpoint or None, verify=verify)
 
     @cached_property
     def _client(self) -> Any:
@@ -121,7 +123,8 @@ class S3Store(Store):
         try:
             return self._call(operation, Key=key, UploadId=upload_id, **arguments)
         except Exception as error:
-            if (getattr(error, "response", None) or {}).get("Error", {}).get("Code") == "NoSuchUpload":
+            response = getattr(error, "response", None) or {}
+            if response.get("Error", {}).get("Code") == "NoSuchUpload":
                 return None
             raise
 
@@ -158,5 +161,5 @@ def _split_rest(step: Listed, first: str, last: str) -> Iterator[Listed]:
 
 
 def _alphabet_of(character: str) -> str:
-    alphabets = (string.digits + "a", string.ascii_lowercase, string.ascii_uppercase)
-    return next((alphabet for alphabet in alphabets if character in alphabet[:-1]), "")
+    alphabets = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
+    return next((alphabet for alphabet in alphabets if character in alphabet), "")

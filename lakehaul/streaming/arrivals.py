@@ -31,11 +31,11 @@ def stream_upload_arrivals(
     precedence = F.struct("root_idx", "file_id")
 
     def copy_batch(batch: DataFrame, batch_id: int) -> None:
-        recorded = ledger.read(before=batch_id).select("object_key", precedence.alias("held"), "done")
+        recorded = ledger.read(batch_id, batch.select("object_key"))
         due = (
             batch.groupBy("object_key")
             .agg(F.max(precedence).alias("winner"))
-            .join(recorded, "object_key", "left")
+            .join(recorded.select("object_key", precedence.alias("held"), "done"), "object_key", "left")
             .where("held IS NULL OR winner > held OR (winner = held AND NOT done)")
             .select("winner.file_id")
         )

@@ -1,13 +1,14 @@
 """Parquet tables that a stream updates once per batch, and the handle on such a stream."""
 
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from lakehaul import storage
 from lakehaul.operators.joins import lookup
@@ -35,19 +36,25 @@ class LiveTable:
     fold: Fold
     snapshot_every: int = 32
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as of now, or as the batch ``before`` found it."""
-        changes = []
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table as of now, or as the batch ``before`` found it.
+
+        With ``keys``, only the rows that match one of them are folded and returned.
+        """
+        paths = []
         for batch_id, kind, path in reversed(self._commits()):
             if before is None or batch_id < before:
-                rows = self.spark.read.schema(self.schema).parquet(path)
-                changes.append(rows.withColumn("batch_id", F.lit(batch_id)))
+                paths.append(path)
                 if kind == "snapshot":
                     break
                 before = batch_id
-        if not changes:
+        if not paths:
             return storage.empty_table(self.spark, self.schema)
-        return self.fold(reduce(DataFrame.union, changes)).drop("batch_id")
+        reader = self.spark.read.schema(f"{self.schema}, batch_id bigint, commit string")
+        changes = reader.option("basePath", self.folder).parquet(*paths)
+        if keys is not None:
+            changes = lookup(changes, keys.distinct(), keys.columns, "left_semi")
+        return self.fold(changes).select(*StructType.fromDDL(self.schema).names)
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table its content before the first batch, unless it already exists."""
@@ -62,7 +69,7 @@ class LiveTable:
         return stored
 
     def _write(self, rows: DataFrame, batch_id: int, kind: str) -> DataFrame:
-        path = f"{self.folder}/{batch_id}_{kind}_{uuid.uuid4().hex}"
+        path = f"{self.folder}/batch_id={batch_id}/commit={kind}-{uuid.uuid4().hex}"
         stored = storage.save_table(rows, path)
         storage.touch(self.spark, f"{path}/{_COMMITTED}")
         return stored
@@ -70,9 +77,9 @@ class LiveTable:
     def _commits(self) -> list[tuple[int, str, str]]:
         """The committed folders in batch order, a batch's snapshot after its changes."""
         commits = []
-        for marker in storage.glob(self.spark, f"{self.folder}/*/{_COMMITTED}"):
+        for marker in storage.glob(self.spark, f"{self.folder}/*/*/{_COMMITTED}"):
             path = marker.removesuffix(f"/{_COMMITTED}")
-            batch_id, kind, _ = path.rpartition("/")[2].split("_")
+            batch_id, kind = re.search(r"batch_id=(-?\d+)/commit=(\w+)-\w+$", path).groups()
             commits.append((int(batch_id), kind, path))
         return sorted(commits)
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakehaul.functions.columns import or_zero
-from lakehaul.operators.joins import lookup
+from lakehaul.operators.joins import broadcast_if_small, lookup
 from lakehaul.operators.throughput import (
     FRAME_SECONDS,
     SAMPLE_COLUMNS,
@@ -45,15 +45,15 @@ def stream_speed(samples: DataFrame, folder: str, seconds: float = FRAME_SECONDS
     is_new = "last_t_us IS NULL OR (t_us, sample_id) > (last_t_us, last_sample_id)"
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        earlier = speeds.read(before=batch_id)
+        active = batch.select("run_id")
+        earlier = broadcast_if_small(speeds.read(batch_id, active))
         arrived = lookup(batch, earlier, ["run_id"], "left").where(is_new).select(*SAMPLE_COLUMNS)
         # One sample from before any frame stands in for all those that have been forgotten.
         forgotten = earlier.selectExpr(
             "0L AS sample_id", "run_id", f"{-frame_us - 1}L AS t_us", "forgotten_bytes AS bytes_delta"
         )
-        remembered = frames.read(before=batch_id).unionByName(forgotten)
-        active = lookup(remembered, batch.select("run_id").distinct(), ["run_id"], "left_semi")
-        measured = materialize(rolling_speed(arrived.unionByName(active), seconds))
+        remembered = frames.read(batch_id, active).unionByName(forgotten)
+        measured = materialize(rolling_speed(arrived.unionByName(remembered), seconds))
 
         figures = _run_figures(lookup(measured, earlier, ["run_id"], "left"), F.expr(is_new))
         current = lookup(measured, speeds.commit(figures, batch_id), ["run_id"])
@@ -82,8 +82,7 @@ def stream_activity_bursts(
         path, reduced = scratch_folder(spark, "spans"), activity_spans(batch, gap_seconds)
         reduced.write.parquet(path)
         spans = spark.read.schema(reduced.schema).parquet(path)
-        active = spans.select("run_id").distinct()
-        earlier = lookup(bursts.read(before=batch_id), active, ["run_id"], "left_semi")
+        earlier = bursts.read(batch_id, spans.select("run_id"))
         known = spans.unionByName(earlier.drop("stall_before_us"))
         bursts.commit(merge_spans(known, gap_seconds), batch_id)
 

@@ -93,7 +93,7 @@ class Run:
         self._log_start(roots, resumed, link)
         for number, (wave, size) in enumerate(split_into_waves(plan, workload, self.options)):
             results = self._record_results(self._send(wave, size, number))
-            self._log(audit_lines.file_lines(results))
+            self._log(audit_lines.file_lines(results, in_order=True))
             logger.info("%s", self)
             if on_progress is not None:
                 on_progress(self)
@@ -162,7 +162,7 @@ class Run:
 
     def _log(self, lines: DataFrame) -> None:
         part = f"{self._log_path(self.run_id)}/{self._log_parts:06d}"
-        lines.orderBy(*audit_lines.LINE_ORDER).select("line_text").write.text(part)
+        lines.select("line_text").write.text(part)
         self._log_parts += 1
 
     def _as_row(self, **columns: object) -> DataFrame:

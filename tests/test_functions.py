@@ -108,14 +108,15 @@ def test_parent_folder_and_top_prefix(spark):
     names=st.lists(st.text("abB]![-^&\\.{\n📁", min_size=1, max_size=3), min_size=40, max_size=40),
 )
 @example(
-    patterns=["*.pdf", "[a-c]", "[!a-c]", "[c-a]", "[!c-a]", "[]]", "[!]]", "[a-]", "[[]?]", "[!]", "[]", "?"],
+    patterns="*.pdf [a-c] [!a-c] [c-a] [!c-a] []] [!]] [a-] [[]?] [!] [] ?".split(),
     names=["a.pdf", ".h.pdf", "A.PDF", "a.pdf\n", "b", "d", "]", "-", "[1]", "[!]", "[]", "📁", "\n"],
 )
 @example(patterns=["*a" * 20 + "b"], names=["a" * 200])
 def test_globs_agree_with_the_standard_library(spark, patterns, names):
     cases = [(name, [pattern]) for pattern in patterns for name in names]
     rows = frame(spark, "name string, globs array<string>", cases)
-    for name, (pattern,), matched in rows.select("*", globs.matches("name", globs.glob_regex("globs"))).collect():
+    judged = rows.select("*", globs.matches("name", globs.glob_regex("globs")))
+    for name, (pattern,), matched in judged.collect():
         assert matched == fnmatchcase(name, pattern), (name, pattern)
 
 

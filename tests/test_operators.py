@@ -37,8 +37,9 @@ def test_globs_see_only_the_base_name_and_exclusion_wins(spark):
         "draft1.pdf": "excluded",
         "locked.pdf": "unreadable",
     }
-    files = [(path, None if "locked" in path else 1) for path in expected]
-    judged = manifest.filter_globs(frame(spark, "rel_path string, size_bytes bigint", files), ["*.pdf"], ["draft*"])
+    rows = [(path, None if "locked" in path else 1) for path in expected]
+    files = frame(spark, "rel_path string, size_bytes bigint", rows)
+    judged = manifest.filter_globs(files, ["*.pdf"], ["draft*"])
     assert dict(tuples(judged, "rel_path", "skip_reason")) == expected
 
 

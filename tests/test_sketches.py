@@ -109,6 +109,8 @@ def test_prefilter_misses_nothing_and_is_small(spark, folder, tmp_path):
 
 
 def test_key_filter_tells_sizes_apart(spark):
-    objects = spark.range(50_000).selectExpr("'b' AS bucket_name", "string(id) AS object_key", "id AS size_bytes")
+    objects = spark.range(50_000).selectExpr(
+        "'b' AS bucket_name", "string(id) AS object_key", "id AS size_bytes"
+    )
     resized = objects.withColumn("size_bytes", F.col("size_bytes") + 1)
     assert KeyFilter.build(objects).screen(resized).where("maybe_exists").count() < 50

@@ -71,6 +71,11 @@ def test_a_hot_group_is_numbered_by_many_tasks(spark):
     assert max(shares) < 10_000
 
 
+def test_numbering_stays_exact_when_the_sample_is_full(spark, tiny_slices):
+    numbered = ordering.number_rows(spark.range(400_000), [], ["id"])
+    assert numbered.where("position = id + 1").count() == 400_000
+
+
 @pytest.mark.parametrize("limit", [3, 1500])
 def test_top_rows_with_small_and_large_limits(spark, tiny_slices, limit):
     numbers = spark.range(4000).withColumn("team", F.col("id") % 2)
@@ -80,7 +85,9 @@ def test_top_rows_with_small_and_large_limits(spark, tiny_slices, limit):
 
 
 def test_lookup_splits_a_hot_key_even_between_aggregates_on_it(spark):
-    facts = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 900) AS key", "sha1(string(id)) AS text")
+    facts = spark.range(0, 60_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, 0, id % 900) AS key", "sha1(string(id)) AS text"
+    )
     counts = facts.groupBy("key").count()
     joined = joins.lookup(facts, counts, ["key"]).groupBy("key").agg(F.max("text"), F.max("count"))
     with settings(spark, NO_BROADCASTS):

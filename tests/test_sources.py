@@ -11,7 +11,7 @@ from lakehaul.sources.crawl import BUDGET_SETTING
 from lakehaul.sources.tables import read_table
 from tests.support import at, frame, settings, tuples, write_tables, write_tree
 
-TOP_FILES = {"a.txt": b"abc", ".env": b"x", "_u": b"x", "empty": b"", "g[1] 100%:\n": b"x", "f._COPYING_": b"x"}
+TOP_FILES = {"a.txt": b"abc", ".env": b"x", "_u": b"x", "nil": b"", "g[1] 100%:\n": b"x", "f._COPYING_": b"x"}
 DEEP_FILES = {"sub/b.PDF": b"xy", "_d/c": b"", ".git/d": b"x", "k=v/1/2/3/4/5/📁": b"x"}
 
 
@@ -71,7 +71,10 @@ def test_logs_keep_their_order_through_many_writers_and_readers(
     if not is_mounted:
         monkeypatch.setattr(storage, "mounted_path", lambda spark, path: None)
     folder = str(tmp_path / "log folder é")
-    many_tasks = {"spark.sql.files.maxPartitionBytes": 5000, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    many_tasks = {
+        "spark.sql.files.maxPartitionBytes": 5000,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
     with settings(spark, many_tasks):
         audit_logs.write_logs(log_lines, folder, ["line_no"])
         assert tuples(audit_logs.read_log_lines(spark, folder)) == tuples(log_lines)
@@ -91,8 +94,8 @@ def damaged_logs(tmp_path):
         b"{}",
         b'{"event": "session_end", "completed_fi',
     ]
-    files = {"b_1.log": b"\n".join(lines), "a_2.log": b"{}\n", "c.LOG": b"{}", "d.log.gz": b"not gzip", "empty.log": b""}
-    return write_tree(tmp_path / "logs", files)
+    files = {"b_1.log": b"\n".join(lines), "a_2.log": b"{}\n", "empty.log": b""}
+    return write_tree(tmp_path / "logs", files | {"c.LOG": b"{}", "d.log.gz": b"not gzip"})
 
 
 def test_damaged_logs_become_a_typed_table(spark, damaged_logs, tmp_path):
@@ -106,12 +109,14 @@ def test_damaged_logs_become_a_typed_table(spark, damaged_logs, tmp_path):
 
 
 def test_browsing_a_log_folder(spark, damaged_logs):
-    assert logs(spark, damaged_logs).select("log_index", "log_name").collect() == [(1, "b_1.log"), (2, "a_2.log")]
+    catalog = logs(spark, damaged_logs).select("log_index", "log_name")
+    assert catalog.collect() == [(1, "b_1.log"), (2, "a_2.log")]
     assert logs(spark, damaged_logs, "1").drop("log_name").collect() == [
         (1, "SESSION START", "", "op@?", "/a, /b", "? files (?) to ? at ?, concurrency ?, ? MB chunks"),
         (2, "OK", "00:00:05", "k", "", "? in ?s"),
     ]
-    tail = [json.loads(row.line_text) for row in logs(spark, damaged_logs, "b_", tail=2, as_json=True).collect()]
+    raw = logs(spark, damaged_logs, "b_", tail=2, as_json=True)
+    tail = [json.loads(row.line_text) for row in raw.collect()]
     assert [list(event) for event in tail] == [["event", "s3_key", "timestamp", "more"], []]
     with pytest.raises(LookupError):
         logs(spark, damaged_logs, "c.LOG")
@@ -183,7 +188,8 @@ def test_each_written_event_has_the_fields_of_its_type(spark, tmp_path):
 
 
 def test_a_checkpoint_folder_reads_like_its_table(spark, awkward_dir, tmp_path):
-    documents = {name: body.encode() for name, body in read_table(spark, awkward_dir, "checkpoint_files").collect()}
+    rows = read_table(spark, awkward_dir, "checkpoint_files").collect()
+    documents = {name: body.encode() for name, body in rows}
     folder = write_tree(tmp_path / "checkpoints", documents | {"binary.json": b"\xff\xfe"})
     sessions = JOBS["session_status"](spark, awkward_dir)
     assert tuples(status(spark, folder, json_checkpoints=True)) == tuples(sessions)
@@ -193,7 +199,8 @@ def test_a_checkpoint_folder_reads_like_its_table(spark, awkward_dir, tmp_path):
         "empty-files.json",
     }
 
-    tables = checkpoints.import_checkpoints(checkpoints.read_checkpoints(spark, folder), str(tmp_path / "out"))
+    from_disk = checkpoints.read_checkpoints(spark, folder)
+    tables = checkpoints.import_checkpoints(from_disk, str(tmp_path / "out"))
     assert (tables.sessions.count(), tables.ledger.count()) == (6, 40)
     assert tables.chunks.count() == sum(len(row.chunks) for row in tables.ledger.collect())
     assert set(tuples(tables.chunks, "chunk_no", "etag", "size_bytes")) == {(1, "e", 8), (3, "e", None)}

@@ -1,6 +1,7 @@
 """Streams against the batch operators, across restarts and replayed batches."""
 
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -89,11 +90,13 @@ def test_ledger_merge(spark, feed, tables, awkward_dir):
 
 def test_a_late_result_revises_its_throughput_window(spark, feed):
     def result(number, second, status="done", session_id="s"):
-        moved = {"transferred_bytes": 900, "resumed_bytes": 300}
-        return {"result_id": number, "session_id": session_id, "status": status, "ended_at": at(second), **moved}
+        moved = {"transferred_bytes": 900, "resumed_bytes": 300, "ended_at": at(second)}
+        return {"result_id": number, "session_id": session_id, "status": status, **moved}
 
     sessions = frame(spark, "session_id string, bucket_name string", [("s", "b")])
-    stream = feed("transfer_results", lambda rows, folder: results.stream_bucket_throughput(rows, sessions, folder))
+    stream = feed(
+        "transfer_results", lambda rows, folder: results.stream_bucket_throughput(rows, sessions, folder)
+    )
     stream.deliver([result(1, 0), result(2, 300), result(3, 0, "skipped"), result(4, 90_000, session_id="?")])
     assert tuples(stream.deliver_with_a_crash([result(1, 0), result(5, 299.999999, "failed")])) == [
         ("(unknown)", at(90_000), 1, 0, 600, 2, 0),
@@ -134,12 +137,12 @@ def test_live_speed_equals_the_batch_speed_and_forgets_old_samples(spark, feed,
     stream.deliver_in_thirds(in_order)
     live = stream.deliver(random.Random(3).sample(in_order, 50))
 
-    order = F.struct("t_us", "sample_id")
+    last_speed = F.max_by("bytes_per_sec", F.struct("t_us", "sample_id"))
     expected = throughput.rolling_speed(stream.delivered()).groupBy("run_id").agg(
-        F.count("*"), F.sum("bytes_delta"), F.max("t_us"), F.max_by("bytes_per_sec", order), F.max("bytes_per_sec")
+        F.count("*"), F.sum("bytes_delta"), F.max("t_us"), last_speed, F.max("bytes_per_sec")
     )
     assert tuples(live) == tuples(expected)
-    remembered = spark.read.parquet(str(tmp_path / "job/frames/2_*")).join(live, "run_id")
+    remembered = spark.read.parquet(str(tmp_path / "job/frames/batch_id=2")).join(live, "run_id")
     assert remembered.selectExpr("max(last_t_us - t_us)").first()[0] <= 5 * SECOND
 
 
@@ -173,13 +176,15 @@ def test_bursts_of_a_long_run_match_a_simple_walk(feed, tiny_slices):
 
 def test_the_last_root_wins_whichever_file_arrives_first(feed, tmp_path):
     store, options = FolderStore(tmp_path / "bucket"), UploadOptions("p", exclude=["*.tmp"], chunk_bytes=4)
-    stream = feed("file_bodies", lambda rows, folder: arrivals.stream_upload_arrivals(rows, store, folder, options))
+    stream = feed(
+        "file_bodies", lambda rows, folder: arrivals.stream_upload_arrivals(rows, store, folder, options)
+    )
     objects = tmp_path / "bucket/objects/p"
 
     stream.deliver([(1, 2, "a", b"winner first"), (2, 0, "b", b"loser"), (3, 0, "x.tmp", b"x")])
     written = (objects / "a").stat().st_mtime_ns
-    late = [(1, 2, "a", b"winner first"), (4, 1, "a", b"loser"), (5, 1, "b", b""), (6, 0, "a/blocked", b"12345")]
-    recorded = stream.deliver_with_a_crash(late)
+    late = [(1, 2, "a", b"winner first"), (4, 1, "a", b"loser"), (5, 1, "b", b"")]
+    recorded = stream.deliver_with_a_crash([*late, (6, 0, "a/blocked", b"12345")])
     assert read_tree(objects) == {"a": b"winner first", "b": b""}
     assert (objects / "a").stat().st_mtime_ns == written
     assert tuples(recorded, "object_key", "root_idx", "done") == [
@@ -195,8 +200,9 @@ def test_a_live_table_ignores_unfinished_batches_and_reads_from_its_last_snapsho
     assert table.read().isEmpty()
     for batch_id in range(4):
         table.commit(frame(spark, schema, [(batch_id % 2, batch_id)]), batch_id)
-    frame(spark, schema, [(0, 99)]).write.parquet(str(tmp_path / "4_changes_unfinished"))
+    frame(spark, schema, [(0, 99)]).write.parquet(str(tmp_path / "batch_id=4/commit=changes-unfinished"))
 
     assert tuples(table.read()) == [(0, 2), (1, 3)]
     assert tuples(table.read(before=2)) == [(0, 0), (1, 1)]
-    assert {path.split("/")[-2][:3] for path in table.read().inputFiles()} == {"2_s", "3_c"}
+    read = {re.search(r"batch_id=(\d+)/commit=(\w+)", path).groups() for path in table.read().inputFiles()}
+    assert read == {("2", "snapshot"), ("3", "changes")}

@@ -251,7 +251,8 @@ def test_resuming_stops_when_a_run_finishes_no_file(spark, site):
         store.refused = [("put", "p/empty")]
 
     runs = lakehaul.upload_until_done(spark, site.roots, store, site.state.path, OPTIONS, on_run=relent)
-    assert [(run.totals["done_files"], run.totals["failed_files"]) for run in runs] == [(3, 2), (1, 1), (0, 1)]
+    outcomes = [(run.totals["done_files"], run.totals["failed_files"]) for run in runs]
+    assert outcomes == [(3, 2), (1, 1), (0, 1)]
     assert site.verdicts() == ["consistent"] * 3
     assert tuples(site.state.sessions(), "session_id") == [(runs[0].session_id,)]
 
@@ -282,7 +283,8 @@ def test_a_session_from_a_json_checkpoint_can_be_resumed(spark, site):
     folder = write_tree(site.folder / "old", {"000000001e10.json": document, "copy.json": document})
 
     assert lakehaul.adopt_checkpoints(spark, folder, site.state.path, 8).count() == 1
-    assert tuples(lakehaul.status(spark, site.state.path), "session_id", "percent_done") == [("000000001e10", 50)]
+    progress = lakehaul.status(spark, site.state.path)
+    assert tuples(progress, "session_id", "percent_done") == [("000000001e10", 50)]
     assert tuples(site.upload(resume=True).results(), "object_key", "resumed_bytes") == [(LARGE, 8)]
     assert site.stored() == {"sub/deep/large": body}
     assert lakehaul.adopt_checkpoints(spark, folder, site.state.path, 8).isEmpty()
