@@ -1,42 +1,72 @@
 """Every ready-made job against its SQL statement, and the shape of its plan."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from lakehaul.operators.ordering import SLICE_ROWS_SETTING
 from lakehaul.plans.catalog import JOBS, specification
 from tests.support import assert_same_table, run_sql, settings
 
 STATED = [name for name, job in JOBS.items() if specification(job)]
 
 
-def check_against_sql(spark, name, folder):
-    expected = run_sql(folder, specification(JOBS[name]))
-    assert expected.num_rows > 0
-    assert_same_table(JOBS[name](spark, folder).toArrow(), expected)
-
-
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def run_selected_jobs(request, spark, folder):
+    """Run the jobs of the tests that use this fixture side by side, since each mostly waits."""
+
+    def run(name):
+        rows = JOBS[name](spark, folder)
+        return physical_plan(rows), rows.toArrow()
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample_data(request, spark, data_dir):
+    return run_selected_jobs(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_rows(request, spark, awkward_dir):
+    with settings(spark, {SLICE_ROWS_SETTING: 16, "spark.sql.session.timeZone": "Asia/Kathmandu"}):
+        return run_selected_jobs(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return run_selected_jobs(request, spark, empty_dir)
+
+
+def check_against_sql(outcomes, name, folder):
+    _, actual = outcomes[name].result()
+    assert actual.num_rows > 0
+    assert_same_table(actual, run_sql(folder, specification(JOBS[name])))
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, data_dir, name):
-    check_against_sql(spark, name, data_dir)
+def test_job_matches_its_sql(on_sample_data, data_dir, name):
+    check_against_sql(on_sample_data, name, data_dir)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql_on_awkward_rows_in_any_time_zone(spark, awkward_dir, tiny_slices, name):
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        check_against_sql(spark, name, awkward_dir)
+def test_job_matches_its_sql_on_awkward_rows_in_any_time_zone(on_awkward_rows, awkward_dir, name):
+    check_against_sql(on_awkward_rows, name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables_and_stays_in_the_jvm(spark, empty_dir, name):
-    rows = JOBS[name](spark, empty_dir)
-    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", physical_plan(rows))
+def test_job_copes_with_empty_tables_and_stays_in_the_jvm(on_empty_tables, name):
+    plan, rows = on_empty_tables[name].result()
+    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plan)
     unresolved_selectors = 6 if name == "select_log" else 0
-    assert len(rows.collect()) == unresolved_selectors
+    assert rows.num_rows == unresolved_selectors
 
 
 def test_filters_and_columns_reach_the_scan(spark, data_dir):
@@ -49,3 +79,9 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
 @pytest.mark.parametrize("name", ["error_report", "tail_logs", "list_bucket", "extension_breakdown"])
 def test_top_k_reports_trim_groups_before_the_shuffle(spark, data_dir, name):
     assert re.search("WindowGroupLimit .*Partial", physical_plan(JOBS[name](spark, data_dir)))
+
+
+def test_a_transfer_plan_shuffles_manifest_and_inventory_once_each(spark, data_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        plan = physical_plan(JOBS["transfer_plan"](spark, data_dir))
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 2

@@ -57,7 +57,7 @@ class Feed:
     def catch_up(self):
         stream = read_table_stream(self.spark, str(self.folder / "inbox"), self.table)
         job = self.make_job(stream, str(self.folder / "job"))
-        job.catch_up()
+        job.catch_up(state_partitions=2)
         return job.read()
 
     def delivered(self):
