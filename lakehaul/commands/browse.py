@@ -14,7 +14,7 @@ from lakehaul.stores import Store, list_objects
 def ls(spark: SparkSession, store: Store, prefix: str = "", limit: int = LISTING_LIMIT) -> DataFrame:
     """The first ``limit`` objects under a prefix in key order, with readable sizes and times."""
     listing = single_row(spark, bucket_name=store.bucket, key_prefix=prefix)
-    return list_prefix(list_objects(spark, store, prefix), listing, limit).orderBy("position")
+    return list_prefix(list_objects(spark, store, prefix, limit), listing, limit).orderBy("position")
 
 
 def logs(

@@ -10,7 +10,7 @@ from lakehaul.functions.formatting import format_decimal, format_timestamp
 from lakehaul.functions.times import parse_timestamp
 from lakehaul.operators.audit_events import distinct_events, parse_lines
 from lakehaul.operators.joins import broadcast_if_small, lookup
-from lakehaul.operators.ordering import number_rows, top_rows
+from lakehaul.operators.ordering import distinct_contenders, number_rows, top_rows
 from lakehaul.storage import materialize
 
 # The viewer's label for each event type that it shows, and its text for a missing value.
@@ -111,8 +111,9 @@ def with_event_count(logs: DataFrame, lines: DataFrame) -> DataFrame:
 def audit_tail(events: DataFrame, count: int) -> DataFrame:
     """The last ``count`` events of each log, numbered ``from_end``; all of them unless positive.
 
-    Take the tail before the timeline: events that the viewer hides still use up a place.
+    Repeats count once. Take the tail before the timeline: hidden events still use up a place.
     """
+    events = distinct_contenders(events, ["log_name"], ["line_no"], count, reverse=True)
     if count <= 0:
         return number_rows(events, ["log_name"], ["line_no"], "from_end", reverse=True)
     return top_rows(events, ["log_name"], ["line_no"], count, "from_end", reverse=True)

@@ -14,7 +14,7 @@ from lakehaul.functions.paths import top_prefix
 from lakehaul.operators.chunks import route_transfers
 from lakehaul.operators.joins import lookup
 from lakehaul.operators.ledger import with_session
-from lakehaul.operators.ordering import top_rows
+from lakehaul.operators.ordering import distinct_contenders, top_rows
 
 # How many objects a listing shows unless it is asked for more.
 LISTING_LIMIT = 100
@@ -69,7 +69,8 @@ def list_prefix(objects: DataFrame, listings: DataFrame, limit: int = LISTING_LI
     matching = lookup(objects, listings.distinct(), ["bucket_name"]).where(
         F.startswith("object_key", "key_prefix")
     )
-    first = top_rows(matching.distinct(), ["bucket_name", "key_prefix"], ["object_key"], limit)
+    ranking = (["bucket_name", "key_prefix"], ["object_key"], limit)
+    first = top_rows(distinct_contenders(matching, *ranking), *ranking)
     return first.select(
         "bucket_name",
         "key_prefix",

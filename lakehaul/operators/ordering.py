@@ -145,6 +145,20 @@ def top_rows(
     return numbered.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("int"))
 
 
+def distinct_contenders(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], limit: int, *, reverse: bool = False
+) -> DataFrame:
+    """Drop repeated rows, and with them most rows that cannot be among a group's :func:`top_rows`.
+
+    Each task passes on only its own first ``limit`` keys per group, so the rest is never shuffled.
+    """
+    if not 0 < limit <= _EARLY_LIMIT:
+        return rows.distinct()
+    rank_in_task = F.dense_rank().over(_frame([*group, "_task"], order, reverse))
+    ranked = rows.withColumn("_task", F.spark_partition_id()).withColumn("_rank", rank_in_task)
+    return ranked.where(F.col("_rank") <= limit).drop("_task", "_rank").distinct()
+
+
 def _frame(
     group: Sequence[str], order: Sequence[str], reverse: bool, include_own: bool = True
 ) -> WindowSpec:

@@ -12,7 +12,7 @@ from lakehaul.functions.costs import request_cost
 from lakehaul.functions.formatting import format_size
 from lakehaul.functions.paths import file_extension, parent_folder, path_depth, path_segments
 from lakehaul.operators.graphs import follow_chains
-from lakehaul.operators.joins import lookup
+from lakehaul.operators.joins import broadcast_if_small, lookup
 from lakehaul.operators.ordering import number_rows, top_rows
 from lakehaul.operators.statistics import approx_percentiles
 from lakehaul.storage import materialize
@@ -145,7 +145,7 @@ def resolve_links(entries: DataFrame) -> DataFrame:
     chains = follow_chains(links.selectExpr("entry_path AS node", "link_target AS target"))
     ends = chains.groupBy("target").agg(F.count("*").alias("links_to_same"))
     paths = entries.selectExpr("entry_path AS target", "true AS present")
-    ends = ends.join(paths.join(ends, "target", "left_semi"), "target", "left")
+    ends = ends.join(paths.join(broadcast_if_small(ends), "target", "left_semi"), "target", "left")
     state = F.when(F.col("target").isNull(), "loop").when(F.col("present"), "resolved")
     return lookup(chains, ends, ["target"], "left").select(
         F.col("node").alias("link_path"),

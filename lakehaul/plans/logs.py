@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakehaul.operators import audit_views
-from lakehaul.operators.audit_events import distinct_events, only_logs, parse_events
+from lakehaul.operators.audit_events import only_logs, parse_events
 from lakehaul.operators.audit_lines import LINE_ORDER, audit_log_lines
 from lakehaul.operators.joins import lookup
 from lakehaul.operators.runs import run_summary
@@ -143,7 +143,7 @@ FROM events WHERE label IS NOT NULL
 
 def tail_logs(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """How each log ends: what the viewer shows of its last ``count`` events."""
-    events = distinct_events(read_table(spark, data_dir, "audit_lines"), ["s3_key"])
+    events = parse_events(read_table(spark, data_dir, "audit_lines"), ["s3_key"]).drop("line_text")
     shown = audit_views.labelled(audit_views.audit_tail(events, count))
     return shown.select("log_name", "line_no", "from_end", "label", "s3_key")
 

@@ -31,7 +31,7 @@ def read_session_jobs(spark: SparkSession, data_dir: str, how: str = "inner") ->
 def open_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Open a session for each job with files in a state folder, and return its ledger."""
     state = StateFolder(spark, out_dir or scratch_folder(spark, "state"))
-    state.open_job_sessions(read_winners(spark, data_dir))
+    state.open_job_sessions(read_table(spark, data_dir, "upload_jobs"), read_winners(spark, data_dir))
     return ledger.with_session(state.ledger(), state.sessions(), "job_id", "bucket_name").select(
         "job_id",
         "object_key",

@@ -18,6 +18,8 @@ from lakehaul.defaults import CONCURRENCY, MIB
 # How much one task takes on, which is also how much is repeated when its executor is lost.
 TASK_REQUESTS = 5_000
 TASK_BYTES = 512 * MIB
+# To keep idle cores busy, tasks shrink down to this share of a full one.
+_SMALLEST_TASK_SHARE = 1 / 32
 
 _OUTCOME = "started_at timestamp, ended_at timestamp, error_text string"
 
@@ -26,8 +28,9 @@ Request = Callable[..., dict[str, Any] | None]
 
 def task_count(spark: SparkSession, requests: int, byte_count: int = 0) -> int:
     """How many tasks the work deserves. Spark cannot tell: its rows only name the bytes."""
-    needed = math.ceil(max(requests / TASK_REQUESTS, byte_count / TASK_BYTES, 1))
-    return max(needed, min(requests, spark.sparkContext.defaultParallelism))
+    full_tasks = max(requests / TASK_REQUESTS, byte_count / TASK_BYTES)
+    busy_cores = min(spark.sparkContext.defaultParallelism, full_tasks / _SMALLEST_TASK_SHARE)
+    return math.ceil(max(full_tasks, busy_cores, 1))
 
 
 def call_per_row(

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -94,13 +95,19 @@ class Store(ABC):
     def expand(self, step: Listed) -> Iterator[Listed]:
         """Take one step of a listing, yielding objects and further steps."""
 
+    def expand_first(self, limit: int, step: Listed) -> Iterator[Listed]:
+        """Like :meth:`expand`, but a store that lists in key order may stop after ``limit`` objects."""
+        return self.expand(step)
 
-def list_objects(spark: SparkSession, store: Store, prefix: str = "") -> DataFrame:
+
+def list_objects(spark: SparkSession, store: Store, prefix: str = "", limit: int | None = None) -> DataFrame:
     """The inventory of finished objects whose key starts with ``prefix``, listed in parallel.
 
-    A listing error fails the job, since a partial inventory would pass for missing objects.
+    With ``limit``, objects beyond the first that many in key order may be left out. A listing error
+    fails the job, since a partial inventory would pass for missing objects.
     """
-    objects = crawl(spark, [Listed(prefix, LIST)], store.expand, _LISTED)
+    expand = store.expand if limit is None else partial(store.expand_first, limit)
+    objects = crawl(spark, [Listed(prefix, LIST)], expand, _LISTED)
     return objects.select(
         F.lit(store.bucket).alias("bucket_name"), "object_key", "size_bytes", "last_modified"
     )

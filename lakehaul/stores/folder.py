@@ -73,11 +73,15 @@ class FolderStore(Store):
         stored = self._receipts(key, upload_id)[: len(chunks)]
         if not chunks or list(chunks) != stored or chunks[-1].chunk_no != len(chunks):
             raise StoreError(f"chunk list does not match the upload: {upload_id}")
-        staged = self._staged(key, upload_id, "data")
-        # Without the staged file, an earlier attempt at this request has published it.
-        if os.path.exists(staged):
-            os.truncate(staged, sum(chunk.size_bytes for chunk in chunks))
-            _publish(staged, self.object_path(key))
+        staged, target = self._staged(key, upload_id, "data"), self.object_path(key)
+        size = sum(chunk.size_bytes for chunk in chunks)
+        try:
+            os.truncate(staged, size)
+            _publish(staged, target)
+        except FileNotFoundError:
+            # Another attempt at this request may have published the staged file already.
+            if os.path.getsize(target) != size:
+                raise
 
     def abort(self, key: str, upload_id: str) -> bool:
         was_open = self._is_open(key, upload_id)

@@ -5,7 +5,7 @@ import os
 import string
 from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import pairwise
+from itertools import chain, islice, pairwise
 from typing import Any
 
 from lakehaul.defaults import REGION
@@ -96,22 +96,30 @@ class S3Store(Store):
         return self._call_on_upload("abort_multipart_upload", key, upload_id) is not None
 
     def expand(self, step: Listed) -> Iterator[Listed]:
-        position = {"StartAfter": step.after} if step.after else {}
+        start = {"StartAfter": step.after} if step.after else {}
         first = last = None
-        for _ in range(self.pages_per_step):
-            page = self._call("list_objects_v2", Prefix=step.object_key, Delimiter="/", **position)
+        for number, page in enumerate(self._pages(Prefix=step.object_key, Delimiter="/", **start), 1):
             for entry in _page_entries(page):
                 if step.until is not None and entry.object_key > step.until:
                     return
                 if entry.object_key > step.after:
                     first, last = first or entry.object_key, entry.object_key
                     yield entry
+            if number >= self.pages_per_step and first and page.get("IsTruncated"):
+                yield from _split_rest(step, first, last)
+                return
+
+    def expand_first(self, limit: int, step: Listed) -> Iterator[Listed]:
+        pages = self._pages(Prefix=step.object_key)
+        return islice(chain.from_iterable(map(_page_entries, pages)), limit)
+
+    def _pages(self, **arguments: str) -> Iterator[dict[str, Any]]:
+        while True:
+            page = self._call("list_objects_v2", **arguments)
+            yield page
             if not page.get("IsTruncated"):
                 return
-            position = {"ContinuationToken": page["NextContinuationToken"]}
-        if first is None:
-            raise StoreError(f"the listing makes no progress: {step.object_key}")
-        yield from _split_rest(step, first, last)
+            arguments["ContinuationToken"] = page["NextContinuationToken"]
 
     def _call(self, operation: str, **arguments: Any) -> dict[str, Any]:
         return getattr(self._client, operation)(Bucket=self.bucket, **arguments)

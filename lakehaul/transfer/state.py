@@ -24,9 +24,9 @@ from pyspark.sql.types import StructType
 from lakehaul import storage
 from lakehaul.operators.joins import lookup
 from lakehaul.operators.ledger import FILE_ID
+from lakehaul.operators.manifest import resolve_options
 from lakehaul.operators.ordering import top_rows
 from lakehaul.schemas import TRANSFER_RESULTS, UPLOAD_SESSIONS
-from lakehaul.transfer.copier import FILE_COLUMNS
 
 SESSION_ID_DIGITS = 12
 
@@ -93,21 +93,20 @@ class StateFolder:
 
     def open_sessions(self, sessions: DataFrame, files: DataFrame) -> None:
         """Open many sessions at once. Their records are written last, so none shows half filled."""
-        entries = _conform(files.withColumn("step", F.lit(0)), _JOURNAL).fillna({"done": False})
-        entries.write.parquet(f"{self.path}/journal", "append", ["session_id", "step"])
+        self._register(files)
         self._append_batch("sessions", _conform(sessions, UPLOAD_SESSIONS))
 
-    def open_job_sessions(self, files: DataFrame) -> None:
-        """Open a session for every job in a manifest that has one row per job and key."""
+    def open_job_sessions(self, jobs: DataFrame, files: DataFrame) -> None:
+        """Open a session for each job that has ``files`` in a manifest with one row per job and key."""
         digest = F.sha1(F.concat_ws("/", F.lit(new_session_id()), "job_id"))
-        options = ["session_id", "job_id", "bucket_name", "key_prefix", "chunk_bytes"]
-        registered = storage.materialize(
-            files.withColumn("session_id", F.substring(digest, 1, SESSION_ID_DIGITS)).select(
-                *options, *FILE_COLUMNS
-            )
+        session_id = F.substring(digest, 1, SESSION_ID_DIGITS)
+        self._register(files.withColumn("session_id", session_id))
+        sessions = (
+            resolve_options(jobs)
+            .withColumns({"session_id": session_id, "created_at": F.current_timestamp()})
+            .join(self.journal().select("session_id").distinct(), "session_id")
         )
-        sessions = registered.select(*options).distinct()
-        self.open_sessions(sessions.withColumn("created_at", F.current_timestamp()), registered)
+        self._append_batch("sessions", _conform(sessions, UPLOAD_SESSIONS))
 
     def record(self, session_id: str, files: DataFrame) -> DataFrame:
         """Append the new state of some files as the session's next step, and return it as stored."""
@@ -125,6 +124,10 @@ class StateFolder:
         """Take sessions off the list of open ones. Their journals stay for later analysis."""
         self._append_batch("closed", sessions.select("session_id"))
 
+    def _register(self, files: DataFrame) -> None:
+        entries = _conform(files.withColumn("step", F.lit(0)), _JOURNAL).fillna({"done": False})
+        entries.write.parquet(f"{self.path}/journal", "append", ["session_id", "step"])
+
     def _journal_dir(self, session_id: str) -> str:
         return f"{self.path}/journal/session_id={session_id}"
 

@@ -82,7 +82,7 @@ class FakeClient:
         self._save(f"upload-{UploadId}", None)
         return {}
 
-    def list_objects_v2(self, Bucket, Prefix, Delimiter, StartAfter="", ContinuationToken=""):
+    def list_objects_v2(self, Bucket, Prefix, Delimiter="\0", StartAfter="", ContinuationToken=""):
         entries = {}
         for item in self.load("object-*"):
             if item["Key"].startswith(Prefix) and item["Key"] > StartAfter:

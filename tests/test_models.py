@@ -1,6 +1,7 @@
 """Held-out accuracy of the models, and that they use nothing they may not know."""
 
 import math
+import random
 
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
@@ -8,7 +9,7 @@ from pyspark.ml.regression import LinearRegressionModel
 
 from lakehaul.models import durations, error_templates, failure_risk
 from lakehaul.plans import learning
-from tests.support import at, by_key, frame, run_sql, tuples
+from tests.support import at, by_key, frame, run_sql, tuples, write_tables
 
 DAY = 86_400
 
@@ -31,6 +32,59 @@ def test_run_times_are_predicted_within_a_factor_of_two(spark, request, folder,
     assert (scored["predicted_s"] / scored["actual_s"]).between(0.5, 2).mean() >= least
 
 
+def planted_history():
+    """Runs of one file each, at an endpoint that is fast and sound or one that is slow and flaky."""
+    rng = random.Random(5)
+    results = []
+    for number in range(400):
+        endpoint, size = rng.choice(["sound", "flaky"]), rng.choice([0, 2**20, 2**26])
+        start = (rng.uniform(0, 20) if number < 300 else rng.uniform(22, 30)) * DAY
+        is_flaky = endpoint == "flaky"
+        seconds = (1 + size / 2**20) * (3 if is_flaky else 0.01) * rng.choice([0.8, 1, 1.2, 1.2, 50])
+        results.append(
+            {
+                "result_id": number,
+                "run_id": str(number),
+                "session_id": endpoint,
+                "local_path": rng.choice(["", "/m/a/two\nlines.PDF"]),
+                "size_bytes": size,
+                "status": "failed" if rng.random() < (0.7 if is_flaky else 0.03) else "done",
+                "started_at": at(start),
+                "ended_at": at(start + seconds),
+            }
+        )
+    return results
+
+
+def write_history(folder, results):
+    endpoints = list(enumerate(["sound", "flaky"]))
+    tables = {
+        "upload_jobs": [{"job_id": number, "endpoint": name} for number, name in endpoints],
+        "upload_sessions": [{"job_id": number, "session_id": name} for number, name in endpoints],
+        "transfer_results": results + results[:40],
+    }
+    folder.mkdir()
+    return write_tables(folder, tables)
+
+
+def test_models_find_a_planted_pattern_and_ignore_the_outcomes_that_they_score(spark, tmp_path):
+    history = planted_history()
+    other_outcome = {"status": "failed", "ended_at": at(99 * DAY), "transferred_bytes": 1, "error_text": "x"}
+    altered = [row | other_outcome if row["started_at"] > learning.DEFAULT_SPLIT else row for row in history]
+    folders = [write_history(tmp_path / "true", history), write_history(tmp_path / "altered", altered)]
+
+    def scored(job, key):
+        return [job(spark, folder).orderBy(key).toPandas() for folder in folders]
+
+    risks, altered_risks = scored(learning.predict_failures, "result_id")
+    assert len(risks) == 100 and area_under_roc(risks) > 0.8
+    assert list(altered_risks["risk"]) == pytest.approx(list(risks["risk"]))
+
+    times, altered_times = scored(learning.predict_run_time, "run_id")
+    assert (times["predicted_s"] / times["actual_s"]).between(0.5, 2).mean() > 0.7
+    assert list(altered_times["predicted_s"]) == pytest.approx(list(times["predicted_s"]))
+
+
 @pytest.mark.parametrize("split", [at(300), at(-1)], ids=["some history", "no history"])
 def test_saved_failure_model_scores_transfers_that_have_not_run(spark, awkward_dir, tmp_path, split):
     scored = learning.predict_failures(spark, awkward_dir, str(tmp_path / "model"), split).toPandas()

@@ -81,6 +81,14 @@ def test_ls_shows_the_first_keys(spark, store):
     assert shown == [(1, "p/B", "1.2 KB"), (2, "p/a", "1.2 KB")]
 
 
+def test_a_limited_listing_of_s3_stops_early(spark, tmp_path):
+    store = FakeS3Store(tmp_path)
+    keys = [f"{folder}/{number}" for folder in "abc" for number in range(3)]
+    for key in keys:
+        store.put(key, b"")
+    assert tuples(list_objects(spark, store, limit=4), "object_key") == [(key,) for key in keys[:4]]
+
+
 def test_an_upload_arrives_and_a_repeat_moves_nothing(spark, store, tmp_path):
     files = {"empty": b"", "sub/large": bytes(range(100))}
     options = UploadOptions(prefix="/p", chunk_bytes=8, skip_existing=True)
