@@ -6,7 +6,7 @@ that a job leaves out, each with a ``skip_reason``.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,9 +110,7 @@ def build_keys(files: DataFrame, prefix: str | Column = "") -> DataFrame:
 
 def job_candidates(jobs: DataFrame, entries: DataFrame) -> DataFrame:
     """Every file that a job's roots reach, with its key, ``skip_reason`` and the job's options."""
-    roots = job_roots(jobs).withColumns(
-        {"include": glob_regex("include_globs"), "exclude": glob_regex("exclude_globs")}
-    )
+    roots = job_roots(jobs).withColumns({name: _regex_of(f"{name}_globs") for name in ("include", "exclude")})
     return (
         files_under_roots(entries, roots)
         .transform(filter_globs, F.col("include"), F.col("exclude"))
@@ -197,10 +195,16 @@ def key_problems(files: DataFrame) -> DataFrame:
     return files.withColumn("problem", F.explode(problems)).where("problem IS NOT NULL")
 
 
+@cache
+def _regex_of(globs: str) -> Column:
+    """The translation takes hundreds of JVM calls to build, and nearly every job needs it."""
+    return glob_regex(globs)
+
+
 def _as_regex(spark: SparkSession, globs: Sequence[str] | Column) -> Column:
     if isinstance(globs, Column):
         return globs
     if not globs:
         return F.lit(None).cast("string")
     # Spark does not fold the translation into a constant, so it is evaluated once here.
-    return F.lit(single_row(spark, globs=list(globs)).select(glob_regex("globs")).first()[0])
+    return F.lit(single_row(spark, globs=list(globs)).select(_regex_of("globs")).first()[0])

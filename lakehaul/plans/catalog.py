@@ -11,6 +11,7 @@ from lakehaul.plans import (
     estimates,
     inventory,
     learning,
+    live,
     logs,
     manifests,
     multipart,
@@ -35,6 +36,7 @@ _MODULES = (
     logs,
     audit,
     learning,
+    live,
 )
 
 JOBS: dict[str, Job] = {name: getattr(module, name) for module in _MODULES for name in module.__all__}

@@ -4,6 +4,7 @@ Everything is kept below the shared folder named by ``spark.checkpoint.dir``, so
 never takes data with it. Nothing here overwrites or deletes a path.
 """
 
+import os
 import tempfile
 import uuid
 from typing import Any
@@ -20,6 +21,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def mounted_scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new shared folder that tasks can open with plain file calls."""
+    folder = mounted_path(spark, scratch_folder(spark, label))
+    if folder is None:
+        return _folder_on_this_machine(spark, "a folder that all executors have mounted")
+    os.makedirs(folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     _shared_folder(rows.sparkSession)
@@ -103,9 +113,13 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="lakehaul-")
+        folder = _folder_on_this_machine(spark, "a folder that all executors share")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
+
+
+def _folder_on_this_machine(spark: SparkSession, otherwise_needed: str) -> str:
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"On a cluster, set {CHECKPOINT_DIR} to {otherwise_needed}.")
+    return tempfile.mkdtemp(prefix="lakehaul-")

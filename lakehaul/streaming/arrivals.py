@@ -9,7 +9,7 @@ from lakehaul.operators.joins import spread
 from lakehaul.operators.manifest import build_keys, filter_globs, kept_files
 from lakehaul.sources.requests import call_per_row
 from lakehaul.stores import Chunk, Store
-from lakehaul.streaming.live_table import LiveTable, StreamJob, latest_row
+from lakehaul.streaming.live_table import LiveTable, StreamJob, batch_keys, latest_row
 from lakehaul.transfer.options import UploadOptions
 
 _LEDGER = """
@@ -19,7 +19,7 @@ _LEDGER = """
 
 
 def stream_upload_arrivals(
-    files: DataFrame, store: Store, folder: str, options: UploadOptions = UploadOptions()
+    files: DataFrame, folder: str, store: Store, options: UploadOptions = UploadOptions()
 ) -> StreamJob:
     """Copy arriving ``schemas.FILE_BODIES`` rows to ``store``, and keep a ledger of their keys.
 
@@ -31,7 +31,7 @@ def stream_upload_arrivals(
     precedence = F.struct("root_idx", "file_id")
 
     def copy_batch(batch: DataFrame, batch_id: int) -> None:
-        recorded = ledger.read(batch_id, batch.select("object_key"))
+        recorded = ledger.read(batch_id, batch_keys(batch, "object_key"))
         due = (
             batch.groupBy("object_key")
             .agg(F.max(precedence).alias("winner"))

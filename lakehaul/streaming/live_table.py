@@ -1,6 +1,7 @@
 """Parquet tables that a stream updates once per batch, and the handle on such a stream."""
 
 import re
+import threading
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -11,13 +12,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from lakehaul import storage
-from lakehaul.operators.joins import lookup
+from lakehaul.operators.joins import broadcast_if_small, lookup
 from lakehaul.operators.ordering import top_rows
 
 Fold = Callable[[DataFrame], DataFrame]
 
 _COMMITTED = "_COMMITTED"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,7 @@ class LiveTable:
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table as of now, or as the batch ``before`` found it.
 
-        With ``keys``, only the rows that match one of them are folded and returned.
+        With :func:`batch_keys` as ``keys``, only the rows that match one of them are folded and returned.
         """
         paths = []
         for batch_id, kind, path in reversed(self._commits()):
@@ -53,7 +55,7 @@ class LiveTable:
         reader = self.spark.read.schema(f"{self.schema}, batch_id bigint, commit string")
         changes = reader.option("basePath", self.folder).parquet(*paths)
         if keys is not None:
-            changes = lookup(changes, keys.distinct(), keys.columns, "left_semi")
+            changes = lookup(changes, keys, keys.columns, "left_semi")
         return self.fold(changes).select(*StructType.fromDDL(self.schema).names)
 
     def seed(self, rows: DataFrame) -> None:
@@ -84,6 +86,11 @@ class LiveTable:
         return sorted(commits)
 
 
+def batch_keys(batch: DataFrame, *key: str) -> DataFrame:
+    """The keys that a batch touches, for reading no more of a table than the batch needs."""
+    return broadcast_if_small(batch.select(*key).distinct())
+
+
 def latest_row(*key: str) -> Fold:
     """A fold in which a batch's row replaces the earlier row with the same ``key``."""
     return lambda rows: top_rows(rows, key, ["batch_id"], 1, "_rank", reverse=True).drop("_rank")
@@ -135,9 +142,10 @@ class StreamJob:
 
     def _start(self, state_partitions: int | None, **trigger: str | bool) -> StreamingQuery:
         # A query copies the session's settings as it starts, and has no option of its own for this.
-        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
-        try:
-            return self.writer.trigger(**trigger).start()
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+        with _STARTING:
+            usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
+            try:
+                return self.writer.trigger(**trigger).start()
+            finally:
+                self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)

@@ -19,7 +19,7 @@ from lakehaul.operators.throughput import (
     rolling_speed,
 )
 from lakehaul.storage import materialize, scratch_folder
-from lakehaul.streaming.live_table import LiveTable, StreamJob, latest_group, latest_row
+from lakehaul.streaming.live_table import LiveTable, StreamJob, batch_keys, latest_group, latest_row
 
 _SPEEDS = """
     run_id string, sample_count bigint, total_bytes bigint, last_t_us bigint,
@@ -45,7 +45,7 @@ def stream_speed(samples: DataFrame, folder: str, seconds: float = FRAME_SECONDS
     is_new = "last_t_us IS NULL OR (t_us, sample_id) > (last_t_us, last_sample_id)"
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        active = batch.select("run_id")
+        active = batch_keys(batch, "run_id")
         earlier = broadcast_if_small(speeds.read(batch_id, active))
         arrived = lookup(batch, earlier, ["run_id"], "left").where(is_new).select(*SAMPLE_COLUMNS)
         # One sample from before any frame stands in for all those that have been forgotten.
@@ -82,7 +82,7 @@ def stream_activity_bursts(
         path, reduced = scratch_folder(spark, "spans"), activity_spans(batch, gap_seconds)
         reduced.write.parquet(path)
         spans = spark.read.schema(reduced.schema).parquet(path)
-        earlier = bursts.read(batch_id, spans.select("run_id"))
+        earlier = bursts.read(batch_id, batch_keys(spans, "run_id"))
         known = spans.unionByName(earlier.drop("stall_before_us"))
         bursts.commit(merge_spans(known, gap_seconds), batch_id)
 

@@ -34,7 +34,7 @@ def stream_run_counters(results: DataFrame, folder: str) -> StreamJob:
 
 
 def stream_bucket_throughput(
-    results: DataFrame, sessions: DataFrame, folder: str, window_seconds: int = 300
+    results: DataFrame, folder: str, sessions: DataFrame, window_seconds: int = 300
 ) -> StreamJob:
     """Keep throughput and failure rate per bucket and time window, revised for late results.
 
@@ -71,7 +71,7 @@ def stream_bucket_throughput(
     return StreamJob.per_batch(transfers.dropDuplicates(["result_id"]), folder, add_batch, read)
 
 
-def stream_ledger_merge(results: DataFrame, ledger: DataFrame, folder: str) -> StreamJob:
+def stream_ledger_merge(results: DataFrame, folder: str, ledger: DataFrame) -> StreamJob:
     """Keep a copy of ``ledger`` current, so that a stop at any time leaves state to resume from.
 
     Merging goes by each result's own end time, so the job needs no memory of what it has seen.

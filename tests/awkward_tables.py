@@ -35,12 +35,13 @@ KEYS = [f"p/{name}" for name in NAMES]
 
 
 def build() -> dict[str, list]:
-    """All tables but the file bodies, as lists of rows."""
+    """All tables, as lists of rows."""
     rng = random.Random(7)
     ledger, uploads = _ledger_and_uploads(rng)
     return {
         "upload_jobs": _jobs(),
         "fs_entries": _entries(rng),
+        "file_bodies": _bodies(),
         "bucket_objects": _with_repeats(rng, _objects(rng)),
         "upload_sessions": _sessions(),
         "session_files": ledger,
@@ -90,6 +91,16 @@ def _entries(rng: random.Random) -> list:
     return files + chain + broken + real_folders + others
 
 
+def _bodies() -> list:
+    sizes = [0, 1, 7, 14, 4095, 4096, 4097, 4100, 4102, 20_482]
+    paths = [folder + name for folder in ("", "_sub/.deep/") for name in NAMES[:-1]]
+    placed = [(1, path) for path in paths] + [(3, path) for path in paths[::3]]
+    return [
+        (number, root, path, (bytes(range(number, 251)) * 200)[: sizes[number % len(sizes)]])
+        for number, (root, path) in enumerate(placed)
+    ]
+
+
 def _objects(rng: random.Random) -> list:
     keys = [*KEYS[1:], "p-old/a", "p/", "/lead", "*", "%x"]
     return [

@@ -2,6 +2,7 @@
 
 import random
 import re
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -83,7 +84,7 @@ def test_run_counters(feed, tables):
 
 def test_ledger_merge(spark, feed, tables, awkward_dir):
     files = read_table(spark, awkward_dir, "session_files")
-    stream = feed("transfer_results", lambda rows, folder: results.stream_ledger_merge(rows, files, folder))
+    stream = feed("transfer_results", partial(results.stream_ledger_merge, ledger=files))
     merged = stream.deliver_in_thirds(tables["transfer_results"])
     assert sorted(merged.collect()) == sorted(ledger.merge_ledger(files, stream.delivered()).collect())
 
@@ -94,9 +95,7 @@ def test_a_late_result_revises_its_throughput_window(spark, feed):
         return {"result_id": number, "session_id": session_id, "status": status, **moved}
 
     sessions = frame(spark, "session_id string, bucket_name string", [("s", "b")])
-    stream = feed(
-        "transfer_results", lambda rows, folder: results.stream_bucket_throughput(rows, sessions, folder)
-    )
+    stream = feed("transfer_results", partial(results.stream_bucket_throughput, sessions=sessions))
     stream.deliver([result(1, 0), result(2, 300), result(3, 0, "skipped"), result(4, 90_000, session_id="?")])
     assert tuples(stream.deliver_with_a_crash([result(1, 0), result(5, 299.999999, "failed")])) == [
         ("(unknown)", at(90_000), 1, 0, 600, 2, 0),
@@ -176,9 +175,7 @@ def test_bursts_of_a_long_run_match_a_simple_walk(feed, tiny_slices):
 
 def test_the_last_root_wins_whichever_file_arrives_first(feed, tmp_path):
     store, options = FolderStore(tmp_path / "bucket"), UploadOptions("p", exclude=["*.tmp"], chunk_bytes=4)
-    stream = feed(
-        "file_bodies", lambda rows, folder: arrivals.stream_upload_arrivals(rows, store, folder, options)
-    )
+    stream = feed("file_bodies", partial(arrivals.stream_upload_arrivals, store=store, options=options))
     objects = tmp_path / "bucket/objects/p"
 
     stream.deliver([(1, 2, "a", b"winner first"), (2, 0, "b", b"loser"), (3, 0, "x.tmp", b"x")])
