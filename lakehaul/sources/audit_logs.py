@@ -122,13 +122,13 @@ def _read_numbered(
         place = ["part", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS row"]
         return pick(lines.selectExpr("log_name", "value AS line_text", *place))
 
-    # Only logs with several splits are read a second time, to count what each split holds.
-    is_large = F.col("_metadata.file_size") > storage.smallest_split_bytes(spark)
-    cut_logs = picked(text.where(is_large | (F.col("part") != "")))
+    # A log with several splits is needed twice, to count each split and to number its lines. Split
+    # borders move with the size of the cluster, so such logs are read once and kept.
+    may_be_cut = (F.col("_metadata.file_size") > storage.smallest_split_bytes(spark)) | (F.col("part") != "")
+    cut_logs = storage.materialize(picked(text.where(may_be_cut)))
+    lines = picked(text.where(~may_be_cut)).union(cut_logs)
     count = {"line_no": running_sum(F.lit(1))}
-    numbered = running_in_slices(
-        picked(text), ["log_name"], ["part", "split"], ["row"], cut_logs, count
-    )
+    numbered = running_in_slices(lines, ["log_name"], ["part", "split"], ["row"], cut_logs, count)
     return numbered.drop("part", "split", "row")
 
 

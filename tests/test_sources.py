@@ -82,6 +82,15 @@ def test_logs_keep_their_order_through_many_writers_and_readers(
     assert os.listdir(tmp_path) == ["log folder é"]
 
 
+def test_line_numbers_hold_when_the_cluster_changes_size_between_jobs(spark, log_lines, tmp_path):
+    folder = str(tmp_path / "logs")
+    audit_logs.write_logs(log_lines, folder, ["line_no"])
+    with settings(spark, {"spark.sql.files.openCostInBytes": 1000, "spark.sql.files.minPartitionNum": 7}):
+        lines = audit_logs.read_log_lines(spark, folder)
+        with settings(spark, {"spark.sql.files.minPartitionNum": 3}):
+            assert tuples(lines) == tuples(log_lines)
+
+
 @pytest.fixture
 def damaged_logs(tmp_path):
     # Made up for the test, with unreadable lines on purpose.
