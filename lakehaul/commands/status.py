@@ -77,11 +77,11 @@ def cleanup_checkpoints(documents: DataFrame, uploads: DataFrame, out_dir: str)
     least file name.
     """
     entries = materialize(checkpoints.checkpoint_entries(documents).select(*checkpoints.CLAIM_COLUMNS))
-    judged = abort_claimed(uploads, checkpoints.checkpoint_claims(entries), "file_name")
+    credited = abort_claimed(uploads, checkpoints.checkpoint_claims(entries), "file_name")
     kept_documents = documents.join(entries.select("file_name").distinct(), "file_name", "left_anti")
-    kept_uploads = judged.where("aborted_by IS NULL").select(*uploads.columns)
+    kept_uploads = credited.where("aborted_by IS NULL").select(*uploads.columns)
     return Cleanup(
-        checkpoints.cleanup_report(entries, judged),
+        checkpoints.cleanup_report(entries, credited),
         save_table(kept_documents, f"{out_dir}/checkpoint_files.parquet"),
         save_table(kept_uploads, f"{out_dir}/open_uploads.parquet"),
     )

@@ -20,7 +20,8 @@ class FolderStore(Store):
 
     Chunks are written straight to their place in one staged file, so completing an upload is a
     rename however large the file is. Aborted uploads stay in the staging folder, which can be
-    cleared whenever no session is open.
+    cleared whenever no session is open. Unlike a bucket, a folder cannot hold both ``a`` and
+    ``a/b``; whichever comes second fails.
     """
 
     def __init__(self, root: str) -> None:

@@ -115,8 +115,8 @@ def test_parent_folder_and_top_prefix(spark):
 def test_globs_agree_with_the_standard_library(spark, patterns, names):
     cases = [(name, [pattern]) for pattern in patterns for name in names]
     rows = frame(spark, "name string, globs array<string>", cases)
-    judged = rows.select("*", globs.matches("name", globs.glob_regex("globs")))
-    for name, (pattern,), matched in judged.collect():
+    checked = rows.select("*", globs.matches("name", globs.glob_regex("globs")))
+    for name, (pattern,), matched in checked.collect():
         assert matched == fnmatchcase(name, pattern), (name, pattern)
 
 

@@ -39,8 +39,8 @@ def test_globs_see_only_the_base_name_and_exclusion_wins(spark):
     }
     rows = [(path, None if "locked" in path else 1) for path in expected]
     files = frame(spark, "rel_path string, size_bytes bigint", rows)
-    judged = manifest.filter_globs(files, ["*.pdf"], ["draft*"])
-    assert dict(tuples(judged, "rel_path", "skip_reason")) == expected
+    checked = manifest.filter_globs(files, ["*.pdf"], ["draft*"])
+    assert dict(tuples(checked, "rel_path", "skip_reason")) == expected
 
 
 def test_united_roots_keep_duplicates_and_the_last_root_wins(spark):

@@ -15,6 +15,7 @@ from lakehaul.operators.audit_events import distinct_events, event_table
 from lakehaul.schemas import TABLES
 from lakehaul.sources.tables import read_table, read_table_stream
 from lakehaul.streaming import arrivals, audit, progress, results
+from lakehaul.streaming.backfill import backfill
 from lakehaul.streaming.live_table import LiveTable, latest_row
 from tests import awkward_tables
 from tests.support import arrow_table, at, frame, read_tree, tuples
@@ -82,6 +83,19 @@ def test_run_counters(feed, tables):
     assert tuples(counters) == tuples(summary, *counters.columns)
 
 
+def test_a_backfilled_job_keeps_running_on_new_files(spark, awkward_dir, tmp_path):
+    history = read_table(spark, awkward_dir, "transfer_results")
+    job = backfill(history.where("status = 'done'"), results.stream_run_counters, str(tmp_path), batches=1)
+    history.write.parquet(str(tmp_path / "inbox"), "append")
+    query = job.start("100 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    counts = ("run_id", "done_files", "failed_files", "skipped_files")
+    assert tuples(job.read(), *counts) == tuples(runs.run_summary(history), *counts)
+
+
 def test_ledger_merge(spark, feed, tables, awkward_dir):
     files = read_table(spark, awkward_dir, "session_files")
     stream = feed("transfer_results", partial(results.stream_ledger_merge, ledger=files))
