@@ -7,6 +7,7 @@ never takes data with it. Nothing here overwrites or deletes a path.
 import os
 import tempfile
 import uuid
+from contextlib import closing
 from typing import Any
 
 import pyarrow as pa
@@ -78,6 +79,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small file without a Spark job. Fails if ``path`` exists."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """Return the sorted paths that match ``pattern``. Meant for folders of tables, not for data."""
     file_system, location = _locate(spark, pattern)

@@ -93,11 +93,12 @@ class Run:
         self._log_start(roots, resumed, link)
         for number, (wave, size) in enumerate(split_into_waves(plan, workload, self.options)):
             results = self._record_results(self._send(wave, size, number))
-            self._log(audit_lines.file_lines(results, in_order=True))
+            lines = audit_lines.file_lines(results, in_order=True)
+            lines.select("line_text").write.text(self._next_log_part())
             logger.info("%s", self)
             if on_progress is not None:
                 on_progress(self)
-        self._log(audit_lines.session_end_lines(self._as_row(ended_at=datetime.now(timezone.utc))))
+        self._log_line(audit_lines.session_end_lines(self._as_row(ended_at=datetime.now(timezone.utc))))
 
     def _send(self, wave: DataFrame, size: Workload, number: int) -> DataFrame:
         skipped = wave.where("action = 'skip'").selectExpr(
@@ -156,14 +157,16 @@ class Run:
             resume=resumed,
             **(link._asdict() if link else {}),
         )
-        self._log(audit_lines.session_start_lines(header))
+        self._log_line(audit_lines.session_start_lines(header))
         if link:
-            self._log(audit_lines.benchmark_lines(estimate_time(header)))
+            self._log_line(audit_lines.benchmark_lines(estimate_time(header)))
 
-    def _log(self, lines: DataFrame) -> None:
-        part = f"{self._log_path(self.run_id)}/{self._log_parts:06d}"
-        lines.select("line_text").write.text(part)
+    def _log_line(self, line: DataFrame) -> None:
+        storage.write_text(self.state.spark, self._next_log_part(), line.first()["line_text"] + "\n")
+
+    def _next_log_part(self) -> str:
         self._log_parts += 1
+        return f"{self._log_path(self.run_id)}/{self._log_parts:06d}"
 
     def _as_row(self, **columns: object) -> DataFrame:
         return storage.single_row(

@@ -212,6 +212,15 @@ def test_a_stopped_run_keeps_the_waves_that_it_finished(site):
     assert site.state.sessions().isEmpty()
 
 
+def test_writes_that_a_crash_cut_short_do_not_disturb_a_resume(site):
+    session_id = site.upload(("chunk", 2)).session_id
+    # Made up for the test: what Spark leaves behind when it dies before a commit.
+    unfinished = ["sessions/batch=cut", "closed/batch=cut", f"journal/session_id={session_id}/step=3"]
+    write_tree(site.folder / "state", {f"{folder}/_temporary/0/part": b"torn" for folder in unfinished})
+    assert site.upload(resume=True).session_id == session_id
+    assert site.stored() == FILES and site.state.sessions().isEmpty()
+
+
 def test_a_resume_closes_a_session_that_was_stopped_after_its_last_file(site):
     with pytest.raises(Stopped):
         site.upload(on_progress=stop)
