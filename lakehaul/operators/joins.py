@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakehaul.defaults import MIB
+from lakehaul.functions.columns import or_zero
 from lakehaul.storage import materialize, observe
 
-# Summaries have short rows, so this many of them take a few megabytes.
-BROADCAST_ROWS = 50_000
+# The most that is sent to every executor, measured as the length of the rows in JSON.
+BROADCAST_BYTES = 16 * MIB
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,13 +30,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute a summary now and, if it proves to have few rows, mark it for broadcasting.
+    """Compute a summary now and, if it proves to be small, mark it for broadcasting.
 
     Spark learns the size of an aggregate only after it has shuffled the other side of the join too.
     """
-    table, seen = observe(table, rows=F.count("*"))
+    table, seen = observe(table, size=or_zero(F.sum(F.octet_length(F.to_json(F.struct(*table.columns))))))
     table = materialize(table)
-    return F.broadcast(table) if seen.get["rows"] <= BROADCAST_ROWS else table
+    return F.broadcast(table) if seen.get["size"] <= BROADCAST_BYTES else table
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Where intermediate results live, and the few file system calls that jobs need.
 
 Everything is kept below the shared folder named by ``spark.checkpoint.dir``, so a lost executor
-never takes data with it. Nothing here overwrites or deletes a path.
+never takes data with it. Where that is unset, the folder is the one in the environment variable
+``LAKEHAUL_CHECKPOINT_DIR``, or else one in the warehouse. Nothing here overwrites a path, and only
+:func:`temporary_folder` deletes one: its own.
 """
 
 import os
-import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -15,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+CHECKPOINT_DIR_VARIABLE = "LAKEHAUL_CHECKPOINT_DIR"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -22,11 +25,23 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Make a new shared folder for the length of a block, and remove it afterwards."""
+    folder = scratch_folder(spark, label)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def mounted_scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new shared folder that tasks can open with plain file calls."""
     folder = mounted_path(spark, scratch_folder(spark, label))
     if folder is None:
-        return _folder_on_this_machine(spark, "a folder that all executors have mounted")
+        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors have mounted.")
     os.makedirs(folder)
     return folder
 
@@ -86,6 +101,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file without a Spark job."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """Return the sorted paths that match ``pattern``. Meant for folders of tables, not for data."""
     file_system, location = _locate(spark, pattern)
@@ -98,6 +120,11 @@ def encoded_location(spark: SparkSession, path: str) -> str:
     return (uri.getRawAuthority() or "") + uri.getRawPath().rstrip("/")
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """Return ``path`` with the scheme and host of its file system."""
+    return _locate(spark, path)[1].toString()
+
+
 def mounted_path(spark: SparkSession, path: str) -> str | None:
     """Return ``path`` as the operating system knows it, or None if it is on HDFS, S3 or the like."""
     uri = _locate(spark, path)[1].toUri()
@@ -119,15 +146,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if folder is None:
-        folder = _folder_on_this_machine(spark, "a folder that all executors share")
+    folder = (
+        spark.conf.get(CHECKPOINT_DIR, None)
+        or context.getCheckpointDir()
+        or os.environ.get(CHECKPOINT_DIR_VARIABLE)
+        or f"{spark.conf.get('spark.sql.warehouse.dir')}/lakehaul-scratch"
+    )
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
-
-
-def _folder_on_this_machine(spark: SparkSession, otherwise_needed: str) -> str:
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"On a cluster, set {CHECKPOINT_DIR} to {otherwise_needed}.")
-    return tempfile.mkdtemp(prefix="lakehaul-")

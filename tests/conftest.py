@@ -9,10 +9,15 @@ from tests.support import settings, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # Tasks get a second attempt, as on a cluster, so that tests can lose workers.
     session = build_session(
-        "local[*, 2]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+        "local[*, 2]",
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -16,12 +16,24 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder():
     assert first.startswith("hdfs://cluster/shared/plan-") and first != second
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
+def test_without_the_setting_the_environment_or_the_warehouse_names_the_folder(monkeypatch):
+    spark = session("yarn", **{"spark.sql.warehouse.dir": "hdfs://cluster/warehouse"})
+    monkeypatch.delenv(storage.CHECKPOINT_DIR_VARIABLE, raising=False)
+    assert storage.scratch_folder(spark, "plan").startswith("hdfs://cluster/warehouse/")
+    monkeypatch.setenv(storage.CHECKPOINT_DIR_VARIABLE, "/shared")
+    assert storage.scratch_folder(spark, "plan").startswith("/shared/plan-")
+    spark.sparkContext.setCheckpointDir.assert_called_with("/shared")
+
+
+def test_a_shared_folder_that_is_not_mounted_is_never_swapped_for_a_local_one(monkeypatch):
+    monkeypatch.setattr(storage, "mounted_path", lambda spark, path: None)
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_DIR):
-        storage.scratch_folder(session("yarn"), "plan")
+        storage.mounted_scratch_folder(session("local", **{storage.CHECKPOINT_DIR: "s3a://shared"}), "tree")
 
 
-def test_a_single_machine_gets_a_folder_of_its_own():
-    spark = session("local[2]")
-    folder = storage.scratch_folder(spark, "plan")
-    spark.sparkContext.setCheckpointDir.assert_called_once_with(folder.rpartition("/")[0])
+def test_a_temporary_folder_goes_even_after_a_failure(spark):
+    with pytest.raises(KeyError), storage.temporary_folder(spark, "work") as folder:
+        storage.write_text(spark, f"{folder}/note", "é")
+        assert storage.read_text(spark, f"{folder}/note") == "é"
+        raise KeyError
+    assert not storage.exists(spark, folder)
