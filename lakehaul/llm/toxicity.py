@@ -1,8 +1,8 @@
 """Toxicity scores from a linear classifier over character n-grams with naive Bayes scaling.
 
-This is the model of Wang and Manning, "Baselines and Bigrams" (2012). A feature is the presence of
-an n-gram times its log-count ratio between toxic and clean texts, and logistic regression weighs
-the features. Because n-grams lie within words, unseen inflections of a known insult still count.
+This is the model of Wang and Manning, "Baselines and Bigrams" (2012). A feature is the strength of
+an n-gram in a text times its log-count ratio between toxic and clean texts, and logistic regression
+weighs the features. Because n-grams lie within words, unseen inflections of an insult still count.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakehaul import storage
-from lakehaul.llm.arrays import offsets_of, owners, run_offsets, scramble
+from lakehaul.llm.arrays import offsets_of, owners, scramble
 from lakehaul.llm.frames import blocks_of, labelled_sample, map_batches, stash, text_function, text_hash
 from lakehaul.llm.texts import Texts
 from lakehaul.operators.joins import lookup
@@ -31,6 +31,10 @@ _SPACE = ord(" ")
 # ASCII white space and the punctuation that clings to words read as a space. Symbols such as * and $
 # stay, since they are used to disguise letters.
 _IS_SEPARATOR = np.isin(np.arange(129), list(b" \t\n\v\f\r.,;:!?\"()[]"))
+# An n-gram has its full strength of 1 if it occurs once in about this many, which is a paragraph.
+_PARAGRAPH_NGRAMS = 2_000
+# An n-gram that says nothing about the label reaches this chi-squared statistic one time in 2,000.
+_SIGNIFICANT = 12.0
 _ROWS_PER_FIT_TASK = 4_000
 
 
@@ -47,12 +51,14 @@ class NgramFeatures:
         numbers[self.hashes] = np.arange(1, len(self.hashes) + 1)
         return numbers
 
-    def present_in(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text's number and the number of a feature that it has."""
+    def values_in(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text's number, the feature's number and the scaled value of every feature that occurs."""
         rows, hashes = _ngrams(texts)
+        paragraphs = 1 + np.bincount(rows) / _PARAGRAPH_NGRAMS
         numbers = self._numbers.take(hashes)
         known = np.flatnonzero(numbers)
-        return _distinct_pairs(rows[known], numbers[known] - 1)
+        rows, numbers, counts = _count_pairs(rows[known], numbers[known] - 1)
+        return rows, numbers, np.minimum(counts / paragraphs[rows], 1) * self.ratios[numbers]
 
 
 @dataclass(frozen=True)
@@ -65,8 +71,8 @@ class ToxicityModel:
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
         """How likely each text is toxic."""
-        rows, numbers = self.features.present_in(texts)
-        evidence = np.bincount(rows, (self.weights * self.features.ratios)[numbers], len(texts))
+        rows, numbers, values = self.features.values_in(texts)
+        evidence = np.bincount(rows, self.weights[numbers] * values, len(texts))
         return pa.array(0.5 + 0.5 * np.tanh((self.intercept + evidence) / 2))
 
     def score(self, text: Column | str) -> Column:
@@ -79,18 +85,18 @@ def train_toxicity_model(
     labels: DataFrame,
     *,
     texts_per_class: int = 10_000,
-    max_features: int = 2_000,
-    penalty: float = 1.0,
+    max_features: int = 1_000,
+    penalty: float = 3.0,
 ) -> ToxicityModel:
     """Learn from the documents for which ``labels`` has ``toxic`` 0 or 1 under their ``doc_id``.
 
     Null ids and labels teach nothing, copies of a text count once, and an id with both labels is
-    toxic. Without examples of both classes every text scores their smoothed share of toxic ones,
-    and a third if there is no example at all.
+    toxic. If no n-gram tells the classes apart, every text scores the smoothed share of toxic
+    examples, which is a third if there is no example at all.
 
     Args:
         texts_per_class: The model is fitted on at most this many texts of each class.
-        max_features: How many n-grams it keeps, by their chi-squared statistic.
+        max_features: It keeps at most this many n-grams, by their chi-squared statistic.
         penalty: The strength of the L2 penalty, against the loss summed over the examples.
     """
     verdicts = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.expr("int(max(toxic)) AS label"))
@@ -145,9 +151,9 @@ def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found_rows), np.concatenate(found_hashes)
 
 
-def _distinct_pairs(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(rows << _HASH_BITS | values)
-    return np.divmod(pairs[run_offsets(pairs)[:-1]], 1 << _HASH_BITS)
+def _count_pairs(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    pairs, counts = np.unique(rows << _HASH_BITS | values, return_counts=True)
+    return *np.divmod(pairs, 1 << _HASH_BITS), counts
 
 
 def _choose_features(sample: DataFrame, toxic: int, clean: int, max_features: int) -> NgramFeatures:
@@ -157,10 +163,10 @@ def _choose_features(sample: DataFrame, toxic: int, clean: int, max_features: in
     totals = counts.groupBy("hash").agg(*[F.sum(name).alias(name) for name in ("in_toxic", "in_clean")])
     toxic_rate, clean_rate = F.col("in_toxic") / toxic, F.col("in_clean") / clean
     rate = (F.col("in_toxic") + F.col("in_clean") + 1) / (toxic + clean + 2)
-    chi_squared = (toxic_rate - clean_rate) ** 2 / (rate * (1 - rate))
+    chi_squared = (toxic_rate - clean_rate) ** 2 / (rate * (1 - rate) * (1 / toxic + 1 / clean))
     ratio = F.log((F.col("in_toxic") + 1) / (toxic + 2)) - F.log((F.col("in_clean") + 1) / (clean + 2))
-    best = totals.orderBy(chi_squared.desc(), "hash").limit(max_features).select("hash", ratio).toArrow()
-    return NgramFeatures(*[values.to_numpy() for values in best.columns])
+    best = totals.where(chi_squared >= _SIGNIFICANT).orderBy(chi_squared.desc(), "hash").limit(max_features)
+    return NgramFeatures(*[values.to_numpy() for values in best.select("hash", ratio).toArrow().columns])
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -168,10 +174,9 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     counts = np.zeros((2, 1 << _HASH_BITS), np.uint32)
     for batch in batches:
         for block in blocks_of(batch["text"]):
-            rows, hashes = _distinct_pairs(*_ngrams(batch["text"][block]))
-            cells = batch["label"][block].to_numpy()[rows] << _HASH_BITS | hashes
-            cells, texts = np.unique(cells, return_counts=True)
-            counts.ravel()[cells] += texts.astype(np.uint32)
+            rows, hashes, _ = _count_pairs(*_ngrams(batch["text"][block]))
+            labels, hashes, texts = _count_pairs(batch["label"][block].to_numpy()[rows], hashes)
+            counts[labels, hashes] += texts.astype(np.uint32)
     seen = np.flatnonzero(counts.any(axis=0))
     yield {"hash": seen, "in_toxic": counts[1, seen], "in_clean": counts[0, seen]}
 
@@ -179,7 +184,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 def _feature_rows(features: NgramFeatures, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for block in blocks_of(batch["text"]):
-            rows, numbers = features.present_in(batch["text"][block])
+            rows, numbers, values = features.values_in(batch["text"][block])
             matrix = np.zeros((block.stop - block.start, len(features.hashes)), np.float32)
-            matrix[rows, numbers] = features.ratios[numbers]
+            matrix[rows, numbers] = values
             yield {"label": batch["label"][block], "features": list(matrix)}
