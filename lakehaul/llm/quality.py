@@ -38,15 +38,15 @@ class Rule(NamedTuple):
 
 
 RULES = (
-    Rule("length", "n_words < 20", "n_words >= 50"),
-    Rule("word_length", "word_chars < 3 * n_words OR word_chars > 10 * n_words", "word_chars <= 7 * n_words"),
-    Rule("symbols", "10 * n_symbols > n_words", "50 * n_symbols <= n_words"),
-    Rule("plain_words", "10 * n_plain_words < 6 * n_words", "10 * n_plain_words >= 8 * n_words"),
-    Rule("capitals", "2 * n_capital_words > n_words"),
-    Rule("sentences", "n_sentences = 0 OR 3 * n_sentences > n_words", "60 * n_sentences >= n_words"),
+    Rule("length", "n_words < 20"),
+    Rule("word_length", "word_chars < 3 * n_words OR word_chars > 10 * n_words"),
+    Rule("symbols", "10 * n_symbols > n_words", "50 * n_symbols < n_words"),
+    Rule("plain_words", "10 * n_plain_words <= 7 * n_words", "10 * n_plain_words >= 8 * n_words"),
+    Rule("capitals", "5 * n_capital_words > n_words"),
+    Rule("sentences", "n_words > 200 * (n_sentences + 1) OR 3 * (n_sentences - 5) > n_words"),
     Rule("repeated_lines", "10 * n_dup_lines > 3 * n_lines"),
-    Rule("repeated_passages", "10 * n_repeat_words > 3 * n_words", "20 * n_repeat_words <= n_words"),
-    Rule("vocabulary", "n_distinct_words < 2 * sqrt(n_words)", "n_distinct_words >= 4 * sqrt(n_words)"),
+    Rule("repeated_passages", "10 * n_repeat_words > 3 * n_words"),
+    Rule("vocabulary", "n_distinct_words < 2 * sqrt(n_words) - 2"),
 )
 
 
