@@ -126,7 +126,8 @@ def label_samples(docs: DataFrame, texts: int = 1_000, drawn: int = 40_000) -> D
     Args:
         texts: The strings of at most this many texts are used. What the patterns find in them is a
             secret; their words and numbers, and identifiers joined from those words, are ordinary.
-        drawn: So many random keys and so many identifiers of common code words are added.
+        drawn: So many random keys are added, and as many identifiers of common code words and
+            fillers such as ``xxxxxxxx``.
     """
     chosen = labelled_sample(docs, docs.select(text_hash(), F.lit(0).alias("label")), texts)
     columns = "sample string, is_secret boolean"
@@ -261,8 +262,9 @@ def _drawn_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         samples = []
         for chance in map(random.Random, batch["id"].to_pylist()):
             key = "".join(chance.choices(chance.choice(_KEY_ALPHABETS), k=chance.randint(20, 64)))
-            samples += [key, _identifier(chance, _CODE_WORDS)]
-        yield {"sample": samples, "is_secret": [True, False] * batch.num_rows}
+            filler = chance.choice(ALPHABET) * chance.randint(4, 64)
+            samples += [key, _identifier(chance, _CODE_WORDS), filler]
+        yield {"sample": samples, "is_secret": [True, False, False] * batch.num_rows}
 
 
 def _identifier(chance: random.Random, words: Sequence[str]) -> str:
