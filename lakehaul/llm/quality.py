@@ -127,7 +127,9 @@ def quality_signals(docs: DataFrame) -> DataFrame:
             F.zip_with(starts, _after(starts, 1), covered), F.lit(0), lambda total, more: total + more
         ),
     }
-    return rows.withColumns({name: count.cast("bigint") for name, count in counts.items()}).drop(*working)
+    signals = F.struct(*[count.cast("bigint").alias(name) for name, count in counts.items()])
+    # The generator stops later filters, which Spark would push down by copying every step into them.
+    return with_fields(rows, F.explode(F.array(signals))).drop(*working)
 
 
 def fit_label_model(signals: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
