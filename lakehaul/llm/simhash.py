@@ -72,7 +72,8 @@ def drop_near_duplicates(
     first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]
     key = unused_name(docs)
     keepers = _members(docs, shingle_words, max_distance).groupBy("component").agg(first.alias(key))
-    once = docs.withColumn(key, row_key()).dropDuplicates([key])
+    # With exactly the stored type, the join shares the shuffle that drops repeated rows.
+    once = docs.withColumn(key, row_key().cast(keepers.schema[key].dataType)).dropDuplicates([key])
     return once.join(keepers.select(key), key, "left_semi").drop(key)
 
 
