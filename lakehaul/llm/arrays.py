@@ -60,19 +60,32 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts[is_border[:-1]], ends[is_border[1:]]
 
 
-def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """One index per distinct row of non-negative integers, in row order, and each row's rank."""
-    keys, key_limit = np.zeros(len(columns[0]), np.int64), 1
+def sort_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts rows of non-negative integers, and the runs of equal rows in that order.
+
+    Numpy sorts values several times as fast as it sorts indexes. So as many columns as fit are
+    folded into one integer with the index, and these digits are sorted from the last to the first.
+    """
+    order = positions = np.arange(len(columns[0]))
+    index_bits = len(positions).bit_length()
+    digits, room = [], 0
     for values in columns:
         limit = int(values.max(initial=0)) + 1
-        if key_limit * limit >= 2**63:
-            keys, key_limit = np.unique(keys, return_inverse=True)[1], len(keys)
-        keys, key_limit = keys * limit + values, key_limit * limit
-    order = np.argsort(keys)
-    runs = run_offsets(keys[order])
-    ranks = np.empty(len(order), np.int64)
-    ranks[order] = owners(runs)
-    return order[runs[:-1]], ranks
+        if limit << index_bits > 2**63:
+            values, limit = np.unique(values, return_inverse=True)[1], len(positions)
+        if limit <= room:
+            digits[-1], room = digits[-1] * limit + values, room // limit
+        else:
+            digits, room = [*digits, values.astype(np.int64)], (2**63 >> index_bits) // limit
+    for digit in reversed(digits):
+        order = order[np.sort(digit[order] << index_bits | positions) & ((1 << index_bits) - 1)]
+    return order, run_offsets(*[digit[order] for digit in digits])
+
+
+def distinct_rows(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """The index of the first occurrence of each distinct row, in the order of :func:`sort_rows`."""
+    order, runs = sort_rows(columns)
+    return order[runs[:-1]]
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -86,11 +99,9 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def pack(values: np.ndarray) -> bytes:
     """Compress non-negative integers for a shuffle, one plane of equally significant bytes at a time."""
     width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width]
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
-    parts = [
-        stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes
-    ]
+    planes = ((values >> 8 * place).astype(np.uint8) for place in range(width))
+    stream = zstandard.ZstdCompressor(level=1).compressobj(size=width * len(values))
+    parts = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
     return b"".join([bytes([width]), *parts, stream.flush()])
 
 

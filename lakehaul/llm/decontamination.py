@@ -165,7 +165,7 @@ def _build_index(items: pa.Table, window_words: int) -> _Index:
     raw, numbers = joined.data.tobytes(), {}
     spellings = (raw[start:end] for start, end in zip(starts[order].data, ends[order].data))
     window = np.fromiter((numbers.setdefault(text, len(numbers)) for text in spellings), np.int64)
-    examples, pairs = order[distinct_rows([window])[0]], distinct_rows([window, item[order]])[0]
+    examples, pairs = order[distinct_rows([window])], distinct_rows([window, item[order]])
     # A sparse table of flags turns away nearly every other window before the sorted hashes are searched.
     occupied = np.zeros(16 << len(numbers).bit_length(), bool)
     occupied[_slots(hashes, occupied)] = True
@@ -202,10 +202,10 @@ def _search(shared: Broadcast, block: pa.Array, earlier_hits: pa.Array, earlier_
 
 def _item_ids(index: _Index, rows: np.ndarray, windows: np.ndarray, earlier: pa.Array) -> pa.ListArray:
     """Each text's earlier ids, and those of the items that have a window found in it."""
-    once = distinct_rows([rows, windows])[0]
+    once = distinct_rows([rows, windows])
     first, stop = index.item_offsets[windows[once]], index.item_offsets[windows[once] + 1]
     rows, items = np.repeat(rows[once], stop - first), index.items[ranges(first, stop - first)]
-    once = distinct_rows([rows, items])[0]
+    once = distinct_rows([rows, items])
     earlier_rows = np.repeat(np.arange(len(earlier)), pc.fill_null(pc.list_value_length(earlier), 0))
     rows = np.concatenate([earlier_rows, rows[once]])
     ids = pa.concat_arrays([earlier.flatten(), index.item_ids.take(items[once])])

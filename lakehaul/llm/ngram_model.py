@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lakehaul import storage
 from lakehaul.defaults import MIB
-from lakehaul.llm.arrays import chain, distinct_rows, offsets_of, pack, ranges, run_sums, scramble, unpack
+from lakehaul.llm.arrays import chain, offsets_of, owners, pack, ranges, run_sums, scramble, sort_rows, unpack
 from lakehaul.llm.files import map_table, task_path, write_table
 from lakehaul.llm.frames import map_groups, stash
 from lakehaul.llm.ngram_trie import DEQUANTISED, NO_WORD, Smoothing, absent_codes, build_trie, search_trie
@@ -30,7 +30,8 @@ from lakehaul.llm.vocabulary import (
     look_up_words,
     map_blocks,
     read_word_replies,
-    share_out,
+    shard_of,
+    shares_of,
     token_blocks,
     write_shards,
     write_vocabulary,
@@ -97,7 +98,8 @@ def train_ngram_model(
 def load_ngram_model(spark: SparkSession, folder: str) -> NgramModel:
     """Open the model that :func:`train_ngram_model` wrote."""
     saved = json.loads(storage.read_text(spark, f"{folder}/{_SETTINGS_FILE}"))
-    return NgramModel(**saved | {"folder": task_path(spark, folder), "smoothing": Smoothing(*saved["smoothing"])})
+    saved.update(folder=task_path(spark, folder), smoothing=Smoothing(*saved["smoothing"]))
+    return NgramModel(**saved)
 
 
 def score_documents(docs: DataFrame, model: NgramModel, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -130,7 +132,10 @@ def _with_ids(blocks: DataFrame, model: NgramModel, folder: str) -> DataFrame:
 
 
 class _BlockGrams:
-    """The different n-grams of a block: one begins at every known word that a known word follows."""
+    """The different n-grams of a block: one begins at every known word that a known word follows.
+
+    N-gram ``i`` begins at the tokens ``starts[runs[i]:runs[i + 1]]``. They are sorted by shard.
+    """
 
     def __init__(self, model: NgramModel, block: dict) -> None:
         ids, counts = read_word_replies(block["word_replies"])
@@ -138,20 +143,22 @@ class _BlockGrams:
         self.token_counts = counts[tokens]
         self.tokens_after = (-ranges(1 - self.lengths, self.lengths)).astype(np.int32)
 
-        # Ranks sort like the ids, but several of them fit into one integer.
-        self._ids, ranks = np.unique(np.append(ids, NO_WORD), return_inverse=True)
+        # Ranks sort like the ids, but more of them fit into one integer.
+        ids, ranks = np.unique(np.append(ids, NO_WORD), return_inverse=True)
         tokens = ranks.astype(np.int32)[tokens]
-        self.starts = np.flatnonzero((self.tokens_after[:-1] > 0) & (tokens[:-1] > 0) & (tokens[1:] > 0))
-        room = self.tokens_after[self.starts]
-        grams = [tokens.take(self.starts + step, mode="clip") * (room >= step) for step in range(model.order)]
-        self.examples, self.numbers = distinct_rows(grams)
-        self._grams = [column[self.examples] for column in grams]
-        first, second = (self._ids[column].view(np.uint64) for column in self._grams[:2])
-        self.shares = share_out(scramble(scramble(first) + second), model.shards)
-
-    def packed(self, share: np.ndarray) -> list[bytes]:
+        starts = np.flatnonzero((self.tokens_after[:-1] > 0) & (tokens[:-1] > 0) & (tokens[1:] > 0))
+        room = self.tokens_after[starts]
+        grams = [tokens.take(starts + step, mode="clip") * (room >= step) for step in range(model.order)]
+        pair_hashes = scramble(scramble(ids).take(grams[0]) + ids.view(np.uint64).take(grams[1]))
+        shards = shard_of(pair_hashes, model.shards)
+        order, self.runs = sort_rows([shards, *grams])
+        self.starts, examples = starts[order], order[self.runs[:-1]]
+        self.shares = shares_of(shards[examples])
+        self._grams = [ids.take(column[examples]) for column in grams]
+
+    def packed(self, share: slice) -> list[bytes]:
         """Some of the n-grams for :func:`_unpack_grams`. First words ascend and go as differences."""
-        first, *others = (self._ids[column[share]] for column in self._grams)
+        first, *others = (column[share] for column in self._grams)
         return [pack(np.diff(first, prepend=0)), *map(pack, others)]
 
 
@@ -164,7 +171,7 @@ def _unpack_grams(packets: list[list[bytes]], order: int) -> tuple[list[np.ndarr
 
 def _counted(model: NgramModel, block: dict) -> dict:
     grams = _BlockGrams(model, block)
-    counts, first_word_counts = np.bincount(grams.numbers), grams.token_counts[grams.starts[grams.examples]]
+    counts, first_word_counts = np.diff(grams.runs), grams.token_counts[grams.starts[grams.runs[:-1]]]
     return {
         "shard": list(grams.shares),
         "grams": [grams.packed(share) for share in grams.shares.values()],
@@ -175,9 +182,10 @@ def _counted(model: NgramModel, block: dict) -> dict:
 
 def _write_trie(model: NgramModel, shard: int, packets: list[dict]) -> int:
     grams, _ = _unpack_grams([packet["grams"] for packet in packets], model.order)
-    examples, numbers = distinct_rows(grams)
+    order, runs = sort_rows(grams)
+    examples = order[runs[:-1]]
     grams = [column[examples] for column in grams]
-    counts = np.bincount(numbers, chain(unpack(packet["counts"]) for packet in packets))
+    counts = run_sums(chain(unpack(packet["counts"]) for packet in packets)[order], runs)
     first_word_counts = chain(unpack(packet["first_word_counts"]) for packet in packets)[examples]
     write_table(build_trie(grams, counts, first_word_counts, model.smoothing), model.trie_path(shard))
     return len(examples)
@@ -195,7 +203,7 @@ def _asked(model: NgramModel, block: dict) -> dict:
 def _answer(model: NgramModel, packets: pa.Table) -> dict:
     grams, borders = _unpack_grams(packets["grams"].to_pylist(), model.order)
     # Any order gives the same answers, but this one lets n-grams that begin alike share a search.
-    order = np.argsort(grams[0] << 32 ^ grams[1])
+    order, _ = sort_rows([grams[0], grams[1] & 0xFFFFF])
     grams = [column[order] for column in grams]
     codes = absent_codes(model.order, len(order))
     codes[:, order] = search_trie(map_table(model.trie_path(packets["shard"][0].as_py())), grams)
@@ -206,12 +214,12 @@ def _answer(model: NgramModel, packets: pa.Table) -> dict:
 def _scores(model: NgramModel, block: dict) -> dict:
     grams = _BlockGrams(model, block)
     # One more column answers for the tokens at which no n-gram was worth asking for.
-    codes = absent_codes(model.order, len(grams.examples) + 1)
+    codes = absent_codes(model.order, len(grams.runs))
     for share, packed in zip(grams.shares.values(), block["answers"] or [], strict=True):
         codes[:, share] = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(len(codes), -1)
     counts = grams.token_counts
-    numbers = np.full(len(counts), -1, np.int32)
-    numbers[grams.starts] = grams.numbers
+    numbers = np.full(len(counts), -1)
+    numbers[grams.starts] = owners(grams.runs)
 
     unigram = (counts + 1) / (model.train_tokens + model.vocabulary_size + 1)
     probability, backoff = unigram.copy(), 1 - model.smoothing.probability(counts, counts)

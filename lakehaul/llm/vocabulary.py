@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakehaul.llm.arrays import chain, offsets_of, pack, ranges, run_offsets, unpack
+from lakehaul.llm.arrays import chain, offsets_of, pack, ranges, run_offsets, sort_rows, unpack
 from lakehaul.llm.files import map_table, write_table
 from lakehaul.llm.frames import blocks_of, map_batches, map_groups, stash
 from lakehaul.llm.ngram_trie import NO_WORD
@@ -52,7 +52,7 @@ def look_up_words(blocks: DataFrame, folder: str, shards: int) -> DataFrame:
 
 def read_word_replies(replies: list[dict]) -> tuple[np.ndarray, np.ndarray]:
     """The id and the count in the vocabulary of each of a block's words."""
-    order = np.argsort(chain(np.cumsum(unpack(reply["places"])) for reply in replies))
+    order, _ = sort_rows([chain(np.cumsum(unpack(reply["places"])) for reply in replies)])
     ids, counts = (chain(unpack(reply[name]) for reply in replies) for name in ("ids", "counts"))
     return ids[order], counts[order]
 
@@ -80,11 +80,15 @@ def write_shards(packets: DataFrame, shards: int, write: Callable[[int, list[dic
     return sizes.agg(F.sum("size")).first()[0]
 
 
-def share_out(hashes: np.ndarray, shards: int) -> dict[int, np.ndarray]:
-    """The ascending indexes of the hashes that fall to each shard that gets any."""
-    keys = np.sort((hashes >> np.uint64(32)).view(np.int64) % shards << 32 | np.arange(len(hashes)))
-    starts = run_offsets(keys >> 32)[:-1]
-    return dict(zip((keys[starts] >> 32).tolist(), np.split(keys & 0xFFFFFFFF, starts[1:])))
+def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """The shard to which each 64-bit hash falls."""
+    return (hashes >> np.uint64(32)).view(np.int64) * shards >> 32
+
+
+def shares_of(sorted_shards: np.ndarray) -> dict[int, slice]:
+    """Which of some rows, sorted by their shard, go to each shard that gets any."""
+    runs = run_offsets(sorted_shards).tolist()
+    return {int(sorted_shards[start]): slice(start, stop) for start, stop in pairwise(runs)}
 
 
 def _block_rows(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -96,8 +100,8 @@ def _block_rows(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             spellings = pa.concat_arrays([encoded.dictionary, pa.array([b""], pa.large_binary())])
             counts = np.append(np.bincount(encoded.indices.to_numpy()), len(texts))
             # Small numbers for frequent words make the tokens compress well.
-            by_count = np.argsort(-counts, kind="stable")
-            numbers = np.argsort(by_count)
+            by_count, _ = sort_rows([counts.max() - counts])
+            numbers, _ = sort_rows([by_count])
             starts = offsets_of(word_counts + 2)
             tokens = np.full(starts[-1], numbers[-1])
             tokens[ranges(starts[:-1] + 1, word_counts)] = numbers[encoded.indices.to_numpy()]
@@ -114,7 +118,9 @@ def _block_rows(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 def _word_packets(blocks: DataFrame, shards: int) -> DataFrame:
     def packets(block: dict) -> dict:
         words, counts = _unpack_words(block["words"]), unpack(block["counts"])
-        shares = share_out(_word_hashes(words), shards)
+        shard = shard_of(_word_hashes(words), shards)
+        order, _ = sort_rows([shard])
+        shares = {number: order[share] for number, share in shares_of(shard[order]).items()}
         return {
             "block": [block["block"]] * len(shares),
             "shard": list(shares),
