@@ -1,6 +1,7 @@
 """Look into a bucket or into the audit logs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakehaul.functions.formatting import format_size, format_timestamp
 from lakehaul.operators import audit_views
@@ -53,3 +54,16 @@ def logs(
     if as_json:
         return events.select("log_name", "line_no", "line_text").orderBy("line_no")
     return audit_views.audit_timeline(events, audit_views.event_notes()).orderBy("line_no")
+
+
+def summarise_logs(spark: SparkSession, logs_dir: str) -> DataFrame:
+    """Open every log of a folder: its index, size and time on disk, number of events and last event."""
+    catalog = audit_views.index_logs(list_logs(spark, logs_dir))
+    events = (
+        read_audit_logs(spark, logs_dir, [])
+        .groupBy("log_name")
+        .agg(F.count("*").alias("event_count"), F.max_by("event", "line_no").alias("last_event"))
+    )
+    modified = format_timestamp("modified_at", "minute").alias("modified")
+    described = catalog.select("log_name", "log_index", "size_bytes", modified)
+    return described.join(events, "log_name", "left").fillna(0, "event_count")

@@ -28,6 +28,8 @@ def with_json_object(rows: DataFrame, text: str, fields: Mapping[str, str], into
     The text is parsed as the first item of a list whose second item is a seal with a random name.
     Anything after the object displaces the seal, and no input can know the name to forge it.
     """
+    # Otherwise a key that stands twice inside a field would spoil the text only if that field is read.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     members = "".join(f"`{name}` {sql_type}, " for name, sql_type in fields.items())
     schema = f"{_SEAL} array<struct<{members}{_SEAL} boolean>>, corrupt string"
     sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))

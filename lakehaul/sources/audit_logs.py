@@ -1,40 +1,67 @@
 """Folders of JSON-lines audit logs.
 
-A log is a file, or a folder of the same name whose files hold its lines in path order, which is how
-a running upload adds to its log. As everywhere in Spark, names that start with a dot or an
-underscore are taken for work in progress and are not read.
+A log is a file whose name ends in ``.log``, or a folder of such a name whose files hold its lines in
+path order, which is how a running upload adds to its log. Spark's file sources hide empty files and
+some names and cannot open others, so the executors list and read logs themselves, in byte ranges.
 """
 
 import os
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
-from urllib.parse import quote
+from typing import NamedTuple
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakehaul import storage
+from lakehaul.defaults import MIB
+from lakehaul.functions.columns import or_zero
 from lakehaul.operators.audit_events import ALL_FIELDS, LOG_SUFFIX, event_table, parse_events
+from lakehaul.operators.joins import spread
 from lakehaul.operators.ordering import running_in_slices, running_sum, with_running
+from lakehaul.sources import task_files
+from lakehaul.sources.crawl import LIST, crawl
 from lakehaul.sources.mounted import write_range
+from lakehaul.sources.requests import call_for_all
+
+RANGE_BYTES_SETTING = "spark.lakehaul.logRangeBytes"
+DEFAULT_RANGE_BYTES = 16 * MIB
 
 _PARTITION = "log_name="
+_LINE_TAIL_BYTES = 1 << 14
+
+
+class _LogEntry(NamedTuple):
+    path: str
+    todo: str | None
+    log_name: str | None = None
+    part: str = ""
+    size_bytes: int | None = None
+    modified_at: int | None = None
+
+
+_LOG_ENTRY = pa.schema(
+    {
+        "path": pa.string(),
+        "todo": pa.string(),
+        "log_name": pa.string(),
+        "part": pa.string(),
+        "size_bytes": pa.int64(),
+        "modified_at": pa.timestamp("us", "UTC"),
+    }
+)
 
 
 def list_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """``log_name``, ``size_bytes`` and ``modified_at`` of the logs with content; none is opened."""
-    if not storage.exists(spark, folder):
-        return storage.empty_table(spark, "log_name string, size_bytes bigint, modified_at timestamp")
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return (
-        _with_log_name(files, folder)
-        .groupBy("log_name")
-        .agg(F.sum("length").alias("size_bytes"), F.max("modificationTime").alias("modified_at"))
-    )
+    """``log_name``, ``size_bytes`` and ``modified_at`` of all logs, empty ones too; none is opened."""
+    files = _list_log_files(spark, folder, None).groupBy("log_name")
+    return files.agg(F.sum("size_bytes").alias("size_bytes"), F.max("modified_at").alias("modified_at"))
 
 
 def read_log_lines(spark: SparkSession, folder: str, log_name: str | None = None) -> DataFrame:
@@ -61,24 +88,35 @@ def import_audit_logs(spark: SparkSession, folder: str, out_dir: str) -> DataFra
 def write_logs(lines: DataFrame, folder: str, order: Sequence[str]) -> None:
     """Write the ``line_text`` of each ``log_name``, in ``order``, into a new folder.
 
-    On a mounted file system every log becomes one plain file. A running sum gives each line its
-    byte offset, so many tasks fill a large file side by side, and a repeated task writes the same
-    bytes again. File systems without such writes get a folder of ordered parts per log.
+    The folder gets its name only when it is complete. On a mounted file system every log becomes
+    one plain file: a running sum gives each line its byte offset, so many tasks fill a large file
+    side by side, and a repeated task writes the same bytes again. File systems without such writes
+    get a folder of ordered parts per log.
     """
     spark = lines.sparkSession
-    mounted = storage.mounted_path(spark, folder)
-    if mounted is None:
-        ordered = lines.orderBy("log_name", *order).select("log_name", "line_text")
-        ordered.write.partitionBy("log_name").text(folder)
-        return
-    os.makedirs(mounted)
-    encoded = lines.select(
-        "log_name", *order, F.concat("line_text", F.lit("\n")).cast("binary").alias("data")
-    )
-    placed = with_running(encoded, ["log_name"], order, end=running_sum(F.octet_length("data")))
-    ranges = placed.selectExpr("log_name", "end - octet_length(data) AS start", "end", "data")
-    ranges.mapInArrow(partial(_fill_files, mounted), "lines bigint").agg(F.sum("lines")).first()
-    storage.touch(spark, f"{folder}/_SUCCESS")
+    with storage.staged_folder(spark, folder) as staged:
+        mounted = storage.mounted_path(spark, staged)
+        if mounted is None:
+            ordered = lines.orderBy("log_name", *order).select("log_name", "line_text")
+            ordered.write.mode("append").partitionBy("log_name").text(staged)
+            return
+        encoded = lines.select(
+            "log_name", *order, F.concat("line_text", F.lit("\n")).cast("binary").alias("data")
+        )
+        placed = with_running(encoded, ["log_name"], order, end=running_sum(F.octet_length("data")))
+        ranges = placed.selectExpr("log_name", "end - octet_length(data) AS start", "end", "data")
+        ranges.mapInArrow(partial(_fill_files, mounted), "lines bigint").agg(F.sum("lines")).first()
+
+
+def add_logs(lines: DataFrame, folder: str, order: Sequence[str]) -> None:
+    """:func:`write_logs` for new logs in a folder that may already hold others."""
+    spark = lines.sparkSession
+    with storage.temporary_folder(spark, "new-logs", parent=folder) as work:
+        write_logs(lines, f"{work}/logs", order)
+        start = len(task_files.task_path(spark, f"{work}/logs")) + 1
+        target = F.concat(F.lit(task_files.task_path(spark, folder)), F.substr("path", F.lit(start)))
+        moves = _list_log_files(spark, f"{work}/logs", None).select("path", target.alias("target"))
+        call_for_all(spread(moves, "path"), _move_once)
 
 
 def export_audit_json(events: DataFrame, folder: str) -> None:
@@ -97,55 +135,88 @@ def _fill_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         same_log = pc.equal(names[1:], names[:-1]).to_numpy(zero_copy_only=False)
         breaks = np.flatnonzero(~same_log | (starts[1:] != batch["end"].to_numpy()[:-1])) + 1
         for first, stop in pairwise([0, *breaks.tolist(), batch.num_rows]):
-            path = os.path.join(folder, _file_name(names[first].as_py()))
+            if "/" in (name := names[first].as_py()):
+                raise ValueError(f"A log's name must be a plain file name, not {name!r}.")
             data = b"".join(batch["data"][first:stop].to_numpy(zero_copy_only=False))
-            write_range(path, int(starts[first]), data, create=True)
+            write_range(os.path.join(folder, name), int(starts[first]), data, create=True)
         yield pa.record_batch({"lines": [batch.num_rows]})
 
 
-def _file_name(log_name: str) -> str:
-    """A name that Spark would hide or could not open is spelt like a partition's instead."""
-    if log_name.startswith((".", "_", _PARTITION)) or {":", "/"}.intersection(log_name):
-        return _PARTITION + quote(log_name, safe="")
-    return log_name
+def _move_once(path: str, target: str) -> None:
+    if not task_files.exists(target):
+        task_files.move(path, target)
+
+
+def _list_log_files(spark: SparkSession, folder: str, log_name: str | None) -> DataFrame:
+    top = _LogEntry(task_files.task_path(spark, folder), LIST)
+    return crawl(spark, [top], partial(_expand, log_name), _LOG_ENTRY)
+
+
+def _expand(wanted: str | None, folder: _LogEntry) -> Iterator[_LogEntry]:
+    if not task_files.exists(folder.path):
+        return
+    for name, found in task_files.list_folder(folder.path).items():
+        is_folder = found.type == FileType.Directory
+        if folder.log_name is None:
+            is_partition = is_folder and name.startswith(_PARTITION)
+            log_name, part = unquote(name.removeprefix(_PARTITION)) if is_partition else name, ""
+            belongs = log_name.endswith(LOG_SUFFIX) and wanted in (None, log_name)
+        else:
+            # Inside a log, such names are the markers and unfinished work of its writers.
+            log_name, part = folder.log_name, f"{folder.part}/{name}"
+            belongs = not name.startswith((".", "_"))
+        if belongs and is_folder:
+            yield _LogEntry(f"{folder.path}/{name}", LIST, log_name, part)
+        elif belongs and found.is_file:
+            yield _LogEntry(f"{folder.path}/{name}", None, log_name, part, found.size, found.mtime_ns // 1000)
 
 
 def _read_numbered(
     spark: SparkSession, folder: str, log_name: str | None, pick: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Number the lines that ``pick`` keeps. The splits in which Spark reads share the work."""
-    text = _with_log_name(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True), folder)
-    if log_name is not None:
-        text = text.where(F.col("log_name") == log_name)
-
-    def picked(lines: DataFrame) -> DataFrame:
-        place = ["part", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS row"]
-        return pick(lines.selectExpr("log_name", "value AS line_text", *place))
-
-    # A log with several splits is needed twice, to count each split and to number its lines. Split
-    # borders move with the size of the cluster, so such logs are read once and kept.
-    may_be_cut = (F.col("_metadata.file_size") > storage.smallest_split_bytes(spark)) | (F.col("part") != "")
-    cut_logs = storage.materialize(picked(text.where(may_be_cut)))
-    lines = picked(text.where(~may_be_cut)).union(cut_logs)
+    """Number the lines that ``pick`` keeps. The byte ranges in which they are read share the work."""
+    range_bytes = int(spark.conf.get(RANGE_BYTES_SETTING, str(DEFAULT_RANGE_BYTES)))
+    files = _list_log_files(spark, folder, log_name).where("size_bytes > 0")
+    is_cut = (F.col("size_bytes") > range_bytes) | (F.col("part") != "")
+    total_bytes, cut_files = files.agg(or_zero(F.sum("size_bytes")), F.count_if(is_cut)).first()
+    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // (4 * range_bytes))
+
+    def picked(some: DataFrame) -> DataFrame:
+        ranges = some.selectExpr("*", f"explode(sequence(0, size_bytes - 1, {range_bytes})) AS start")
+        lines = ranges.repartition(tasks, "path", "start").mapInArrow(
+            partial(_read_ranges, range_bytes), "log_name string, part string, start bigint, lines array<binary>"
+        )
+        each_line = lines.selectExpr("log_name", "part", "start", "posexplode(lines) AS (row, line_text)")
+        return pick(each_line.withColumn("line_text", F.col("line_text").cast("string")))
+
+    lines, cut_logs = picked(files.where(~is_cut)), None
+    if cut_files:
+        # A log of several ranges is needed twice, to count each range and to number its lines.
+        cut_logs = storage.materialize(picked(files.where(is_cut)))
+        lines = lines.union(cut_logs)
     count = {"line_no": running_sum(F.lit(1))}
-    numbered = running_in_slices(lines, ["log_name"], ["part", "split"], ["row"], cut_logs, count)
-    return numbered.drop("part", "split", "row")
-
-
-def _with_log_name(files: DataFrame, folder: str) -> DataFrame:
-    """Keep what belongs to a log, and add ``log_name`` and the path of the ``part`` within it."""
-
-    def decoded(text: Column) -> Column:
-        unescaped = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-        return F.when(text.contains("%"), unescaped).otherwise(text)
-
-    start = storage.encoded_location(files.sparkSession, folder) + "/"
-    path = F.substr("_metadata.file_path", F.instr("_metadata.file_path", start) + len(start))
-    entry, name = F.substring_index("path_below", "/", 1), F.col("log_name")
-    escaped_name = decoded(F.substring_index(name, "=", -1))
-    return (
-        files.withColumn("path_below", path)
-        .withColumns({"log_name": decoded(entry), "part": F.substr("path_below", F.length(entry) + 2)})
-        .withColumn("log_name", F.when(name.startswith(_PARTITION), escaped_name).otherwise(name))
-        .where(entry.endswith(LOG_SUFFIX))
-    )
+    numbered = running_in_slices(lines, ["log_name"], ["part", "start"], ["row"], cut_logs, count)
+    return numbered.drop("part", "start", "row")
+
+
+def _read_ranges(range_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, asked in enumerate(batch.select(["path", "start", "size_bytes"]).to_pylist()):
+            text = pa.array(_whole_lines(length=range_bytes, **asked), pa.binary())
+            place = batch.select(["log_name", "part", "start"]).slice(row, len(text))
+            yield place.append_column("lines", pc.split_pattern(text, "\n"))
+
+
+def _whole_lines(path: str, start: int, length: int, size_bytes: int) -> list[bytes]:
+    """The lines that begin in a range, as one text without its last line feed; nothing if none does."""
+    position, stop = max(start - 1, 0), min(start + length, size_bytes)
+    with task_files.open_file(path) as file:
+        data = file.read_at(stop - position, position)
+        parts = [data.partition(b"\n")[2] if start else data]
+        if not parts[0]:
+            return []
+        while parts[-1] and not parts[-1].endswith(b"\n"):
+            rest, line_feed, _ = file.read_at(min(_LINE_TAIL_BYTES, size_bytes - stop), stop).partition(b"\n")
+            parts.append(rest + line_feed)
+            stop += len(rest)
+    return [b"".join(parts).removesuffix(b"\n")]

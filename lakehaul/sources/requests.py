@@ -4,11 +4,11 @@ import inspect
 import math
 import time
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from concurrent.futures import FIRST_EXCEPTION, Future, ThreadPoolExecutor, wait
 from typing import Any
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +20,9 @@ TASK_REQUESTS = 5_000
 TASK_BYTES = 512 * MIB
 # To keep idle cores busy, tasks shrink down to this share of a full one.
 _SMALLEST_TASK_SHARE = 1 / 32
+# A task reports its first outcomes soon, and later ones less often so as not to litter small files.
+_FIRST_REPORT_SECONDS = 0.5
+_LONGEST_REPORT_SECONDS = 8.0
 
 _OUTCOME = "started_at timestamp, ended_at timestamp, error_text string"
 
@@ -41,14 +44,17 @@ def call_per_row(
     threads: int = CONCURRENCY,
     batch_rows: int = TASK_REQUESTS,
     consumes: Sequence[str] = (),
+    shared_by: int = 1,
+    report: Callable[[pa.RecordBatch], None] | None = None,
 ) -> DataFrame:
-    """Call ``request`` for each row, ``threads`` at a time in every task.
+    """Call ``request`` for each row, ``threads`` at a time in every ``shared_by`` tasks together.
 
     The request's parameters name the columns that it gets. The result has the columns that
     ``returns`` declares, from the dict that the call gives back, and also ``started_at``,
     ``ended_at`` and ``error_text``. An exception becomes its row's error and stops no other row. A
     returned column that is also an argument keeps its value unless the call sets it, and the
-    arguments that it ``consumes`` are not sent back.
+    arguments that it ``consumes`` are not sent back. Every few seconds ``report`` is called in the
+    task with the rows of the result that are new, even while other requests hang.
 
     Spark may repeat a task, so requests must be safe to repeat, and the result should be written
     before it is used twice.
@@ -59,18 +65,42 @@ def call_per_row(
     kept_names, added_schema = [field.name for field in kept], to_arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(threads) as pool:
+        share = TaskContext.get().partitionId() % shared_by
+        pool = ThreadPoolExecutor(len(range(share, threads, shared_by)))
+        try:
             for batch in batches:
                 for offset in range(0, batch.num_rows, batch_rows):
                     part = batch.slice(offset, batch_rows)
-                    calls = pool.map(partial(_attempt, request), part.select(arguments).to_pylist())
-                    outcomes = pa.RecordBatch.from_pylist(list(calls), added_schema)
-                    columns = part.select(kept_names).columns + outcomes.columns
-                    yield pa.record_batch(columns, names=kept_names + added_schema.names)
+                    calls = [pool.submit(_attempt, request, row) for row in part.select(arguments).to_pylist()]
+                    for numbers in _as_finished(calls):
+                        outcomes = pa.RecordBatch.from_pylist([calls[n].result() for n in numbers], added_schema)
+                        columns = [part[name].take(numbers) for name in kept_names] + outcomes.columns
+                        finished = pa.record_batch(columns, names=kept_names + added_schema.names)
+                        if report is not None:
+                            report(finished)
+                        yield finished
+        finally:
+            pool.shutdown(cancel_futures=True)
 
     return rows.mapInArrow(run, StructType(kept + added.fields))
 
 
+def call_for_all(rows: DataFrame, request: Request) -> None:
+    """Make the request for every row now, one at a time per task, and raise if any has failed."""
+    outcomes = call_per_row(rows, request, threads=1, consumes=rows.columns)
+    if errors := outcomes.where("error_text IS NOT NULL").orderBy("error_text").take(1):
+        raise OSError(errors[0].error_text)
+
+
+def _as_finished(calls: list[Future]) -> Iterator[list[int]]:
+    """The numbers of the calls that have ended, at growing intervals until all have."""
+    waiting, seconds = {call: number for number, call in enumerate(calls)}, _FIRST_REPORT_SECONDS
+    while waiting:
+        if ended := wait(waiting, seconds, FIRST_EXCEPTION).done:
+            yield sorted(map(waiting.pop, ended))
+            seconds = min(2 * seconds, _LONGEST_REPORT_SECONDS)
+
+
 def _attempt(request: Request, arguments: dict[str, Any]) -> dict[str, Any]:
     started_us = time.time_ns() // 1000
     try:

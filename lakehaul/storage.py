@@ -2,8 +2,8 @@
 
 Everything is kept below the shared folder named by ``spark.checkpoint.dir``, so a lost executor
 never takes data with it. Where that is unset, the folder is the one in the environment variable
-``LAKEHAUL_CHECKPOINT_DIR``, or else one in the warehouse. Nothing here overwrites a path, and only
-:func:`temporary_folder` deletes one: its own.
+``LAKEHAUL_CHECKPOINT_DIR``, or else one in the warehouse. Only :func:`temporary_folder` deletes
+a path here, and only its own.
 """
 
 import os
@@ -26,9 +26,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """Make a new shared folder for the length of a block, and remove it afterwards."""
-    folder = scratch_folder(spark, label)
+def temporary_folder(spark: SparkSession, label: str, parent: str | None = None) -> Iterator[str]:
+    """Make a new folder, in the shared one or in ``parent``, and remove it after the block."""
+    folder = f"{parent}/.{label}-{uuid.uuid4().hex}" if parent else scratch_folder(spark, label)
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     try:
@@ -37,6 +37,16 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def staged_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Fill a hidden folder that becomes ``path`` if the block succeeds. Fails if ``path`` exists."""
+    if exists(spark, path):
+        raise FileExistsError(path)
+    with temporary_folder(spark, "staged", _locate(spark, path)[1].getParent().toString()) as folder:
+        yield folder
+        rename(spark, folder, path)
+
+
 def mounted_scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new shared folder that tasks can open with plain file calls."""
     folder = mounted_path(spark, scratch_folder(spark, label))
@@ -94,10 +104,18 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a new small file without a Spark job. Fails if ``path`` exists."""
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a new path on its file system. Fails if ``target`` exists."""
+    (file_system, location), (_, destination) = _locate(spark, path), _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(location, destination):
+        raise OSError(f"cannot rename {path} to {target}")
+
+
+def write_text(spark: SparkSession, path: str, text: str, *, replace: bool = False) -> None:
+    """Write a small file without a Spark job. Unless told to ``replace`` it, fails if it exists."""
     file_system, location = _locate(spark, path)
-    with closing(file_system.create(location, False)) as stream:
+    with closing(file_system.create(location, replace)) as stream:
         stream.write(text.encode())
 
 
@@ -114,12 +132,6 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in file_system.globStatus(location) or [])
 
 
-def encoded_location(spark: SparkSession, path: str) -> str:
-    """Return the host and absolute path of ``path``, escaped as they are in its URI."""
-    uri = _locate(spark, path)[1].toUri()
-    return (uri.getRawAuthority() or "") + uri.getRawPath().rstrip("/")
-
-
 def qualified_path(spark: SparkSession, path: str) -> str:
     """Return ``path`` with the scheme and host of its file system."""
     return _locate(spark, path)[1].toString()
@@ -131,13 +143,6 @@ def mounted_path(spark: SparkSession, path: str) -> str | None:
     return uri.getPath() if uri.getScheme() == "file" else None
 
 
-def smallest_split_bytes(spark: SparkSession) -> int:
-    """Return the size up to which Spark never splits a file between tasks."""
-    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    limits = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
-    return min(as_bytes(spark.conf.get(setting)) for setting in limits)
-
-
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
