@@ -54,16 +54,24 @@ def running_min(value: ColumnOrName, *, reverse: bool = False) -> Running:
 
 
 def with_running(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], **columns: Running
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    row_count: int | None = None,
+    **columns: Running,
 ) -> DataFrame:
     """Add running aggregates per ``group``, in ascending ``order``.
 
     ``order`` must tell the rows of a group apart. The call runs a job to sample the keys, and large
     groups are read once more for their totals, so materialise rows that are costly to compute.
+    A known ``row_count`` spares that job if all rows fit into one slice.
     """
-    cuts = _sample_cuts(rows, group, order)
-    sliced = _with_slice_number(rows, [*group, *order], cuts)
-    cut_groups = None
+    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    fits = row_count is not None and row_count <= slice_rows
+    cuts = [] if fits else _sample_cuts(rows, group, order, slice_rows)
+    if group and not cuts:
+        return running_in_slices(rows, group, [], order, None, columns)
+    sliced, cut_groups = _with_slice_number(rows, [*group, *order], cuts), None
     if cuts:
         # One SQL list, since a Python call per value would take seconds for thousands of groups.
         hashes = ", ".join(sorted({f"{cut['group_hash']}L" for cut in cuts}))
@@ -167,12 +175,11 @@ def _frame(
     return ordered.rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
 
 
-def _sample_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> list[dict]:
+def _sample_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str], slice_rows: int) -> list[dict]:
     """Pick sorted keys that divide the large groups evenly, each with the hash of its group.
 
     The cuts become literals, so they are the same in every stage and in every retried task.
     """
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     keys = ", ".join([*group, *order])
     drawn = rows.selectExpr(
         f"named_struct('key', struct({keys}), 'group_hash', {_group_hash_sql(group)}) AS cut",

@@ -4,6 +4,8 @@ See ``schemas.PROGRESS_SAMPLES``. A run's samples are ordered by ``t_us``, then
 sample that was delivered twice counts once.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from lakehaul.functions.times import MICROS_PER_SECOND, transfer_rate
 from lakehaul.operators.joins import lookup
 from lakehaul.operators.ordering import running_max, running_min, running_sum, with_running
 from lakehaul.operators.runs import distinct_results
-from lakehaul.storage import materialize
+from lakehaul.storage import materialize, observe
 
 # The trailing time frame over which a rolling speed is measured.
 FRAME_SECONDS = 5
@@ -20,19 +22,20 @@ FRAME_SECONDS = 5
 SAMPLE_COLUMNS = ["sample_id", "run_id", "t_us", "bytes_delta"]
 
 
-def rolling_speed(samples: DataFrame, seconds: float = FRAME_SECONDS) -> DataFrame:
+def rolling_speed(samples: DataFrame, seconds: float = FRAME_SECONDS, carry: Sequence[str] = ()) -> DataFrame:
     """Per sample: its frame of the last ``seconds``, the speed in it, and the run's ``sent_bytes``.
 
     The speed is the frame's bytes over the time from its oldest to its newest sample. A sample
-    alone in its frame shows the run's overall speed instead.
+    alone in its frame shows the run's overall speed instead. The columns in ``carry`` pass through.
 
     Every sample puts two marks on its run's time line, where its frame opens and where it closes.
     The frame is the difference of the running totals at the two, so the work is linear however
     many samples a frame holds, and a frame may span any number of tasks.
     """
     closes = F.col("closes")
+    distinct, seen = observe(samples.select(*SAMPLE_COLUMNS, *carry).distinct(), rows=F.count("*"))
     marks = (
-        materialize(samples.select(*SAMPLE_COLUMNS).distinct())
+        materialize(distinct)
         .withColumn("closes", F.explode(F.lit([False, True])))
         .withColumn("at_us", F.col("t_us") - F.when(closes, 0).otherwise(frame_micros(seconds)))
     )
@@ -40,12 +43,13 @@ def rolling_speed(samples: DataFrame, seconds: float = FRAME_SECONDS) -> DataFra
         marks,
         ["run_id"],
         ["at_us", "closes", "sample_id"],
+        2 * seen.get["rows"],
         samples_so_far=running_sum(closes.cast("int")),
         bytes_so_far=running_sum(F.when(closes, F.col("bytes_delta"))),
         next_sample_us=running_min(F.when(closes, F.col("t_us")), reverse=True),
     )
     sign = F.when(closes, 1).otherwise(-1)
-    frames = swept.groupBy(*SAMPLE_COLUMNS).agg(
+    frames = swept.groupBy(*distinct.columns).agg(
         F.sum(sign * F.col("samples_so_far")).alias("frame_samples"),
         F.sum(sign * F.col("bytes_so_far")).alias("frame_bytes"),
         sum_if(closes, "bytes_so_far").alias("sent_bytes"),

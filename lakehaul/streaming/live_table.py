@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,6 +19,7 @@ from lakehaul.operators.ordering import top_rows
 Fold = Callable[[DataFrame], DataFrame]
 
 _COMMITTED = "_COMMITTED"
+_LATEST_EPOCH = "_LATEST_EPOCH"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
 
@@ -29,7 +31,8 @@ class LiveTable:
     A batch therefore costs as much as it changes, not as much as the table holds. Its folder counts
     only once it is marked as committed, and only one folder counts per batch, so readers never see
     half a batch or a replayed one. Every ``snapshot_every`` batches the folded table is written
-    whole; older folders are then no longer read and may be removed.
+    whole, as the start of a new *epoch*. A read lists only one epoch's folder, however long the
+    stream has run.
     """
 
     spark: SparkSession
@@ -43,47 +46,70 @@ class LiveTable:
 
         With :func:`batch_keys` as ``keys``, only the rows that match one of them are folded and returned.
         """
-        paths = []
-        for batch_id, kind, path in reversed(self._commits()):
-            if before is None or batch_id < before:
-                paths.append(path)
-                if kind == "snapshot":
-                    break
-                before = batch_id
-        if not paths:
-            return storage.empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, batch_id bigint, commit string")
-        changes = reader.option("basePath", self.folder).parquet(*paths)
+        changes = self.changes(before)
         if keys is not None:
             changes = lookup(changes, keys, keys.columns, "left_semi")
         return self.fold(changes).select(*StructType.fromDDL(self.schema).names)
 
+    def changes(self, before: int | None = None) -> DataFrame:
+        """What :meth:`read` folds: the last snapshot and all later rows, each with its ``batch_id``."""
+        epoch = self._latest_epoch() if before is None else before // self.snapshot_every
+        return self._read_epoch(epoch, before)
+
     def seed(self, rows: DataFrame) -> None:
         """Give the table its content before the first batch, unless it already exists."""
-        if not self._commits():
-            self._write(rows, -1, "snapshot")
+        if not self._commits(self._latest_epoch()):
+            self._write(rows, 0, -1)
 
     def commit(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the changes of a batch and return them as stored."""
-        stored = self._write(rows, batch_id, "changes")
-        if (batch_id + 1) % self.snapshot_every == 0:
-            self._write(self.read(before=batch_id + 1), batch_id, "snapshot")
+        """Store the changes of a batch and return them as stored. Every batch must commit."""
+        epoch, place = divmod(batch_id, self.snapshot_every)
+        stored = self._write(rows, epoch, batch_id)
+        if place == self.snapshot_every - 1:
+            folded = self.fold(self._read_epoch(epoch, None))
+            self._write(folded.select(*StructType.fromDDL(self.schema).names), epoch + 1, batch_id)
+            storage.write_text(self.spark, f"{self.folder}/{_LATEST_EPOCH}", f"{epoch + 1}\n", replace=True)
         return stored
 
-    def _write(self, rows: DataFrame, batch_id: int, kind: str) -> DataFrame:
-        path = f"{self.folder}/batch_id={batch_id}/commit={kind}-{uuid.uuid4().hex}"
+    def obsolete_folders(self) -> list[str]:
+        """The epochs that neither a reader nor a replayed batch needs, for a retention policy to remove."""
+        latest = self._latest_epoch()
+        epochs = storage.glob(self.spark, f"{self.folder}/epoch=*")
+        return [path for path in epochs if _number("epoch", path) < latest - 1]
+
+    def _read_epoch(self, epoch: int, before: int | None) -> DataFrame:
+        commits = self._commits(epoch)
+        paths = [path for batch_id, path in commits.items() if before is None or batch_id < before]
+        if not paths:
+            return storage.empty_table(self.spark, f"{self.schema}, batch_id bigint")
+        reader = self.spark.read.schema(f"{self.schema}, batch_id bigint, commit string")
+        return reader.option("basePath", f"{self.folder}/epoch={epoch}").parquet(*paths).drop("commit")
+
+    def _write(self, rows: DataFrame, epoch: int, batch_id: int) -> DataFrame:
+        path = f"{self.folder}/epoch={epoch}/batch_id={batch_id}/commit={uuid.uuid4().hex}"
         stored = storage.save_table(rows, path)
         storage.touch(self.spark, f"{path}/{_COMMITTED}")
         return stored
 
-    def _commits(self) -> list[tuple[int, str, str]]:
-        """The committed folders in batch order, a batch's snapshot after its changes."""
-        commits = []
-        for marker in storage.glob(self.spark, f"{self.folder}/*/*/{_COMMITTED}"):
-            path = marker.removesuffix(f"/{_COMMITTED}")
-            batch_id, kind = re.search(r"batch_id=(-?\d+)/commit=(\w+)-\w+$", path).groups()
-            commits.append((int(batch_id), kind, path))
-        return sorted(commits)
+    def _commits(self, epoch: int) -> dict[int, str]:
+        """One committed folder for each batch of an epoch."""
+        markers = storage.glob(self.spark, f"{self.folder}/epoch={epoch}/*/*/{_COMMITTED}")
+        return {_number("batch_id", marker): marker.removesuffix(f"/{_COMMITTED}") for marker in markers}
+
+    def _latest_epoch(self) -> int:
+        pointer = f"{self.folder}/{_LATEST_EPOCH}"
+        if not storage.exists(self.spark, pointer):
+            return 0
+        try:
+            return int(storage.read_text(self.spark, pointer))
+        except (ValueError, Py4JJavaError):
+            # The pointer is being replaced just now, or a crash has cut that short.
+            markers = storage.glob(self.spark, f"{self.folder}/*/*/*/{_COMMITTED}")
+            return max(_number("epoch", marker) for marker in markers)
+
+
+def _number(name: str, path: str) -> int:
+    return int(re.findall(rf"/{name}=(-?\d+)", path)[-1])
 
 
 def batch_keys(batch: DataFrame, *key: str) -> DataFrame:

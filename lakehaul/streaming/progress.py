@@ -5,11 +5,15 @@ the stream. These jobs keep their state in tables instead and update it with the
 which split a busy run between tasks.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakehaul.functions.columns import or_zero
+from lakehaul import storage
 from lakehaul.operators.joins import broadcast_if_small, lookup
+from lakehaul.operators.ordering import running_max, with_running
 from lakehaul.operators.throughput import (
     FRAME_SECONDS,
     SAMPLE_COLUMNS,
@@ -18,52 +22,78 @@ from lakehaul.operators.throughput import (
     merge_spans,
     rolling_speed,
 )
-from lakehaul.storage import materialize, scratch_folder
-from lakehaul.streaming.live_table import LiveTable, StreamJob, batch_keys, latest_group, latest_row
+from lakehaul.streaming.live_table import LiveTable, StreamJob, latest_group, latest_row
 
-_SPEEDS = """
-    run_id string, sample_count bigint, total_bytes bigint, last_t_us bigint,
-    last_bytes_per_sec double, peak_bytes_per_sec double, last_sample_id bigint,
-    forgotten_bytes bigint
-"""
-_FRAMES = "sample_id bigint, run_id string, t_us bigint, bytes_delta bigint"
-_BURSTS = """
-    run_id string, start_us bigint, end_us bigint, sample_count bigint, total_bytes bigint,
-    stall_before_us bigint
+# A run's last frame of samples, and one row that stands for all the samples before it.
+_FRAMES = """
+    run_id string, sample_id bigint, t_us bigint, bytes_delta bigint, sample_count bigint,
+    last_bytes_per_sec double, peak_bytes_per_sec double
 """
+_FIGURES = ["sample_count", "last_bytes_per_sec", "peak_bytes_per_sec"]
+# A burst that has become part of another keeps a row without an end until the next snapshot.
+_BURSTS = "run_id string, start_us bigint, end_us bigint, sample_count bigint, total_bytes bigint"
 
 
-def stream_speed(samples: DataFrame, folder: str, seconds: float = FRAME_SECONDS) -> StreamJob:
+def stream_speed(
+    samples: DataFrame, folder: str, seconds: float = FRAME_SECONDS, *, in_order: bool = True
+) -> StreamJob:
     """Keep each run's total, rolling speed and peak, remembering only its last frame of samples.
 
-    A run's samples must arrive in order from batch to batch; within a batch any order will do. One
-    that is not newer than the last sample of an earlier batch is taken for a repeat.
+    Args:
+        in_order: Whether a run's samples arrive in order from batch to batch, so that one which is
+            not newer than an earlier batch's last must be a repeat. If not, the job remembers all
+            sample ids, and counts a late sample as if it came right after that last one.
     """
     spark, frame_us = samples.sparkSession, frame_micros(seconds)
-    speeds = LiveTable(spark, f"{folder}/speeds", _SPEEDS, latest_row("run_id"))
     frames = LiveTable(spark, f"{folder}/frames", _FRAMES, latest_group("run_id"))
-    is_new = "last_t_us IS NULL OR (t_us, sample_id) > (last_t_us, last_sample_id)"
+    place, is_saved = F.struct("t_us", "sample_id"), F.col("batch_id").isNotNull()
+
+    def add_up(rows: DataFrame, *by: str) -> DataFrame:
+        return rows.groupBy("run_id", *by).agg(
+            F.max_by("sample_id", place).alias("sample_id"),
+            F.max("t_us").alias("t_us"),
+            F.sum("bytes_delta").alias("bytes_delta"),
+            F.sum("sample_count").alias("sample_count"),
+            F.max_by("last_bytes_per_sec", place).alias("last_bytes_per_sec"),
+            F.max("peak_bytes_per_sec").alias("peak_bytes_per_sec"),
+        )
 
-    def advance(batch: DataFrame, batch_id: int) -> None:
-        active = batch_keys(batch, "run_id")
-        earlier = broadcast_if_small(speeds.read(batch_id, active))
-        arrived = lookup(batch, earlier, ["run_id"], "left").where(is_new).select(*SAMPLE_COLUMNS)
-        # One sample from before any frame stands in for all those that have been forgotten.
-        forgotten = earlier.selectExpr(
-            "0L AS sample_id", "run_id", f"{-frame_us - 1}L AS t_us", "forgotten_bytes AS bytes_delta"
+    def advanced(arrived: DataFrame, batch_id: int) -> DataFrame:
+        rows = arrived.unionByName(frames.changes(batch_id), allowMissingColumns=True)
+        runs = rows.groupBy("run_id").agg(
+            F.max("batch_id").alias("saved_in"),
+            F.max(F.when(is_saved, place)).alias("saved_until"),
+            F.max(F.when(~is_saved, F.col("t_us"))).alias("arrived_until_us"),
+        )
+        rows = lookup(rows, broadcast_if_small(runs.where("arrived_until_us IS NOT NULL")), ["run_id"])
+        if not in_order:
+            earliest_us = F.when(~is_saved, F.col("saved_until.t_us") + 1)
+            rows = rows.withColumn("t_us", F.greatest("t_us", earliest_us))
+        is_new = F.col("saved_until").isNull() | (place > F.col("saved_until"))
+        current = rows.where(is_new | (F.col("batch_id") == F.col("saved_in"))).withColumn(
+            "in_last_frame", F.col("t_us") >= F.greatest("saved_until.t_us", "arrived_until_us") - frame_us
         )
-        remembered = frames.read(batch_id, active).unionByName(forgotten)
-        measured = materialize(rolling_speed(arrived.unionByName(remembered), seconds))
+        measured = rolling_speed(current, seconds, carry=[*_FIGURES, "in_last_frame"]).withColumns(
+            {
+                "sample_count": F.coalesce("sample_count", F.lit(1)),
+                "last_bytes_per_sec": F.coalesce("last_bytes_per_sec", "bytes_per_sec"),
+                "peak_bytes_per_sec": F.coalesce("peak_bytes_per_sec", "bytes_per_sec"),
+                "kept_sample": F.when(F.col("in_last_frame"), place),
+            }
+        )
+        return add_up(measured, "kept_sample").drop("kept_sample")
 
-        figures = _run_figures(lookup(measured, earlier, ["run_id"], "left"), F.expr(is_new))
-        current = lookup(measured, speeds.commit(figures, batch_id), ["run_id"])
-        last_frames = current.where(F.col("t_us") >= F.col("last_t_us") - frame_us)
-        frames.commit(last_frames.select(*SAMPLE_COLUMNS), batch_id)
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        with nullcontext(batch) if in_order else _in_main_session(spark, batch) as arrived:
+            frames.commit(advanced(arrived, batch_id), batch_id)
 
     def read() -> DataFrame:
-        return speeds.read().drop("last_sample_id", "forgotten_bytes")
+        return add_up(frames.read()).selectExpr(
+            "run_id", "sample_count", "bytes_delta AS total_bytes", "t_us AS last_t_us", *_FIGURES[1:]
+        )
 
-    return StreamJob.per_batch(samples.select(*SAMPLE_COLUMNS), folder, advance, read)
+    rows = samples.select(*SAMPLE_COLUMNS)
+    return StreamJob.per_batch(rows if in_order else rows.dropDuplicates(["sample_id"]), folder, advance, read)
 
 
 def stream_activity_bursts(
@@ -71,35 +101,36 @@ def stream_activity_bursts(
 ) -> StreamJob:
     """Keep each run's bursts of progress and the stalls between them.
 
-    Samples may arrive late, twice and in any order; a late one may join two bursts into one.
+    Samples may arrive late, twice and in any order; a late one may join two bursts into one. A batch
+    rewrites only the bursts within reach of its own samples.
     """
-    spark = samples.sparkSession
-    bursts = LiveTable(spark, f"{folder}/bursts", _BURSTS, latest_group("run_id"))
+    spark, gap_us, burst_id = samples.sparkSession, frame_micros(gap_seconds), ["run_id", "start_us"]
+    bursts = LiveTable(
+        spark, f"{folder}/bursts", _BURSTS, lambda rows: latest_row(*burst_id)(rows).where("end_us IS NOT NULL")
+    )
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        # A batch with state runs without adaptive execution, so the merge is handed back to the
-        # main session, which splits a busy run's partitions.
-        path, reduced = scratch_folder(spark, "spans"), activity_spans(batch, gap_seconds)
-        reduced.write.parquet(path)
-        spans = spark.read.schema(reduced.schema).parquet(path)
-        earlier = bursts.read(batch_id, batch_keys(spans, "run_id"))
-        known = spans.unionByName(earlier.drop("stall_before_us"))
-        bursts.commit(merge_spans(known, gap_seconds), batch_id)
+        with _in_main_session(spark, activity_spans(batch, gap_seconds)) as spans:
+            reach = spans.groupBy("run_id").agg(
+                (F.min("start_us") - gap_us).alias("from_us"), (F.max("end_us") + gap_us).alias("until_us")
+            )
+            reach = broadcast_if_small(reach)
+            earlier = lookup(bursts.read(batch_id, reach.select("run_id")), reach, ["run_id"])
+            near = earlier.where("end_us >= from_us AND start_us <= until_us").select(*spans.columns)
+            merged = merge_spans(spans.union(near), gap_seconds).select(*spans.columns)
+            bursts.commit(merged.join(near.select(*burst_id), burst_id, "full"), batch_id)
+
+    def read() -> DataFrame:
+        ends = with_running(bursts.read(), ["run_id"], ["start_us"], before=running_max("end_us", include_own=False))
+        return ends.withColumn("stall_before_us", F.col("start_us") - F.col("before")).drop("before")
 
     once = samples.select(*SAMPLE_COLUMNS).dropDuplicates(["sample_id"])
-    return StreamJob.per_batch(once, folder, advance, bursts.read)
-
-
-def _run_figures(measured: DataFrame, is_new: Column) -> DataFrame:
-    """Fold the speeds of new samples into the run's earlier figures, which every row carries."""
-    order = F.struct("t_us", "sample_id")
-    new_speed = F.when(is_new, F.col("bytes_per_sec"))
-    return measured.groupBy("run_id").agg(
-        (or_zero(F.max("sample_count")) + F.count_if(is_new)).alias("sample_count"),
-        F.max("sent_bytes").alias("total_bytes"),
-        F.max("t_us").alias("last_t_us"),
-        F.max_by(F.coalesce(new_speed, "last_bytes_per_sec"), order).alias("last_bytes_per_sec"),
-        F.max(F.greatest(new_speed, "peak_bytes_per_sec")).alias("peak_bytes_per_sec"),
-        F.max_by("sample_id", order).alias("last_sample_id"),
-        F.max(F.col("sent_bytes") - F.col("frame_bytes")).alias("forgotten_bytes"),
-    )
+    return StreamJob.per_batch(once, folder, advance, read)
+
+
+@contextmanager
+def _in_main_session(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Hand rows over from a batch with state, which lacks the adaptive execution that splits hot keys."""
+    with storage.temporary_folder(spark, "batch") as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")

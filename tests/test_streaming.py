@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from lakehaul import FolderStore, UploadOptions
+from lakehaul import FolderStore, UploadOptions, storage
 from lakehaul.operators import ledger, runs, throughput
 from lakehaul.operators.audit_events import distinct_events, event_table
 from lakehaul.schemas import TABLES
@@ -155,8 +155,26 @@ def test_live_speed_equals_the_batch_speed_and_forgets_old_samples(spark, feed,
         F.count("*"), F.sum("bytes_delta"), F.max("t_us"), last_speed, F.max("bytes_per_sec")
     )
     assert tuples(live) == tuples(expected)
-    remembered = spark.read.parquet(str(tmp_path / "job/frames/batch_id=2")).join(live, "run_id")
-    assert remembered.selectExpr("max(last_t_us - t_us)").first()[0] <= 5 * SECOND
+    remembered = spark.read.parquet(str(tmp_path / "job/frames/epoch=0/batch_id=2"))
+    beyond_frame = remembered.join(live, "run_id").where(f"last_t_us - t_us > {5 * SECOND}")
+    assert {count for _, count in tuples(beyond_frame.groupBy("run_id").count())} == {1}
+
+
+def test_samples_out_of_order_count_once_and_as_if_they_came_last(feed):
+    stream = feed("progress_samples", partial(progress.stream_speed, in_order=False))
+    stream.deliver([(1, "r", None, 0, 10), (2, "r", None, 2 * SECOND - 1, 10)])
+    late = [(3, "r", None, SECOND, 30), (2, "r", None, 9 * SECOND, 10)]
+    assert tuples(stream.deliver_with_a_crash(late)) == [("r", 3, 50, 2 * SECOND, 25, 25)]
+
+
+def test_a_batch_rewrites_only_nearby_bursts_and_leaves_no_scratch_folder(spark, feed, tmp_path):
+    stream = feed("progress_samples", progress.stream_activity_bursts)
+    stream.deliver([(number, "r", None, number * 20 * SECOND, 1) for number in range(50)])
+    shared = f"{spark.conf.get(storage.CHECKPOINT_DIR)}/*"
+    before = storage.glob(spark, shared)
+    assert stream.deliver([(50, "r", None, 41 * SECOND, 1)]).count() == 50
+    assert spark.read.parquet(str(tmp_path / "job/bursts/epoch=0/batch_id=1")).count() == 1
+    assert storage.glob(spark, shared) == before
 
 
 def test_a_late_sample_joins_two_bursts(feed):
@@ -211,9 +229,37 @@ def test_a_live_table_ignores_unfinished_batches_and_reads_from_its_last_snapsho
     assert table.read().isEmpty()
     for batch_id in range(4):
         table.commit(frame(spark, schema, [(batch_id % 2, batch_id)]), batch_id)
-    frame(spark, schema, [(0, 99)]).write.parquet(str(tmp_path / "batch_id=4/commit=changes-unfinished"))
+    frame(spark, schema, [(0, 99)]).write.parquet(str(tmp_path / "epoch=1/batch_id=4/commit=unfinished"))
 
     assert tuples(table.read()) == [(0, 2), (1, 3)]
     assert tuples(table.read(before=2)) == [(0, 0), (1, 1)]
-    read = {re.search(r"batch_id=(\d+)/commit=(\w+)", path).groups() for path in table.read().inputFiles()}
-    assert read == {("2", "snapshot"), ("3", "changes")}
+    read = {re.search(r"epoch=(\d+)/batch_id=(\d+)", path).groups() for path in table.read().inputFiles()}
+    assert read == {("1", "2"), ("1", "3")}
+
+    # Made up for the test: a pointer that a crash has left empty.
+    storage.write_text(spark, f"{tmp_path}/_LATEST_EPOCH", "", replace=True)
+    assert tuples(table.read()) == [(0, 2), (1, 3)]
+
+
+def test_a_read_lists_no_more_after_200_commits_than_after_the_first_snapshot(spark, tmp_path, monkeypatch):
+    schema, listed, glob = "key int", [], storage.glob
+    table = LiveTable(spark, str(tmp_path), schema, latest_row("key"))
+
+    def save_without_a_job(rows, path):
+        pq.write_to_dataset(arrow_table(schema, [(1,)]), path)
+
+    def counting_glob(spark, pattern):
+        listed.extend(found := glob(spark, pattern))
+        return found
+
+    monkeypatch.setattr(storage, "save_table", save_without_a_job)
+    monkeypatch.setattr(storage, "glob", counting_glob)
+    per_read = []
+    for batch_id in range(200):
+        table.commit(None, batch_id)
+        if batch_id % table.snapshot_every == 7:
+            listed.clear()
+            assert table.read().count() == 1
+            per_read.append(len(listed))
+    assert per_read == [8] + [9] * 6
+    assert [path[-7:] for path in table.obsolete_folders()] == [f"epoch={epoch}" for epoch in range(5)]
