@@ -11,8 +11,10 @@ from lakehaul import storage
 
 # Hashing needs no pass to collect categories, and copes with ones that training never saw.
 HASHED_FEATURES = 4096
-# Every pass reads all examples, and held-out accuracy has stopped rising well before this many.
-MAX_PASSES = 25
+# A fit ends when a pass improves the loss by less than this share.
+TOLERANCE = 1e-6
+# Spark ML wants a number of passes as well. A fit that ever reaches it is refused, not cut short.
+DIVERGED_PASSES = 100_000
 
 
 def hashed(rows: DataFrame, inputs: Iterable[str]) -> DataFrame:
@@ -29,8 +31,10 @@ def fit_and_save(regression: Estimator, examples: DataFrame, path: str) -> Model
     inputs = [name for name in examples.columns if name != "label"]
     examples, seen = storage.observe(examples, rows=F.count("*"))
     examples = hashed(storage.materialize(examples), inputs)
-    regression.setRegParam(1 / seen.get["rows"]).setStandardization(False).setMaxIter(MAX_PASSES)
-    model = regression.fit(examples)
+    regression.setRegParam(1 / seen.get["rows"]).setStandardization(False)
+    model = regression.setTol(TOLERANCE).setMaxIter(DIVERGED_PASSES).fit(examples)
+    if model.summary.totalIterations >= DIVERGED_PASSES:
+        raise ArithmeticError(f"The model did not converge in {DIVERGED_PASSES} passes.")
     model.save(path)
     # A freshly fitted model holds on to its training data and session, and so cannot go to tasks.
     return type(model).load(path)

@@ -4,8 +4,8 @@ import math
 import random
 
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 
 from lakehaul.models import durations, error_templates, failure_risk
 from lakehaul.plans import learning
@@ -32,6 +32,23 @@ def test_run_times_are_predicted_within_a_factor_of_two(spark, request, folder,
     assert (scored["predicted_s"] / scored["actual_s"]).between(0.5, 2).mean() >= least
 
 
+@pytest.mark.parametrize(
+    ("job", "regression"),
+    [(learning.predict_failures, LogisticRegression), (learning.predict_run_time, LinearRegression)],
+)
+def test_training_goes_on_until_the_loss_has_settled(spark, data_dir, monkeypatch, job, regression):
+    losses, fit = [], regression.fit
+
+    def noting_losses(self, examples):
+        model = fit(self, examples)
+        losses.extend(model.summary.objectiveHistory)
+        return model
+
+    monkeypatch.setattr(regression, "fit", noting_losses)
+    job(spark, data_dir)
+    assert losses[-1] == pytest.approx(losses[-2], rel=1e-6)
+
+
 def planted_history():
     """Runs of one file each, at an endpoint that is fast and sound or one that is slow and flaky."""
     rng = random.Random(5)
