@@ -4,6 +4,9 @@ An inventory has ``bucket_name``, ``object_key``, ``size_bytes`` and ``last_modi
 listing pages repeat rows, which never changes a result here. Keys compare exactly.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ from lakehaul.operators.ordering import distinct_contenders, top_rows
 
 # How many objects a listing shows unless it is asked for more.
 LISTING_LIMIT = 100
+# Up to this many prefixes also become a filter on the scan, which then skips most of a sorted inventory.
+_PUSHED_PREFIXES = 64
 
 OBJECT_ID = ["bucket_name", "object_key"]
 
@@ -66,6 +71,11 @@ def list_prefix(objects: DataFrame, listings: DataFrame, limit: int = LISTING_LI
 
     A prefix is raw text: ``corpus`` also matches ``corpus-old/a``.
     """
+    asked = listings.select("bucket_name", "key_prefix").take(_PUSHED_PREFIXES + 1)
+    if len(asked) <= _PUSHED_PREFIXES:
+        bucket, key = F.col("bucket_name"), F.col("object_key")
+        tests = [(bucket == name) & key.startswith(F.lit(prefix)) for name, prefix in dict.fromkeys(asked)]
+        objects = objects.where(reduce(or_, tests, F.lit(False)))
     matching = lookup(objects, listings.distinct(), ["bucket_name"]).where(
         F.startswith("object_key", "key_prefix")
     )

@@ -1,15 +1,22 @@
 """Every ready-made job against its SQL statement, and the shape of its plan."""
 
 import re
+import threading
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from lakehaul.operators.ordering import SLICE_ROWS_SETTING
 from lakehaul.plans.catalog import JOBS, specification
 from tests.support import assert_same_table, run_sql, settings
 
 STATED = [name for name, job in JOBS.items() if specification(job)]
+# These move bytes between files and stores, which only Python tasks can do.
+TOUCHING_FILES = {"export_logs_json", "write_audit_logs", "stream_upload_arrivals"}
+ACTIONS = {DataFrame: ["checkpoint", "collect", "count", "toArrow"], DataFrameWriter: ["parquet", "text"]}
 
 
 def physical_plan(rows):
@@ -20,8 +27,8 @@ def run_selected_jobs(request, spark, folder):
     """Run the jobs of the tests that use this fixture side by side, since each mostly waits."""
 
     def run(name):
-        rows = JOBS[name](spark, folder)
-        return physical_plan(rows), rows.toArrow()
+        threading.current_thread().name = name
+        return JOBS[name](spark, folder).toArrow()
 
     tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
     names = [test.callspec.params["name"] for test in tests]
@@ -41,12 +48,32 @@ def on_awkward_rows(request, spark, awkward_dir):
 
 
 @pytest.fixture(scope="module")
-def on_empty_tables(request, spark, empty_dir):
-    return run_selected_jobs(request, spark, empty_dir)
+def executed_plans():
+    return defaultdict(str)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir, executed_plans):
+    """Also notes the plan of every action, by job. The batches of streams run in threads of their own."""
+
+    def noting(action):
+        def noted(self, *arguments, **options):
+            name = threading.current_thread().name
+            rows = self if isinstance(self, DataFrame) else self._df
+            executed_plans[name if name in JOBS else "batches"] += physical_plan(rows)
+            return action(self, *arguments, **options)
+
+        return noted
+
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, names in ACTIONS.items():
+            for name in names:
+                patch.setattr(owner, name, noting(getattr(owner, name)))
+        return run_selected_jobs(request, spark, empty_dir)
 
 
 def check_against_sql(outcomes, name, folder):
-    _, actual = outcomes[name].result()
+    actual = outcomes[name].result()
     assert actual.num_rows > 0
     assert_same_table(actual, run_sql(folder, specification(JOBS[name])))
 
@@ -62,9 +89,10 @@ def test_job_matches_its_sql_on_awkward_rows_in_any_time_zone(on_awkward_rows, a
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables_and_stays_in_the_jvm(on_empty_tables, name):
-    plan, rows = on_empty_tables[name].result()
-    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plan)
+def test_job_copes_with_empty_tables_and_stays_in_the_jvm(on_empty_tables, executed_plans, name):
+    rows = on_empty_tables[name].result()
+    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", executed_plans[name] + executed_plans["batches"])
+    assert ("InArrow" in executed_plans[name]) == (name in TOUCHING_FILES)
     unresolved_selectors = 6 if name == "select_log" else 0
     assert rows.num_rows == unresolved_selectors
 
@@ -76,6 +104,12 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     assert not re.search("ReadSchema: .*chunks", plan)
 
 
+def test_the_prefixes_of_a_listing_reach_the_scan(spark, data_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 5000}):
+        plan = physical_plan(JOBS["list_bucket"](spark, data_dir))
+    assert re.search(r"PushedFilters: .*StringStartsWith\(object_key", plan)
+
+
 @pytest.mark.parametrize("name", ["error_report", "tail_logs", "list_bucket", "extension_breakdown"])
 def test_top_k_reports_trim_groups_before_the_shuffle(spark, data_dir, name):
     assert re.search("WindowGroupLimit .*Partial", physical_plan(JOBS[name](spark, data_dir)))

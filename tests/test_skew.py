@@ -94,9 +94,10 @@ def test_lookup_splits_a_hot_key_even_between_aggregates_on_it(spark):
         assert "skew=true" in final_plan(joined)
 
 
-@pytest.mark.parametrize(("extra_rows", "is_broadcast"), [(0, True), (1, False)])
-def test_a_summary_is_broadcast_only_up_to_the_limit(spark, extra_rows, is_broadcast):
-    summary = joins.broadcast_if_small(spark.range(joins.BROADCAST_ROWS + extra_rows))
+@pytest.mark.parametrize(("row_count", "is_broadcast"), [(15, True), (16, False)])
+def test_a_summary_is_broadcast_only_up_to_the_limit(spark, row_count, is_broadcast):
+    long_path = F.repeat(F.lit("x"), joins.BROADCAST_BYTES // 16)
+    summary = joins.broadcast_if_small(spark.range(row_count).withColumn("path", long_path))
     with settings(spark, NO_BROADCASTS):
         assert ("BroadcastHashJoin" in final_plan(spark.range(10).join(summary, "id"))) == is_broadcast
 
