@@ -4,15 +4,18 @@ import sys
 
 from pyspark import cloudpickle
 
-from lakehaul.commands.browse import logs, ls
-from lakehaul.commands.status import adopt_checkpoints, cleanup_sessions, status
-from lakehaul.commands.upload import upload, upload_until_done
+from lakehaul.commands.browse import logs, ls, summarise_logs
+from lakehaul.commands.handover import adopt_checkpoints, resume_sessions
+from lakehaul.commands.repair import repair, verify
+from lakehaul.commands.status import cleanup_sessions, status
+from lakehaul.commands.upload import cancel, upload, upload_until_done
 from lakehaul.session import build_session
 from lakehaul.sources.tree import scan_files
 from lakehaul.stores import FolderStore, S3Store, Store, StoreError, list_objects
+from lakehaul.streaming.watch import watch_run
 from lakehaul.transfer.dry_run import DryRun
 from lakehaul.transfer.options import UploadOptions
-from lakehaul.transfer.probe import probe_link
+from lakehaul.transfer.probe import probe_link, probe_links
 from lakehaul.transfer.run import Run
 from lakehaul.transfer.state import StateFolder
 
@@ -29,15 +32,22 @@ __all__ = [
     "UploadOptions",
     "adopt_checkpoints",
     "build_session",
+    "cancel",
     "cleanup_sessions",
     "list_objects",
     "logs",
     "ls",
     "probe_link",
+    "probe_links",
+    "repair",
+    "resume_sessions",
     "scan_files",
     "status",
+    "summarise_logs",
     "upload",
     "upload_until_done",
+    "verify",
+    "watch_run",
 ]
 
 # Tasks carry the few helpers that they call, so executors need no copy of this package.

@@ -1,17 +1,24 @@
 """The command line. Options that never change can be kept in a file and given as ``@file``."""
 
 import argparse
+import inspect
+import signal
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 import lakehaul
 from lakehaul import defaults
+from lakehaul.commands.repair import IS_UNPROVEN
 from lakehaul.operators.inventory import LISTING_LIMIT
+from lakehaul.operators.runs import run_summary
 from lakehaul.plans.catalog import JOBS
+from lakehaul.stores import FolderStore, S3Store
 
-SHOWN_ROWS = 100
+_STOP_SIGNALS = (signal.SIGINT, signal.SIGTERM)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -26,57 +33,74 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _upload(spark: SparkSession, args: argparse.Namespace) -> int:
     store = _store(args)
-    options = lakehaul.UploadOptions(
-        prefix=args.prefix,
-        recursive=args.recursive,
-        include=args.include,
-        exclude=args.exclude,
-        chunk_bytes=args.chunk_size * defaults.MIB,
-        concurrency=args.concurrency,
-        skip_existing=args.skip_existing,
-    )
-    job = (spark, args.roots, store, args.state, options)
-    if args.until_done:
-        runs = lakehaul.upload_until_done(*job, resume=args.resume, on_run=_print_progress)
-        outcome = runs[-1] if runs else None
-    else:
-        outcome = lakehaul.upload(
-            *job,
-            resume=args.resume,
-            dry_run=args.dry_run,
-            probes=lakehaul.probe_link(spark, store) if args.probe else None,
-            on_progress=_print_progress,
-        )
+    job = (spark, args.roots, store, args.state, _options(args, skip_existing=args.skip_existing))
+    with _cancelling_on_signal() as on_start:
+        if args.until_done:
+            runs = lakehaul.upload_until_done(*job, resume=args.resume, on_start=on_start, on_run=_print_progress)
+            outcome = runs[-1] if runs else None
+        else:
+            outcome = lakehaul.upload(
+                *job,
+                resume=args.resume,
+                dry_run=args.dry_run,
+                probes=lakehaul.probe_link(spark, store) if args.probe else None,
+                on_start=on_start,
+                on_progress=_print_progress,
+            )
     if outcome is None:
         print("Nothing to send.")
         return 0
     if isinstance(outcome, lakehaul.DryRun):
         outcome.summary.show(truncate=False, vertical=True)
-        _show(outcome.extensions.orderBy("position"))
-        _show(outcome.problems)
+        _print_table(outcome.extensions.orderBy("position"))
+        _print_table(outcome.problems)
         files = outcome.files if args.verbose else outcome.files.where("in_preview")
         _print_rows(files.orderBy("position").select("position", "size_human", "object_key"))
         return 0
     outcome.summary().show(truncate=False, vertical=True)
     if outcome.totals["failed_files"]:
-        _show(outcome.errors())
+        _print_table(outcome.errors())
         print(f"Session {outcome.session_id} stays open. Run again with --resume.")
         return 1
     return 0
 
 
+def _cancel(spark: SparkSession, args: argparse.Namespace) -> None:
+    if not (run_ids := lakehaul.cancel(spark, args.state, args.session)):
+        raise LookupError(f"Session {args.session} has no run that is going.")
+    print("Asked to stop:", *run_ids)
+
+
+def _verify(spark: SparkSession, args: argparse.Namespace) -> int:
+    findings = lakehaul.verify(spark, args.roots, _store(args), _options(args))
+    return _print_findings(findings, findings.where(IS_UNPROVEN))
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> int:
+    done = lakehaul.repair(spark, args.roots, _store(args), args.state, args.findings, _options(args))
+    print(done.run or "Nothing to send.")
+    return _print_findings(done.findings, done.unproven)
+
+
+def _finish(spark: SparkSession, args: argparse.Namespace) -> int:
+    open_store = partial(_open_store, _connection(args))
+    results = lakehaul.resume_sessions(spark, args.roots, open_store, args.state, args.concurrency)
+    _print_table(run_summary(results).orderBy("run_id"))
+    return int(not results.where("status = 'failed'").isEmpty())
+
+
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:
     sessions = lakehaul.status(spark, args.folder, json_checkpoints=args.json_checkpoints)
-    _show(sessions.orderBy("created", ascending=False))
+    _print_table(sessions.orderBy("created", ascending=False))
 
 
 def _cleanup(spark: SparkSession, args: argparse.Namespace) -> None:
-    _show(lakehaul.cleanup_sessions(spark, args.state, _store(args), args.session))
+    _print_table(lakehaul.cleanup_sessions(spark, args.state, _store(args), args.session))
 
 
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
     chunk_bytes = args.chunk_size * defaults.MIB
-    _show(lakehaul.adopt_checkpoints(spark, args.folder, args.state, chunk_bytes))
+    _print_table(lakehaul.adopt_checkpoints(spark, args.folder, args.state, chunk_bytes))
 
 
 def _ls(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -90,27 +114,78 @@ def _logs(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    rows = JOBS[args.name](spark, args.data_dir)
+    job = JOBS[args.name]
+    if args.keep and "out_dir" not in inspect.signature(job).parameters:
+        raise ValueError(f"{args.name} makes nothing but its result; write that with --out.")
+    rows = job(spark, args.data_dir, out_dir=args.keep) if args.keep else job(spark, args.data_dir)
     if args.out:
         rows.write.parquet(args.out)
     else:
-        _show(rows)
+        _print_table(rows)
 
 
-def _store(args: argparse.Namespace) -> lakehaul.Store:
-    if not args.bucket.startswith("s3://"):
-        return lakehaul.FolderStore(args.bucket)
-    return lakehaul.S3Store(
-        args.bucket.removeprefix("s3://"),
-        endpoint=args.endpoint,
-        region=args.region,
-        verify_ssl=not args.no_verify_ssl,
-        profile=args.profile,
+def _options(args: argparse.Namespace, skip_existing: bool = False) -> lakehaul.UploadOptions:
+    return lakehaul.UploadOptions(
+        prefix=args.prefix,
+        recursive=args.recursive,
+        include=args.include,
+        exclude=args.exclude,
+        chunk_bytes=args.chunk_size * defaults.MIB,
+        concurrency=args.concurrency,
+        skip_existing=skip_existing,
+        wave_files=args.wave_files,
     )
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)
+def _connection(args: argparse.Namespace) -> dict:
+    settings = {name: getattr(args, name) for name in ("endpoint", "region", "profile")}
+    return settings | {"verify_ssl": not args.no_verify_ssl}
+
+
+def _store(args: argparse.Namespace) -> lakehaul.Store:
+    if args.bucket.startswith("s3://"):
+        return S3Store(args.bucket.removeprefix("s3://"), **_connection(args))
+    return FolderStore(args.bucket)
+
+
+def _open_store(connection: dict, bucket: str) -> lakehaul.Store:
+    """The store of a session, which names a folder by its absolute path."""
+    return FolderStore(bucket) if bucket.startswith("/") else S3Store(bucket, **connection)
+
+
+@contextmanager
+def _cancelling_on_signal() -> Iterator[Callable[[lakehaul.Run], None]]:
+    """Once a run has started, the first interrupt stops it in good order and a second one at once."""
+    usual = {number: signal.getsignal(number) for number in _STOP_SIGNALS}
+
+    def restore() -> None:
+        for number, handler in usual.items():
+            signal.signal(number, handler)
+
+    def on_start(run: lakehaul.Run) -> None:
+        def cancel(*_: object) -> None:
+            restore()
+            run.cancel()
+
+        print(f"Run {run.run_id} of session {run.session_id} has begun.", file=sys.stderr)
+        for number in _STOP_SIGNALS:
+            signal.signal(number, cancel)
+
+    try:
+        yield on_start
+    finally:
+        restore()
+
+
+def _print_findings(findings: DataFrame, unproven: DataFrame) -> int:
+    _print_table(findings.groupBy("finding").count().orderBy("finding"))
+    _print_rows(unproven.select("finding", "object_key"))
+    return int(not unproven.isEmpty())
+
+
+def _print_table(rows: DataFrame) -> None:
+    print(*rows.columns, sep="\t")
+    _print_rows(rows)
 
 
 def _print_rows(rows: DataFrame) -> None:
@@ -123,16 +198,26 @@ def _print_progress(run: lakehaul.Run) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    store = argparse.ArgumentParser(add_help=False)
+    connection = argparse.ArgumentParser(add_help=False)
+    connection.add_argument("--endpoint", default="", help="URL of an S3-compatible store")
+    connection.add_argument("--region", default=defaults.REGION)
+    connection.add_argument("--profile", help="the credentials profile to use on every machine")
+    connection.add_argument("--no-verify-ssl", action="store_true", help="accept any certificate")
+    store = argparse.ArgumentParser(add_help=False, parents=[connection])
     store.add_argument("-b", "--bucket", required=True, help="s3://NAME, or a mounted folder")
-    store.add_argument("--endpoint", default="", help="URL of an S3-compatible store")
-    store.add_argument("--region", default=defaults.REGION)
-    store.add_argument("--profile", help="the credentials profile to use on every machine")
-    store.add_argument("--no-verify-ssl", action="store_true", help="accept any certificate")
     state = argparse.ArgumentParser(add_help=False)
     state.add_argument("--state", required=True, help="shared folder for sessions and logs")
     chunked = argparse.ArgumentParser(add_help=False)
     chunked.add_argument("--chunk-size", type=int, default=defaults.CHUNK_SIZE_MB, metavar="MIB")
+    roots = argparse.ArgumentParser(add_help=False)
+    roots.add_argument("roots", nargs="+")
+    roots.add_argument("--concurrency", type=int, default=defaults.CONCURRENCY, help="requests in all")
+    files = argparse.ArgumentParser(add_help=False, parents=[roots, chunked])
+    files.add_argument("-p", "--prefix", default="")
+    files.add_argument("-r", "--recursive", action="store_true")
+    files.add_argument("--include", action="append", default=[], metavar="GLOB")
+    files.add_argument("--exclude", action="append", default=[], metavar="GLOB")
+    files.add_argument("--wave-files", type=int, metavar="N", help="log results after this many files")
 
     parser = argparse.ArgumentParser("lakehaul", description=__doc__, fromfile_prefix_chars="@")
     parser.add_argument("--version", action="version", version=lakehaul.__version__)
@@ -143,13 +228,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    upload = command(_upload, "copy files and folders to a bucket", store, state, chunked)
-    upload.add_argument("roots", nargs="+")
-    upload.add_argument("-p", "--prefix", default="")
-    upload.add_argument("-r", "--recursive", action="store_true")
-    upload.add_argument("--include", action="append", default=[], metavar="GLOB")
-    upload.add_argument("--exclude", action="append", default=[], metavar="GLOB")
-    upload.add_argument("--concurrency", type=int, default=defaults.CONCURRENCY)
+    upload = command(_upload, "copy files and folders to a bucket", store, state, files)
     upload.add_argument("--skip-existing", action="store_true", help="by key and size")
     upload.add_argument("--resume", action="store_true", help="continue the latest open session")
     upload.add_argument("--probe", action="store_true", help="measure the link for an estimate")
@@ -158,6 +237,12 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--dry-run", action="store_true", help="only report what would be sent")
     mode.add_argument("--until-done", action="store_true", help="resume while there is progress")
 
+    command(_cancel, "stop a session's run in good order", state).add_argument("session")
+
+    command(_verify, "compare a bucket with its sources, byte for byte", store, files)
+    repair = command(_repair, "verify, then send again what is missing or damaged", store, state, files)
+    repair.add_argument("--findings", required=True, help="new folder for the table of findings")
+
     status = command(_status, "show how far the open sessions have come")
     status.add_argument("folder", help="a state folder")
     status.add_argument("--json-checkpoints", action="store_true", help="it holds JSON documents")
@@ -169,6 +254,7 @@ def _parser() -> argparse.ArgumentParser:
 
     adopt = command(_adopt, "take over the sessions of a JSON checkpoint folder", state, chunked)
     adopt.add_argument("folder")
+    command(_finish, "resume all open sessions in one job", connection, state, roots)
 
     ls = command(_ls, "list the objects under a prefix", store)
     ls.add_argument("prefix", nargs="?", default="")
@@ -184,4 +270,5 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=sorted(JOBS), metavar="name", help="one of %(choices)s")
     report.add_argument("data_dir")
     report.add_argument("--out", help="write the whole result as Parquet instead of showing it")
+    report.add_argument("--keep", metavar="FOLDER", help="where to put the job's model, logs or tables")
     return parser

@@ -1,4 +1,4 @@
-"""Show, clean up and take over upload sessions."""
+"""Show and clean up upload sessions."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -6,7 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakehaul.defaults import CHUNK_SIZE_MB, MIB
 from lakehaul.functions.formatting import format_timestamp
 from lakehaul.operators import checkpoints
 from lakehaul.operators.chunks import abort_claimed
@@ -85,27 +84,3 @@ def cleanup_checkpoints(documents: DataFrame, uploads: DataFrame, out_dir: str)
         save_table(kept_documents, f"{out_dir}/checkpoint_files.parquet"),
         save_table(kept_uploads, f"{out_dir}/open_uploads.parquet"),
     )
-
-
-def adopt_checkpoints(
-    spark: SparkSession, folder: str, state_dir: str, chunk_bytes: int = CHUNK_SIZE_MB * MIB
-) -> DataFrame:
-    """Take over the sessions of a checkpoint folder, so that an upload can resume them.
-
-    Documents don't record a chunk size, so the caller gives it. Copies under another name and
-    sessions that the state folder already knows are left out. Returns the adopted sessions.
-    """
-    state = StateFolder(spark, state_dir)
-    own_name = F.concat("session_id", F.lit(checkpoints.CHECKPOINT_SUFFIX))
-    entries = checkpoints.checkpoint_entries(read_checkpoints(spark, folder)).where(
-        (F.col("file_name") == own_name) & F.col("session_id").rlike(r"\A[\w-]+\z")
-    )
-    known = state.sessions(include_closed=True).select("session_id")
-    entries = materialize(lookup(entries, known, ["session_id"], "left_anti"))
-    sessions = (
-        entries.select("session_id", "bucket_name", "key_prefix", "created_at")
-        .distinct()
-        .withColumn("chunk_bytes", F.lit(chunk_bytes))
-    )
-    state.open_sessions(sessions, entries.where("object_key IS NOT NULL"))
-    return sessions

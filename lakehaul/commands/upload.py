@@ -6,14 +6,21 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from lakehaul.operators.ledger import incomplete_files, latest_session
-from lakehaul.operators.manifest import build_keys, dedupe_keys, filter_globs, kept_files
-from lakehaul.sources.tree import resolve_roots, scan_files
+from lakehaul.sources.task_files import touch
+from lakehaul.sources.tree import resolve_roots
 from lakehaul.stores import Store
 from lakehaul.transfer.dry_run import DryRun, describe_upload
 from lakehaul.transfer.options import UploadOptions
-from lakehaul.transfer.planning import first_attempt, next_attempt, plan_run
+from lakehaul.transfer.planning import (
+    first_attempt,
+    next_attempt,
+    opened_folders,
+    owed_files,
+    plan_run,
+    scan_candidates,
+)
 from lakehaul.transfer.probe import measured_link
-from lakehaul.transfer.run import Run
+from lakehaul.transfer.run import Run, settle_stopped_runs
 from lakehaul.transfer.state import StateFolder
 
 
@@ -28,12 +35,14 @@ def upload(
     dry_run: bool = False,
     probes: DataFrame | None = None,
     inventory: DataFrame | None = None,
+    on_start: Callable[[Run], None] | None = None,
     on_progress: Callable[[Run], None] | None = None,
 ) -> Run | DryRun | None:
     """Scan ``roots`` and copy the matching files. Where roots share a key, the last one wins.
 
-    Every file ends done, failed or skipped, and no failure stops another file. The session closes
-    if nothing failed and otherwise stays open for a resume, as it does when the job is stopped.
+    Every file ends done, failed or skipped, and no failure stops another file. A file or folder
+    that cannot be read fails too, as does an unfinished file that a resume no longer finds. The
+    session closes if nothing failed and otherwise stays open, as it does when the job is killed.
 
     Args:
         roots: Files or folders, mounted at the same path on all executors.
@@ -44,7 +53,8 @@ def upload(
         dry_run: Only report; write no object, session or log.
         probes: Link probes, recorded or from ``probe_link``, for estimating the time.
         inventory: A table of the stored objects, to spare ``skip_existing`` a listing.
-        on_progress: Called with the run whenever progress has been saved.
+        on_start: Called with the run once its files are queued, to watch it or to cancel it later.
+        on_progress: Called with the run whenever results have been logged.
 
     Returns:
         The finished run, the dry run, or None if there was nothing to send.
@@ -57,16 +67,12 @@ def upload(
     if not dry_run:
         store.check()
     link = measured_link(probes, store.endpoint) if probes is not None else None
-    candidates = (
-        scan_files(spark, roots, options.recursive)
-        .transform(filter_globs, options.include, options.exclude)
-        .transform(build_keys, options.prefix)
-    )
+    candidates = scan_candidates(spark, roots, options)
     if dry_run:
         return describe_upload(candidates, options, link)
 
     state = StateFolder(spark, state_dir)
-    files = dedupe_keys(kept_files(candidates), by=[])
+    files = owed_files(candidates)
     session = latest_session(state.sessions(), store.bucket, options.prefix).first() if resume else None
     if session is None:
         plan, workload = plan_run(first_attempt(files), store, options, inventory)
@@ -75,18 +81,15 @@ def upload(
         session_id = state.open_session(plan, store.bucket, options.prefix, options.chunk_bytes)
     else:
         session_id, options = session.session_id, replace(options, chunk_bytes=session.chunk_bytes)
-        pending = incomplete_files(state.ledger(session_id))
+        pending = _pending_files(state, session_id, candidates)
         plan, workload = plan_run(next_attempt(files, pending), store, options, inventory)
         if workload.files == 0:
-            # Unfinished files that these roots don't reach may be on a share that is not mounted now.
-            if pending.isEmpty():
-                state.close_session(session_id)
+            state.close_session(session_id)
             return None
 
     run = Run(state, store, session_id, options)
-    run.execute(plan, workload, roots=roots, resumed=session is not None, link=link, on_progress=on_progress)
-    if not run.totals["failed_files"]:
-        state.close_session(session_id)
+    hooks = {"on_start": on_start, "on_progress": on_progress}
+    run.execute(plan, workload, roots=roots, resumed=session is not None, link=link, **hooks)
     return run
 
 
@@ -98,17 +101,38 @@ def upload_until_done(
     options: UploadOptions = UploadOptions(),
     *,
     resume: bool = False,
+    on_start: Callable[[Run], None] | None = None,
     on_run: Callable[[Run], None] | None = None,
 ) -> list[Run]:
-    """Upload, then resume again and again until a run has no failure or finishes no file.
+    """Upload, then resume until a run has no failure, finishes no file or is cancelled.
 
     ``on_run`` is called after each run, which is the place to report or to wait a while.
     """
     runs: list[Run] = []
-    while run := upload(spark, roots, store, state_dir, options, resume=resume or bool(runs)):
+    job = (spark, roots, store, state_dir, options)
+    while run := upload(*job, resume=resume or bool(runs), on_start=on_start):
         runs.append(run)
         if on_run is not None:
             on_run(run)
-        if not run.totals["failed_files"] or not run.totals["done_files"]:
+        if not run.totals["failed_files"] or not run.totals["done_files"] or run.is_cancelled:
             break
     return runs
+
+
+def cancel(spark: SparkSession, state_dir: str, session_id: str) -> list[str]:
+    """Ask a session's run to stop as by ``Run.cancel``, from any process. Returns the runs asked."""
+    state = StateFolder(spark, state_dir)
+    run_ids = state.unsettled_runs(session_id)
+    for run_id in run_ids:
+        touch(state.stop_file(run_id))
+    return run_ids
+
+
+def _pending_files(state: StateFolder, session_id: str, candidates: DataFrame) -> DataFrame:
+    ledger = state.ledger(session_id)
+    # This comes second so that it sees at least what the ledger does, even if old tasks still report.
+    settle_stopped_runs(state, session_id)
+    if (additions := opened_folders(candidates, ledger)) is not None:
+        state.record(session_id, additions)
+        ledger = state.ledger(session_id)
+    return incomplete_files(ledger)

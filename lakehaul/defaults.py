@@ -8,9 +8,11 @@ CHUNK_SIZE_MB = 8
 CONCURRENCY = 4
 REGION = "us-east-1"
 
-# Wording in plans and audit logs: an empty endpoint, and why a stored file is not sent again.
+# Wording in plans and audit logs: an empty endpoint, and why a file is not sent.
 DEFAULT_ENDPOINT_LABEL = "AWS (default)"
 ALREADY_STORED = "already exists in S3"
+CANCELLED = "Cancelled by user"
+SOURCE_GONE = "no longer found under the roots"
 
 # Limits of S3-compatible stores.
 MAX_KEY_BYTES = 1024

@@ -32,7 +32,8 @@ def audit_log_lines(results: DataFrame, runs: DataFrame) -> DataFrame:
     """Whole logs for ``results`` without repeats. ``runs`` is their summary with the options."""
     return (
         session_start_lines(runs)
-        .unionByName(file_lines(results))
+        .unionByName(queued_lines(results))
+        .unionByName(finished_lines(results))
         .unionByName(session_end_lines(runs))
     )
 
@@ -43,22 +44,18 @@ def session_start_lines(runs: DataFrame) -> DataFrame:
     return _run_lines(runs.withColumns(dict.fromkeys(unknown, F.lit(None))), _start_text(), _START)
 
 
-def file_lines(results: DataFrame, *, in_order: bool = False) -> DataFrame:
-    """A skip, or a start followed by a success or an error, for every result.
+def queued_lines(results: DataFrame, *, in_order: bool = False) -> DataFrame:
+    """A skip or a start for every result.
 
     ``in_order`` sorts the lines, before their text is built and so without shuffling it.
     """
-    phases = f"if(status = 'skipped', array({_QUEUED}), array({_QUEUED}, {_FINISHED}))"
-    steps = results.withColumn("phase", F.explode(F.expr(phases))).selectExpr(
-        "*",
-        f"if(phase = {_FINISHED}, unix_micros(ended_at), 0) AS sort_us",
-        f"if(phase = {_QUEUED}, object_key, '') AS sort_key",
-        "result_id AS sort_id",
-    )
-    if in_order:
-        steps = steps.orderBy("run_id", *LINE_ORDER)
-    text = F.when(F.col("phase") == _QUEUED, _queued_text()).otherwise(_finished_text())
-    return _lines(_with_speed(steps, "size_bytes"), text)
+    return _lines(_placed(results, _QUEUED, "0L", "object_key", in_order), _queued_text())
+
+
+def finished_lines(results: DataFrame, *, in_order: bool = False) -> DataFrame:
+    """A success or an error for every result that is no skip."""
+    sent = _placed(results.where("status <> 'skipped'"), _FINISHED, "unix_micros(ended_at)", "''", in_order)
+    return _lines(_with_speed(sent, "size_bytes"), _finished_text())
 
 
 def session_end_lines(runs: DataFrame) -> DataFrame:
@@ -163,6 +160,12 @@ def _event(event_type: str, instant: ColumnOrName, **fields: ColumnOrName) -> Co
     return F.to_json(values, {"ignoreNullFields": "true"})
 
 
+def _placed(results: DataFrame, phase: int, sort_us: str, sort_key: str, in_order: bool) -> DataFrame:
+    place = [f"{phase} AS phase", f"{sort_us} AS sort_us", f"{sort_key} AS sort_key", "result_id AS sort_id"]
+    placed = results.selectExpr("*", *place)
+    return placed.orderBy("run_id", *LINE_ORDER) if in_order else placed
+
+
 def _run_lines(runs: DataFrame, text: Column, phase: int) -> DataFrame:
     place = [f"{phase} AS phase", "0L AS sort_us", "'' AS sort_key", "0L AS sort_id"]
     return _lines(runs.selectExpr("*", *place), text)

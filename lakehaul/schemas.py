@@ -67,4 +67,5 @@ TABLES = {
     "link_probes": LINK_PROBES,
     "audit_lines": AUDIT_LINES,
     "checkpoint_files": CHECKPOINT_FILES,
+    "handover_checkpoints": CHECKPOINT_FILES,
 }

@@ -11,7 +11,8 @@ from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakehaul.sources.crawl import LIST, LOOK_UP, crawl
 
@@ -23,6 +24,7 @@ class _TreeEntry(NamedTuple):
     todo: str | None
     size_bytes: int | None = None
     modified_at: int | None = None
+    error_text: str | None = None
 
 
 _TREE_ENTRY = pa.schema(
@@ -33,6 +35,7 @@ _TREE_ENTRY = pa.schema(
         "todo": pa.string(),
         "size_bytes": pa.int64(),
         "modified_at": pa.timestamp("us", "UTC"),
+        "error_text": pa.string(),
     }
 )
 
@@ -50,7 +53,8 @@ def scan_files(spark: SparkSession, roots: Sequence[str], recursive: bool = True
     Returns ``root_idx``, ``local_path``, ``rel_path``, ``size_bytes`` and ``modified_at``. A file
     root has its base name as ``rel_path``. Links to files count under their own name; links to
     folders are not entered; broken links and special files give no row. A file or folder that
-    cannot be read, or whose name is not valid text, keeps a row with a null size.
+    cannot be read, or whose name is not valid text, keeps a row with a null size and an
+    ``error_text``; :func:`names_folder` tells the folders among these by their ``rel_path``.
     """
     seeds = [
         _TreeEntry(index, root, "", LIST)
@@ -61,6 +65,11 @@ def scan_files(spark: SparkSession, roots: Sequence[str], recursive: bool = True
     return crawl(spark, seeds, partial(_expand, recursive), _TREE_ENTRY)
 
 
+def names_folder(path: str) -> Column:
+    """Whether a column of relative paths or keys stands for a folder: it is empty or ends in a slash."""
+    return (F.col(path) == "") | F.col(path).endswith("/")
+
+
 def _expand(recursive: bool, entry: _TreeEntry) -> Iterator[_TreeEntry]:
     try:
         if entry.todo == LIST:
@@ -68,8 +77,15 @@ def _expand(recursive: bool, entry: _TreeEntry) -> Iterator[_TreeEntry]:
         elif stat.S_ISREG((status := os.stat(entry.local_path)).st_mode):
             modified_us = status.st_mtime_ns // 1000
             yield entry._replace(todo=None, size_bytes=status.st_size, modified_at=modified_us)
-    except OSError:
-        yield entry._replace(todo=None)
+    except OSError as error:
+        yield _failed(entry, error.strerror or type(error).__name__)
+
+
+def _failed(entry: _TreeEntry, reason: str) -> _TreeEntry:
+    if entry.todo == LIST:
+        folder = os.path.join(entry.rel_path, "")
+        return entry._replace(todo=None, rel_path=folder, error_text=f"cannot list the folder: {reason}")
+    return entry._replace(todo=None, error_text=f"cannot read the file: {reason}")
 
 
 def _children(folder: _TreeEntry, recursive: bool) -> Iterator[_TreeEntry]:
@@ -79,10 +95,10 @@ def _children(folder: _TreeEntry, recursive: bool) -> Iterator[_TreeEntry]:
             if (is_folder and not recursive) or (child.is_symlink() and not os.path.isfile(child)):
                 continue
             name = os.fsencode(child.name).decode(errors="backslashreplace")
-            todo = LIST if is_folder else LOOK_UP
-            yield _TreeEntry(
+            entry = _TreeEntry(
                 folder.root_idx,
                 os.path.join(folder.local_path, name),
                 os.path.join(folder.rel_path, name),
-                todo if name == child.name else None,
+                LIST if is_folder else LOOK_UP,
             )
+            yield entry if name == child.name else _failed(entry, "its name is not valid UTF-8")

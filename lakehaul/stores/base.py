@@ -1,5 +1,7 @@
 """What tasks ask of a destination, and the parallel listing built on it."""
 
+import secrets
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -9,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakehaul.defaults import MAX_CHUNKS
 from lakehaul.sources.crawl import LIST, crawl
 
 
@@ -61,7 +62,7 @@ class Store(ABC):
     bucket: str
     endpoint: str = ""
     region: str = ""
-    max_chunks: int = MAX_CHUNKS
+    max_chunks: int | None = None
 
     @abstractmethod
     def check(self) -> None:
@@ -71,6 +72,10 @@ class Store(ABC):
     def put(self, key: str, data: bytes) -> None:
         """Store an object in one request, replacing any at that key."""
 
+    @abstractmethod
+    def read(self, key: str, offset: int, length: int) -> bytes:
+        """A non-empty range of an object."""
+
     @abstractmethod
     def begin(self, key: str) -> str:
         """Open a multipart upload and return its id."""
@@ -99,6 +104,25 @@ class Store(ABC):
         """Like :meth:`expand`, but a store that lists in key order may stop after ``limit`` objects."""
         return self.expand(step)
 
+    def check_chunking(self, key: str, size_bytes: int, chunk_bytes: int) -> None:
+        """Raise :class:`StoreError` if a file would need more chunks than the store allows."""
+        if self.max_chunks is not None and size_bytes > self.max_chunks * chunk_bytes:
+            least = -(-size_bytes // self.max_chunks)
+            raise StoreError(f"{key} needs more than {self.max_chunks} chunks: make them {least} bytes or more")
+
+    def time_put(self, size_bytes: int) -> float:
+        """The seconds that storing so many zero bytes takes. Their object is deleted right after."""
+        key, data = f"link-probe-{secrets.token_hex(16)}", bytes(size_bytes)
+        began = time.perf_counter()
+        self.put(key, data)
+        seconds = time.perf_counter() - began
+        self._delete_probe(key)
+        return seconds
+
+    @abstractmethod
+    def _delete_probe(self, key: str) -> None:
+        """Delete the object that :meth:`time_put` has just stored. Nothing else is ever deleted."""
+
 
 def list_objects(spark: SparkSession, store: Store, prefix: str = "", limit: int | None = None) -> DataFrame:
     """The inventory of finished objects whose key starts with ``prefix``, listed in parallel.

@@ -49,6 +49,11 @@ class FolderStore(Store):
             os.unlink(staged)
             raise
 
+    def read(self, key: str, offset: int, length: int) -> bytes:
+        with open(self.object_path(key), "rb") as stored:
+            stored.seek(offset)
+            return stored.read(length)
+
     def begin(self, key: str) -> str:
         self.object_path(key)
         upload_id = uuid.uuid4().hex
@@ -105,6 +110,9 @@ class FolderStore(Store):
                     key = parent + slash + child.name
                     yield Listed(f"{key}/", LIST) if child.is_dir() else Listed(key, LOOK_UP)
 
+    def _delete_probe(self, key: str) -> None:
+        os.unlink(self.object_path(key))
+
     def _staged(self, key: str, upload_id: str, kind: str) -> str:
         name = hashlib.sha256(f"{upload_id}/{key}".encode()).hexdigest()
         return f"{self.root}/staging/{name[:2]}/{name[2:40]}.{kind}"

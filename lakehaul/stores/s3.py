@@ -8,7 +8,7 @@ from functools import cached_property
 from itertools import chain, islice, pairwise
 from typing import Any
 
-from lakehaul.defaults import REGION
+from lakehaul.defaults import MAX_CHUNKS, REGION
 from lakehaul.sources.crawl import LIST
 from lakehaul.stores.base import Chunk, Listed, Store, StoreError
 
@@ -20,6 +20,7 @@ class S3Store(Store):
     ``profile`` or its role, so no secret ever travels in a task, a table or a log.
     """
 
+    max_chunks = MAX_CHUNKS
     # After this many pages of one folder, the rest of it is split up between tasks.
     pages_per_step = 50
 
@@ -65,6 +66,10 @@ class S3Store(Store):
     def put(self, key: str, data: bytes) -> None:
         self._call("put_object", Key=key, Body=data)
 
+    def read(self, key: str, offset: int, length: int) -> bytes:
+        answer = self._call("get_object", Key=key, Range=f"bytes={offset}-{offset + length - 1}")
+        return answer["Body"].read()
+
     def begin(self, key: str) -> str:
         return self._call("create_multipart_upload", Key=key)["UploadId"]
 
@@ -113,6 +118,9 @@ class S3Store(Store):
         pages = self._pages(Prefix=step.object_key)
         return islice(chain.from_iterable(map(_page_entries, pages)), limit)
 
+    def _delete_probe(self, key: str) -> None:
+        self._call("delete_object", Key=key)
+
     def _pages(self, **arguments: str) -> Iterator[dict[str, Any]]:
         while True:
             page = self._call("list_objects_v2", **arguments)

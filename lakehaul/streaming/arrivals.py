@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakehaul.operators.joins import spread
 from lakehaul.operators.manifest import build_keys, filter_globs, kept_files
 from lakehaul.sources.requests import call_per_row
 from lakehaul.stores import Chunk, Store
@@ -29,6 +28,7 @@ def stream_upload_arrivals(
     store.check()
     ledger = LiveTable(files.sparkSession, f"{folder}/ledger", _LEDGER, latest_row("object_key"))
     precedence = F.struct("root_idx", "file_id")
+    tasks = min(files.sparkSession.sparkContext.defaultParallelism, options.concurrency)
 
     def copy_batch(batch: DataFrame, batch_id: int) -> None:
         recorded = ledger.read(batch_id, batch_keys(batch, "object_key"))
@@ -40,9 +40,10 @@ def stream_upload_arrivals(
             .select("winner.file_id")
         )
         sent = call_per_row(
-            spread(batch, "file_id").join(due, "file_id", "left_semi"),
+            batch.join(due, "file_id", "left_semi").repartition(tasks, "file_id"),
             partial(_copy_body, store, options.chunk_bytes),
             threads=options.concurrency,
+            shared_by=tasks,
             consumes=["body"],
         )
         ledger.commit(sent.withColumn("done", F.col("error_text").isNull()), batch_id)
@@ -60,6 +61,7 @@ def _copy_body(store: Store, chunk_bytes: int, object_key: str, body: bytes) ->
     if len(body) < chunk_bytes:
         store.put(object_key, body)
         return
+    store.check_chunking(object_key, len(body), chunk_bytes)
     upload_id = store.begin(object_key)
     try:
         chunks = []

@@ -1,31 +1,34 @@
 """Copying files to a store as three Spark stages: open uploads, send bytes, complete uploads.
 
 Only names and byte ranges are shuffled. A task reads each range from the mounted source and hands
-it straight to the store, so the chunks of one huge file spread over the whole cluster and a task
-holds no more than ``concurrency`` chunks at a time. Every stage is lazy and has side effects:
-write its result before the next stage reads it.
+it straight to the store, so the chunks of one huge file spread over all tasks. A stage has no more
+tasks than the run's ``concurrency``, and they share that many threads, so the limit holds on a
+cluster of any size. Every stage is lazy and has side effects: write its result before the next
+stage reads it.
 """
 
 import time
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakehaul.defaults import CONCURRENCY
-from lakehaul.functions.chunks import chunk_count, chunk_length
+from lakehaul.functions.chunks import chunk_length
 from lakehaul.functions.columns import or_zero
 from lakehaul.operators.chunks import missing_numbers, route_transfers, with_ranges
-from lakehaul.schemas import CHUNKS
+from lakehaul.schemas import CHUNKS, PROGRESS_SAMPLES
 from lakehaul.sources.mounted import read_range
 from lakehaul.sources.requests import Request, call_per_row, task_count
-from lakehaul.storage import save_table
+from lakehaul.sources.task_files import task_path
+from lakehaul.storage import load_table, save_table
 from lakehaul.stores import Chunk, Store
 from lakehaul.transfer.options import UploadOptions
-
-FILE_COLUMNS = ["object_key", "root_idx", "local_path", "size_bytes", "modified_at"]
+from lakehaul.transfer.reporting import FILE_COLUMNS, Reporter
 
 RECEIPTS = """
     object_key string, upload_id string, chunk_no int, offset_bytes bigint, length_bytes bigint,
@@ -35,20 +38,40 @@ RECEIPTS = """
 
 @dataclass(frozen=True)
 class Copier:
-    """Sends files, given by the :data:`FILE_COLUMNS`, to ``store`` in ``tasks`` tasks per stage."""
+    """Sends files, given by their ``FILE_COLUMNS``, to ``store`` in ``tasks`` tasks per stage."""
 
     store: Store
     chunk_bytes: int
+    concurrency: int
     tasks: int
-    concurrency: int = CONCURRENCY
+    reporter: Reporter
+
+    @classmethod
+    def sized_for(
+        cls,
+        spark: SparkSession,
+        store: Store,
+        options: UploadOptions,
+        reporter: Reporter,
+        requests: int,
+        byte_count: int,
+    ) -> "Copier":
+        """A copier with as many tasks as the work deserves and the concurrency allows."""
+        tasks = min(task_count(spark, requests, byte_count), spark.sparkContext.defaultParallelism)
+        return cls(store, options.chunk_bytes, options.concurrency, min(tasks, options.concurrency), reporter)
+
+    def recording_in(self, journal_step: str) -> "Copier":
+        """The same copier, whose tasks also note each finished file in a step of a journal."""
+        return replace(self, reporter=replace(self.reporter, finished_dir=journal_step))
 
     def open_uploads(self, files: DataFrame) -> DataFrame:
         """Give each file an ``upload_id`` and the ``chunks`` that the store holds for it.
 
-        A file keeps the upload that it comes with if the store still has it.
+        A file keeps the upload that it comes with if the store still has it. One that would need
+        more chunks than the store allows fails here, before any of it is sent.
         """
         shared_out = files.select(*FILE_COLUMNS, "upload_id").repartition(self.tasks, "object_key")
-        return self._call(shared_out, _open, f"upload_id string, chunks {CHUNKS}")
+        return self._call(shared_out, self._open, f"upload_id string, chunks {CHUNKS}")
 
     def send(self, whole: DataFrame, opened: DataFrame | None) -> DataFrame:
         """Send the ``whole`` files and the chunks that the ``opened`` ones lack.
@@ -70,7 +93,7 @@ class Copier:
         shared_out = ranges.repartition(self.tasks, "object_key", "chunk_no").selectExpr(
             "*", "etag IS NOT NULL AS resumed", "unix_micros(modified_at) AS modified_us"
         )
-        return self._call(shared_out, _send, "etag string").drop("modified_us")
+        return self._call(shared_out, self._send, "etag string", self.reporter.sent).drop("modified_us")
 
     def finish(self, receipts: DataFrame) -> DataFrame:
         """Complete each upload whose chunks all arrived, and give every file its one result."""
@@ -87,7 +110,7 @@ class Copier:
                 F.expr("min(error_text) AS error_text"),
             )
         )
-        return self._call(files, _complete).selectExpr(
+        return self._call(files, self._complete, "", self.reporter.completed).selectExpr(
             *FILE_COLUMNS,
             "if(error_text IS NULL, 'done', 'failed') AS status",
             "transferred_bytes",
@@ -110,17 +133,58 @@ class Copier:
             planned = chunk_length(chunk["chunk_no"], "size_bytes", "chunk_bytes")
             return chunk["size_bytes"] == planned
 
-        # A file with more chunks than the store allows gets larger ones, the same in every run.
-        least_chunk_bytes = chunk_count("size_bytes", F.lit(self.store.max_chunks))
-        sized = opened.withColumn("chunk_bytes", F.greatest(least_chunk_bytes, F.lit(self.chunk_bytes)))
+        sized = opened.withColumn("chunk_bytes", F.lit(self.chunk_bytes).cast("bigint"))
         usable = sized.withColumn("chunks", F.filter("chunks", fits))
         # Zipping pads the shorter list, so the missing chunks come without an etag.
         chunks = F.arrays_zip(F.concat("chunks.chunk_no", missing_numbers()), "chunks.etag")
         each_chunk = F.inline_outer(F.when(F.col("error_text").isNull(), chunks))
         return with_ranges(usable.select("*", each_chunk.alias("chunk_no", "etag")))
 
-    def _call(self, rows: DataFrame, request: Request, returns: str = "") -> DataFrame:
-        return call_per_row(rows, partial(request, self.store), returns, threads=self.concurrency)
+    def _call(
+        self,
+        rows: DataFrame,
+        request: Request,
+        returns: str,
+        report: Callable[[pa.RecordBatch], None] | None = None,
+    ) -> DataFrame:
+        return call_per_row(
+            rows, request, returns, threads=self.concurrency, shared_by=self.tasks, report=report
+        )
+
+    def _open(self, object_key: str, size_bytes: int, upload_id: str | None) -> dict[str, Any]:
+        self.reporter.ensure_running()
+        self.store.check_chunking(object_key, size_bytes, self.chunk_bytes)
+        stored = self.store.list_chunks(object_key, upload_id) if upload_id else None
+        if stored is None:
+            return {"upload_id": self.store.begin(object_key), "chunks": []}
+        return {"chunks": stored}
+
+    def _send(
+        self,
+        object_key: str,
+        local_path: str,
+        size_bytes: int,
+        modified_us: int | None,
+        upload_id: str | None,
+        chunk_no: int | None,
+        offset_bytes: int,
+        length_bytes: int,
+        etag: str | None,
+        error_text: str | None,
+    ) -> dict[str, str] | None:
+        if etag is not None or error_text is not None:
+            return None
+        self.reporter.ensure_running()
+        if upload_id is None:
+            self.store.put(object_key, read_range(local_path, 0, size_bytes, size_bytes))
+            return None
+        # Chunks are read at different times, so each must find the file as the scan saw it.
+        data = read_range(local_path, offset_bytes, length_bytes, size_bytes, modified_us)
+        return {"etag": self.store.put_chunk(object_key, upload_id, chunk_no, offset_bytes, data)}
+
+    def _complete(self, object_key: str, upload_id: str | None, chunks: list, error_text: str | None) -> None:
+        if upload_id is not None and error_text is None:
+            self.store.complete(object_key, upload_id, [Chunk(**chunk) for chunk in chunks])
 
 
 class Copied(NamedTuple):
@@ -134,79 +198,34 @@ class Copied(NamedTuple):
 def copy_files(
     files: DataFrame, store: Store, out_dir: str, options: UploadOptions = UploadOptions()
 ) -> Copied:
-    """Copy a manifest with one row per key, outside any session, and record it in ``out_dir``."""
-    started_us = time.time_ns() // 1000
+    """Copy a manifest with one row per key, outside any session, and record it in ``out_dir``.
+
+    A file with an ``upload_id`` goes on with that upload if the store has it.
+    """
+    spark = files.sparkSession
+    if "upload_id" not in files.columns:
+        files = files.withColumn("upload_id", F.lit(None).cast("string"))
     routed = route_transfers(files.withColumn("chunk_bytes", F.lit(options.chunk_bytes)))
     requests, total_bytes = routed.agg(
         or_zero(F.sum(F.greatest("chunk_count", F.lit(1)))), or_zero(F.sum("size_bytes"))
     ).first()
-    tasks = task_count(files.sparkSession, requests, total_bytes)
-    copier = Copier(store, options.chunk_bytes, tasks, options.concurrency)
+    reporter = Reporter(out_dir, time.time_ns() // 1000, task_path(spark, f"{out_dir}/samples"))
+    copier = Copier.sized_for(spark, store, options, reporter, requests, total_bytes)
 
-    large = routed.where("route = 'multipart'").withColumn("upload_id", F.lit(None).cast("string"))
-    opened = save_table(copier.open_uploads(large), f"{out_dir}/uploads")
-    sent = copier.send(routed.where("route = 'single'"), opened)
-    receipts = save_table(sent, f"{out_dir}/receipts")
+    opened = save_table(copier.open_uploads(routed.where("route = 'multipart'")), f"{out_dir}/uploads")
+    receipts = save_table(copier.send(routed.where("route = 'single'"), opened), f"{out_dir}/receipts")
     return Copied(
         save_table(copier.finish(receipts), f"{out_dir}/results"),
         receipts,
-        save_table(progress_samples(receipts, out_dir, started_us), f"{out_dir}/samples"),
+        load_table(spark, f"{out_dir}/samples", PROGRESS_SAMPLES).dropDuplicates(["sample_id"]),
     )
 
 
-def abort_uploads(uploads: DataFrame, store: Store) -> DataFrame:
+def abort_uploads(uploads: DataFrame, store: Store, concurrency: int = CONCURRENCY) -> DataFrame:
     """Abort each ``upload_id`` at its ``object_key``; ``aborted`` tells whether it was still open."""
-    cores = uploads.sparkSession.sparkContext.defaultParallelism
-    shared_out = uploads.repartition(cores, "upload_id")
-    return call_per_row(shared_out, partial(_abort, store), "aborted boolean")
-
-
-def progress_samples(receipts: DataFrame, run_id: str, started_us: int) -> DataFrame:
-    """One progress sample per whole file or chunk that arrived, resumed chunks included."""
-    return receipts.where("error_text IS NULL").select(
-        F.xxhash64(F.lit(run_id), "object_key", "chunk_no").alias("sample_id"),
-        F.lit(run_id).alias("run_id"),
-        "object_key",
-        F.greatest(F.unix_micros("ended_at") - started_us, F.lit(0)).alias("t_us"),
-        F.col("length_bytes").alias("bytes_delta"),
-    )
-
-
-def _open(store: Store, object_key: str, upload_id: str | None) -> dict[str, Any]:
-    stored = store.list_chunks(object_key, upload_id) if upload_id else None
-    if stored is None:
-        return {"upload_id": store.begin(object_key), "chunks": []}
-    return {"chunks": stored}
-
-
-def _send(
-    store: Store,
-    object_key: str,
-    local_path: str,
-    size_bytes: int,
-    modified_us: int | None,
-    upload_id: str | None,
-    chunk_no: int | None,
-    offset_bytes: int,
-    length_bytes: int,
-    etag: str | None,
-    error_text: str | None,
-) -> dict[str, str] | None:
-    if etag is not None or error_text is not None:
-        return None
-    if upload_id is None:
-        store.put(object_key, read_range(local_path, 0, size_bytes, size_bytes))
-        return None
-    # Chunks are read at different times, so each must find the file as the scan saw it.
-    data = read_range(local_path, offset_bytes, length_bytes, size_bytes, modified_us)
-    return {"etag": store.put_chunk(object_key, upload_id, chunk_no, offset_bytes, data)}
-
-
-def _complete(
-    store: Store, object_key: str, upload_id: str | None, chunks: list, error_text: str | None
-) -> None:
-    if upload_id is not None and error_text is None:
-        store.complete(object_key, upload_id, [Chunk(**chunk) for chunk in chunks])
+    tasks = min(uploads.sparkSession.sparkContext.defaultParallelism, concurrency)
+    shared_out, abort = uploads.repartition(tasks, "upload_id"), partial(_abort, store)
+    return call_per_row(shared_out, abort, "aborted boolean", threads=concurrency, shared_by=tasks)
 
 
 def _abort(store: Store, object_key: str, upload_id: str) -> dict[str, bool]:

@@ -17,11 +17,11 @@ class UploadOptions:
         exclude: Globs on the base name; a file must match none.
         chunk_bytes: Files of at least this size go in chunks of this size. A resumed session keeps
             the size that it began with.
-        concurrency: Requests in flight in each task.
+        concurrency: The most requests that the whole run has in flight, however large the cluster.
         skip_existing: Whether to pass over files whose key and size are already stored.
-        wave_files: Progress is saved after at most this many files. By default this and
-            ``wave_bytes`` grow with the number of cores.
-        wave_bytes: Progress is saved after about this many bytes.
+        wave_files: Results are logged after at most this many files. By default this and
+            ``wave_bytes`` follow the concurrency. Finished files are saved within seconds anyway.
+        wave_bytes: Results are logged after about this many bytes.
     """
 
     prefix: str = ""
@@ -34,6 +34,11 @@ class UploadOptions:
     wave_files: int | None = None
     wave_bytes: int | None = None
 
+    @property
+    def key_start(self) -> str:
+        """What all keys of the upload begin with."""
+        return f"{self.prefix}/".lstrip("/")
+
     def __post_init__(self) -> None:
         for name in ("chunk_bytes", "concurrency", "wave_files", "wave_bytes"):
             value = getattr(self, name)

@@ -1,39 +1,89 @@
-"""What a run does with each file: skip it, send it whole, or send it in chunks."""
+"""What a run does with each file: skip it, send it whole or in chunks, or report that it cannot."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakehaul import storage
+from lakehaul.defaults import SOURCE_GONE
 from lakehaul.functions.chunks import has_upload
 from lakehaul.operators.inventory import plan_transfers
-from lakehaul.operators.ledger import resume_manifest
+from lakehaul.operators.joins import lookup
+from lakehaul.operators.ledger import incomplete_files, resume_manifest
+from lakehaul.operators.manifest import build_keys, dedupe_keys, filter_globs
 from lakehaul.schemas import BUCKET_OBJECTS
+from lakehaul.sources.tree import names_folder, scan_files
 from lakehaul.stores import Store, list_objects
-from lakehaul.transfer.copier import FILE_COLUMNS, abort_uploads
+from lakehaul.transfer.copier import abort_uploads
 from lakehaul.transfer.options import UploadOptions
+from lakehaul.transfer.reporting import FILE_COLUMNS
 from lakehaul.transfer.waves import Workload, workload_columns
 
 
+def scan_candidates(spark: SparkSession, roots: Sequence[str], options: UploadOptions) -> DataFrame:
+    """Everything that the roots hold, with its key and ``skip_reason``.
+
+    A folder that cannot be listed is ``unreadable`` whatever the globs say, since it may hide files
+    that they want.
+    """
+    files = filter_globs(scan_files(spark, roots, options.recursive), options.include, options.exclude)
+    reason = F.when(names_folder("rel_path"), "unreadable").otherwise(F.col("skip_reason"))
+    return build_keys(files.withColumn("skip_reason", reason), options.prefix)
+
+
+def owed_files(candidates: DataFrame) -> DataFrame:
+    """One row per key that needs a result: the wanted files, and with an ``error_text`` the unreadable."""
+    wanted = candidates.where("skip_reason IS NULL OR skip_reason = 'unreadable'")
+    return dedupe_keys(wanted.select(*FILE_COLUMNS, "error_text"), by=[]).fillna(0, "size_bytes")
+
+
 def first_attempt(files: DataFrame) -> DataFrame:
-    """Scanned files for :func:`plan_run`, none of which has an ``earlier_upload``."""
-    return files.selectExpr(*FILE_COLUMNS, "string(NULL) AS earlier_upload", "false AS is_intact")
+    """The :func:`owed_files` for :func:`plan_run`, none of which has an ``earlier_upload``."""
+    return files.selectExpr("*", "string(NULL) AS earlier_upload", "false AS is_intact")
 
 
 def next_attempt(files: DataFrame, pending: DataFrame) -> DataFrame:
-    """The scanned files that a session has yet to finish, for :func:`plan_run`.
+    """The unfinished keys of a session for :func:`plan_run`. One that the scan did not find is an error.
 
-    A file ``is_intact`` if the chunks of its ``earlier_upload`` still belong to it, as far as size
-    and modification time can tell.
+    A file ``is_intact`` if the chunks of its ``earlier_upload`` may still belong to it, as far as
+    size and modification time can tell.
     """
     registered = pending.select(
         "object_key",
         "size_bytes",
-        F.col("modified_at").alias("ledger_modified_at"),
+        F.struct(*FILE_COLUMNS).alias("recorded"),
         F.when(has_upload(), F.col("upload_id")).alias("earlier_upload"),
     )
-    is_intact = "state = 'unchanged' AND size_bytes > 0 AND coalesce(modified_at = ledger_modified_at, true)"
-    present = resume_manifest(registered, files.select(*FILE_COLUMNS)).where("state <> 'gone'")
-    return present.withColumn("is_intact", F.expr(is_intact))
+    matched = resume_manifest(registered, files).withColumn(
+        "error_text", F.when(F.col("state") == "gone", SOURCE_GONE).otherwise(F.col("error_text"))
+    )
+    # A file that is out of reach keeps its record and its upload for the day when it is back.
+    is_away = F.col("error_text").isNotNull()
+    same = "state = 'unchanged' AND size_bytes > 0 AND coalesce(modified_at = recorded.modified_at, true)"
+    return matched.select(
+        *[F.when(is_away, F.col("recorded")[name]).otherwise(F.col(name)).alias(name) for name in FILE_COLUMNS],
+        "error_text",
+        "earlier_upload",
+        (is_away | F.expr(same)).alias("is_intact"),
+    )
+
+
+def opened_folders(candidates: DataFrame, ledger: DataFrame) -> DataFrame | None:
+    """Journal entries for the folders that a session could not list and that the scan now enters.
+
+    Each such folder is done, and the files below it join the session. None if no folder is pending.
+    """
+    folders = incomplete_files(ledger).where(names_folder("object_key")).select(*FILE_COLUMNS)
+    if folders.isEmpty():
+        return None
+    above = """explode(transform(sequence(0, size(split(object_key, '/')) - 1),
+        depth -> if(depth = 0, '', concat(substring_index(object_key, '/', depth), '/')))) AS folder"""
+    below = lookup(candidates.selectExpr("*", above), folders.selectExpr("object_key AS folder"), ["folder"])
+    entered = below.groupBy("folder").agg(F.expr("every(object_key <> folder) AS done")).where("done")
+    found = owed_files(below).join(ledger, "object_key", "left_anti")
+    listed = folders.join(entered.withColumnRenamed("folder", "object_key"), "object_key")
+    return listed.unionByName(found, allowMissingColumns=True)
 
 
 def plan_run(
@@ -44,19 +94,20 @@ def plan_run(
     if not options.skip_existing:
         inventory = storage.empty_table(spark, BUCKET_OBJECTS)
     elif inventory is None:
-        inventory = list_objects(spark, store, f"{options.prefix}/".lstrip("/"))
+        inventory = list_objects(spark, store, options.key_start)
     described = files.withColumns(
         {
             "bucket_name": F.lit(store.bucket),
             "chunk_bytes": F.lit(options.chunk_bytes),
-            "skip_existing": F.lit(options.skip_existing),
+            "skip_existing": F.lit(options.skip_existing) & F.col("error_text").isNull(),
             "upload_id": F.expr("if(is_intact, earlier_upload, NULL)"),
         }
     )
     plan = plan_transfers(described, inventory).selectExpr(
         *FILE_COLUMNS,
         "upload_id",
-        "action",
+        "if(error_text IS NULL, action, 'fail') AS action",
+        "error_text",
         "chunk_count",
         "if(action = 'skip' OR NOT is_intact, earlier_upload, NULL) AS stale_upload",
     )
@@ -65,5 +116,5 @@ def plan_run(
     sizes = dict(seen.get)
     if sizes.pop("stale"):
         stale = plan.selectExpr("object_key", "stale_upload AS upload_id").where(has_upload())
-        storage.materialize(abort_uploads(stale, store))
+        storage.materialize(abort_uploads(stale, store, options.concurrency))
     return plan, Workload(**sizes)

@@ -11,13 +11,20 @@ from pyspark.sql import functions as F
 
 from lakehaul.defaults import MIB
 from lakehaul.operators.estimates import link_stats
+from lakehaul.operators.joins import spread
 from lakehaul.sources.requests import call_per_row
-from lakehaul.storage import materialize
+from lakehaul.storage import materialize, single_row
 from lakehaul.stores import Store
 
 # The payloads of one benchmark: five latency probes, then puts of 1 and 4 MiB.
 PROBE_BYTES = (0, 0, 0, 0, 0, 1 * MIB, 4 * MIB)
 
+_BENCHMARK = """
+    region_name string,
+    probes array<struct<
+        probe_no int, kind string, size_bytes bigint, elapsed_s double, succeeded boolean, probed_at timestamp>>
+"""
+
 
 class Link(NamedTuple):
     """How fast one connection to an endpoint is."""
@@ -28,27 +35,23 @@ class Link(NamedTuple):
 
 
 def probe_link(spark: SparkSession, store: Store) -> DataFrame:
-    """Run one benchmark on an executor and return it as ``schemas.LINK_PROBES`` rows.
+    """Run one benchmark on an executor and return it as ``schemas.LINK_PROBES`` rows."""
+    destination = single_row(spark, endpoint=store.endpoint, bucket_name=store.bucket)
+    return probe_links(destination, lambda endpoint, bucket_name: store).drop("bucket_name", "probe_no")
+
 
-    Payloads go into multipart uploads that are then aborted, so no object ever appears.
+def probe_links(destinations: DataFrame, open_store: Callable[[str, str], Store]) -> DataFrame:
+    """Benchmark each different ``endpoint`` and ``bucket_name`` from the executors, one request at a time.
+
+    Returns ``schemas.LINK_PROBES`` rows with ``bucket_name`` and ``probe_no``. Each test object is
+    deleted right after its put. A put that fails has no time and ends that destination's probes.
     """
-    benchmark_id = secrets.randbits(48)
-    payloads = spark.range(1, numPartitions=1).select(
-        F.posexplode(F.lit(list(PROBE_BYTES)).cast("array<bigint>")).alias("number", "size_bytes")
-    )
-    timed = call_per_row(payloads, partial(_probe, store), "elapsed_s double", threads=1)
-    probes = timed.select(
-        F.xxhash64(F.lit(benchmark_id), "number").alias("probe_id"),
-        F.lit(benchmark_id).cast("bigint").alias("benchmark_id"),
-        F.lit(store.endpoint).alias("endpoint"),
-        F.lit(store.region).alias("region_name"),
-        F.expr("if(size_bytes = 0, 'latency', 'put')").alias("kind"),
-        "size_bytes",
-        "elapsed_s",
-        F.col("error_text").isNull().alias("succeeded"),
-        F.col("started_at").alias("probed_at"),
-    )
-    return materialize(probes)
+    targets = spread(destinations.select("endpoint", "bucket_name").distinct(), "endpoint", "bucket_name")
+    timed = call_per_row(targets, partial(_benchmark, open_store), _BENCHMARK, threads=1)
+    benchmark_id = F.xxhash64(F.lit(secrets.token_hex()), "endpoint", "bucket_name")
+    made = F.when(F.col("error_text").isNull(), F.col("probes")).otherwise(F.raise_error(F.col("error_text")))
+    probes = timed.select(benchmark_id.alias("benchmark_id"), *targets.columns, "region_name", F.inline(made))
+    return materialize(probes.withColumn("probe_id", F.xxhash64("benchmark_id", "probe_no")))
 
 
 def measured_link(probes: DataFrame, endpoint: str) -> Link | None:
@@ -58,19 +61,29 @@ def measured_link(probes: DataFrame, endpoint: str) -> Link | None:
     return Link(*row) if row else None
 
 
-def _probe(store: Store, size_bytes: int) -> dict[str, float]:
-    if size_bytes == 0:
-        return {"elapsed_s": _seconds_taken(store.check)}
-    key = f"link-probe-{secrets.token_hex(8)}"
-    upload_id = store.begin(key)
-    try:
-        send = partial(store.put_chunk, key, upload_id, 1, 0, bytes(size_bytes))
-        return {"elapsed_s": _seconds_taken(send)}
-    finally:
-        store.abort(key, upload_id)
+def _benchmark(open_store: Callable[[str, str], Store], endpoint: str, bucket_name: str) -> dict:
+    store, probes = open_store(endpoint, bucket_name), []
+    for probe_no, size_bytes in enumerate(PROBE_BYTES, start=1):
+        probed_us = time.time_ns() // 1000
+        seconds, succeeded = _time_put(store, size_bytes) if size_bytes else _time_check(store)
+        probes.append((probe_no, "put" if size_bytes else "latency", size_bytes, seconds, succeeded, probed_us))
+        if size_bytes and not succeeded:
+            break
+    return {"region_name": store.region, "probes": probes}
 
 
-def _seconds_taken(request: Callable[[], object]) -> float:
+def _time_check(store: Store) -> tuple[float, bool]:
+    """A refusal is an answer too, so it has a time."""
     began = time.perf_counter()
-    request()
-    return time.perf_counter() - began
+    try:
+        store.check()
+    except OSError:
+        return time.perf_counter() - began, False
+    return time.perf_counter() - began, True
+
+
+def _time_put(store: Store, size_bytes: int) -> tuple[float | None, bool]:
+    try:
+        return store.time_put(size_bytes), True
+    except Exception:
+        return None, False

@@ -5,13 +5,13 @@ import platform
 import socket
 from collections import Counter
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakehaul import storage
-from lakehaul.defaults import DEFAULT_ENDPOINT_LABEL
+from lakehaul.defaults import CANCELLED, DEFAULT_ENDPOINT_LABEL
 from lakehaul.functions.columns import or_zero
 from lakehaul.functions.times import MICROS_PER_SECOND
 from lakehaul.operators import audit_lines
@@ -19,11 +19,14 @@ from lakehaul.operators.audit_events import LOG_SUFFIX
 from lakehaul.operators.estimates import estimate_time
 from lakehaul.operators.runs import error_report, run_summary
 from lakehaul.operators.throughput import peak_speed
-from lakehaul.sources.requests import task_count
+from lakehaul.schemas import PROGRESS_SAMPLES
+from lakehaul.sources.audit_logs import read_audit_logs
+from lakehaul.sources.task_files import exists, task_path, touch
 from lakehaul.stores import Store
-from lakehaul.transfer.copier import FILE_COLUMNS, RECEIPTS, Copier, progress_samples
+from lakehaul.transfer.copier import RECEIPTS, Copier
 from lakehaul.transfer.options import UploadOptions
 from lakehaul.transfer.probe import Link
+from lakehaul.transfer.reporting import FILE_COLUMNS, Reporter
 from lakehaul.transfer.state import StateFolder
 from lakehaul.transfer.waves import Workload, split_into_waves
 
@@ -45,9 +48,9 @@ class Run:
         self.session_id = session_id
         self.options = options
         self.started_at = datetime.now(timezone.utc)
-        self.run_id = self._unused_run_id()
+        self.run_id = state.open_run(session_id, self.started_at)
         self.totals: Counter[str] = Counter()
-        self._log_parts = 0
+        self._stop_file = state.stop_file(self.run_id)
 
     def __str__(self) -> str:
         counts = (
@@ -56,6 +59,19 @@ class Run:
         )
         return f"Run {self.run_id}: {counts.format_map(self.totals)}"
 
+    def cancel(self) -> None:
+        """Ask the run to stop in good order. Safe in any thread and in a signal handler.
+
+        Requests under way finish, no further file or chunk begins, and the files that are left
+        fail as cancelled. The run then ends by itself, and its session can be resumed.
+        """
+        touch(self._stop_file)
+
+    @property
+    def is_cancelled(self) -> bool:
+        """Whether a stop has been requested, here or by another process."""
+        return exists(self._stop_file)
+
     def results(self) -> DataFrame:
         """Exactly one result per file of the run."""
         return self.state.results(self.session_id).where(F.col("run_id") == self.run_id)
@@ -65,9 +81,9 @@ class Run:
         return storage.load_table(self.state.spark, self.state.receipts_dir(self.run_id), RECEIPTS)
 
     def samples(self) -> DataFrame:
-        """The run's progress samples, ready for ``operators.throughput``."""
-        started_us = round(self.started_at.timestamp() * MICROS_PER_SECOND)
-        return progress_samples(self.receipts(), self.run_id, started_us)
+        """The progress samples that the run has published so far, ready for ``operators.throughput``."""
+        published = storage.load_table(self.state.spark, self.state.samples_dir(self.run_id), PROGRESS_SAMPLES)
+        return published.dropDuplicates(["sample_id"])
 
     def summary(self) -> DataFrame:
         """The closing summary: files by status, bytes, time, and average and peak speed."""
@@ -84,56 +100,61 @@ class Run:
         workload: Workload,
         *,
         roots: Sequence[str],
-        resumed: bool,
+        resumed: bool = False,
         link: Link | None = None,
+        on_start: Callable[["Run"], None] | None = None,
         on_progress: Callable[["Run"], None] | None = None,
     ) -> None:
-        """Carry out a materialised plan. ``on_progress`` is called after each saved wave."""
+        """Carry out a materialised plan, and close the session if nothing failed.
+
+        ``on_start`` is called once all files are queued, and ``on_progress`` after each wave.
+        """
         self.totals.update(total_files=workload.files, total_bytes=workload.total_bytes)
         self._log_start(roots, resumed, link)
+        self._log_queue(plan)
+        if on_start is not None:
+            on_start(self)
         for number, (wave, size) in enumerate(split_into_waves(plan, workload, self.options)):
             results = self._record_results(self._send(wave, size, number))
-            lines = audit_lines.file_lines(results, in_order=True)
-            lines.select("line_text").write.text(self._next_log_part())
+            self.state.log_lines(self.run_id, audit_lines.finished_lines(results, in_order=True))
             logger.info("%s", self)
             if on_progress is not None:
                 on_progress(self)
         self._log_line(audit_lines.session_end_lines(self._as_row(ended_at=datetime.now(timezone.utc))))
+        self.state.settle_run(self.run_id)
+        if self.totals["failed_files"]:
+            logger.warning("%s. Session %s stays open: upload again with resume.", self, self.session_id)
+        else:
+            self.state.close_session(self.session_id)
 
     def _send(self, wave: DataFrame, size: Workload, number: int) -> DataFrame:
-        skipped = wave.where("action = 'skip'").selectExpr(
-            *FILE_COLUMNS,
-            "'skipped' AS status",
-            "0L AS transferred_bytes",
-            "0L AS resumed_bytes",
-            "current_timestamp() AS ended_at",
+        if size.requests == 0 or self.is_cancelled:
+            return _unsent(wave)
+        spark = self.state.spark
+        reporter = Reporter(
+            self.run_id,
+            round(self.started_at.timestamp() * MICROS_PER_SECOND),
+            task_path(spark, self.state.samples_dir(self.run_id)),
+            stop_file=self._stop_file,
         )
-        if size.requests == 0:
-            return skipped
-        tasks = task_count(self.state.spark, size.requests, size.send_bytes)
-        copier = Copier(self.store, self.options.chunk_bytes, tasks, self.options.concurrency)
+        copier = Copier.sized_for(spark, self.store, self.options, reporter, size.requests, size.send_bytes)
         opened = None
         if size.multipart_files:
             # Upload ids are saved before the first chunk leaves, so a crash orphans no chunks.
             uploads = copier.open_uploads(wave.where("action = 'multipart'"))
             opened = self.state.record(self.session_id, uploads)
+        copier = copier.recording_in(task_path(spark, self.state.new_step(self.session_id)))
         receipts = storage.save_table(
             copier.send(wave.where("action = 'single'"), opened),
             f"{self.state.receipts_dir(self.run_id)}/wave={number}",
         )
-        return copier.finish(receipts).unionByName(skipped, allowMissingColumns=True)
+        unsent = _unsent(wave.where("action IN ('skip', 'fail')"))
+        return copier.finish(receipts).unionByName(unsent, allowMissingColumns=True)
 
     def _record_results(self, results: DataFrame) -> DataFrame:
         status = F.col("status")
-        entries = results.withColumns(
-            {
-                "result_id": F.xxhash64(F.lit(self.run_id), "object_key"),
-                "run_id": F.lit(self.run_id),
-                "done": status != "failed",
-            }
-        )
         entries, seen = storage.observe(
-            entries,
+            as_journal_entries(results.withColumn("run_id", F.lit(self.run_id))),
             done_files=F.count_if(status == "done"),
             failed_files=F.count_if(status == "failed"),
             skipped_files=F.count_if(status == "skipped"),
@@ -145,9 +166,7 @@ class Run:
 
     def _log_start(self, roots: Sequence[str], resumed: bool, link: Link | None) -> None:
         header = self._as_row(
-            user=self.state.spark.sparkContext.sparkUser(),
-            hostname=socket.gethostname(),
-            platform=platform.platform(),
+            **describe_sender(self.state.spark),
             bucket_name=self.store.bucket,
             endpoint_label=self.store.endpoint or DEFAULT_ENDPOINT_LABEL,
             key_prefix=self.options.prefix,
@@ -161,12 +180,13 @@ class Run:
         if link:
             self._log_line(audit_lines.benchmark_lines(estimate_time(header)))
 
-    def _log_line(self, line: DataFrame) -> None:
-        storage.write_text(self.state.spark, self._next_log_part(), line.first()["line_text"] + "\n")
+    def _log_queue(self, plan: DataFrame) -> None:
+        ids = {"run_id": F.lit(self.run_id), "session_id": F.lit(self.session_id)}
+        queued = as_journal_entries(_unsent(plan).withColumns(ids))
+        self.state.log_lines(self.run_id, audit_lines.queued_lines(queued, in_order=True))
 
-    def _next_log_part(self) -> str:
-        self._log_parts += 1
-        return f"{self._log_path(self.run_id)}/{self._log_parts:06d}"
+    def _log_line(self, line: DataFrame) -> None:
+        self.state.log_line(self.run_id, line.first()["line_text"])
 
     def _as_row(self, **columns: object) -> DataFrame:
         return storage.single_row(
@@ -178,14 +198,48 @@ class Run:
             **columns,
         )
 
-    def _log_path(self, run_id: str) -> str:
-        return f"{self.state.logs_dir}/{run_id}{LOG_SUFFIX}"
-
-    def _unused_run_id(self) -> str:
-        """Name the run after its start, or a second later if the session just had another run."""
-        instant = self.started_at
-        while True:
-            run_id = f"{instant:%Y%m%d_%H%M%S}_{self.session_id}"
-            if not storage.exists(self.state.spark, self._log_path(run_id)):
-                return run_id
-            instant += timedelta(seconds=1)
+
+def describe_sender(spark: SparkSession) -> dict[str, str]:
+    """The ``user``, ``hostname`` and ``platform`` that a log's first line names."""
+    user = spark.sparkContext.sparkUser()
+    return {"user": user, "hostname": socket.gethostname(), "platform": platform.platform()}
+
+
+def as_journal_entries(results: DataFrame) -> DataFrame:
+    """Give the results of runs their ``result_id`` and the ``done`` flag of the ledger."""
+    return results.withColumns(
+        {"result_id": F.xxhash64("run_id", "object_key"), "done": F.col("status") != "failed"}
+    )
+
+
+def settle_stopped_runs(state: StateFolder, session_id: str) -> None:
+    """Give every file that a killed run finished its result and its log line, if it lacks them.
+
+    The log gets no closing line, so it still shows that the run never ended.
+    """
+    for run_id in state.unsettled_runs(session_id):
+        entries = state.journal(session_id).where(F.col("run_id") == run_id)
+        results = entries.where("status IS NOT NULL")
+        reported = entries.join(results, "object_key", "left_anti").dropDuplicates(["object_key"])
+        outcome = {"status": F.lit("done"), "transferred_bytes": F.col("size_bytes"), "resumed_bytes": F.lit(0)}
+        recovered = state.record(session_id, as_journal_entries(reported.withColumns(outcome)))
+
+        events = read_audit_logs(state.spark, state.logs_dir, ["s3_key"], run_id + LOG_SUFFIX)
+        logged = events.where("event IN ('file_done', 'file_error')").selectExpr("s3_key AS object_key")
+        unlogged = results.unionByName(recovered, allowMissingColumns=True).join(logged, "object_key", "left_anti")
+        state.log_lines(run_id, audit_lines.finished_lines(unlogged, in_order=True))
+        state.settle_run(run_id)
+
+
+def _unsent(plan: DataFrame) -> DataFrame:
+    """The results of files for which no request is made: skipped, unreadable or cancelled ones."""
+    return plan.selectExpr(
+        *FILE_COLUMNS,
+        "if(action = 'skip', 'skipped', 'failed') AS status",
+        "if(action = 'skip', NULL, upload_id) AS upload_id",
+        f"if(action = 'skip', NULL, coalesce(error_text, '{CANCELLED}')) AS error_text",
+        "0L AS transferred_bytes",
+        "0L AS resumed_bytes",
+        "timestamp(NULL) AS started_at",
+        "current_timestamp() AS ended_at",
+    )

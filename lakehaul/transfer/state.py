@@ -2,31 +2,32 @@
 
 ::
 
-    sessions/   one record per opened session
-    closed/     the ids of the sessions that are finished or cleaned up
+    sessions/   a record per open session
+    closed/     the records of the sessions that are finished or cleaned up
     journal/    per session and step, the files whose state changed in that step
-    receipts/   per run, every whole file and chunk that was sent
+    runs/       per session and run: receipts, progress samples, and whether it was asked to stop
     logs/       one audit log per run
 
 Step 0 of a journal registers the session's files, and the ledger is each file's latest entry.
 Nothing is rewritten, so saving progress costs as much as the progress made. Every entry is true by
-itself, so a step that a crash cuts short loses nothing but the entries it did not write.
+itself, so a step that a crash cuts short loses nothing but the entries it did not write. Closing a
+session moves only its record, and work on open sessions lists no folder of a closed one.
 """
 
 import secrets
-import uuid
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakehaul import storage
-from lakehaul.operators.joins import lookup
+from lakehaul.operators.audit_events import LOG_SUFFIX
 from lakehaul.operators.ledger import FILE_ID
 from lakehaul.operators.manifest import resolve_options
 from lakehaul.operators.ordering import top_rows
 from lakehaul.schemas import TRANSFER_RESULTS, UPLOAD_SESSIONS
+from lakehaul.sources.task_files import publish, task_path
 
 SESSION_ID_DIGITS = 12
 
@@ -48,17 +49,12 @@ class StateFolder:
 
     def sessions(self, include_closed: bool = False) -> DataFrame:
         """The sessions that are open, or all that ever were."""
-        opened = self._read_batches("sessions", UPLOAD_SESSIONS)
-        if include_closed:
-            return opened
-        closed = self._read_batches("closed", "session_id string")
-        return opened.join(closed, "session_id", "left_anti")
+        opened = self._read_records("sessions")
+        return opened.union(self._read_records("closed")) if include_closed else opened
 
     def ledger(self, session_id: str | None = None) -> DataFrame:
         """The latest state of every file of one session, or of all open sessions."""
-        entries = self.journal(session_id)
-        if session_id is None:
-            entries = lookup(entries, self.sessions(), ["session_id"], "left_semi")
+        entries = self._open_journals() if session_id is None else self.journal(session_id)
         return top_rows(entries, FILE_ID, ["step"], 1, "_rank", reverse=True).drop("_rank")
 
     def journal(self, session_id: str | None = None) -> DataFrame:
@@ -72,72 +68,130 @@ class StateFolder:
         """The entries that are transfer results, ready for ``operators.runs``."""
         return self.journal(session_id).where("status IS NOT NULL")
 
-    def receipts_dir(self, run_id: str) -> str:
-        """Where a run keeps its receipts."""
-        return f"{self.path}/receipts/{run_id}"
-
     def open_session(self, files: DataFrame, bucket: str, prefix: str, chunk_bytes: int) -> str:
         """Register ``files``, one per key, in a new session and return its id."""
         session_id = new_session_id()
         self.record(session_id, files)
         record = storage.single_row(
             self.spark,
-            session_id=session_id,
             bucket_name=bucket,
             key_prefix=prefix,
             created_at=datetime.now(timezone.utc),
             chunk_bytes=chunk_bytes,
         )
-        self._append_batch("sessions", _conform(record, UPLOAD_SESSIONS))
+        _conform(record, UPLOAD_SESSIONS).drop("session_id").write.parquet(self._record_dir(session_id))
         return session_id
 
     def open_sessions(self, sessions: DataFrame, files: DataFrame) -> None:
         """Open many sessions at once. Their records are written last, so none shows half filled."""
-        self._register(files)
-        self._append_batch("sessions", _conform(sessions, UPLOAD_SESSIONS))
+        self.record_many(files, 0)
+        _conform(sessions, UPLOAD_SESSIONS).write.parquet(f"{self.path}/sessions", "append", "session_id")
 
     def open_job_sessions(self, jobs: DataFrame, files: DataFrame) -> None:
         """Open a session for each job that has ``files`` in a manifest with one row per job and key."""
         digest = F.sha1(F.concat_ws("/", F.lit(new_session_id()), "job_id"))
-        session_id = F.substring(digest, 1, SESSION_ID_DIGITS)
-        self._register(files.withColumn("session_id", session_id))
-        sessions = (
-            resolve_options(jobs)
-            .withColumns({"session_id": session_id, "created_at": F.current_timestamp()})
-            .join(self.journal().select("session_id").distinct(), "session_id")
-        )
-        self._append_batch("sessions", _conform(sessions, UPLOAD_SESSIONS))
+        files = storage.materialize(files.withColumn("session_id", F.substring(digest, 1, SESSION_ID_DIGITS)))
+        sessions = resolve_options(jobs).join(files.select("job_id", "session_id").distinct(), "job_id")
+        self.open_sessions(sessions.withColumn("created_at", F.current_timestamp()), files)
 
-    def record(self, session_id: str, files: DataFrame) -> DataFrame:
-        """Append the new state of some files as the session's next step, and return it as stored."""
+    def close_session(self, session_id: str) -> None:
+        """Take a session off the list of open ones. Its journal stays for later analysis."""
+        storage.rename(self.spark, self._record_dir(session_id), self._record_dir(session_id, "closed"))
+
+    def close_sessions(self, sessions: DataFrame) -> None:
+        """:meth:`close_session` for each ``session_id``."""
+        for session in storage.materialize(sessions.select("session_id")).toLocalIterator():
+            self.close_session(session.session_id)
+
+    def new_step(self, session_id: str) -> str:
+        """Make the folder of a session's next step. Any Parquet file put there adds to the journal."""
         folder = self._journal_dir(session_id)
         steps = [int(path.rpartition("=")[2]) for path in storage.glob(self.spark, f"{folder}/step=*")]
+        step = f"{folder}/step={max(steps, default=-1) + 1}"
+        storage.touch(self.spark, f"{step}/_begun")
+        return step
+
+    def record(self, session_id: str, files: DataFrame) -> DataFrame:
+        """Append the new state of some files as the session's next step, and return it as stored."""
         entries = _conform(files, _JOURNAL).drop("session_id", "step").fillna({"done": False})
-        stored = storage.save_table(entries, f"{folder}/step={max(steps, default=-1) + 1}")
-        return stored.withColumn("session_id", F.lit(session_id))
+        step = self.new_step(session_id)
+        entries.write.parquet(step, "append")
+        return self.spark.read.schema(entries.schema).parquet(step).withColumn("session_id", F.lit(session_id))
 
-    def close_session(self, session_id: str) -> None:
-        """Take a session off the list of open ones."""
-        self.close_sessions(storage.single_row(self.spark, session_id=session_id))
+    def record_many(self, files: DataFrame, step: int) -> None:
+        """Append entries of many sessions as a ``step`` that is later than all they have."""
+        entries = _conform(files.withColumn("step", F.lit(step)), _JOURNAL).fillna({"done": False})
+        entries.write.parquet(f"{self.path}/journal", "append", ["session_id", "step"])
 
-    def close_sessions(self, sessions: DataFrame) -> None:
-        """Take sessions off the list of open ones. Their journals stay for later analysis."""
-        self._append_batch("closed", sessions.select("session_id"))
+    def open_run(self, session_id: str, started_at: datetime) -> str:
+        """Begin a run, named after its start or a second later if the session just had another."""
+        while storage.exists(self.spark, self.log_dir(run_id := f"{started_at:%Y%m%d_%H%M%S}_{session_id}")):
+            started_at += timedelta(seconds=1)
+        for folder in (self.log_dir(run_id), self.samples_dir(run_id)):
+            storage.touch(self.spark, f"{folder}/_begun")
+        return run_id
 
-    def _register(self, files: DataFrame) -> None:
-        entries = _conform(files.withColumn("step", F.lit(0)), _JOURNAL).fillna({"done": False})
-        entries.write.parquet(f"{self.path}/journal", "append", ["session_id", "step"])
+    def settle_run(self, run_id: str) -> None:
+        """Note that all which a run has done is in its results and in its log."""
+        storage.touch(self.spark, f"{self._run_dir(run_id)}/settled")
+
+    def unsettled_runs(self, session_id: str) -> list[str]:
+        """The runs of a session that are still going, or were killed."""
+        runs = storage.glob(self.spark, f"{self.path}/runs/{session_id}/*")
+        return [run.rpartition("/")[2] for run in runs if not storage.exists(self.spark, f"{run}/settled")]
+
+    def receipts_dir(self, run_id: str) -> str:
+        """Where a run keeps a receipt for every whole file and chunk."""
+        return f"{self._run_dir(run_id)}/receipts"
+
+    def samples_dir(self, run_id: str) -> str:
+        """Where the tasks of a run publish ``schemas.PROGRESS_SAMPLES`` while they send."""
+        return f"{self._run_dir(run_id)}/samples"
+
+    def stop_file(self, run_id: str) -> str:
+        """The file that asks a run to stop, as tasks know it."""
+        return task_path(self.spark, f"{self._run_dir(run_id)}/stop")
+
+    def log_dir(self, run_id: str) -> str:
+        """The audit log of a run, a folder of numbered parts."""
+        return f"{self.logs_dir}/{run_id}{LOG_SUFFIX}"
+
+    def log_lines(self, run_id: str, lines: DataFrame) -> None:
+        """Append sorted lines to a run's log."""
+        lines.select("line_text").write.text(self._next_log_part(run_id))
+
+    def log_line(self, run_id: str, text: str) -> None:
+        """Append one line to a run's log, without a Spark job."""
+        with publish(task_path(self.spark, self._next_log_part(run_id))) as stream:
+            stream.write(f"{text}\n".encode())
+
+    def _next_log_part(self, run_id: str) -> str:
+        parts = storage.glob(self.spark, f"{self.log_dir(run_id)}/[0-9]*")
+        return f"{self.log_dir(run_id)}/{len(parts) + 1:06d}"
+
+    def _run_dir(self, run_id: str) -> str:
+        return f"{self.path}/runs/{run_id.split('_', 2)[2]}/{run_id}"
 
     def _journal_dir(self, session_id: str) -> str:
         return f"{self.path}/journal/session_id={session_id}"
 
-    def _append_batch(self, table: str, rows: DataFrame) -> None:
-        # A folder per write lets several uploads share the state folder at the same time.
-        rows.write.parquet(f"{self.path}/{table}/batch={uuid.uuid4().hex}")
-
-    def _read_batches(self, table: str, schema: str) -> DataFrame:
-        path = f"{self.path}/{table}"
-        return storage.load_table(self.spark, path, f"{schema}, batch string").drop("batch")
+    def _record_dir(self, session_id: str, table: str = "sessions") -> str:
+        return f"{self.path}/{table}/session_id={session_id}"
+
+    def _read_records(self, table: str) -> DataFrame:
+        if not storage.exists(self.spark, f"{self.path}/{table}"):
+            return storage.empty_table(self.spark, UPLOAD_SESSIONS)
+        # Another upload may close its session between the listing and the read.
+        reader = self.spark.read.schema(UPLOAD_SESSIONS).option("ignoreMissingFiles", True)
+        return _conform(reader.parquet(f"{self.path}/{table}"), UPLOAD_SESSIONS)
+
+    def _open_journals(self) -> DataFrame:
+        records = storage.glob(self.spark, f"{self._record_dir('*')}/*.parquet")
+        folders = {self._journal_dir(record.split("/")[-2].partition("=")[2]) for record in records}
+        folders = [folder for folder in folders if storage.exists(self.spark, folder)]
+        if not folders:
+            return storage.empty_table(self.spark, _JOURNAL)
+        return self.spark.read.schema(_JOURNAL).option("basePath", f"{self.path}/journal").parquet(*folders)
 
 
 def _conform(rows: DataFrame, schema: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Division of a run into waves, after each of which its progress is saved."""
+"""Division of a run into waves, each of which completes its uploads and logs its results."""
 
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -12,9 +12,9 @@ from lakehaul.functions.columns import or_zero, sum_if
 from lakehaul.operators.ordering import running_sum, with_running
 from lakehaul.transfer.options import UploadOptions
 
-# A wave keeps every core busy for some minutes, so that saving it costs little in comparison.
-WAVE_FILES_PER_CORE = 20_000
-WAVE_BYTES_PER_CORE = 4 * GIB
+# A wave keeps every connection busy for some minutes, so that closing it costs little in comparison.
+WAVE_FILES_PER_CONNECTION = 20_000
+WAVE_BYTES_PER_CONNECTION = 4 * GIB
 
 
 class Workload(NamedTuple):
@@ -29,7 +29,7 @@ class Workload(NamedTuple):
 
 def workload_columns() -> dict[str, Column]:
     """The aggregates of a transfer plan that make up its :class:`Workload`."""
-    is_sent = F.col("action") != "skip"
+    is_sent = _is_sent()
     return {
         "files": F.count("*"),
         "total_bytes": or_zero(F.sum("size_bytes")),
@@ -44,16 +44,15 @@ def split_into_waves(
 ) -> Iterator[tuple[DataFrame, Workload]]:
     """Cut a materialised plan, in key order, into waves within the file and byte limits."""
     spark = plan.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    wave_files = options.wave_files or cores * WAVE_FILES_PER_CORE
-    wave_bytes = options.wave_bytes or cores * WAVE_BYTES_PER_CORE
+    wave_files = options.wave_files or options.concurrency * WAVE_FILES_PER_CONNECTION
+    wave_bytes = options.wave_bytes or options.concurrency * WAVE_BYTES_PER_CONNECTION
     if workload.files <= wave_files and workload.send_bytes <= wave_bytes:
         yield plan, workload
         return
 
     # A small file weighs as much as its share of the file limit, so one sum enforces both limits.
     least_weight = -(-wave_bytes // wave_files)
-    weight = F.when(F.col("action") != "skip", F.greatest("size_bytes", F.lit(least_weight)))
+    weight = F.when(_is_sent(), F.greatest("size_bytes", F.lit(least_weight)))
     weighed = with_running(plan, [], ["object_key"], wave=running_sum(weight))
     wave = F.floor((F.col("wave") - or_zero(weight)) / (least_weight * wave_files))
     folder = storage.scratch_folder(spark, "waves")
@@ -63,3 +62,7 @@ def split_into_waves(
     totals = [total.alias(name) for name, total in workload_columns().items()]
     for number, *sizes in sorted(waves.groupBy("wave").agg(*totals).collect()):
         yield waves.where(F.col("wave") == number).drop("wave"), Workload(*sizes)
+
+
+def _is_sent() -> Column:
+    return F.col("action").isin("single", "multipart")

@@ -1,6 +1,7 @@
 """An S3 client for tests. It keeps its bucket in a folder, so that all workers share it."""
 
 import hashlib
+import io
 import pickle
 import uuid
 from datetime import datetime, timezone
@@ -51,6 +52,13 @@ class FakeClient:
             return item
         raise ClientError("404")
 
+    def get_object(self, Bucket, Key, Range):
+        first, last = map(int, Range.removeprefix("bytes=").split("-"))
+        return {"Body": io.BytesIO(self.head_object(Bucket, Key)["Body"][first : last + 1])}
+
+    def delete_object(self, Bucket, Key):
+        (self.folder / f"object-{_md5(Key.encode())}").unlink()
+
     def create_multipart_upload(self, Bucket, Key):
         upload_id = uuid.uuid4().hex
         self._save(f"upload-{upload_id}", Key)

@@ -1,7 +1,10 @@
 import json
+import os
+import signal
 
 import pytest
 
+from lakehaul import Run, StateFolder
 from lakehaul.cli import main
 from tests.support import read_tree, write_tree
 
@@ -28,13 +31,13 @@ def test_a_day_at_the_command_line(lakehaul, tmp_path):
     write_tree(bucket / "objects", {"sub": b""})
     assert "--resume" in lakehaul(*upload, "-r", exit_code=1)
     assert read_tree(bucket / "objects") == {"a.pdf": b"abc", "sub": b""}
-    assert "|50.0" in lakehaul("status", state)
+    assert "\t50.0\t" in lakehaul("status", state)
     assert lakehaul("ls", "-b", bucket, "--max", 1).endswith("\t3 B\ta.pdf\n")
     assert lakehaul("logs", state / "logs").startswith("1\t")
     assert json.loads(lakehaul("logs", state / "logs", 1, "-n", 1, "--json"))["failed_files"] == 1
 
     lakehaul("cleanup", f"@{options}", "--all")
-    assert "|50.0" not in lakehaul("status", state)
+    assert "\t50.0\t" not in lakehaul("status", state)
     lakehaul("upload", f"@{options}", tmp_path / "gone", exit_code=1)
 
 
@@ -48,3 +51,38 @@ def test_a_report_is_shown_or_written(spark, lakehaul, awkward_dir, tmp_path):
     assert "largest_key" in lakehaul("report", "dry_run_report", awkward_dir)
     lakehaul("report", "dry_run_report", awkward_dir, "--out", tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out")).count() == 4
+
+
+def test_a_report_keeps_what_it_makes_where_it_is_told(lakehaul, awkward_dir, tmp_path):
+    lakehaul("report", "export_logs_json", awkward_dir, "--keep", tmp_path / "logs", "--out", tmp_path / "out")
+    assert list(tmp_path.glob("logs/*.log"))
+    lakehaul("report", "run_summary", awkward_dir, "--keep", tmp_path / "nothing", exit_code=1)
+
+
+def test_status_prints_every_session(spark, lakehaul, tmp_path):
+    sessions = spark.range(150).selectExpr("string(id) AS session_id", "'k' AS object_key")
+    StateFolder(spark, tmp_path).open_sessions(sessions, sessions.limit(1))
+    assert len(lakehaul("status", tmp_path).splitlines()) == 1 + 150
+
+
+def test_names_that_are_no_text_fail_the_upload_and_the_proof(lakehaul, tmp_path):
+    source = write_tree(tmp_path / "source", {"a.pdf": b"abc", os.fsdecode(b"caf\xe9/b.pdf"): b""})
+    job = (source, "-r", "--include", "*.pdf", "-b", tmp_path / "bucket")
+    assert "not valid UTF-8" in lakehaul("upload", *job, "--state", tmp_path / "state", exit_code=1)
+    assert lakehaul("verify", *job, exit_code=1).endswith("ok\t1\nunreadable\t1\nunreadable\tcaf\\xe9/\n")
+
+
+def test_an_interrupt_stops_the_run_in_good_order_and_finish_ends_it(lakehaul, tmp_path, monkeypatch):
+    source, state, send = write_tree(tmp_path / "source", {"a": b"abc"}), tmp_path / "state", Run._send
+
+    def interrupted(*arguments):
+        signal.raise_signal(signal.SIGINT)
+        return send(*arguments)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Run, "_send", interrupted)
+        said = lakehaul("upload", source, "-b", tmp_path / "bucket", "--state", state, exit_code=1)
+    assert "Cancelled by user" in said and "--resume" in said
+    lakehaul("finish", source, "--state", state)
+    repair = ("repair", source, "-b", tmp_path / "bucket", "--state", state, "--findings", tmp_path / "found")
+    assert lakehaul(*repair) == "Nothing to send.\nfinding\tcount\nok\t1\n"

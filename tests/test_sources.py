@@ -2,8 +2,9 @@ import json
 import os
 
 import pytest
+from pyspark.errors import PythonException
 
-from lakehaul import logs, scan_files, schemas, status, storage
+from lakehaul import logs, scan_files, schemas, status, storage, summarise_logs
 from lakehaul.operators.audit_checks import reconcile_runs
 from lakehaul.plans.catalog import JOBS
 from lakehaul.sources import audit_logs, checkpoints
@@ -55,7 +56,7 @@ def test_files_that_cannot_be_named_or_measured_keep_a_row(spark, tmp_path, monk
 
 @pytest.fixture
 def log_lines(spark):
-    sizes = {"long.log": 3000, "a b+100%.log": 2, "k=v.log": 1, "_at 10:45.log": 1, "../out.log": 1}
+    sizes = {"long.log": 3000, "a b+100%.log": 2, "k=v.log": 1, "_at 10:45.log": 1, ".c.log": 1}
     rows = [
         (name, number, json.dumps({"event": "é" * (number % 9), "size": number}, ensure_ascii=False))
         for name, count in sizes.items()
@@ -72,23 +73,48 @@ def test_logs_keep_their_order_through_many_writers_and_readers(
         monkeypatch.setattr(storage, "mounted_path", lambda spark, path: None)
     folder = str(tmp_path / "log folder é")
     many_tasks = {
-        "spark.sql.files.maxPartitionBytes": 5000,
+        audit_logs.RANGE_BYTES_SETTING: 5000,
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with settings(spark, many_tasks):
         audit_logs.write_logs(log_lines, folder, ["line_no"])
         assert tuples(audit_logs.read_log_lines(spark, folder)) == tuples(log_lines)
-    assert os.path.isfile(f"{folder}/long.log") == is_mounted
+    assert os.path.isfile(f"{folder}/_at 10:45.log") == is_mounted
     assert os.listdir(tmp_path) == ["log folder é"]
 
 
-def test_line_numbers_hold_when_the_cluster_changes_size_between_jobs(spark, log_lines, tmp_path):
-    folder = str(tmp_path / "logs")
-    audit_logs.write_logs(log_lines, folder, ["line_no"])
-    with settings(spark, {"spark.sql.files.openCostInBytes": 1000, "spark.sql.files.minPartitionNum": 7}):
-        lines = audit_logs.read_log_lines(spark, folder)
-        with settings(spark, {"spark.sql.files.minPartitionNum": 3}):
-            assert tuples(lines) == tuples(log_lines)
+@pytest.mark.parametrize("range_bytes", [1, 2, 7, 20_000])
+def test_every_line_is_read_once_wherever_the_ranges_end(spark, tmp_path, range_bytes):
+    lines = ["", "", "é", "abcde", "x" * 2 * range_bytes, "", "last"]
+    files = {"open.log": "\n".join(lines).encode(), "closed.log": "\n".join([*lines, ""]).encode()}
+    with settings(spark, {audit_logs.RANGE_BYTES_SETTING: range_bytes}):
+        read = audit_logs.read_log_lines(spark, write_tree(tmp_path, files))
+    assert tuples(read) == [(name, *line) for name in sorted(files) for line in enumerate(lines, 1)]
+
+
+def test_a_failed_write_leaves_nothing_behind(spark, tmp_path):
+    lines = frame(spark, schemas.AUDIT_LINES, [("a.log", 1, "{}"), ("b/../../out.log", 1, "{}")])
+    with pytest.raises(PythonException, match="plain file name"):
+        audit_logs.write_logs(lines, str(tmp_path / "logs"), ["line_no"])
+    assert os.listdir(tmp_path) == []
+
+
+def test_logs_of_any_name_are_listed_and_read(spark, tmp_path):
+    names = ["log_name=a%2F.log", "a%20[1].log", "_b.log", "12:30.log", ".c.log"]
+    files = dict.fromkeys(names, b'{"event": "a"}\n{"event": "b"}\n') | {"empty.log": b"", "old/x.log": b"{}"}
+    found = summarise_logs(spark, write_tree(tmp_path, files))
+    assert tuples(found, "log_index", "log_name", "size_bytes", "event_count", "last_event") == [
+        (1, names[0], 30, 2, "b"),
+        (2, "empty.log", 0, 0, None),
+        *[(index, name, 30, 2, "b") for index, name in enumerate(names[1:], 3)],
+    ]
+
+
+@pytest.mark.parametrize("fields", [[], ["size"]])
+def test_whether_a_line_is_an_event_does_not_depend_on_the_fields_read(spark, tmp_path, fields):
+    folder = write_tree(tmp_path, {"a.log": b'{"event": "file_done", "size": {"a": 1, "a": 2}}'})
+    events = audit_logs.read_audit_logs(spark, folder, fields)
+    assert tuples(events, "event", *fields) == [("file_done", *[None] * len(fields))]
 
 
 @pytest.fixture
@@ -119,8 +145,8 @@ def test_damaged_logs_become_a_typed_table(spark, damaged_logs, tmp_path):
 
 def test_browsing_a_log_folder(spark, damaged_logs):
     catalog = logs(spark, damaged_logs).select("log_index", "log_name")
-    assert catalog.collect() == [(1, "b_1.log"), (2, "a_2.log")]
-    assert logs(spark, damaged_logs, "1").drop("log_name").collect() == [
+    assert catalog.collect() == [(1, "empty.log"), (2, "b_1.log"), (3, "a_2.log")]
+    assert logs(spark, damaged_logs, "2").drop("log_name").collect() == [
         (1, "SESSION START", "", "op@?", "/a, /b", "? files (?) to ? at ?, concurrency ?, ? MB chunks"),
         (2, "OK", "00:00:05", "k", "", "? in ?s"),
     ]

@@ -40,6 +40,23 @@ def test_chunks_may_come_twice_and_in_any_order(store):
     assert store.list_chunks("k", upload_id) is None
 
 
+def test_ranges_can_be_read_back_and_a_timed_put_leaves_nothing(store):
+    store.put("k", b"0123456789")
+    assert (store.read("k", 0, 1), store.read("k", 7, 3)) == (b"0", b"789")
+    assert store.time_put(100) > 0
+    assert contents(store) == {"k": b"0123456789"}
+
+
+def test_only_s3_limits_the_chunks_and_then_before_any_byte_is_sent(spark, store, tmp_path):
+    body = bytes(range(73)) * 137
+    roots = [write_tree(tmp_path / "source", {"large": body})]
+    result = upload(spark, roots, store, str(tmp_path / "state"), UploadOptions(chunk_bytes=1)).results().first()
+    if isinstance(store, FolderStore):
+        assert len(result.chunks) == 10_001 and contents(store) == {"large": body}
+    else:
+        assert "more than 10000 chunks" in result.error_text and list(store.folder.iterdir()) == []
+
+
 def test_an_upload_is_not_completed_with_a_wrong_receipt_or_after_an_abort(store):
     store.put("k", b"old")
     upload_id = store.begin("k")

@@ -1,14 +1,20 @@
 import json
 import os
+import time
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import replace
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 import lakehaul
-from lakehaul import FolderStore, StateFolder, StoreError, UploadOptions
+from lakehaul import FolderStore, Run, StateFolder, StoreError, UploadOptions
 from lakehaul.operators.audit_checks import reconcile_runs
 from lakehaul.sources.audit_logs import read_audit_logs, read_log_lines
+from lakehaul.streaming.audit import stream_unfinished_files
+from lakehaul.streaming.backfill import backfill
 from lakehaul.transfer.copier import copy_files
 from tests.support import by_key, read_tree, tuples, write_tree
 
@@ -70,6 +76,33 @@ class DeadlyStore(FaultyStore):
             os._exit(1)
 
 
+class HangingStore(FaultyStore):
+    """Holds the listed requests until ``go on`` exists. If ``die`` exists too, it then kills the worker."""
+
+    def admit(self, *request):
+        if request in self.refused:
+            wait_until(Path(self.root).with_name("go on").exists)
+            if Path(self.root).with_name("die").exists():
+                os._exit(1)
+
+
+class SlowStore(FaultyStore):
+    """Takes a while over every request, and notes when each began and ended."""
+
+    def admit(self, *request):
+        began = time.time()
+        time.sleep(0.25)
+        with open(Path(self.root).with_name("requests"), "a") as notes:
+            print(began, time.time(), file=notes)
+
+
+def wait_until(condition):
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.05)
+
+
 class Stopped(Exception):
     pass
 
@@ -97,6 +130,10 @@ class Site:
         staged = (self.folder / "bucket/staging").rglob("*.data")
         return sum(not path.with_suffix(".aborted").exists() for path in staged)
 
+    def logged(self, event):
+        events = read_audit_logs(self.spark, self.state.logs_dir, ["s3_key", "error"])
+        return tuples(events.where(events.event == event), "s3_key", "error")
+
     def verdicts(self):
         logs = reconcile_runs(read_log_lines(self.spark, self.state.logs_dir))
         return [verdict for _, verdict in tuples(logs, "log_name", "verdict")]
@@ -151,7 +188,7 @@ def test_a_dry_run_reports_and_writes_nothing(site):
 def test_a_probed_link_gives_estimates_and_leaves_no_object(spark, site):
     probes = lakehaul.probe_link(spark, site.store())
     assert tuples(probes.groupBy("kind", "succeeded").count()) == [("latency", True, 5), ("put", True, 2)]
-    assert site.open_uploads() == 0 and not (site.folder / "bucket/objects").exists()
+    assert site.open_uploads() == 0 and read_tree(site.folder / "bucket") == {}
     summary = site.upload(dry_run=True, probes=probes).summary.first()
     assert 0 < summary.optimistic_s < summary.conservative_s
     site.upload(probes=probes)
@@ -215,7 +252,7 @@ def test_a_stopped_run_keeps_the_waves_that_it_finished(site):
 def test_writes_that_a_crash_cut_short_do_not_disturb_a_resume(site):
     session_id = site.upload(("chunk", 2)).session_id
     # Made up for the test: what Spark leaves behind when it dies before a commit.
-    unfinished = ["sessions/batch=cut", "closed/batch=cut", f"journal/session_id={session_id}/step=3"]
+    unfinished = ["sessions/session_id=cut", f"journal/session_id={session_id}/step=4"]
     write_tree(site.folder / "state", {f"{folder}/_temporary/0/part": b"torn" for folder in unfinished})
     assert site.upload(resume=True).session_id == session_id
     assert site.stored() == FILES and site.state.sessions().isEmpty()
@@ -228,12 +265,144 @@ def test_a_resume_closes_a_session_that_was_stopped_after_its_last_file(site):
     assert site.state.sessions().isEmpty()
 
 
-def test_a_resume_spares_sessions_of_other_prefixes_and_of_roots_that_are_away(site):
+def test_a_resume_spares_sessions_of_other_prefixes(site):
     waiting = site.upload(("put", "p/empty")).session_id
     assert site.upload(options=replace(OPTIONS, prefix="q"), resume=True).session_id != waiting
-    site.roots = [write_tree(site.folder / "unmounted", {})]
-    assert site.upload(resume=True) is None
     assert tuples(site.state.sessions(), "session_id") == [(waiting,)]
+    read = lakehaul.status(site.spark, site.state.path).inputFiles() + site.state.ledger().inputFiles()
+    assert read and all(f"session_id={waiting}/" in path for path in read)
+
+
+def test_a_resume_with_one_root_away_fails_its_files_and_keeps_their_uploads(site):
+    source, other = site.roots[0], write_tree(site.folder / "other", {"here": b"x"})
+    site.roots = [source, other]
+    site.upload(("put", "p/here"), ("chunk", 6))
+    site.roots = [write_tree(site.folder / "unmounted", {}), other]
+    run = site.upload(resume=True)
+    assert tuples(run.results(), "object_key", "status") == [("p/here", "done"), (LARGE, "failed")]
+    assert (LARGE, "no longer found under the roots") in site.logged("file_error")
+    assert site.state.sessions().count() == site.open_uploads() == 1
+
+    site.roots = [source, other]
+    assert tuples(site.upload(resume=True).results(), "status", "resumed_bytes") == [("done", 40)]
+    assert site.state.sessions().isEmpty()
+
+
+def test_what_cannot_be_read_fails_and_a_folder_is_entered_once_it_can_be(site, monkeypatch):
+    # Made up for the test: a share that refuses to list one folder.
+    listing = lakehaul.sources.tree._children
+
+    def refusing(folder, recursive):
+        if folder.rel_path == "sub":
+            raise PermissionError(13, "Permission denied")
+        return listing(folder, recursive)
+
+    options = replace(OPTIONS, exclude=["sub", "two*"])
+    with monkeypatch.context() as patch:
+        patch.setattr(lakehaul.sources.tree, "_children", refusing)
+        assert site.upload(options=options).totals["failed_files"] == 1
+        assert site.upload(options=options, resume=True).totals["failed_files"] == 1
+    assert site.logged("file_error") == [("p/sub/", "cannot list the folder: Permission denied")] * 2
+    assert tuples(site.upload(options=options, resume=True).results(), "object_key") == [(LARGE,)]
+    assert len(site.stored()) == 4 and site.state.sessions().isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("owner", "step", "call"),
+    [(Run, "_send", 1), (Run, "_record_results", 1), (StateFolder, "log_lines", 2), (StateFolder, "log_line", 2)],
+)
+def test_a_stop_at_any_step_loses_no_event(site, monkeypatch, owner, step, call):
+    original, calls = getattr(owner, step), []
+
+    def stopping(*arguments):
+        calls.append(step)
+        return stop(None) if len(calls) == call else original(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(owner, step, stopping)
+        site.upload()
+    site.upload(resume=True)
+    assert site.stored() == FILES and site.state.sessions().isEmpty()
+    assert site.logged("file_done") == sorted((f"p/{name}", None) for name in FILES)
+    assert site.state.results().count() == len(FILES)
+
+
+def test_a_run_can_be_watched_and_if_killed_keeps_what_its_tasks_reported(spark, site):
+    store, begun = HangingStore(site.folder / "bucket", ("completed", LARGE)), Future()
+    (site.folder / "die").touch()
+    with ThreadPoolExecutor(1) as pool:
+        job = (spark, site.roots, store, site.state.path, OPTIONS)
+        uploading = pool.submit(lakehaul.upload, *job, on_start=begun.set_result)
+        try:
+            run = begun.result(120)
+            wait_until(lambda: site.state.ledger().where("done").count() == 4)
+            watch = lakehaul.watch_run(spark, site.state.path, run.run_id, str(site.folder / "watch"))
+            for follower in watch:
+                follower.catch_up(state_partitions=2)
+        finally:
+            (site.folder / "go on").touch()
+        assert isinstance(uploading.exception(), Py4JJavaError)
+    assert by_key(watch.files.read(), "object_key")[LARGE] == (LARGE, 41, 6, 41, "file_start")
+    assert tuples(watch.speed.read(), "run_id", "sample_count", "total_bytes") == [(run.run_id, 10, 57)]
+    lines = read_log_lines(spark, site.state.logs_dir)
+    assert backfill(lines, stream_unfinished_files, str(site.folder / "hung"), batches=1).read().count() == 5
+
+    # The large file was copied but never recorded, so it alone is sent again.
+    assert site.stored() == FILES
+    assert tuples(site.upload(resume=True).results(), "object_key", "status") == [(LARGE, "done")]
+    assert site.stored() == FILES and len(site.logged("file_done")) == 5
+
+
+def test_a_cancelled_run_finishes_its_request_and_ends_in_good_order(spark, site):
+    class CancelledAtFirstPut(FaultyStore):
+        def admit(self, operation, key):
+            if operation == "put":
+                next(Path(self.root).parent.glob("state/runs/*/*")).joinpath("stop").touch()
+
+    store = CancelledAtFirstPut(site.folder / "bucket")
+    (run,) = lakehaul.upload_until_done(spark, site.roots, store, site.state.path, replace(OPTIONS, concurrency=1))
+    stored = {f"p/{name}" for name in site.stored()}
+    assert run.is_cancelled and len(stored - {LARGE, "p/one chunk"}) == 1
+    assert site.logged("file_done") == sorted((key, None) for key in stored)
+    left = sorted({f"p/{name}" for name in FILES} - stored)
+    assert site.logged("file_error") == [(key, "Cancelled by user") for key in left]
+    assert site.verdicts() == ["consistent"]
+
+    def cancel_from_outside(run):
+        assert lakehaul.cancel(spark, site.state.path, run.session_id) == [run.run_id]
+
+    assert site.upload(resume=True, on_start=cancel_from_outside).totals["failed_files"] == len(left)
+    site.upload(resume=True)
+    assert site.stored() == FILES and site.open_uploads() == 0
+
+
+@pytest.mark.parametrize("tasks", [2, 100])
+def test_the_concurrency_limit_holds_for_all_tasks_together(spark, site, monkeypatch, tasks):
+    monkeypatch.setattr(lakehaul.transfer.copier, "task_count", lambda *work: tasks)
+    write_tree(site.folder / "source", {str(number): b"" for number in range(20)})
+    store, options = SlowStore(site.folder / "bucket"), replace(OPTIONS, concurrency=3)
+    lakehaul.upload(spark, site.roots, store, site.state.path, options)
+    spans = [line.split() for line in (site.folder / "requests").read_text().splitlines()]
+    steps = sorted(step for began, ended in spans for step in [(float(began), 1), (float(ended), -1)])
+    assert max(accumulate(change for _, change in steps)) == 3
+
+
+def test_a_repair_sends_only_what_is_missing_or_differs(spark, site):
+    damage = {".hidden": b"", "sub/deep/large": bytes(range(40)) + b"?", "stray": b"s"}
+    write_tree(site.folder / "bucket/objects/p", {"empty": b"", "one chunk": b"12345678"} | damage)
+    job = (spark, site.roots, site.store(("put", "p/.hidden")), site.state.path)
+    repaired = lakehaul.repair(*job, str(site.folder / "findings"), replace(OPTIONS, skip_existing=True))
+    assert tuples(repaired.findings, "object_key", "finding") == [
+        ("p/.hidden", "size_differs"),
+        ("p/empty", "ok"),
+        ("p/one chunk", "ok"),
+        ("p/stray", "extra"),
+        (LARGE, "content_differs"),
+        ("p/sub/two\nlines 100%", "missing"),
+    ]
+    assert repaired.run.totals["total_files"] == 3
+    assert tuples(repaired.unproven, "object_key", "finding") == [("p/.hidden", "size_differs")]
+    assert site.stored() == FILES | {".hidden": b"", "stray": b"s"}
 
 
 def test_a_file_that_changes_during_the_run_fails_instead_of_arriving_mixed(site):
@@ -299,13 +468,32 @@ def test_a_session_from_a_json_checkpoint_can_be_resumed(spark, site):
     assert lakehaul.adopt_checkpoints(spark, folder, site.state.path, 8).isEmpty()
 
 
-def test_chunks_grow_for_a_file_that_would_have_too_many(spark, site):
-    store = site.store()
-    store.max_chunks = 3
-    run = lakehaul.upload(spark, site.roots, store, site.state.path, OPTIONS)
-    chunks = by_key(run.results(), "object_key")[LARGE].chunks
-    assert [chunk.size_bytes for chunk in chunks] == [14, 14, 13]
-    assert site.stored() == FILES
+def test_many_sessions_are_finished_in_one_job(spark, site):
+    def document(session_id, bucket, prefix, created_at, *keys):
+        files = {key: {"local_path": "/old", "s3_key": key, "size": 1, "upload_id": "lost"} for key in keys}
+        header = {"session_id": session_id, "bucket": str(site.folder / bucket), "prefix": prefix}
+        return json.dumps({**header, "created_at": created_at, "files": files}).encode()
+
+    documents = {
+        "a.json": document("a", "bucket", "p", 1, "p/empty"),
+        "newer a.json": document("a", "bucket", "/p", 2, LARGE),
+        "tied a.json": document("a", "bucket", "p", 2, "p/.hidden"),
+        "b.json": document("b", "bucket", "p", 1, LARGE, "p/EMPTY"),
+        "c.json": document("c", "other", "", 1, "empty"),
+        "d.json": document("d", "other", "", 1),
+    }
+    lakehaul.adopt_checkpoints(spark, write_tree(site.folder / "old", documents), site.state.path, 8)
+    results = lakehaul.resume_sessions(spark, site.roots, FolderStore, site.state.path)
+    assert tuples(results, "session_id", "object_key", "status") == [
+        ("a", LARGE, "done"),
+        ("b", "p/EMPTY", "failed"),
+        ("b", LARGE, "done"),
+        ("c", "empty", "done"),
+    ]
+    assert site.stored() == {"sub/deep/large": FILES["sub/deep/large"]}
+    assert read_tree(site.folder / "other/objects") == {"empty": b""}
+    assert tuples(site.state.ledger(), "session_id", "done") == [("b", False), ("b", True)]
+    assert site.verdicts() == ["consistent"] * 3
 
 
 def test_files_can_be_copied_without_a_session(spark, site):
