@@ -1,61 +1,16 @@
-"""Files that tasks write and read themselves, on any file system that Arrow knows."""
-
-import posixpath
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from urllib.parse import quote
+"""Model shards as uncompressed Arrow files, which tasks can map into memory."""
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import SparkSession
-
-from lakehaul import storage
-
-
-def task_path(spark: SparkSession, path: str) -> str:
-    """Resolve a path as Spark would, into a mounted path or a URI that tasks can open."""
-    return storage.mounted_path(spark, path) or storage.qualified_path(spark, path)
-
-
-@contextmanager
-def publish(path: str) -> Iterator[pa.NativeFile]:
-    """Write a file that gets its name only when it is whole, so that a task can be repeated."""
-    file_system, location = _locate(path)
-    file_system.create_dir(posixpath.dirname(location))
-    draft = f"{location}.{uuid.uuid4().hex}.open"
-    with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
-    file_system.move(draft, location)
 
-
-def open_file(path: str) -> pa.NativeFile:
-    """Open a file for random access: memory-mapped if it is mounted, by range requests if not."""
-    file_system, location = _locate(path)
-    if isinstance(file_system, fs.LocalFileSystem):
-        return pa.memory_map(location)
-    return file_system.open_input_file(location)
+from lakehaul.sources.task_files import open_file, publish
 
 
 def write_table(table: pa.Table, path: str) -> None:
-    """Publish a table as an uncompressed Arrow file."""
+    """Publish a table as a file."""
     with publish(path) as stream, pa.ipc.new_file(stream, table.schema) as writer:
         writer.write_table(table)
 
 
 def map_table(path: str) -> pa.Table:
-    """The table in an Arrow file. If the file is mounted, its columns are not copied but mapped."""
-    return pa.ipc.open_file(open_file(path)).read_all()
-
-
-def files_below(folder: str) -> list[str]:
-    """The paths of all files in or below a folder, hidden ones included."""
-    file_system, location = _locate(folder)
-    entries = file_system.get_file_info(fs.FileSelector(location, recursive=True))
-    return [folder + entry.path.removeprefix(location) for entry in entries if entry.is_file]
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    if path.startswith("/"):
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(quote(path, safe="/:@"))
+    """The table in a file. If the file is mounted, its columns are not copied but mapped."""
+    return pa.ipc.open_file(open_file(path, mapped=True)).read_all()

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from lakehaul import storage
 from lakehaul.defaults import MIB
-from lakehaul.llm.files import files_below, open_file, publish, task_path
 from lakehaul.llm.frames import blocks_of, map_batches, stash
 from lakehaul.llm.warc_records import Gap, Record, digest, format_record, salvage
 from lakehaul.operators.joins import lookup
+from lakehaul.sources.task_files import list_folder, open_file, publish, task_path
 
 RESPONSE, REVISIT, GAP = "response", "revisit", "gap"
 SUFFIXES = (".warc", ".warc.gz")
@@ -195,13 +195,14 @@ def _one_line(value: str) -> str:
 def _list_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for folder in batch["folder"].to_pylist():
-            yield {"path": [path for path in files_below(folder) if path.endswith(SUFFIXES)]}
+            names = [name for name, entry in list_folder(folder, recursive=True).items() if entry.is_file]
+            yield {"path": [f"{folder}/{name}" for name in names if name.endswith(SUFFIXES)]}
 
 
 def _read_files(payloads: bool, max_record_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     rows, size = [], 0
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        with open_file(path) as file:
+        with open_file(path, mapped=True) as file:
             for entry in salvage(file, max_record_bytes):
                 rows.append(_describe(path, entry, payloads))
                 size += 1024 + len(rows[-1].get("payload") or b"")
