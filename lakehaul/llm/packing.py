@@ -29,7 +29,7 @@ END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 STRETCH_BYTES = 4 * MIB
 
-_BLOCK_BYTES = 8 * MIB
+_BLOCK_BYTES = 6 * MIB
 
 
 class Penalties(NamedTuple):
@@ -78,7 +78,9 @@ def pack_documents(
     encode = text_function(
         partial(_encode, tokenizer, end_id, id_type), "struct<ids binary, ends binary>", _BLOCK_BYTES
     )
-    encoded = docs.select(row_key().alias("key"), encode("text").alias("tokens")).dropDuplicates(["key"])
+    # With exactly the stored type, the join shares the shuffle that drops repeated rows.
+    key = row_key().cast(sizes.schema["key"].dataType).alias("key")
+    encoded = docs.select(key, encode("text").alias("tokens")).dropDuplicates(["key"])
     placed = encoded.join(stretches, "key").select("stretch", "end", "key.doc_id", "tokens.*")
     columns = f"""doc_id {docs.schema["doc_id"].dataType.simpleString()}, start bigint, length bigint,
         ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"""
