@@ -36,7 +36,9 @@ def _upload(spark: SparkSession, args: argparse.Namespace) -> int:
     job = (spark, args.roots, store, args.state, _options(args, skip_existing=args.skip_existing))
     with _cancelling_on_signal() as on_start:
         if args.until_done:
-            runs = lakehaul.upload_until_done(*job, resume=args.resume, on_start=on_start, on_run=_print_progress)
+            runs = lakehaul.upload_until_done(
+                *job, resume=args.resume, on_start=on_start, on_run=_print_progress
+            )
             outcome = runs[-1] if runs else None
         else:
             outcome = lakehaul.upload(

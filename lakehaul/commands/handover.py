@@ -102,7 +102,9 @@ def _match_sources(pending: DataFrame, sources: DataFrame) -> DataFrame:
     """Give each ledger row its present source, or an ``error_text``, and say if its upload ``is_stale``."""
     key_start = object_key("key_prefix", F.lit(""))
     rel_path = F.when(F.startswith("object_key", key_start), F.substr("object_key", F.length(key_start) + 1))
-    found = sources.select(F.col("object_key").alias("rel_path"), F.struct(*_SOURCE, "error_text").alias("now"))
+    found = sources.select(
+        F.col("object_key").alias("rel_path"), F.struct(*_SOURCE, "error_text").alias("now")
+    )
     matched = lookup(pending.withColumn("rel_path", rel_path), found, ["rel_path"], "left")
     error = F.when(F.col("now").isNull(), SOURCE_GONE).otherwise(F.col("now.error_text"))
     changed = F.expr("size_bytes <> now.size_bytes OR size_bytes = 0 OR modified_at <> now.modified_at")
@@ -135,7 +137,9 @@ def _failures(claims: DataFrame) -> DataFrame:
 
 def _send(claims: DataFrame, store: Buckets, options: UploadOptions) -> DataFrame:
     """Copy each claimed object once, going on with one of its uploads and aborting the others."""
-    objects = claims.groupBy("target", *_SOURCE).agg(F.expr("min(if(is_stale, NULL, upload_id)) AS upload_id"))
+    objects = claims.groupBy("target", *_SOURCE).agg(
+        F.expr("min(if(is_stale, NULL, upload_id)) AS upload_id")
+    )
     uploads = claims.select("target", "upload_id").where(has_upload())
     unused = uploads.subtract(objects.select(*uploads.columns)).withColumnRenamed("target", "object_key")
     storage.materialize(abort_uploads(unused, store, options.concurrency))

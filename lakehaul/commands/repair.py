@@ -75,42 +75,42 @@ def repair(
     if workload.files == 0:
         return Repair(findings, None, findings.where(IS_UNPROVEN))
     state = StateFolder(spark, state_dir)
-    run = Run(state, store, state.open_session(plan, store.bucket, options.prefix, options.chunk_bytes), options)
+    session_id = state.open_session(plan, store.bucket, options.prefix, options.chunk_bytes)
+    run = Run(state, store, session_id, options)
     run.execute(plan, workload, roots=resolve_roots(roots))
     return Repair(findings, run, _compare(damaged, store, options, "left").where(IS_UNPROVEN))
 
 
 def _compare(files: DataFrame, store: Store, options: UploadOptions, how: str) -> DataFrame:
-    spark = files.sparkSession
-    objects = list_objects(spark, store, options.key_start).selectExpr("object_key", "size_bytes AS stored_bytes")
-    paired = storage.materialize(files.join(objects, "object_key", how))
-
-    # The ranges of one large file are compared by many tasks.
-    ranges = paired.where("error_text IS NULL AND size_bytes = stored_bytes AND size_bytes > 0").selectExpr(
-        "object_key", "local_path", "size_bytes", f"explode(sequence(0, size_bytes - 1, {_COMPARED_BYTES})) AS offset"
-    )
-    tasks = min(spark.sparkContext.defaultParallelism, options.concurrency)
-    compared = call_per_row(
-        ranges.repartition(tasks, "object_key", "offset"),
-        partial(_compare_range, store),
-        "differs boolean",
-        threads=options.concurrency,
-        shared_by=tasks,
-    )
-    doubts = (
-        compared.where("differs IS NOT FALSE").groupBy("object_key").agg(F.min("error_text").alias("read_error"))
-    )
+    objects = list_objects(files.sparkSession, store, options.key_start)
+    sizes = objects.selectExpr("object_key", "size_bytes AS stored_bytes")
+    paired = storage.materialize(files.join(sizes, "object_key", how))
+    same_size = paired.where("error_text IS NULL AND size_bytes = stored_bytes AND size_bytes > 0")
     finding = """CASE
         WHEN local_path IS NULL THEN 'extra'
         WHEN coalesce(error_text, read_error) IS NOT NULL THEN 'unreadable'
         WHEN stored_bytes IS NULL THEN 'missing'
         WHEN stored_bytes <> size_bytes THEN 'size_differs'
-        WHEN in_doubt THEN 'content_differs'
+        WHEN differs THEN 'content_differs'
         ELSE 'ok' END"""
-    judged = paired.join(storage.materialize(doubts.withColumn("in_doubt", F.lit(True))), "object_key", "left")
-    return judged.withColumn("finding", F.expr(finding)).drop("in_doubt")
+    judged = paired.join(_differences(same_size, store, options.concurrency), "object_key", "left")
+    return judged.withColumn("finding", F.expr(finding)).drop("differs")
+
+
+def _differences(files: DataFrame, store: Store, concurrency: int) -> DataFrame:
+    """The keys whose object ``differs`` or gives a ``read_error``. Many tasks share one large file."""
+    offsets = f"explode(sequence(0, size_bytes - 1, {_COMPARED_BYTES})) AS offset"
+    ranges = files.selectExpr("object_key", "local_path", "size_bytes", offsets)
+    tasks = min(files.sparkSession.sparkContext.defaultParallelism, concurrency)
+    shared_out, compare = ranges.repartition(tasks, "object_key", "offset"), partial(_compare_range, store)
+    return storage.materialize(
+        call_per_row(shared_out, compare, "differs boolean", threads=concurrency, shared_by=tasks)
+        .where("differs IS NOT FALSE")
+        .groupBy("object_key")
+        .agg(F.bool_or("differs").alias("differs"), F.min("error_text").alias("read_error"))
+    )
 
 
 def _compare_range(store: Store, object_key: str, local_path: str, size_bytes: int, offset: int) -> dict:
-    length = min(_COMPARED_BYTES, size_bytes - offset)
-    return {"differs": store.read(object_key, offset, length) != read_range(local_path, offset, length, size_bytes)}
+    source = read_range(local_path, offset, min(_COMPARED_BYTES, size_bytes - offset), size_bytes)
+    return {"differs": store.read(object_key, offset, len(source)) != source}

@@ -184,7 +184,8 @@ def _read_numbered(
     def picked(some: DataFrame) -> DataFrame:
         ranges = some.selectExpr("*", f"explode(sequence(0, size_bytes - 1, {range_bytes})) AS start")
         lines = ranges.repartition(tasks, "path", "start").mapInArrow(
-            partial(_read_ranges, range_bytes), "log_name string, part string, start bigint, lines array<binary>"
+            partial(_read_ranges, range_bytes),
+            "log_name string, part string, start bigint, lines array<binary>",
         )
         each_line = lines.selectExpr("log_name", "part", "start", "posexplode(lines) AS (row, line_text)")
         return pick(each_line.withColumn("line_text", F.col("line_text").cast("string")))

@@ -64,21 +64,23 @@ def call_per_row(
     kept = [field for field in rows.schema if field.name not in {*added.names, *consumes}]
     kept_names, added_schema = [field.name for field in kept], to_arrow_schema(added)
 
+    def outcomes_of(part: pa.RecordBatch, pool: ThreadPoolExecutor) -> Iterator[pa.RecordBatch]:
+        calls = [pool.submit(_attempt, request, row) for row in part.select(arguments).to_pylist()]
+        for numbers in _as_finished(calls):
+            outcomes = pa.RecordBatch.from_pylist([calls[n].result() for n in numbers], added_schema)
+            columns = [part[name].take(numbers) for name in kept_names] + outcomes.columns
+            finished = pa.record_batch(columns, names=kept_names + added_schema.names)
+            if report is not None:
+                report(finished)
+            yield finished
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         share = TaskContext.get().partitionId() % shared_by
         pool = ThreadPoolExecutor(len(range(share, threads, shared_by)))
         try:
             for batch in batches:
                 for offset in range(0, batch.num_rows, batch_rows):
-                    part = batch.slice(offset, batch_rows)
-                    calls = [pool.submit(_attempt, request, row) for row in part.select(arguments).to_pylist()]
-                    for numbers in _as_finished(calls):
-                        outcomes = pa.RecordBatch.from_pylist([calls[n].result() for n in numbers], added_schema)
-                        columns = [part[name].take(numbers) for name in kept_names] + outcomes.columns
-                        finished = pa.record_batch(columns, names=kept_names + added_schema.names)
-                        if report is not None:
-                            report(finished)
-                        yield finished
+                    yield from outcomes_of(batch.slice(offset, batch_rows), pool)
         finally:
             pool.shutdown(cancel_futures=True)
 

@@ -108,7 +108,9 @@ class Store(ABC):
         """Raise :class:`StoreError` if a file would need more chunks than the store allows."""
         if self.max_chunks is not None and size_bytes > self.max_chunks * chunk_bytes:
             least = -(-size_bytes // self.max_chunks)
-            raise StoreError(f"{key} needs more than {self.max_chunks} chunks: make them {least} bytes or more")
+            raise StoreError(
+                f"{key} needs more than {self.max_chunks} chunks: make them {least} bytes or more"
+            )
 
     def time_put(self, size_bytes: int) -> float:
         """The seconds that storing so many zero bytes takes. Their object is deleted right after."""

@@ -92,8 +92,8 @@ def stream_speed(
             "run_id", "sample_count", "bytes_delta AS total_bytes", "t_us AS last_t_us", *_FIGURES[1:]
         )
 
-    rows = samples.select(*SAMPLE_COLUMNS)
-    return StreamJob.per_batch(rows if in_order else rows.dropDuplicates(["sample_id"]), folder, advance, read)
+    rows = samples if in_order else samples.dropDuplicates(["sample_id"])
+    return StreamJob.per_batch(rows.select(*SAMPLE_COLUMNS), folder, advance, read)
 
 
 def stream_activity_bursts(
@@ -105,9 +105,8 @@ def stream_activity_bursts(
     rewrites only the bursts within reach of its own samples.
     """
     spark, gap_us, burst_id = samples.sparkSession, frame_micros(gap_seconds), ["run_id", "start_us"]
-    bursts = LiveTable(
-        spark, f"{folder}/bursts", _BURSTS, lambda rows: latest_row(*burst_id)(rows).where("end_us IS NOT NULL")
-    )
+    latest = latest_row(*burst_id)
+    bursts = LiveTable(spark, f"{folder}/bursts", _BURSTS, lambda rows: latest(rows).dropna(subset="end_us"))
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         with _in_main_session(spark, activity_spans(batch, gap_seconds)) as spans:
@@ -121,7 +120,9 @@ def stream_activity_bursts(
             bursts.commit(merged.join(near.select(*burst_id), burst_id, "full"), batch_id)
 
     def read() -> DataFrame:
-        ends = with_running(bursts.read(), ["run_id"], ["start_us"], before=running_max("end_us", include_own=False))
+        ends = with_running(
+            bursts.read(), ["run_id"], ["start_us"], before=running_max("end_us", include_own=False)
+        )
         return ends.withColumn("stall_before_us", F.col("start_us") - F.col("before")).drop("before")
 
     once = samples.select(*SAMPLE_COLUMNS).dropDuplicates(["sample_id"])

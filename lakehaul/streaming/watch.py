@@ -46,7 +46,8 @@ def watch_run(spark: SparkSession, state_dir: str, run_id: str, folder: str) ->
 
 def _stream_files(lines: DataFrame, samples: DataFrame, folder: str) -> StreamJob:
     table = LiveTable(lines.sparkSession, f"{folder}/table", WATCHED_FILES, latest_row("object_key"))
-    events = parse_events(lines, ["s3_key", "size"], _FILE_EVENTS).selectExpr("s3_key AS object_key", "event", "size")
+    parsed = parse_events(lines, ["s3_key", "size"], _FILE_EVENTS)
+    events = parsed.selectExpr("s3_key AS object_key", "event", "size")
     arrivals = samples.dropDuplicates(["sample_id"]).select("object_key", "bytes_delta")
     files = (
         events.unionByName(arrivals, allowMissingColumns=True)

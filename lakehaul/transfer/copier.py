@@ -21,14 +21,14 @@ from lakehaul.defaults import CONCURRENCY
 from lakehaul.functions.chunks import chunk_length
 from lakehaul.functions.columns import or_zero
 from lakehaul.operators.chunks import missing_numbers, route_transfers, with_ranges
-from lakehaul.schemas import CHUNKS, PROGRESS_SAMPLES
+from lakehaul.schemas import CHUNKS
 from lakehaul.sources.mounted import read_range
 from lakehaul.sources.requests import Request, call_per_row, task_count
 from lakehaul.sources.task_files import task_path
-from lakehaul.storage import load_table, save_table
+from lakehaul.storage import save_table
 from lakehaul.stores import Chunk, Store
 from lakehaul.transfer.options import UploadOptions
-from lakehaul.transfer.reporting import FILE_COLUMNS, Reporter
+from lakehaul.transfer.reporting import FILE_COLUMNS, Reporter, read_samples
 
 RECEIPTS = """
     object_key string, upload_id string, chunk_no int, offset_bytes bigint, length_bytes bigint,
@@ -217,7 +217,7 @@ def copy_files(
     return Copied(
         save_table(copier.finish(receipts), f"{out_dir}/results"),
         receipts,
-        load_table(spark, f"{out_dir}/samples", PROGRESS_SAMPLES).dropDuplicates(["sample_id"]),
+        read_samples(spark, f"{out_dir}/samples"),
     )
 
 

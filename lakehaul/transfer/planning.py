@@ -62,7 +62,10 @@ def next_attempt(files: DataFrame, pending: DataFrame) -> DataFrame:
     is_away = F.col("error_text").isNotNull()
     same = "state = 'unchanged' AND size_bytes > 0 AND coalesce(modified_at = recorded.modified_at, true)"
     return matched.select(
-        *[F.when(is_away, F.col("recorded")[name]).otherwise(F.col(name)).alias(name) for name in FILE_COLUMNS],
+        *[
+            F.when(is_away, F.col("recorded")[name]).otherwise(F.col(name)).alias(name)
+            for name in FILE_COLUMNS
+        ],
         "error_text",
         "earlier_upload",
         (is_away | F.expr(same)).alias("is_intact"),

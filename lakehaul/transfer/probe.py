@@ -22,7 +22,8 @@ PROBE_BYTES = (0, 0, 0, 0, 0, 1 * MIB, 4 * MIB)
 _BENCHMARK = """
     region_name string,
     probes array<struct<
-        probe_no int, kind string, size_bytes bigint, elapsed_s double, succeeded boolean, probed_at timestamp>>
+        probe_no int, kind string, size_bytes bigint, elapsed_s double,
+        succeeded boolean, probed_at timestamp>>
 """
 
 
@@ -66,7 +67,9 @@ def _benchmark(open_store: Callable[[str, str], Store], endpoint: str, bucket_na
     for probe_no, size_bytes in enumerate(PROBE_BYTES, start=1):
         probed_us = time.time_ns() // 1000
         seconds, succeeded = _time_put(store, size_bytes) if size_bytes else _time_check(store)
-        probes.append((probe_no, "put" if size_bytes else "latency", size_bytes, seconds, succeeded, probed_us))
+        probes.append(
+            (probe_no, "put" if size_bytes else "latency", size_bytes, seconds, succeeded, probed_us)
+        )
         if size_bytes and not succeeded:
             break
     return {"region_name": store.region, "probes": probes}

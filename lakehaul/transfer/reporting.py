@@ -7,9 +7,12 @@ from dataclasses import dataclass
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from lakehaul.defaults import CANCELLED
+from lakehaul.schemas import PROGRESS_SAMPLES
 from lakehaul.sources.task_files import exists, publish
+from lakehaul.storage import load_table
 
 FILE_COLUMNS = ["object_key", "root_idx", "local_path", "size_bytes", "modified_at"]
 
@@ -66,6 +69,11 @@ class Reporter:
         return int.from_bytes(digest, "little", signed=True)
 
 
+def read_samples(spark: SparkSession, samples_dir: str) -> DataFrame:
+    """The samples that tasks have published so far, each once."""
+    return load_table(spark, samples_dir, PROGRESS_SAMPLES).dropDuplicates(["sample_id"])
+
+
 def _append(rows: pa.Table, folder: str) -> None:
     if len(rows):
         with publish(f"{folder}/{uuid.uuid4().hex}.parquet") as stream:

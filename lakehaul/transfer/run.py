@@ -19,14 +19,13 @@ from lakehaul.operators.audit_events import LOG_SUFFIX
 from lakehaul.operators.estimates import estimate_time
 from lakehaul.operators.runs import error_report, run_summary
 from lakehaul.operators.throughput import peak_speed
-from lakehaul.schemas import PROGRESS_SAMPLES
 from lakehaul.sources.audit_logs import read_audit_logs
 from lakehaul.sources.task_files import exists, task_path, touch
 from lakehaul.stores import Store
 from lakehaul.transfer.copier import RECEIPTS, Copier
 from lakehaul.transfer.options import UploadOptions
 from lakehaul.transfer.probe import Link
-from lakehaul.transfer.reporting import FILE_COLUMNS, Reporter
+from lakehaul.transfer.reporting import FILE_COLUMNS, Reporter, read_samples
 from lakehaul.transfer.state import StateFolder
 from lakehaul.transfer.waves import Workload, split_into_waves
 
@@ -82,8 +81,7 @@ class Run:
 
     def samples(self) -> DataFrame:
         """The progress samples that the run has published so far, ready for ``operators.throughput``."""
-        published = storage.load_table(self.state.spark, self.state.samples_dir(self.run_id), PROGRESS_SAMPLES)
-        return published.dropDuplicates(["sample_id"])
+        return read_samples(self.state.spark, self.state.samples_dir(self.run_id))
 
     def summary(self) -> DataFrame:
         """The closing summary: files by status, bytes, time, and average and peak speed."""
@@ -221,12 +219,17 @@ def settle_stopped_runs(state: StateFolder, session_id: str) -> None:
         entries = state.journal(session_id).where(F.col("run_id") == run_id)
         results = entries.where("status IS NOT NULL")
         reported = entries.join(results, "object_key", "left_anti").dropDuplicates(["object_key"])
-        outcome = {"status": F.lit("done"), "transferred_bytes": F.col("size_bytes"), "resumed_bytes": F.lit(0)}
+        outcome = {
+            "status": F.lit("done"),
+            "transferred_bytes": F.col("size_bytes"),
+            "resumed_bytes": F.lit(0),
+        }
         recovered = state.record(session_id, as_journal_entries(reported.withColumns(outcome)))
 
         events = read_audit_logs(state.spark, state.logs_dir, ["s3_key"], run_id + LOG_SUFFIX)
         logged = events.where("event IN ('file_done', 'file_error')").selectExpr("s3_key AS object_key")
-        unlogged = results.unionByName(recovered, allowMissingColumns=True).join(logged, "object_key", "left_anti")
+        results = results.unionByName(recovered, allowMissingColumns=True)
+        unlogged = results.join(logged, "object_key", "left_anti")
         state.log_lines(run_id, audit_lines.finished_lines(unlogged, in_order=True))
         state.settle_run(run_id)
 

@@ -116,7 +116,8 @@ class StateFolder:
         entries = _conform(files, _JOURNAL).drop("session_id", "step").fillna({"done": False})
         step = self.new_step(session_id)
         entries.write.parquet(step, "append")
-        return self.spark.read.schema(entries.schema).parquet(step).withColumn("session_id", F.lit(session_id))
+        stored = self.spark.read.schema(entries.schema).parquet(step)
+        return stored.withColumn("session_id", F.lit(session_id))
 
     def record_many(self, files: DataFrame, step: int) -> None:
         """Append entries of many sessions as a ``step`` that is later than all they have."""

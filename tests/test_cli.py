@@ -54,7 +54,9 @@ def test_a_report_is_shown_or_written(spark, lakehaul, awkward_dir, tmp_path):
 
 
 def test_a_report_keeps_what_it_makes_where_it_is_told(lakehaul, awkward_dir, tmp_path):
-    lakehaul("report", "export_logs_json", awkward_dir, "--keep", tmp_path / "logs", "--out", tmp_path / "out")
+    lakehaul(
+        "report", "export_logs_json", awkward_dir, "--keep", tmp_path / "logs", "--out", tmp_path / "out"
+    )
     assert list(tmp_path.glob("logs/*.log"))
     lakehaul("report", "run_summary", awkward_dir, "--keep", tmp_path / "nothing", exit_code=1)
 

@@ -48,7 +48,13 @@ def upload(upload_id, key, *numbers, bucket="b"):
 
 def result(result_id, status, start, end, **more):
     times = {"started_at": None if start is None else at(start), "ended_at": at(end)}
-    usual = {"run_id": "r", "session_id": "s", "object_key": "k", "local_path": f"/{result_id}", "size_bytes": 0}
+    usual = {
+        "run_id": "r",
+        "session_id": "s",
+        "object_key": "k",
+        "local_path": f"/{result_id}",
+        "size_bytes": 0,
+    }
     return {"result_id": result_id, "status": status, **times, **usual, **more}
 
 
@@ -101,7 +107,12 @@ EXAMPLES = {
     "uncovered_folders": (
         {
             "upload_jobs": [job(1, "/a", is_recursive=False, exclude_globs=["*"])],
-            "fs_entries": [file("/a/x", 1), file("/a/d/x", 2, 5), file("/a/d/y", None, 6), file("/a-old/x", None)],
+            "fs_entries": [
+                file("/a/x", 1),
+                file("/a/d/x", 2, 5),
+                file("/a/d/y", None, 6),
+                file("/a-old/x", None),
+            ],
         },
         [("/a-old", 1, 0, None), ("/a/d", 2, 2, at(6))],
     ),
@@ -131,8 +142,16 @@ EXAMPLES = {
         {
             "upload_jobs": [job(1, "/a", concurrency=16), job(2, "/none", endpoint="unprobed")],
             "fs_entries": [file("/a/same", 5), file("/a/grown", 3 * GIB)],
-            "bucket_objects": [stored("same", 5)] * 2 + [stored("grown", 1), stored("grown", 3 * GIB, bucket="c")],
-            "link_probes": [put(1, 1, GIB, 1), put(2, 1, 3 * GIB, 1), put(3, 1, 9, 0), put(4, 1, 9, 1, 0, False)],
+            "bucket_objects": [stored("same", 5)] * 2 + [
+                stored("grown", 1),
+                stored("grown", 3 * GIB, bucket="c"),
+            ],
+            "link_probes": [
+                put(1, 1, GIB, 1),
+                put(2, 1, 3 * GIB, 1),
+                put(3, 1, 9, 0),
+                put(4, 1, 9, 1, 0, False),
+            ],
         },
         [(1, 1, 5, 1, 3 * GIB, 0.5, 0.000005, 0.069), (2, 0, 0, 0, 0, None, 0.0, 0.0)],
     ),
@@ -173,7 +192,9 @@ EXAMPLES = {
                 *[file("/old/changed", 1), file("/a/changed", 2, 9), file("/a/new", 1)],
                 *[file("/a/same", 1, 5), file("/a/stale", 1, 5.000001), file("/a/undated", 1)],
             ],
-            "bucket_objects": [stored(key, 1, 5) for key in ("changed", "same", "same", "stale", "undated", "z")],
+            "bucket_objects": [
+                stored(key, 1, 5) for key in ("changed", "same", "same", "stale", "undated", "z")
+            ],
         },
         [
             ("b", "changed", "changed", 2, 2, 1),
@@ -219,14 +240,24 @@ EXAMPLES = {
     "resume_plan": (
         {
             "upload_jobs": [job(1, "/z", "/a")],
-            "fs_entries": [file("/z/k", 1), file("/a/k", 2), file("/a/same", 1), file("/a/done", 9), file("/a/G", 1)],
+            "fs_entries": [
+                file("/z/k", 1),
+                file("/a/k", 2),
+                file("/a/same", 1),
+                file("/a/done", 9),
+                file("/a/G", 1),
+            ],
             "upload_sessions": [session("s"), session("jobless", job_id=None)],
             "session_files": [
                 *[owed("k", 1), owed("same", 1), owed("g", 1)],
                 *[owed("done", 1, True), owed("k", 1, session_id="jobless")],
             ],
         },
-        [("s", "g", "gone", 1, None, None), ("s", "k", "changed", 1, "/a/k", 2), ("s", "same", "unchanged", 1, "/a/same", 1)],
+        [
+            ("s", "g", "gone", 1, None, None),
+            ("s", "k", "changed", 1, "/a/k", 2),
+            ("s", "same", "unchanged", 1, "/a/same", 1),
+        ],
     ),
     "missing_chunks": (
         {
@@ -237,7 +268,11 @@ EXAMPLES = {
                 owed("whole", 20, upload_id="w"),
                 owed("not begun", 20, upload_id=""),
             ],
-            "open_uploads": [upload("u", "gaps", 2), upload("v", "lost", 1, bucket="c"), upload("w", "whole", 1, 2)],
+            "open_uploads": [
+                upload("u", "gaps", 2),
+                upload("v", "lost", 1, bucket="c"),
+                upload("w", "whole", 1, 2),
+            ],
         },
         [("s", "gaps", 1, 0, 10, True), ("s", "gaps", 3, 20, 1, False), ("s", "lost", 1, 0, 10, False)],
     ),
@@ -260,9 +295,18 @@ EXAMPLES = {
     "orphan_uploads": (
         {
             "upload_sessions": [session("s")],
-            "session_files": [owed("a", 1, upload_id="a"), owed("b", 1, True, "b"), owed("c", 1, upload_id="c")],
+            "session_files": [
+                owed("a", 1, upload_id="a"),
+                owed("b", 1, True, "b"),
+                owed("c", 1, upload_id="c"),
+            ],
             "checkpoint_files": [checkpoint("s.json", d={"upload_id": "d"})],
-            "open_uploads": [upload("a", "a"), upload("b", "b", 1, 5), upload("c", "c", bucket="x"), upload("d", "d")],
+            "open_uploads": [
+                upload("a", "a"),
+                upload("b", "b", 1, 5),
+                upload("c", "c", bucket="x"),
+                upload("d", "d"),
+            ],
         },
         [("b", "b", "b", at(0), 2, 20, 20 / GIB * 0.023), ("c", "x", "c", at(0), 0, 0, 0.0)],
     ),
@@ -298,17 +342,34 @@ EXAMPLES = {
     "peak_concurrency": (
         {
             "transfer_results": [
-                *[result(1, "done", 0, 2), result(2, "failed", 2, 4), result(3, "done", 3, 4), result(3, "done", 3, 4)],
-                *[result(4, "done", 6, 7), result(5, "done", 6, 7), result(6, "done", 3, 3), result(7, "skipped", None, 3)],
+                *[
+                    result(1, "done", 0, 2),
+                    result(2, "failed", 2, 4),
+                    result(3, "done", 3, 4),
+                    result(3, "done", 3, 4),
+                ],
+                *[
+                    result(4, "done", 6, 7),
+                    result(5, "done", 6, 7),
+                    result(6, "done", 3, 3),
+                    result(7, "skipped", None, 3),
+                ],
             ]
         },
         [("r", 5, 2, at(3), 5.0, 1.4)],
     ),
     "run_progress": (
         {
-            "progress_samples": [(2, "r", "k", 0, 10), (1, "r", "k", 2_000_000, 30), (3, "r", "k", 2_000_000, 60)]
+            "progress_samples": [
+                (2, "r", "k", 0, 10),
+                (1, "r", "k", 2_000_000, 30),
+                (3, "r", "k", 2_000_000, 60),
+            ]
             + [(4, "alone", None, 500_000, 5)] * 2,
-            "transfer_results": [result(1, "done", 0, 1, size_bytes=80), result(2, "skipped", None, 1, size_bytes=20)],
+            "transfer_results": [
+                result(1, "done", 0, 1, size_bytes=80),
+                result(2, "skipped", None, 1, size_bytes=20),
+            ],
         },
         [
             (1, "r", 40, 60, 100, 60.0, 20.0, 2.0),
@@ -338,7 +399,9 @@ EXAMPLES = {
     ),
     "log_catalog": (
         {
-            "audit_lines": log("B.log", '{"timestamp":"2025-03-01T10:59:59Z"}', '{"timestamp":"2025-03-32T00:00:00Z"}')
+            "audit_lines": log(
+                "B.log", '{"timestamp":"2025-03-01T10:59:59Z"}', '{"timestamp":"2025-03-32T00:00:00Z"}'
+            )
             + log("a.log", "é", "") * 2
             + log("c.LOG", "{}")
         },
@@ -354,15 +417,22 @@ EXAMPLES = {
     ),
     "file_attempt_history": (
         {
-            "audit_lines": log("B.log", event("start", "k"), event("error", "k", error="old"), event("error", "k"))
+            "audit_lines": log(
+                "B.log", event("start", "k"), event("error", "k", error="old"), event("error", "k")
+            )
             + log("a.log", event("done", "k"), event("done", "l"), event("error", "l", error="why"))
             + log("b.log", event("skipped", "l"), event("done", 7))
         },
-        [("s", "k", 3, 2, 2, "file_done", "a.log", None, True), ("s", "l", 3, 1, 2, "file_skipped", "b.log", "why", False)],
+        [
+            ("s", "k", 3, 2, 2, "file_done", "a.log", None, True),
+            ("s", "l", 3, 1, 2, "file_skipped", "b.log", "why", False),
+        ],
     ),
     "user_activity": (
         {
-            "audit_lines": log("1.log", event("done", "k", size=5), start(user="u", resume=True), start(user="v"))
+            "audit_lines": log(
+                "1.log", event("done", "k", size=5), start(user="u", resume=True), start(user="v")
+            )
             + log("2.log", start(user="u", resume="true"), event("done", "k", size="5"), event("error", "k"))
             + log("3.log", start(user="U", timestamp="2025-03-01T23:59:59Z"), event("skipped", "k"))
             + log("4.log", event("done", "k", size=5))
@@ -371,10 +441,24 @@ EXAMPLES = {
     ),
     "verify_logged_uploads": (
         {
-            "audit_lines": log("1.log", start(bucket="b", user="u"), "", event("done", "k", size=9), event("done", "m"))
-            + log("2.log", start(bucket="b"), event("done", "k", size=1), event("done", "d", size=2), event("done", "u"))
+            "audit_lines": log(
+                "1.log", start(bucket="b", user="u"), "", event("done", "k", size=9), event("done", "m")
+            )
+            + log(
+                "2.log",
+                start(bucket="b"),
+                event("done", "k", size=1),
+                event("done", "d", size=2),
+                event("done", "u"),
+            )
             + log("3.log", start(), start(bucket="b"), event("done", "k", size=3)),
-            "bucket_objects": [stored("k", 1), stored("k", 1), stored("d", 1), stored("u", 1), stored("m", 1, 0, "c")],
+            "bucket_objects": [
+                stored("k", 1),
+                stored("k", 1),
+                stored("d", 1),
+                stored("u", 1),
+                stored("m", 1, 0, "c"),
+            ],
         },
         [
             ("b", "d", "2.log", None, 2, 1, "size_differs"),
@@ -394,10 +478,16 @@ EXAMPLES = {
     "checkpoint_drift": (
         {
             "checkpoint_files": [checkpoint("s.json", a={}, b={}, c={"done": True}, d={"done": True}, e={})],
-            "audit_lines": log("1.log", *[event("skipped", key) for key in "abc"], event("done", "a"), event("done", "d"))
+            "audit_lines": log(
+                "1.log", *[event("skipped", key) for key in "abc"], event("done", "a"), event("done", "d")
+            )
             + log("2.log", event("done", "e", session_id="another")),
         },
-        [("s.json", "s", "a", 1, "unrecorded"), ("s.json", "s", "b", 1, "skipped"), ("s.json", "s", "c", 1, "unlogged")],
+        [
+            ("s.json", "s", "a", 1, "unrecorded"),
+            ("s.json", "s", "b", 1, "skipped"),
+            ("s.json", "s", "c", 1, "unlogged"),
+        ],
     ),
 }
 

@@ -91,7 +91,9 @@ def test_job_matches_its_sql_on_awkward_rows_in_any_time_zone(on_awkward_rows, a
 @pytest.mark.parametrize("name", JOBS)
 def test_job_copes_with_empty_tables_and_stays_in_the_jvm(on_empty_tables, executed_plans, name):
     rows = on_empty_tables[name].result()
-    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", executed_plans[name] + executed_plans["batches"])
+    assert not re.search(
+        "Cartesian|NestedLoop|EvalPython|InPandas", executed_plans[name] + executed_plans["batches"]
+    )
     assert ("InArrow" in executed_plans[name]) == (name in TOUCHING_FILES)
     unresolved_selectors = 6 if name == "select_log" else 0
     assert rows.num_rows == unresolved_selectors

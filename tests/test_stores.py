@@ -50,7 +50,9 @@ def test_ranges_can_be_read_back_and_a_timed_put_leaves_nothing(store):
 def test_only_s3_limits_the_chunks_and_then_before_any_byte_is_sent(spark, store, tmp_path):
     body = bytes(range(73)) * 137
     roots = [write_tree(tmp_path / "source", {"large": body})]
-    result = upload(spark, roots, store, str(tmp_path / "state"), UploadOptions(chunk_bytes=1)).results().first()
+    result = upload(
+        spark, roots, store, str(tmp_path / "state"), UploadOptions(chunk_bytes=1)
+    ).results().first()
     if isinstance(store, FolderStore):
         assert len(result.chunks) == 10_001 and contents(store) == {"large": body}
     else:

@@ -309,7 +309,12 @@ def test_what_cannot_be_read_fails_and_a_folder_is_entered_once_it_can_be(site,
 
 @pytest.mark.parametrize(
     ("owner", "step", "call"),
-    [(Run, "_send", 1), (Run, "_record_results", 1), (StateFolder, "log_lines", 2), (StateFolder, "log_line", 2)],
+    [
+        (Run, "_send", 1),
+        (Run, "_record_results", 1),
+        (StateFolder, "log_lines", 2),
+        (StateFolder, "log_line", 2),
+    ],
 )
 def test_a_stop_at_any_step_loses_no_event(site, monkeypatch, owner, step, call):
     original, calls = getattr(owner, step), []
@@ -360,7 +365,9 @@ def test_a_cancelled_run_finishes_its_request_and_ends_in_good_order(spark, site
                 next(Path(self.root).parent.glob("state/runs/*/*")).joinpath("stop").touch()
 
     store = CancelledAtFirstPut(site.folder / "bucket")
-    (run,) = lakehaul.upload_until_done(spark, site.roots, store, site.state.path, replace(OPTIONS, concurrency=1))
+    (run,) = lakehaul.upload_until_done(
+        spark, site.roots, store, site.state.path, replace(OPTIONS, concurrency=1)
+    )
     stored = {f"p/{name}" for name in site.stored()}
     assert run.is_cancelled and len(stored - {LARGE, "p/one chunk"}) == 1
     assert site.logged("file_done") == sorted((key, None) for key in stored)
