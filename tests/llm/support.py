@@ -11,7 +11,19 @@ DOCS = "doc_id bigint, text string"
 
 SYLLABLES = "ka lo mi ne ru sa ti vo be du".split()
 # Names that the operators give to their results and working columns.
-CLASHING = ["score", "KEPT", "key", "spans", "hits", "fingerprint", "label", "block", "size", "end", "_work0_"]
+CLASHING = [
+    "score",
+    "KEPT",
+    "key",
+    "spans",
+    "hits",
+    "fingerprint",
+    "label",
+    "block",
+    "size",
+    "end",
+    "_work0_",
+]
 
 
 def prose(seed: object, words: int, syllables: list[str] = SYLLABLES) -> str:

@@ -43,7 +43,15 @@ def brute_force(rows, items, window=13):
 
 def test_findings_match_brute_force(spark):
     question = prose("question", 30)
-    items = [(10, question), (9, question), (9, question), (2, "École ß"), (3, None), (4, " ?! "), (None, "x")]
+    items = [
+        (10, question),
+        (9, question),
+        (9, question),
+        (2, "École ß"),
+        (3, None),
+        (4, " ?! "),
+        (None, "x"),
+    ]
     items.append((5, " ".join(prose("long", 30_000).split()[-13:])))
     thirteen, twelve = (" - ".join(question.upper().split()[3:stop]) for stop in (16, 15))
     rows = [(1, f"{thirteen} {'zz ' * 247}"), (2, f"{thirteen} {'zz ' * 248}"), (3, twelve), (4, "École, ß!")]
@@ -62,7 +70,9 @@ def test_findings_match_brute_force(spark):
 
 
 @pytest.mark.parametrize(("index_bytes", "hashes"), [(100, RangeHashes), (10_000, CollidingHashes)])
-def test_neither_several_passes_nor_colliding_hashes_change_the_findings(spark, monkeypatch, index_bytes, hashes):
+def test_neither_several_passes_nor_colliding_hashes_change_the_findings(
+    spark, monkeypatch, index_bytes, hashes
+):
     monkeypatch.setattr(decontamination, "RangeHashes", hashes)
     chance = random.Random(8)
     items = [(number, " ".join(chance.choices("abcd", k=chance.randint(3, 9)))) for number in range(20)]
@@ -75,10 +85,16 @@ def test_neither_several_passes_nor_colliding_hashes_change_the_findings(spark,
 def test_passages_can_be_cut_out_instead(spark):
     rows = [(1, "Né: ONE, two... three! End one two"), (2, None), (3, "one two three")]
     cleaned = remove_benchmark_passages(docs_of(spark, rows), frame(spark, BENCHMARK, [(1, "one two three")]))
-    assert in_order(cleaned.select("doc_id", "text").collect()) == [(1, "Né: ! End one two"), (2, None), (3, "")]
+    assert in_order(cleaned.select("doc_id", "text").collect()) == [
+        (1, "Né: ! End one two"),
+        (2, None),
+        (3, ""),
+    ]
     assert_extras_intact(cleaned)
 
 
 def test_empty_tables(spark):
-    assert drop_contaminated(docs_of(spark, odd_rows(10)), frame(spark, BENCHMARK, [])).count() == len(odd_rows(10))
+    assert drop_contaminated(
+        docs_of(spark, odd_rows(10)), frame(spark, BENCHMARK, [])
+    ).count() == len(odd_rows(10))
     assert find_contamination(docs_of(spark, []), frame(spark, BENCHMARK, [(1, "a")])).collect() == []

@@ -46,7 +46,9 @@ def test_toxicity_of_held_out_documents(spark, large_data_dir):
     labels = column_of(large_data_dir, "labels", "doc_id", "toxic")
     rows = by_key(queries.toxicity_scores(spark, large_data_dir), "doc_id")
     assert all(row.held_out == (fold(doc_id, 5) == 0) for doc_id, row in rows.items())
-    outcomes = Counter((toxic, rows[doc_id].predicted) for doc_id, toxic in labels.items() if fold(doc_id, 5) == 0)
+    outcomes = Counter(
+        (toxic, rows[doc_id].predicted) for doc_id, toxic in labels.items() if fold(doc_id, 5) == 0
+    )
     assert outcomes[1, 1] > 8 * outcomes[1, 0] and outcomes[0, 0] > 200 * outcomes[0, 1]
 
 
@@ -65,15 +67,25 @@ def test_the_language_model_beats_unigrams_on_held_out_documents(spark, data_dir
     for doc_id, own in tokens.items():
         seen = np.array([counts[token] for token in own])
         base = np.log10((seen + 1) / (total + len(counts) + 1)).sum()
-        assert rows[doc_id][1:6] == (fold(doc_id, 7) == 2, len(own), (seen > 0).sum(), total, pytest.approx(base))
+        assert rows[doc_id][1:6] == (
+            fold(doc_id, 7) == 2,
+            len(own),
+            (seen > 0).sum(),
+            total,
+            pytest.approx(base),
+        )
     assert sum(row.score - row.base_score for row in rows.values() if row.held_out) > 0
 
 
 def test_languages_of_held_out_documents(spark, data_dir):
     languages = column_of(data_dir, "documents", "doc_id", "lang")
     rows = by_key(queries.language_predictions(spark, data_dir), "doc_id")
-    assert {doc_id: row.held_out for doc_id, row in rows.items()} == {key: fold(key, 4) == 2 for key in languages}
-    assert np.mean([row.lang_pred == languages[doc_id] for doc_id, row in rows.items() if row.held_out]) > 0.98
+    assert {
+        doc_id: row.held_out for doc_id, row in rows.items()
+    } == {key: fold(key, 4) == 2 for key in languages}
+    assert np.mean(
+        [row.lang_pred == languages[doc_id] for doc_id, row in rows.items() if row.held_out]
+    ) > 0.98
 
 
 def test_packed_pieces(spark, data_dir, texts):

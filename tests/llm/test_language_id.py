@@ -20,7 +20,9 @@ TRIE, WEIGHTS = PieceTrie.of(PIECES), np.log(np.random.default_rng(3).random(len
 
 def sum_over_segmentations(word):
     fitting = [(piece, weight) for piece, weight in zip(PIECES, WEIGHTS) if word.startswith(piece)]
-    return sum(math.exp(weight) * sum_over_segmentations(word[len(piece) :]) for piece, weight in fitting) or 1
+    return sum(
+        math.exp(weight) * sum_over_segmentations(word[len(piece) :]) for piece, weight in fitting
+    ) or 1
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +63,11 @@ def test_odd_rows(spark, models):
     rows = [row for row in odd_rows() if row[0] not in (9004, 9005)] + [(1, "жоны" * 5_000)]
     result = identify_languages(docs_of(spark, rows), models)
     expected = [
-        (doc_id, "cc" if doc_id == 1 else "aa", 1.0) if any(map(str.isalpha, text or "")) else (doc_id, "und", 0.0)
+        (
+            doc_id,
+            "cc" if doc_id == 1 else "aa",
+            1.0,
+        ) if any(map(str.isalpha, text or "")) else (doc_id, "und", 0.0)
         for doc_id, text in rows
     ]
     assert in_order(result.select("doc_id", "lang_pred", "score").collect()) == in_order(expected)

@@ -60,7 +60,9 @@ def test_cuts_cost_as_little_as_by_trying_every_transition(steps):
 
 
 def test_every_id_lies_in_exactly_one_piece_in_order(spark):
-    rows = [(number, prose(number, 5 * number)) for number in range(40)] + [(50, "ka " * 500), *odd_rows(5_000)]
+    rows = [
+        (number, prose(number, 5 * number)) for number in range(40)
+    ] + [(50, "ka " * 500), *odd_rows(5_000)]
     docs = docs_of(spark, rows)
     packed = pack_documents(docs, sequence_tokens=128, stretch_bytes=8_000)
     pieces = packed.orderBy("sequence_id", "offset").collect()
@@ -72,7 +74,9 @@ def test_every_id_lies_in_exactly_one_piece_in_order(spark):
         assert (piece.doc_id, piece.start) == (documents[-1][0], len(documents[-1][1]))
         documents[-1][1].extend(ids_of(piece.ids))
     plain = Tokenizer.from_file(tokenizer_file(TOKENIZER_FILE))
-    encoded = [(doc_id, plain.encode(text or "", add_special_tokens=False).ids + [1]) for doc_id, text in set(rows)]
+    encoded = [
+        (doc_id, plain.encode(text or "", add_special_tokens=False).ids + [1]) for doc_id, text in set(rows)
+    ]
     assert in_order(documents) == in_order((doc_id, ids, len(ids)) for doc_id, ids in encoded)
     order = [doc_id for doc_id, _, _ in documents]
     assert order == [None, None, *sorted(order[2:])]

@@ -49,13 +49,19 @@ def test_accuracies_are_learned_without_labels_and_beat_all_must_pass(spark):
     assert model.accuracies() == pytest.approx(accuracies, abs=0.03)
     assert model.good_share == pytest.approx(0.7, abs=0.03)
     all_must_pass = sum(truth == (False not in votes) for truth, *votes in rows)
-    assert judge_quality(signals, model).where("kept = truth").count() > 0.92 * len(rows) > 1.3 * all_must_pass
+    right = judge_quality(signals, model).where("kept = truth").count()
+    assert right > 0.92 * len(rows) > 1.3 * all_must_pass
 
 
 def test_junk_goes_and_a_single_weak_objection_is_overruled(spark):
     def junk(number):
         words = prose(number, 100).split()
-        return [" | ".join(words), "!! ".join(words).upper(), "$$$ ".join(words), "ka ka lo\n" * 40][number % 4]
+        return [
+            " | ".join(words),
+            "!! ".join(words).upper(),
+            "$$$ ".join(words),
+            "ka ka lo\n" * 40,
+        ][number % 4]
 
     rows = [(number, prose(number, 10 + number)) for number in range(200)]
     rows += [(number, junk(number)) for number in range(200, 240)] + [(240, None), (241, "")]

@@ -49,7 +49,21 @@ def test_lengths_positions_and_ties(spark, model):
 
 def test_patterns_agree_with_plain_regular_expressions(spark, model):
     chance = random.Random(2)
-    fragments = ["token", "SeCrEt", "apikey", "=", ":", " ", "'", "é", "AKIA", "Q7Q7Q7Q7", "0f3a0f3a0f3a", "ab", "\n"]
+    fragments = [
+        "token",
+        "SeCrEt",
+        "apikey",
+        "=",
+        ":",
+        " ",
+        "'",
+        "é",
+        "AKIA",
+        "Q7Q7Q7Q7",
+        "0f3a0f3a0f3a",
+        "ab",
+        "\n",
+    ]
     rows = [(number, "".join(chance.choices(fragments, k=80))) for number in range(400)]
     _, found = findings(spark, model, rows)
     patterned = [(doc_id, [span for span in spans if span[0] != "random"]) for doc_id, spans in found]

@@ -31,7 +31,9 @@ def groups_of(nodes, edges):
 
 
 def all_links(fingerprints, distance):
-    return [(a, b) for a, b in combinations(set(fingerprints), 2) if ((a ^ b) % 2**64).bit_count() <= distance]
+    return [
+        (a, b) for a, b in combinations(set(fingerprints), 2) if ((a ^ b) % 2**64).bit_count() <= distance
+    ]
 
 
 def brute_force(rows):

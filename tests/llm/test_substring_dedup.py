@@ -28,7 +28,9 @@ def brute_force(rows, window):
 
 def outcome(result):
     rows = result.select("doc_id", "removed", "kept").collect()
-    return in_order((doc_id, [tuple(span) for span in removed], bytes(kept)) for doc_id, removed, kept in rows)
+    return in_order(
+        (doc_id, [tuple(span) for span in removed], bytes(kept)) for doc_id, removed, kept in rows
+    )
 
 
 @settings(deadline=None, max_examples=200)
@@ -46,7 +48,9 @@ def test_suffix_arrays_equal_sorted_suffixes(values):
 def test_copies_passages_and_odd_rows_match_brute_force(spark):
     passage, original = prose("passage", 60), prose("original", 400)
     rows = [(number, f"{prose(number, 40)} {passage} {prose(-number, 40)}") for number in range(30)]
-    rows += [(100 + number, original[:cut] + "é" + original[cut:]) for number, cut in enumerate(range(0, 2000, 97))]
+    rows += [
+        (100 + number, original[:cut] + "é" + original[cut:]) for number, cut in enumerate(range(0, 2000, 97))
+    ]
     rows += [(200, "a" * 201), (201, "b" * 200), (202, "cd" * 500), (203, prose("self", 50) * 2), *odd_rows()]
     result = remove_repeats(docs_of(spark, rows))
     assert outcome(result) == in_order(brute_force(rows, 200))

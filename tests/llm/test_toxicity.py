@@ -25,7 +25,9 @@ def model(spark):
 
 
 def test_held_out_texts_are_told_apart_even_with_unseen_endings(model):
-    texts = [rude(seed, "ish").upper() for seed in range(500, 550)] + [prose(seed, 30) for seed in range(550, 650)]
+    texts = [
+        rude(seed, "ish").upper() for seed in range(500, 550)
+    ] + [prose(seed, 30) for seed in range(550, 650)]
     assert (model.probabilities(pa.array(texts)).to_numpy() >= 0.5).tolist() == [True] * 50 + [False] * 100
 
 

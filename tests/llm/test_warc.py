@@ -63,7 +63,9 @@ def test_every_record_that_damage_does_not_touch_is_recovered(level, start, lost
     damaged = data[:start] + noise + data[start + lost :]
     entries = entries_of(damaged)
 
-    untouched = [b for b, first, end in zip(blocks, borders, borders[1:]) if end <= start or first >= start + lost]
+    untouched = [
+        b for b, first, end in zip(blocks, borders, borders[1:]) if end <= start or first >= start + lost
+    ]
     recovered = [entry.block for entry in entries if isinstance(entry, Record)]
     assert set(untouched) <= set(recovered) <= set(blocks)
     assert [0] + [entry.end for entry in entries] == [entry.start for entry in entries] + [len(damaged)]
