@@ -25,7 +25,7 @@ from lakehaul.stores.buckets import Buckets
 from lakehaul.transfer.copier import abort_uploads, copy_files
 from lakehaul.transfer.options import UploadOptions
 from lakehaul.transfer.planning import owed_files, scan_candidates
-from lakehaul.transfer.run import as_journal_entries, describe_sender
+from lakehaul.transfer.run import as_journal_entries, describe_sender, settle_sessions
 from lakehaul.transfer.state import StateFolder
 
 _SOURCE = ["root_idx", "local_path", "size_bytes", "modified_at"]
@@ -72,6 +72,7 @@ def resume_sessions(
     """
     state, roots = StateFolder(spark, state_dir), resolve_roots(roots)
     sessions = storage.materialize(state.sessions())
+    settle_sessions(state, sessions)
     ledger, seen = storage.observe(state.ledger(), last_step=F.max("step"))
     pending = with_session(incomplete_files(storage.materialize(ledger)), sessions, *sessions.columns[1:])
     sources = owed_files(scan_candidates(spark, roots, UploadOptions()))

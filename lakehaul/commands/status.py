@@ -15,6 +15,7 @@ from lakehaul.sources.checkpoints import read_checkpoints
 from lakehaul.storage import materialize, save_table
 from lakehaul.stores import Store
 from lakehaul.transfer.copier import abort_uploads
+from lakehaul.transfer.run import settle_sessions
 from lakehaul.transfer.state import StateFolder
 
 
@@ -53,6 +54,7 @@ def cleanup_sessions(
     sessions = state.sessions().where(F.col("bucket_name") == store.bucket).select("session_id")
     if session_ids is not None:
         sessions = sessions.where(F.col("session_id").isin(*session_ids))
+    settle_sessions(state, sessions)
     open_files = lookup(incomplete_files(state.ledger(), open_only=True), sessions, ["session_id"])
     aborts = (
         abort_uploads(open_files.select("session_id", "object_key", "upload_id"), store)

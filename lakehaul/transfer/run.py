@@ -234,6 +234,13 @@ def settle_stopped_runs(state: StateFolder, session_id: str) -> None:
         state.settle_run(run_id)
 
 
+def settle_sessions(state: StateFolder, sessions: DataFrame) -> None:
+    """:func:`settle_stopped_runs` for those of some open sessions in which a run has finished a file."""
+    begun = state.ledger().where("run_id IS NOT NULL").select("session_id").distinct()
+    for session in storage.materialize(begun.join(sessions, "session_id", "left_semi")).toLocalIterator():
+        settle_stopped_runs(state, session.session_id)
+
+
 def _unsent(plan: DataFrame) -> DataFrame:
     """The results of files for which no request is made: skipped, unreadable or cancelled ones."""
     return plan.selectExpr(

@@ -332,6 +332,14 @@ def test_a_stop_at_any_step_loses_no_event(site, monkeypatch, owner, step, call)
     assert site.state.results().count() == len(FILES)
 
 
+def test_cleanup_completes_the_log_of_a_killed_run(spark, site, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Run, "_record_results", lambda run, results: stop(run))
+        site.upload()
+    lakehaul.cleanup_sessions(spark, site.state.path, site.store())
+    assert site.logged("file_done") == sorted((f"p/{name}", None) for name in site.stored()) != []
+
+
 def test_a_run_can_be_watched_and_if_killed_keeps_what_its_tasks_reported(spark, site):
     store, begun = HangingStore(site.folder / "bucket", ("completed", LARGE)), Future()
     (site.folder / "die").touch()
