@@ -1,5 +1,6 @@
 """Preparation of a text corpus for language-model training.
 
 The operators take a table of documents with a ``text`` and, where they say so, a ``doc_id``.
+Tasks work on blocks of whole texts, so their memory follows the longest text and not the corpus.
 Nothing else in the library depends on this package.
 """

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lakehaul import storage
 from lakehaul.defaults import MIB
-from lakehaul.llm.arrays import owners
+from lakehaul.llm.arrays import owners, ranges
 from lakehaul.llm.frames import (
     blocks_of,
     labelled_sample,
@@ -32,13 +32,16 @@ from lakehaul.llm.frames import (
     with_fields,
 )
 from lakehaul.llm.lattice import Lattice, PieceTrie
-from lakehaul.llm.texts import Texts
+from lakehaul.llm.texts import Texts, Words
 from lakehaul.llm.tokenizing import tokenizer_file
 
 UNDETERMINED = "und"
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+# Every task gets the models, which take four bytes per piece and language.
+MAX_LANGUAGES = 500
 
 _WORD_BYTES = np.array([value >= 128 or chr(value).isalpha() for value in range(256)])
+_LONGEST_WORD_BYTES = 128
 _PRIOR_COUNT = 0.01
 _BLOCK_BYTES = 6 * MIB
 _LATTICE_CELLS = 1 << 18
@@ -93,7 +96,9 @@ def train_language_models(
     labels = docs.select(text_hash(), F.col("lang").cast("string").alias("label"))
     with storage.temporary_folder(docs.sparkSession, "languages") as folder:
         sample = stash(labelled_sample(docs, labels, texts_per_language), "sample", folder)
-        sizes = dict(sorted(sample.groupBy("label").count().collect()))
+        sizes = dict(sorted(sample.groupBy("label").count().take(MAX_LANGUAGES + 1)))
+        if len(sizes) > MAX_LANGUAGES:
+            raise ValueError(f"lang has more than {MAX_LANGUAGES} different values.")
         languages, priors = list(sizes), np.array([size / sum(sizes.values()) for size in sizes.values()])
         uniform = _normalised(np.zeros((trie.size, len(languages))))
         models = LanguageModels(trie, languages, np.log(priors), uniform)
@@ -122,12 +127,23 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
 def _words(block: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The different lower-cased words, each after a space, and every occurrence's word and text."""
     texts = Texts.of(block).lower()
-    words = texts.words(_WORD_BYTES)
+    words = _cut_long_runs(texts, texts.words(_WORD_BYTES))
     encoded = texts.spell(words).dictionary_encode()
     spellings = pc.binary_join_element_wise(" ", pc.utf8_lower(encoded.dictionary.cast(pa.string())), "")
     return spellings, encoded.indices.to_numpy(), owners(words.offsets)
 
 
+def _cut_long_runs(texts: Texts, runs: Words) -> Words:
+    """Make several words, of whole characters, out of each long run of a script without spaces."""
+    counts = -((runs.starts - runs.ends) // _LONGEST_WORD_BYTES)
+    starts = np.repeat(runs.starts, counts) + _LONGEST_WORD_BYTES * ranges(np.zeros_like(counts), counts)
+    while (inside_character := texts.data[starts] >> 6 == 0b10).any():
+        starts -= inside_character
+    ends = np.repeat(runs.ends, counts)
+    ends[:-1] = np.minimum(ends[:-1], starts[1:])
+    return Words(starts, ends, np.searchsorted(starts, texts.offsets))
+
+
 def _count_words(languages: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for block in blocks_of(batch["text"], _BLOCK_BYTES):
