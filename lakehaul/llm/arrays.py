@@ -6,6 +6,9 @@ from itertools import pairwise
 import numpy as np
 import zstandard
 
+# Fewer integers than this are not worth starting a compressor for.
+_WORTH_COMPRESSING = 32
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of the given lengths begin when laid end to end, followed by their total."""
@@ -98,6 +101,8 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def pack(values: np.ndarray) -> bytes:
     """Compress non-negative integers for a shuffle, one plane of equally significant bytes at a time."""
+    if len(values) < _WORTH_COMPRESSING:
+        return b"\0" + values.astype("<i8").tobytes()
     width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
     planes = ((values >> 8 * place).astype(np.uint8) for place in range(width))
     stream = zstandard.ZstdCompressor(level=1).compressobj(size=width * len(values))
@@ -107,6 +112,8 @@ def pack(values: np.ndarray) -> bytes:
 
 def unpack(packed: bytes) -> np.ndarray:
     """The integers that :func:`pack` was given."""
+    if packed[0] == 0:
+        return np.frombuffer(packed[1:], "<i8")
     planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
     values = np.zeros((planes.shape[1], 8), np.uint8)
     for place, plane in enumerate(planes):

@@ -78,13 +78,18 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iter
 def map_groups(
     rows: DataFrame, key: str, groups: int, compute: Callable[[pa.Table], dict], returns: str
 ) -> DataFrame:
-    """Call ``compute`` on each of ``groups`` groups, which the caller has made of bounded size."""
+    """Call ``compute`` on each group, which the caller has made of bounded size.
+
+    ``key`` is an ``int`` column that numbers the groups from 0 to ``groups - 1``. They are dealt
+    to the tasks in turn, which is more even than hashing so few keys.
+    """
     schema = to_arrow_schema(StructType.fromDDL(returns))
 
     def run(group: pa.Table) -> pa.Table:
         return pa.table(compute(group), schema)
 
-    return rows.repartition(max(groups, 1), key).groupBy(key).applyInArrow(run, returns)
+    tasks = min(groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(tasks, key).groupBy(key).applyInArrow(run, returns)
 
 
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:

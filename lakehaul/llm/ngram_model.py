@@ -13,11 +13,12 @@ import json
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakehaul import storage
@@ -27,24 +28,40 @@ from lakehaul.llm.files import map_table, write_table
 from lakehaul.llm.frames import map_groups, stash
 from lakehaul.llm.ngram_trie import DEQUANTISED, NO_WORD, Smoothing, absent_codes, build_trie, search_trie
 from lakehaul.llm.vocabulary import (
-    look_up_words,
     map_blocks,
     read_word_replies,
     shard_of,
     shares_of,
     token_blocks,
+    with_word_replies,
     write_shards,
     write_vocabulary,
 )
 from lakehaul.sources.task_files import task_path
 
-ORDER = 3
-SHARD_TOKENS = 1_000_000
 BLOCK_BYTES = 6 * MIB
 
 _SETTINGS_FILE = "model.json"
 
 
+class NgramOptions(NamedTuple):
+    """How a model is made.
+
+    Attributes:
+        order: The length of the longest n-grams.
+        shard_tokens: One shard is made for this many training tokens.
+        block_bytes: How much text a task takes at a time.
+
+    Neither size changes any score. The defaults suit workers with half a gigabyte. On terabytes,
+    raise both as far as memory allows, so that a block has many n-grams for each shard.
+    """
+
+    order: int = 3
+    smoothing: Smoothing = Smoothing()
+    shard_tokens: int = 1_000_000
+    block_bytes: int = BLOCK_BYTES
+
+
 @dataclass(frozen=True)
 class NgramModel:
     """A trained model: where its shards are, and what is needed to read them."""
@@ -61,39 +78,14 @@ class NgramModel:
         return f"{self.folder}/tries/{shard:06d}.arrow"
 
 
-def train_ngram_model(
-    docs: DataFrame,
-    folder: str,
-    order: int = ORDER,
-    smoothing: Smoothing = Smoothing(),
-    *,
-    shard_tokens: int = SHARD_TOKENS,
-    block_bytes: int = BLOCK_BYTES,
-) -> NgramModel:
-    """Count all n-grams of every ``text`` up to ``order`` and write the model into a new shared folder.
+def train_ngram_model(docs: DataFrame, folder: str, options: NgramOptions = NgramOptions()) -> NgramModel:
+    """Count all n-grams of every ``text`` and write the model into a new shared folder.
 
     Every row counts, repeated ones too, and a null text is an empty one: just an end. An empty
     table gives a model that knows no word.
-
-    Args:
-        shard_tokens: One shard is made for this many tokens.
-        block_bytes: How much text a task counts at a time. Neither size changes any score.
     """
-    spark = docs.sparkSession
-    if order < 2:
-        raise ValueError(f"order must be at least 2, not {order}.")
-    if storage.exists(spark, folder):
-        raise FileExistsError(folder)
-    with storage.temporary_folder(spark, "ngram-training") as work:
-        blocks = stash(token_blocks(docs, block_bytes), "blocks", work)
-        tokens = blocks.agg(F.sum("token_count")).first()[0] or 0
-        path, shards = task_path(spark, folder), 1 + tokens // shard_tokens
-        model = NgramModel(path, order, smoothing, shards, tokens, write_vocabulary(blocks, path, shards))
-        columns = "shard int, grams array<binary>, counts binary, first_word_counts binary"
-        packets = map_blocks(_with_ids(blocks, model, work), partial(_counted, model), columns)
-        write_shards(packets, shards, partial(_write_trie, model))
-    storage.write_text(spark, f"{folder}/{_SETTINGS_FILE}", json.dumps(asdict(model)))
-    return model
+    with storage.temporary_folder(docs.sparkSession, "ngrams") as work:
+        return _train(docs, folder, options, work)[0]
 
 
 def load_ngram_model(spark: SparkSession, folder: str) -> NgramModel:
@@ -112,24 +104,60 @@ def score_documents(docs: DataFrame, model: NgramModel, *, block_bytes: int = BL
 
     A null text is empty. Repeated rows and null ids are scored like any others.
     """
-    with storage.temporary_folder(docs.sparkSession, "ngram-scoring") as work:
-        with storage.temporary_folder(docs.sparkSession, "ngram-words") as words:
-            blocks = _with_ids(stash(token_blocks(docs, block_bytes), "blocks", words), model, work)
-        questions = map_blocks(blocks, partial(_asked, model), "block bigint, shard int, grams array<binary>")
-        answers = map_groups(
-            questions, "shard", model.shards, partial(_answer, model), "block bigint, shard int, codes binary"
-        )
-        in_shard_order = F.expr("sort_array(collect_list(struct(shard, codes))).codes AS answers")
-        by_block = stash(answers, "answers", work).groupBy("block").agg(in_shard_order)
-        answered = blocks.join(by_block, "block", "left")
-        id_type = docs.schema["doc_id"].dataType.simpleString()
-        columns = f"doc_id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double"
-        return stash(map_blocks(answered, partial(_scores, model), columns), "scores")
-
-
-def _with_ids(blocks: DataFrame, model: NgramModel, folder: str) -> DataFrame:
-    replies = look_up_words(blocks, model.folder, model.shards)
-    return stash(blocks.drop("words", "counts").join(replies, "block"), "numbered", folder)
+    with storage.temporary_folder(docs.sparkSession, "ngrams") as work:
+        return _score(_numbered_blocks(docs, model, block_bytes, work), model, work)
+
+
+def train_and_score(
+    docs: DataFrame, held_out: Column, folder: str, options: NgramOptions = NgramOptions()
+) -> tuple[NgramModel, DataFrame]:
+    """Train on the rows that are not ``held_out`` and score all rows, splitting each text only once."""
+    held_out = held_out.eqNullSafe(True)
+    with storage.temporary_folder(docs.sparkSession, "ngrams") as work:
+        model, trained_on = _train(docs.where(~held_out), folder, options, work)
+        others = _numbered_blocks(docs.where(held_out), model, options.block_bytes, work)
+        # Both tables number their blocks from zero up, so those of one are made negative.
+        return model, _score(trained_on.union(others.withColumn("block", -1 - F.col("block"))), model, work)
+
+
+def _train(docs: DataFrame, folder: str, options: NgramOptions, work: str) -> tuple[NgramModel, DataFrame]:
+    """The model, and the documents as :func:`_numbered_blocks` gives them."""
+    spark = docs.sparkSession
+    if options.order < 2:
+        raise ValueError(f"order must be at least 2, not {options.order}.")
+    if storage.exists(spark, folder):
+        raise FileExistsError(folder)
+    with storage.temporary_folder(spark, "words") as words:
+        blocks = stash(token_blocks(docs, options.block_bytes), "blocks", words)
+        tokens = blocks.agg(F.sum("token_count")).first()[0] or 0
+        path, shards = task_path(spark, folder), 1 + tokens // options.shard_tokens
+        vocabulary_size = write_vocabulary(blocks, path, shards)
+        model = NgramModel(path, options.order, options.smoothing, shards, tokens, vocabulary_size)
+        blocks = stash(with_word_replies(blocks, path, shards), "training", work)
+    columns = "shard int, grams array<binary>, counts binary, first_word_counts binary"
+    write_shards(map_blocks(blocks, partial(_counted, model), columns), shards, partial(_write_trie, model))
+    storage.write_text(spark, f"{folder}/{_SETTINGS_FILE}", json.dumps(asdict(model)))
+    return model, blocks
+
+
+def _numbered_blocks(docs: DataFrame, model: NgramModel, block_bytes: int, work: str) -> DataFrame:
+    """The documents as blocks that know the id and count of each of their words in the model."""
+    with storage.temporary_folder(docs.sparkSession, "words") as words:
+        blocks = stash(token_blocks(docs, block_bytes), "blocks", words)
+        return stash(with_word_replies(blocks, model.folder, model.shards), "numbered", work)
+
+
+def _score(blocks: DataFrame, model: NgramModel, work: str) -> DataFrame:
+    questions = map_blocks(blocks, partial(_asked, model), "block bigint, shard int, grams array<binary>")
+    answers = map_groups(
+        questions, "shard", model.shards, partial(_answer, model), "block bigint, shard int, codes binary"
+    )
+    in_shard_order = F.expr("sort_array(collect_list(struct(shard, codes))).codes AS answers")
+    by_block = stash(answers, "answers", work).groupBy("block").agg(in_shard_order)
+    id_type = blocks.schema["doc_ids"].dataType.elementType.simpleString()
+    columns = f"doc_id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double"
+    scores = map_blocks(blocks.join(by_block, "block", "left"), partial(_scores, model), columns)
+    return stash(scores, "scores")
 
 
 class _BlockGrams:

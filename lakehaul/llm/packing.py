@@ -68,7 +68,7 @@ def pack_documents(
     size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("size")
     sizes = stash(docs.select(row_key().alias("key"), size).distinct(), "sizes")
     stretches = with_running(sizes, [], ["key"], end=running_sum("size")).selectExpr(
-        "key", "end", f"(end - size) div {stretch_bytes} AS stretch"
+        "key", "end", f"int((end - size) div {stretch_bytes}) AS stretch"
     )
     stretch_count = 1 + (sizes.agg(F.sum("size")).first()[0] or 0) // stretch_bytes
 

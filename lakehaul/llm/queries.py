@@ -59,8 +59,8 @@ def language_model_scores(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Each document's log probability by a trigram model of six in seven, which is kept in ``out_dir``."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(7, 2)
     folder = out_dir or storage.scratch_folder(spark, "ngram-model")
-    model = ngram_model.train_ngram_model(docs.where(~held_out), folder)
-    return ngram_model.score_documents(docs, model).select(
+    model, scores = ngram_model.train_and_score(docs, held_out, folder)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

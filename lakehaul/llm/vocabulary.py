@@ -42,12 +42,13 @@ def write_vocabulary(blocks: DataFrame, folder: str, shards: int) -> int:
     return write_shards(_word_packets(blocks, shards).drop("places"), shards, partial(_write_shard, folder))
 
 
-def look_up_words(blocks: DataFrame, folder: str, shards: int) -> DataFrame:
-    """For each ``block``, the ``word_replies`` that :func:`read_word_replies` understands."""
+def with_word_replies(blocks: DataFrame, folder: str, shards: int) -> DataFrame:
+    """Replace each block's list of words by the ``word_replies`` that :func:`read_word_replies` reads."""
     answer = partial(_answer_shard, folder, shards)
     columns = f"{_PACKET}, places binary, ids binary, counts binary"
     replies = map_groups(_word_packets(blocks, shards).drop("counts"), "shard", shards, answer, columns)
-    return replies.groupBy("block").agg(F.expr("collect_list(struct(places, ids, counts)) AS word_replies"))
+    gathered = F.expr("collect_list(struct(places, ids, counts)) AS word_replies")
+    return blocks.drop("words", "counts").join(replies.groupBy("block").agg(gathered), "block")
 
 
 def read_word_replies(replies: list[dict]) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from lakehaul.llm.elias_fano import EliasFano, encode
 from lakehaul.llm.files import map_table
-from lakehaul.llm.ngram_model import load_ngram_model, score_documents, train_ngram_model
+from lakehaul.llm.ngram_model import NgramOptions, load_ngram_model, score_documents, train_ngram_model
 from lakehaul.llm.ngram_trie import DEQUANTISED, Smoothing, quantise
 from tests.llm.support import docs_of, in_order, odd_rows, prose
 
@@ -80,12 +80,17 @@ def test_elias_fano_takes_two_bits_more_than_the_average_gap():
 @pytest.mark.parametrize(("order", "shard_tokens"), [(2, 10**6), (3, 1_500), (4, 5_000)])
 def test_scores_equal_those_of_plain_counts_in_any_number_of_shards(spark, tmp_path, order, shard_tokens):
     folder, expected = str(tmp_path / "model é 100%"), DictionaryModel(TRAINING, order)
-    trained = train_ngram_model(docs_of(spark, TRAINING), folder, order, shard_tokens=shard_tokens, block_bytes=4000)
+    options = NgramOptions(order, shard_tokens=shard_tokens, block_bytes=4000)
+    trained = train_ngram_model(docs_of(spark, TRAINING), folder, options)
     model = load_ngram_model(spark, folder)
     assert model == trained
     assert (model.train_tokens, model.vocabulary_size) == (expected.total, len(expected.words))
 
-    rows = TRAINING[55:] + [(100, prose("new", 300, ["ka", "lo"])), (101, "never ka seen lo ka"), (102, "unknown")]
+    rows = TRAINING[55:] + [
+        (100, prose("new", 300, ["ka", "lo"])),
+        (101, "never ka seen lo ka"),
+        (102, "unknown"),
+    ]
     scored = in_order(score_documents(docs_of(spark, rows), model, block_bytes=100).collect())
     assert scored == [pytest.approx(row) for row in in_order(expected.row(*row) for row in rows)]
 
@@ -94,7 +99,9 @@ def test_scores_equal_those_of_plain_counts_in_any_number_of_shards(spark, tmp_p
     assert len(trie) == order and pa.total_allocated_bytes() <= allocated
 
 
-@pytest.mark.parametrize("context", [(BORDER,), (b"ka",), (b"ka", b"lo"), (b"unknown", b"ka"), (b"ka", b"unknown")])
+@pytest.mark.parametrize(
+    "context", [(BORDER,), (b"ka",), (b"ka", b"lo"), (b"unknown", b"ka"), (b"ka", b"unknown")]
+)
 def test_probabilities_add_up_to_one_within_the_quantisation_error(context):
     model = DictionaryModel(TRAINING, 3)
     total = sum(model.probability((*context, word)) for word in [*model.words, b"any other"])
