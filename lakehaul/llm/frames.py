@@ -6,18 +6,22 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from lakehaul import storage
+from lakehaul.defaults import MIB
 from lakehaul.llm.arrays import portions, run_offsets
 from lakehaul.operators.ordering import top_rows
 
 # Numpy needs some tens of bytes per byte of text, so blocks of this size keep a worker small.
 BLOCK_BYTES = 1 << 19
+# Spark's own limit is ten times this, and both the JVM and the worker keep a few batches in memory.
+BATCH_BYTES = 6 * MIB
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -43,8 +47,10 @@ def text_function(
             compute(pc.fill_null(texts[rows], ""), *[other[rows] for other in others]).cast(arrow_type)
             for rows in blocks_of(texts, block_bytes)
         ]
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(results)
 
+    _limit_batches(SparkSession.active())
     # Spark would otherwise copy the call into a later filter and so read every text twice.
     return F.arrow_udf(by_block, spark_type).asNondeterministic()
 
@@ -58,7 +64,9 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batches):
             yield from pa.table(columns, schema).to_batches()
+        pa.default_memory_pool().release_unused()
 
+    _limit_batches(rows.sparkSession)
     return rows.mapInArrow(run, returns)
 
 
@@ -152,3 +160,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
     chosen = top_rows(stash(known, "labels"), ["label"], ["text_hash"], per_label).drop("position")
     texts = docs.select("text", text_hash()).fillna("", "text").join(F.broadcast(chosen), "text_hash")
     return texts.select("text", "label").distinct()
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python in :data:`BATCH_BYTES`, unless it has a limit of its own."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)

@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,8 +76,10 @@ def pack_documents(
     tokenizer = SentenceTokenizer(tokenizer_path or tokenizer_file(TOKENIZER_FILE))
     # Ids cross both shuffles in as few bytes as the vocabulary allows.
     id_type = np.min_scalar_type(max(tokenizer.largest_id, end_id)).newbyteorder("<")
+    # A broadcast value stays in its Python worker, so the words that one task encodes serve the next.
+    known = docs.sparkSession.sparkContext.broadcast({})
     encode = text_function(
-        partial(_encode, tokenizer, end_id, id_type), "struct<ids binary, ends binary>", _BLOCK_BYTES
+        partial(_encode, tokenizer, known, end_id, id_type), "struct<ids binary, ends binary>", _BLOCK_BYTES
     )
     # With exactly the stored type, the join shares the shuffle that drops repeated rows.
     key = row_key().cast(sizes.schema["key"].dataType).alias("key")
@@ -121,9 +124,11 @@ def choose_cuts(borders: list[int], penalties: list[int], window: int) -> list[i
     return [borders[index] for index in reversed(cuts)]
 
 
-def _encode(tokenizer: SentenceTokenizer, end_id: int, id_type: np.dtype, texts: pa.Array) -> pa.StructArray:
+def _encode(
+    tokenizer: SentenceTokenizer, known: Broadcast, end_id: int, id_type: np.dtype, texts: pa.Array
+) -> pa.StructArray:
     end, ids, ends = end_id.to_bytes(id_type.itemsize, "little"), [], []
-    for own_ids, sentence_ends in tokenizer.encode(texts):
+    for own_ids, sentence_ends in tokenizer.encode(texts, known.value):
         ids.append(own_ids.astype(id_type).tobytes() + end)
         ends.append(sentence_ends[sentence_ends < len(own_ids)].astype("<u4").tobytes())
     return struct_of(ids=pa.array(ids, pa.binary()), ends=pa.array(ends, pa.binary()))

@@ -64,7 +64,7 @@ class Texts:
 
     def words(self, word_bytes: np.ndarray = NOT_WHITE_SPACE) -> Words:
         """The longest runs of ``word_bytes`` within each text."""
-        inside = word_bytes.take(self.data)
+        inside = np.frombuffer(self.data.tobytes().translate(word_bytes.tobytes()), bool)
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
         joined[self.offsets] = False

@@ -43,7 +43,7 @@ _BYTE_SPELLING = {value: 256 + place for place, value in enumerate(_UNPRINTABLE)
 
 _SENTENCE_MARKS = b".!?"
 _SENTENCE_END = re.compile(r"[.!?](?=\s)|\S(?=[^\S\n]*\n)", re.ASCII)
-_REMEMBERED_PARTS = 400_000
+_REMEMBERED_BYTES = 6 << 20
 
 
 def tokenizer_file(name: str) -> str:
@@ -68,7 +68,6 @@ class SentenceTokenizer:
             and all(re.fullmatch(r"<\S+>", token["content"]) for token in steps["added_tokens"])
         )
         self.largest_id = max(Tokenizer.from_str(self._definition).get_vocab().values())
-        self._known: dict[bytes, bytes] = {}
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -77,9 +76,14 @@ class SentenceTokenizer:
         tokenizer.no_padding()
         return tokenizer
 
-    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each text, its ids and the number of ids up to each end of a sentence or line."""
-        return self._by_word(Texts.of(texts)) if self._goes_by_word else map(self._whole, texts.to_pylist())
+    def encode(self, texts: pa.Array, known: dict | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text, its ids and the number of ids up to each end of a sentence or line.
+
+        Encoded words are remembered in ``known``, up to a few megabytes, to serve later calls.
+        """
+        if self._goes_by_word:
+            return self._by_word(Texts.of(texts), {} if known is None else known)
+        return map(self._whole, texts.to_pylist())
 
     def _whole(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         encoding = self._tokenizer.encode(text, add_special_tokens=False)
@@ -87,11 +91,11 @@ class SentenceTokenizer:
         starts = np.array([start for start, _ in encoding.offsets], np.int64)
         return np.array(encoding.ids, np.uint32), np.searchsorted(starts, ends)
 
-    def _by_word(self, texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _by_word(self, texts: Texts, known: dict) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         words = texts.words()
         encoded = texts.spell(words).dictionary_encode()
         numbers = encoded.indices.to_numpy()
-        ids, offsets = self._word_ids(encoded.dictionary.cast(pa.large_string()))
+        ids, offsets = self._word_ids(encoded.dictionary.cast(pa.large_string()), known)
         sizes = np.diff(offsets)
 
         ends_sentence = np.isin(texts.data[words.ends - 1], list(_SENTENCE_MARKS))
@@ -103,7 +107,7 @@ class SentenceTokenizer:
             own_ids = ids[ranges(offsets.take(numbers[first:stop]), own_sizes)]
             yield own_ids, own_sizes.cumsum()[ends_sentence[first:stop]]
 
-    def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _word_ids(self, words: pa.Array, known: dict) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, and where each word's begin.
 
         A plain word is parted into its lower-cased letters and its punctuation, which far fewer
@@ -113,28 +117,29 @@ class SentenceTokenizer:
         heads = Texts.of(pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), words))
         whole = Texts.of(words)
         tails = whole.cut(whole.offsets[:-1] + heads.lengths, whole.offsets[1:])
-        parts = pa.concat_arrays([heads.arrow(), tails.arrow()]).dictionary_encode()
-        encoded = Texts.of(pa.array(self._part_ids(parts.dictionary), pa.large_binary()))
-        in_word_order = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+        nothing = pa.array([], pa.large_binary())
+        old_parts, old_ids = known.get("parts", nothing), known.get("ids", nothing)
+        parts = pa.concat_arrays([old_parts, heads.arrow(), tails.arrow()]).dictionary_encode()
+        part_ids = pa.concat_arrays([old_ids, self._part_ids(parts.dictionary[len(old_parts) :])])
+        if old_parts.nbytes < _REMEMBERED_BYTES:
+            known.update(parts=parts.dictionary, ids=part_ids)
+
+        encoded = Texts.of(part_ids)
+        in_word_order = parts.indices[len(old_parts) :].to_numpy().reshape(2, -1).T.ravel()
         sizes = encoded.lengths[in_word_order] // 4
         ids = encoded.data.view(np.uint32)[ranges(encoded.offsets[in_word_order] // 4, sizes)]
         return ids, offsets_of(sizes)[::2].copy()
 
-    def _part_ids(self, parts: pa.Array) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_PARTS:
-            self._known.clear()
-        known, tokenize, encode = self._known, self._tokenizer.model.tokenize, self._tokenizer.encode
-        is_plain = pc.match_substring_regex(parts.cast(pa.large_string()), _PLAIN_PART)
-        encoded = []
-        for part, plain in zip(np.asarray(parts).tolist(), np.asarray(is_plain).tolist()):
-            if (packed := known.get(part)) is None:
-                if plain:
-                    # A plain part is normalised and pre-tokenised as it stands.
-                    spelling = part.decode("latin-1")
-                    tokens = tokenize(spelling if part.isascii() else spelling.translate(_BYTE_SPELLING))
-                    ids = [token.id for token in tokens]
-                else:
-                    ids = encode(part.decode(), add_special_tokens=False).ids
-                packed = known[part] = array("I", ids).tobytes()
-            encoded.append(packed)
-        return encoded
+    def _part_ids(self, parts: pa.Array) -> pa.Array:
+        """The ids of each part as the bytes of 32-bit integers."""
+        tokenize, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
+
+        def ids_of(part: bytes, is_plain: bool) -> bytes:
+            if not is_plain:
+                return array("I", encode(part.decode(), add_special_tokens=False).ids).tobytes()
+            # A plain part is normalised and pre-tokenised as it stands.
+            spelling = part.decode() if part.isascii() else part.decode("latin-1").translate(_BYTE_SPELLING)
+            return array("I", [token.id for token in tokenize(spelling)]).tobytes()
+
+        are_plain = np.asarray(pc.match_substring_regex(parts.cast(pa.large_string()), _PLAIN_PART))
+        return pa.array(map(ids_of, np.asarray(parts), are_plain), pa.large_binary())
