@@ -14,7 +14,8 @@ from pyspark.sql.types import DataType, StructType
 from lakehaul import storage
 from lakehaul.defaults import MIB
 from lakehaul.llm.arrays import portions, run_offsets
-from lakehaul.operators.ordering import top_rows
+from lakehaul.operators.joins import broadcast_if_small
+from lakehaul.operators.ordering import running_in_slices, running_sum
 
 # Numpy needs some tens of bytes per byte of text, so blocks of this size keep a worker small.
 BLOCK_BYTES = 1 << 19
@@ -157,8 +158,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
     so the sample does not depend on partitioning, and only the chosen texts are shuffled.
     """
     known = labels.select("text_hash", "label").where("label IS NOT NULL").distinct()
-    chosen = top_rows(stash(known, "labels"), ["label"], ["text_hash"], per_label).drop("position")
-    texts = docs.select("text", text_hash()).fillna("", "text").join(F.broadcast(chosen), "text_hash")
+    # The leading bits of the hash cut even the largest class into a thousand equal slices.
+    sliced = stash(known.withColumn("slice", F.shiftright("text_hash", 54)), "labels")
+    ranks = {"rank": running_sum(F.lit(1))}
+    ranked = running_in_slices(sliced, ["label"], ["slice"], ["text_hash"], sliced, ranks)
+    chosen = broadcast_if_small(ranked.where(F.col("rank") <= per_label).select("text_hash", "label"))
+    texts = docs.select("text", text_hash()).fillna("", "text").join(chosen, "text_hash")
     return texts.select("text", "label").distinct()
 
 
