@@ -2,11 +2,12 @@
 
 The model grows with its corpus, so no task ever sees more than one shard of it. Each shard is an
 Elias-Fano trie in a file of its own (see ``ngram_trie``). N-grams are shared out by their first
-*two* words, which spreads the many successors of a frequent word over all shards.
+*two* words, which spreads the many successors of a frequent word over all shards, and by the
+third as well where even those two are frequent (see ``frequent_pairs``).
 
 Training and scoring are the same exchange. Every block of documents (see ``vocabulary``) sends its
-different n-grams to their shards. In training a shard counts them and writes its trie. In scoring
-it maps the trie into memory and answers with the quantised values on each n-gram's path.
+different n-grams to their shards. A shard maps its trie into memory and answers with the quantised
+values on each n-gram's path. In training it first counts the n-grams and writes that trie.
 """
 
 import json
@@ -23,18 +24,39 @@ from pyspark.sql import functions as F
 
 from lakehaul import storage
 from lakehaul.defaults import MIB
-from lakehaul.llm.arrays import chain, offsets_of, owners, pack, ranges, run_sums, scramble, sort_rows, unpack
+from lakehaul.llm.arrays import (
+    chain,
+    offsets_of,
+    owners,
+    pack,
+    ranges,
+    run_offsets,
+    run_sums,
+    sort_rows,
+    unpack,
+)
 from lakehaul.llm.files import map_table, write_table
-from lakehaul.llm.frames import map_groups, stash
-from lakehaul.llm.ngram_trie import DEQUANTISED, NO_WORD, Smoothing, absent_codes, build_trie, search_trie
+from lakehaul.llm.frames import lists_of, stash, struct_of
+from lakehaul.llm.frequent_pairs import FrequentPairs, pair_hashes
+from lakehaul.llm.ngram_trie import (
+    DEQUANTISED,
+    NO_WORD,
+    Smoothing,
+    absent_codes,
+    build_trie,
+    quantise,
+    search_trie,
+)
 from lakehaul.llm.vocabulary import (
+    PACKET,
+    ask_shards,
     map_blocks,
+    map_shards,
     read_word_replies,
     shard_of,
     shares_of,
     token_blocks,
     with_word_replies,
-    write_shards,
     write_vocabulary,
 )
 from lakehaul.sources.task_files import task_path
@@ -42,6 +64,9 @@ from lakehaul.sources.task_files import task_path
 BLOCK_BYTES = 6 * MIB
 
 _SETTINGS_FILE = "model.json"
+_PAIRS_FILE = "pairs/counts.arrow"
+_PAIR_CODES_FILE = "pairs/codes.arrow"
+_ANSWER = f"{PACKET}, codes binary"
 
 
 class NgramOptions(NamedTuple):
@@ -77,6 +102,10 @@ class NgramModel:
         """The file of one shard's trie."""
         return f"{self.folder}/tries/{shard:06d}.arrow"
 
+    def frequent_pairs(self) -> FrequentPairs:
+        """The pairs of words whose n-grams lie in many shards."""
+        return FrequentPairs.read(f"{self.folder}/{_PAIRS_FILE}")
+
 
 def train_ngram_model(docs: DataFrame, folder: str, options: NgramOptions = NgramOptions()) -> NgramModel:
     """Count all n-grams of every ``text`` and write the model into a new shared folder.
@@ -102,26 +131,32 @@ def score_documents(docs: DataFrame, model: NgramModel, *, block_bytes: int = BL
     - ``base_score``: the log10 probability of these tokens by add-one unigrams;
     - ``score``: that by the full model, which backs off to those unigrams.
 
-    A null text is empty. Repeated rows and null ids are scored like any others.
+    A null text is empty, and a text of any length is taken whole. Repeated rows and null ids are
+    scored like any others, and an empty table stays empty. The corpus may be far larger than the
+    model's, since many tasks can read one shard.
     """
     with storage.temporary_folder(docs.sparkSession, "ngrams") as work:
-        return _score(_numbered_blocks(docs, model, block_bytes, work), model, work)
+        blocks = _numbered_blocks(docs, model, block_bytes, work)
+        return _score(blocks, _ask(blocks, model, work), model)
 
 
 def train_and_score(
     docs: DataFrame, held_out: Column, folder: str, options: NgramOptions = NgramOptions()
 ) -> tuple[NgramModel, DataFrame]:
-    """Train on the rows that are not ``held_out`` and score all rows, splitting each text only once."""
+    """Train on the rows that are not ``held_out`` and score all rows, sending each n-gram only once."""
     held_out = held_out.eqNullSafe(True)
     with storage.temporary_folder(docs.sparkSession, "ngrams") as work:
-        model, trained_on = _train(docs.where(~held_out), folder, options, work)
+        model, trained_on, answers = _train(docs.where(~held_out), folder, options, work)
         others = _numbered_blocks(docs.where(held_out), model, options.block_bytes, work)
         # Both tables number their blocks from zero up, so those of one are made negative.
-        return model, _score(trained_on.union(others.withColumn("block", -1 - F.col("block"))), model, work)
+        others = others.withColumn("block", -1 - F.col("block"))
+        return model, _score(trained_on.union(others), answers.union(_ask(others, model, work)), model)
 
 
-def _train(docs: DataFrame, folder: str, options: NgramOptions, work: str) -> tuple[NgramModel, DataFrame]:
-    """The model, and the documents as :func:`_numbered_blocks` gives them."""
+def _train(
+    docs: DataFrame, folder: str, options: NgramOptions, work: str
+) -> tuple[NgramModel, DataFrame, DataFrame]:
+    """The model, and what :func:`_numbered_blocks` and :func:`_ask` would give for its documents."""
     spark = docs.sparkSession
     if options.order < 2:
         raise ValueError(f"order must be at least 2, not {options.order}.")
@@ -134,10 +169,28 @@ def _train(docs: DataFrame, folder: str, options: NgramOptions, work: str) -> tu
         vocabulary_size = write_vocabulary(blocks, path, shards)
         model = NgramModel(path, options.order, options.smoothing, shards, tokens, vocabulary_size)
         blocks = stash(with_word_replies(blocks, path, shards), "training", work)
-    columns = "shard int, grams array<binary>, counts binary, first_word_counts binary"
-    write_shards(map_blocks(blocks, partial(_counted, model), columns), shards, partial(_write_trie, model))
+    # In a bigram model a pair has no successors to spread.
+    pairs = FrequentPairs.of(blocks, tokens, options.shard_tokens // 4 if options.order > 2 else tokens)
+    pairs.write(f"{path}/{_PAIRS_FILE}")
+    columns = f"{PACKET}, size int, grams array<binary>, counts binary, first_word_counts binary"
+    packets = map_blocks(blocks, partial(_counted, model), columns)
+    columns = f"{_ANSWER}, spent array<struct<pair bigint, probability double>>"
+    built = stash(map_shards(packets, shards, partial(_build_shard, model), columns), "built", work)
+    _write_pair_codes(model, pairs, built.select(F.inline("spent")))
     storage.write_text(spark, f"{folder}/{_SETTINGS_FILE}", json.dumps(asdict(model)))
-    return model, blocks
+    return model, blocks, built.drop("spent")
+
+
+def _write_pair_codes(model: NgramModel, pairs: FrequentPairs, spent: DataFrame) -> None:
+    """Quantise each frequent pair's probability, and what its successors in all shards leave over."""
+    totals = spent.groupBy("pair").agg(F.sum("probability").alias("probability")).toArrow()
+    left_over = np.ones(len(pairs.counts))
+    left_over[totals["pair"].to_numpy()] -= totals["probability"].to_numpy()
+    codes = {
+        "probability": quantise(model.smoothing.probability(pairs.counts, pairs.first_word_counts)),
+        "backoff": quantise(np.maximum(left_over, model.smoothing.backoff_share)),
+    }
+    write_table(pa.table(codes), f"{model.folder}/{_PAIR_CODES_FILE}")
 
 
 def _numbered_blocks(docs: DataFrame, model: NgramModel, block_bytes: int, work: str) -> DataFrame:
@@ -147,13 +200,16 @@ def _numbered_blocks(docs: DataFrame, model: NgramModel, block_bytes: int, work:
         return stash(with_word_replies(blocks, model.folder, model.shards), "numbered", work)
 
 
-def _score(blocks: DataFrame, model: NgramModel, work: str) -> DataFrame:
-    questions = map_blocks(blocks, partial(_asked, model), "block bigint, shard int, grams array<binary>")
-    answers = map_groups(
-        questions, "shard", model.shards, partial(_answer, model), "block bigint, shard int, codes binary"
-    )
+def _ask(blocks: DataFrame, model: NgramModel, work: str) -> DataFrame:
+    """Every shard's answer to every block that has n-grams for it."""
+    questions = map_blocks(blocks, partial(_asked, model), f"{PACKET}, size int, grams array<binary>")
+    answers = ask_shards(questions, model.shards, blocks.count(), partial(_answer, model), _ANSWER)
+    return stash(answers, "answers", work)
+
+
+def _score(blocks: DataFrame, answers: DataFrame, model: NgramModel) -> DataFrame:
     in_shard_order = F.expr("sort_array(collect_list(struct(shard, codes))).codes AS answers")
-    by_block = stash(answers, "answers", work).groupBy("block").agg(in_shard_order)
+    by_block = answers.groupBy("block").agg(in_shard_order)
     id_type = blocks.schema["doc_ids"].dataType.elementType.simpleString()
     columns = f"doc_id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double"
     scores = map_blocks(blocks.join(by_block, "block", "left"), partial(_scores, model), columns)
@@ -178,17 +234,29 @@ class _BlockGrams:
         starts = np.flatnonzero((self.tokens_after[:-1] > 0) & (tokens[:-1] > 0) & (tokens[1:] > 0))
         room = self.tokens_after[starts]
         grams = [tokens.take(starts + step, mode="clip") * (room >= step) for step in range(model.order)]
-        pair_hashes = scramble(scramble(ids).take(grams[0]) + ids.view(np.uint64).take(grams[1]))
-        shards = shard_of(pair_hashes, model.shards)
+        shards = _shards_of(model, [ids.take(column) for column in grams[:3]])
         order, self.runs = sort_rows([shards, *grams])
         self.starts, examples = starts[order], order[self.runs[:-1]]
         self.shares = shares_of(shards[examples])
-        self._grams = [ids.take(column[examples]) for column in grams]
+        self.words = [ids.take(column[examples]) for column in grams]
+
+    def packets(self, block: int) -> dict:
+        """Each shard's n-grams for :func:`_unpack_grams`. First words ascend and go as differences."""
+        shares = [[column[share] for column in self.words] for share in self.shares.values()]
+        return {
+            "block": [block] * len(shares),
+            "shard": list(self.shares),
+            "size": [len(first) for first, *_ in shares],
+            "grams": [[pack(np.diff(first, prepend=0)), *map(pack, others)] for first, *others in shares],
+        }
 
-    def packed(self, share: slice) -> list[bytes]:
-        """Some of the n-grams for :func:`_unpack_grams`. First words ascend and go as differences."""
-        first, *others = (column[share] for column in self._grams)
-        return [pack(np.diff(first, prepend=0)), *map(pack, others)]
+
+def _shards_of(model: NgramModel, grams: list[np.ndarray]) -> np.ndarray:
+    hashes = pair_hashes(grams[0], grams[1])
+    spread, _ = model.frequent_pairs().find(grams[0], grams[1])
+    if len(spread):
+        hashes[spread] = pair_hashes(hashes[spread], grams[2][spread])
+    return shard_of(hashes, model.shards)
 
 
 def _unpack_grams(packets: list[list[bytes]], order: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -201,43 +269,57 @@ def _unpack_grams(packets: list[list[bytes]], order: int) -> tuple[list[np.ndarr
 def _counted(model: NgramModel, block: dict) -> dict:
     grams = _BlockGrams(model, block)
     counts, first_word_counts = np.diff(grams.runs), grams.token_counts[grams.starts[grams.runs[:-1]]]
-    return {
-        "shard": list(grams.shares),
-        "grams": [grams.packed(share) for share in grams.shares.values()],
+    return grams.packets(block["block"]) | {
         "counts": [pack(counts[share]) for share in grams.shares.values()],
         "first_word_counts": [pack(first_word_counts[share]) for share in grams.shares.values()],
     }
 
 
-def _write_trie(model: NgramModel, shard: int, packets: list[dict]) -> int:
-    grams, _ = _unpack_grams([packet["grams"] for packet in packets], model.order)
+def _build_shard(model: NgramModel, shard: int, packets: list[dict]) -> dict:
+    """Write a trie and answer its packets. One row tells what the frequent pairs have ``spent`` here."""
+    grams, borders = _unpack_grams([packet["grams"] for packet in packets], model.order)
     order, runs = sort_rows(grams)
     examples = order[runs[:-1]]
     grams = [column[examples] for column in grams]
     counts = run_sums(chain(unpack(packet["counts"]) for packet in packets)[order], runs)
     first_word_counts = chain(unpack(packet["first_word_counts"]) for packet in packets)[examples]
-    write_table(build_trie(grams, counts, first_word_counts, model.smoothing), model.trie_path(shard))
-    return len(examples)
+    pairs, pair_counts = model.frequent_pairs(), np.zeros_like(counts)
+    spread, places = pairs.find(grams[0], grams[1])
+    pair_counts[spread] = pairs.counts[places]
+    path = model.trie_path(shard)
+    write_table(build_trie(grams, counts, [first_word_counts, pair_counts], model.smoothing), path)
+
+    found, codes = search_trie(map_table(path), grams), absent_codes(model.order, len(order))
+    codes[:, order] = np.repeat(found, np.diff(runs), axis=1)
+    spent = np.zeros(0)
+    if len(spread):
+        trigrams = run_offsets(places, grams[2][spread])[:-1]
+        spent = np.bincount(places[trigrams], DEQUANTISED[found[2, spread[trigrams]]])
+    spending = struct_of(pair=np.flatnonzero(spent), probability=spent[spent > 0])
+    return {
+        "block": [packet["block"] for packet in packets],
+        "shard": [shard] * len(packets),
+        "codes": _pack_codes(codes, borders),
+        "spent": lists_of(spending, np.zeros(len(spending), np.int64), len(packets)),
+    }
 
 
 def _asked(model: NgramModel, block: dict) -> dict:
-    grams = _BlockGrams(model, block)
-    return {
-        "block": [block["block"]] * len(grams.shares),
-        "shard": list(grams.shares),
-        "grams": [grams.packed(share) for share in grams.shares.values()],
-    }
+    return _BlockGrams(model, block).packets(block["block"])
 
 
-def _answer(model: NgramModel, packets: pa.Table) -> dict:
+def _answer(model: NgramModel, shard: int, packets: pa.RecordBatch) -> dict:
     grams, borders = _unpack_grams(packets["grams"].to_pylist(), model.order)
     # Any order gives the same answers, but this one lets n-grams that begin alike share a search.
     order, _ = sort_rows([grams[0], grams[1] & 0xFFFFF])
     grams = [column[order] for column in grams]
     codes = absent_codes(model.order, len(order))
-    codes[:, order] = search_trie(map_table(model.trie_path(packets["shard"][0].as_py())), grams)
-    packed = [zstandard.compress(codes[:, start:stop].tobytes(), 1) for start, stop in pairwise(borders)]
-    return {"block": packets["block"], "shard": packets["shard"], "codes": packed}
+    codes[:, order] = search_trie(map_table(model.trie_path(shard)), grams)
+    return {"block": packets["block"], "shard": packets["shard"], "codes": _pack_codes(codes, borders)}
+
+
+def _pack_codes(codes: np.ndarray, borders: np.ndarray) -> list[bytes]:
+    return [zstandard.compress(codes[:, start:stop].tobytes(), 1) for start, stop in pairwise(borders)]
 
 
 def _scores(model: NgramModel, block: dict) -> dict:
@@ -246,6 +328,9 @@ def _scores(model: NgramModel, block: dict) -> dict:
     codes = absent_codes(model.order, len(grams.runs))
     for share, packed in zip(grams.shares.values(), block["answers"] or [], strict=True):
         codes[:, share] = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(len(codes), -1)
+    spread, places = model.frequent_pairs().find(*grams.words[:2])
+    for own, listed in zip(codes, map_table(f"{model.folder}/{_PAIR_CODES_FILE}").columns):
+        own[spread] = listed.to_numpy()[places]
     counts = grams.token_counts
     numbers = np.full(len(counts), -1)
     numbers[grams.starts] = owners(grams.runs)

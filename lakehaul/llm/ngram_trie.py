@@ -48,12 +48,12 @@ def quantise(values: np.ndarray) -> np.ndarray:
 
 
 def build_trie(
-    grams: Sequence[np.ndarray], counts: np.ndarray, first_word_counts: np.ndarray, smoothing: Smoothing
+    grams: Sequence[np.ndarray], counts: np.ndarray, totals: Sequence[np.ndarray], smoothing: Smoothing
 ) -> pa.Table:
     """A row per level for distinct, sorted n-grams, given as a column of ids per word.
 
-    The shard must hold all n-grams that begin with any of its pairs of words. Only the counts of
-    first words, which many shards share, have to be given.
+    ``totals`` has the corpus count of each n-gram's first word, of its first two words, and so on.
+    It may say 0, or end, wherever this shard holds all n-grams that begin in that way.
     """
     levels: list[dict] = []
     parents, parent_counts = np.zeros(len(counts), np.int64), np.zeros(1)
@@ -61,15 +61,15 @@ def build_trie(
     for depth, column in enumerate(grams, 1):
         runs = run_offsets(parents, column[rows])
         words, node_counts = column[rows[runs[:-1]]], run_sums(counts[rows], runs)
+        if depth <= len(totals):
+            node_counts = np.maximum(node_counts, totals[depth - 1][rows[runs[:-1]]])
         is_node = (words != NO_WORD) & (node_counts >= (smoothing.min_count if depth > 2 else 1))
         contexts, words, node_counts = parents[runs[:-1]][is_node], words[is_node], node_counts[is_node]
 
         gaps = np.where(np.diff(contexts, prepend=-1) == 0, np.diff(words, prepend=0), words)
         pointers = offsets_of(np.bincount(contexts, minlength=len(parent_counts)))
         level = {"pointers": encode(pointers), "words": encode(offsets_of(gaps))}
-        if depth == 1:
-            node_counts = first_word_counts[runs[:-1]]
-        else:
+        if depth > 1:
             codes = quantise(smoothing.probability(node_counts, parent_counts[contexts]))
             level["probabilities"] = codes.tobytes()
         if depth > 2:

@@ -19,13 +19,16 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakehaul.llm.arrays import chain, offsets_of, pack, ranges, run_offsets, sort_rows, unpack
+from lakehaul import storage
+from lakehaul.llm.arrays import chain, offsets_of, pack, portions, ranges, run_offsets, sort_rows, unpack
 from lakehaul.llm.files import map_table, write_table
 from lakehaul.llm.frames import blocks_of, map_batches, map_groups, stash
 from lakehaul.llm.ngram_trie import NO_WORD
 from lakehaul.llm.texts import RangeHashes, Texts, spaced
 
-_PACKET = "block bigint, shard int"
+PACKET = "block bigint, shard int"
+# A shard answers about this many words or n-grams at a time. More are shared between tasks.
+QUESTIONS_AT_ONCE = 1 << 20
 
 
 def token_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
@@ -39,14 +42,18 @@ def token_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
 
 def write_vocabulary(blocks: DataFrame, folder: str, shards: int) -> int:
     """Count the words of all blocks into ``shards`` files, and return how many different ones there are."""
-    return write_shards(_word_packets(blocks, shards).drop("places"), shards, partial(_write_shard, folder))
+    packets = _word_packets(blocks, shards).select("shard", "words", "counts")
+    sizes = map_shards(packets, shards, partial(_write_shard, folder), "size bigint")
+    with storage.temporary_folder(blocks.sparkSession, "vocabulary") as work:
+        return stash(sizes, "sizes", work).agg(F.sum("size")).first()[0]
 
 
 def with_word_replies(blocks: DataFrame, folder: str, shards: int) -> DataFrame:
     """Replace each block's list of words by the ``word_replies`` that :func:`read_word_replies` reads."""
     answer = partial(_answer_shard, folder, shards)
-    columns = f"{_PACKET}, places binary, ids binary, counts binary"
-    replies = map_groups(_word_packets(blocks, shards).drop("counts"), "shard", shards, answer, columns)
+    columns = f"{PACKET}, places binary, ids binary, counts binary"
+    packets = _word_packets(blocks, shards).drop("counts")
+    replies = ask_shards(packets, shards, blocks.count(), answer, columns)
     gathered = F.expr("collect_list(struct(places, ids, counts)) AS word_replies")
     return blocks.drop("words", "counts").join(replies.groupBy("block").agg(gathered), "block")
 
@@ -69,16 +76,39 @@ def map_blocks(blocks: DataFrame, compute: Callable[[dict], dict], returns: str)
     return map_batches(blocks, run, returns)
 
 
-def write_shards(packets: DataFrame, shards: int, write: Callable[[int, list[dict]], int]) -> int:
-    """Call ``write`` with each shard's number and packets, even if it has none, and sum what it returns."""
+def map_shards(
+    packets: DataFrame, shards: int, build: Callable[[int, list[dict]], dict], returns: str
+) -> DataFrame:
+    """Call ``build`` with each shard's number and all of its packets, even if it has none."""
 
     def run(group: pa.Table) -> dict:
-        return {"size": [write(group["shard"][0].as_py(), group.drop_null().to_pylist())]}
+        return build(group["shard"][0].as_py(), group.drop_null().to_pylist())
 
     every_shard = packets.sparkSession.range(shards).selectExpr("int(id) AS shard")
     padded = packets.unionByName(every_shard, allowMissingColumns=True)
-    sizes = stash(map_groups(padded, "shard", shards, run, "size bigint"), "shards")
-    return sizes.agg(F.sum("size")).first()[0]
+    return map_groups(padded, "shard", shards, run, returns)
+
+
+def ask_shards(
+    packets: DataFrame, shards: int, blocks: int, answer: Callable[[int, pa.RecordBatch], dict], returns: str
+) -> DataFrame:
+    """Call ``answer`` with a finished shard's number and some of its packets, until all are answered.
+
+    A packet's ``size`` is its number of questions. It picks one of as many lanes as its shard would
+    need if all ``blocks`` asked that much. No lane can then expect more than
+    :data:`QUESTIONS_AT_ONCE`, even if a huge corpus is held against a model of one shard.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for shard, share in shares_of(batch["shard"].to_numpy()).items():
+                for start, stop in portions(batch["size"][share].to_numpy(), QUESTIONS_AT_ONCE):
+                    yield answer(shard, batch[share][start:stop])
+
+    tasks = min(max(shards, blocks), int(packets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    lane = F.pmod(F.xxhash64("block"), F.ceil(F.col("size") * (blocks / QUESTIONS_AT_ONCE)))
+    dealt = packets.repartitionById(tasks, ((F.col("shard") + lane) % tasks).cast("int"))
+    return map_batches(dealt.sortWithinPartitions("shard"), run, returns)
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -125,27 +155,27 @@ def _word_packets(blocks: DataFrame, shards: int) -> DataFrame:
         return {
             "block": [block["block"]] * len(shares),
             "shard": list(shares),
+            "size": [len(places) for places in shares.values()],
             "places": [pack(np.diff(places, prepend=0)) for places in shares.values()],
             "words": [_pack_words(words.take(places)) for places in shares.values()],
             "counts": [pack(counts[places]) for places in shares.values()],
         }
 
-    columns = f"{_PACKET}, places binary, words binary, counts binary"
+    columns = f"{PACKET}, size int, places binary, words binary, counts binary"
     return map_blocks(blocks.select("block", "words", "counts"), packets, columns)
 
 
-def _write_shard(folder: str, number: int, packets: list[dict]) -> int:
+def _write_shard(folder: str, number: int, packets: list[dict]) -> dict:
     words = pa.chunked_array([_unpack_words(packet["words"]) for packet in packets], pa.large_binary())
     encoded = words.combine_chunks().dictionary_encode()
     totals = np.bincount(encoded.indices.to_numpy(), chain(unpack(packet["counts"]) for packet in packets))
     shard = pa.table({"word": encoded.dictionary, "count": totals.astype(np.int64)})
     write_table(shard.sort_by([("count", "descending"), ("word", "ascending")]), _shard_path(folder, number))
-    return len(shard)
+    return {"size": [len(shard)]}
 
 
-def _answer_shard(folder: str, shards: int, packets: pa.Table) -> dict:
+def _answer_shard(folder: str, shards: int, number: int, packets: pa.RecordBatch) -> dict:
     """A word's id follows from its rank in its shard, so frequent words have small ids."""
-    number = packets["shard"][0].as_py()
     asked = [_unpack_words(packed) for packed in packets["words"].to_pylist()]
     borders = offsets_of([len(words) for words in asked])
     shard = map_table(_shard_path(folder, number))

@@ -7,11 +7,19 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lakehaul.llm.elias_fano import EliasFano, encode
 from lakehaul.llm.files import map_table
-from lakehaul.llm.ngram_model import NgramOptions, load_ngram_model, score_documents, train_ngram_model
+from lakehaul.llm.ngram_model import (
+    NgramOptions,
+    load_ngram_model,
+    score_documents,
+    train_and_score,
+    train_ngram_model,
+)
 from lakehaul.llm.ngram_trie import DEQUANTISED, Smoothing, quantise
+from lakehaul.llm.vocabulary import QUESTIONS_AT_ONCE, ask_shards
 from tests.llm.support import docs_of, in_order, odd_rows, prose
 
 BORDER = b""
@@ -99,6 +107,34 @@ def test_scores_equal_those_of_plain_counts_in_any_number_of_shards(spark, tmp_p
     assert len(trie) == order and pa.total_allocated_bytes() <= allocated
 
 
+@pytest.mark.parametrize("order", [3, 4])
+def test_the_successors_of_a_hot_pair_are_spread_without_changing_a_score(spark, tmp_path, order):
+    rows = [(number, " ".join(f"of the w{number // 3}x{at}" for at in range(20))) for number in range(90)]
+    rows += [(number, None) for number in range(100, 400)] + [(402, "of the"), (406, "of the of the unseen")]
+    expected = DictionaryModel([row for row in rows if row[0] % 7], order)
+    options = NgramOptions(order, shard_tokens=800, block_bytes=4000)
+    model, scores = train_and_score(docs_of(spark, rows), F.expr("doc_id % 7 = 0"), f"{tmp_path}/m", options)
+    assert sorted(scores.collect()) == [pytest.approx(expected.row(*row)) for row in rows]
+
+    hot = [expected.counts[BORDER, BORDER], expected.counts[b"of", b"the"]]
+    assert sorted(model.frequent_pairs().counts) == hot
+    tries = [map_table(model.trie_path(shard)) for shard in range(model.shards)]
+    trigrams = [len(trie["probabilities"][2].as_py()) for trie in tries]
+    assert len(trigrams) > 5 and max(trigrams) < 1.3 * np.mean(trigrams)
+
+
+def test_many_tasks_answer_for_one_shard_in_bounded_portions(spark):
+    def answer(shard, packets):
+        return {"asked": [sum(packets["size"].to_pylist())]}
+
+    size = QUESTIONS_AT_ONCE // 4
+    packets = spark.range(300).selectExpr("id AS block", "0 AS shard", f"{size} AS size")
+    answers = ask_shards(packets, 1, 300, answer, "asked bigint")
+    tasks = answers.groupBy(F.spark_partition_id()).agg(F.sum("asked"), F.max("asked")).collect()
+    assert sum(asked for _, asked, _ in tasks) == 300 * size
+    assert all(asked < 150 * size and at_once <= QUESTIONS_AT_ONCE for _, asked, at_once in tasks)
+
+
 @pytest.mark.parametrize(
     "context", [(BORDER,), (b"ka",), (b"ka", b"lo"), (b"unknown", b"ka"), (b"ka", b"unknown")]
 )
