@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakehaul import storage
-from lakehaul.llm.arrays import offsets_of, owners, scramble
+from lakehaul.llm.arrays import chain, offsets_of, owners, scramble
 from lakehaul.llm.frames import blocks_of, labelled_sample, map_batches, stash, text_function, text_hash
 from lakehaul.llm.texts import Texts
 from lakehaul.operators.joins import lookup
@@ -36,6 +36,8 @@ _PARAGRAPH_NGRAMS = 2_000
 # An n-gram that says nothing about the label reaches this chi-squared statistic one time in 2,000.
 _SIGNIFICANT = 12.0
 _ROWS_PER_FIT_TASK = 4_000
+# N-grams take about 100 bytes a character, so a very long text is gone through in stretches.
+_STRETCH_CHARACTERS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -53,11 +55,15 @@ class NgramFeatures:
 
     def values_in(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text's number, the feature's number and the scaled value of every feature that occurs."""
-        rows, hashes = _ngrams(texts)
-        paragraphs = 1 + np.bincount(rows) / _PARAGRAPH_NGRAMS
-        numbers = self._numbers.take(hashes)
-        known = np.flatnonzero(numbers)
-        rows, numbers, counts = _count_pairs(rows[known], numbers[known] - 1)
+        sizes, found_rows, found_numbers = np.zeros(len(texts), np.int64), [], []
+        for rows, hashes in _ngrams(texts):
+            sizes += np.bincount(rows, minlength=len(texts))
+            numbers = self._numbers.take(hashes)
+            known = np.flatnonzero(numbers)
+            found_rows.append(rows[known])
+            found_numbers.append(numbers[known] - 1)
+        rows, numbers, counts = _count_pairs(chain(found_rows), chain(found_numbers))
+        paragraphs = 1 + sizes / _PARAGRAPH_NGRAMS
         return rows, numbers, np.minimum(counts / paragraphs[rows], 1) * self.ratios[numbers]
 
 
@@ -120,7 +126,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the whole ``text`` is toxic, in place of any such column.
 
     Every row is scored by itself, repeated rows and null ids included, and other columns pass
-    through. A null or empty text has no features and gets the model's base rate.
+    through. A null or empty text has no features and gets the model's base rate. A very long one
+    counts to its end, by the density of its n-grams. An empty table stays empty.
     """
     return docs.withColumn("score", model.score("text"))
 
@@ -130,16 +137,23 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score("text") < threshold)
 
 
-def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The text's number and the hash of all n-grams, from 3 up, of each word with a space around it."""
     padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts), " ", "")
     characters = np.frombuffer(Texts.of(padded).data.tobytes().decode().encode("utf-32-le"), "<u4")
-    rows = owners(offsets_of(pc.utf8_length(padded).to_numpy()))
+    offsets = offsets_of(pc.utf8_length(padded).to_numpy())
+    for first in range(0, len(characters), _STRETCH_CHARACTERS):
+        stretch = characters[first : first + _STRETCH_CHARACTERS + LONGEST_NGRAM]
+        yield _ngrams_of_stretch(stretch, owners(np.clip(offsets - first, 0, len(stretch))))
+
+
+def _ngrams_of_stretch(characters: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that begin in a stretch, which comes with the characters that they reach into."""
     in_word = ~_IS_SEPARATOR.take(characters, mode="clip")
     characters = np.where(in_word, characters, _SPACE).astype(np.uint64)
 
     found_rows, found_hashes = [], []
-    starts = np.flatnonzero(in_word[1:])
+    starts = np.flatnonzero(in_word[1 : _STRETCH_CHARACTERS + 1])
     hashes = scramble(scramble(characters[starts]) + characters[starts + 1])
     for size in range(3, LONGEST_NGRAM + 1):
         last = starts + (size - 1)
@@ -174,7 +188,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     counts = np.zeros((2, 1 << _HASH_BITS), np.uint32)
     for batch in batches:
         for block in blocks_of(batch["text"]):
-            rows, hashes, _ = _count_pairs(*_ngrams(batch["text"][block]))
+            rows, hashes, _ = zip(*[_count_pairs(*found) for found in _ngrams(batch["text"][block])])
+            rows, hashes, _ = _count_pairs(chain(rows), chain(hashes))
             labels, hashes, texts = _count_pairs(batch["label"][block].to_numpy()[rows], hashes)
             counts[labels, hashes] += texts.astype(np.uint32)
     seen = np.flatnonzero(counts.any(axis=0))

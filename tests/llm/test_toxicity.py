@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -25,9 +27,8 @@ def model(spark):
 
 
 def test_held_out_texts_are_told_apart_even_with_unseen_endings(model):
-    texts = [
-        rude(seed, "ish").upper() for seed in range(500, 550)
-    ] + [prose(seed, 30) for seed in range(550, 650)]
+    texts = [rude(seed, "ish").upper() for seed in range(500, 550)]
+    texts += [prose(seed, 30) for seed in range(550, 650)]
     assert (model.probabilities(pa.array(texts)).to_numpy() >= 0.5).tolist() == [True] * 50 + [False] * 100
 
 
@@ -43,6 +44,25 @@ def test_the_end_of_a_long_text_counts(model):
     assert scores[0] < 0.5 < scores[1]
 
 
+@pytest.mark.parametrize("characters", [1, 5, 64])
+def test_stretches_change_no_score(model, monkeypatch, characters):
+    texts = pa.array([rude(800), "", INSULTS[1] * 30, *[text or "" for _, text in odd_rows(50)], rude(801)])
+    whole = model.probabilities(texts)
+    monkeypatch.setattr(toxicity, "_STRETCH_CHARACTERS", characters)
+    assert model.probabilities(texts) == whole
+
+
+def test_a_very_long_text_needs_a_few_bytes_a_character(model):
+    text = prose("long", 10_000) * 150
+    tracemalloc.start()
+    try:
+        model.probabilities(pa.array([text]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 20 * len(text)
+
+
 def test_every_odd_row_is_scored_as_it_would_be_alone(spark, model):
     rows = odd_rows() + [(1, rude(700))]
     scored = toxicity.score_toxicity(docs_of(spark, rows), model)
