@@ -73,7 +73,8 @@ def find_contamination(
 
     Each row is judged by itself, repeated ones too. Null texts have no words on either side, so an
     empty benchmark hits nothing. Items with one id are listed once, a window of several items lists
-    them all, and an item with a null id hits words but is not listed.
+    them all, and an item with a null id hits words but is not listed. Very long texts are searched to
+    their end, a share of exactly ``hit_percent`` is contaminated, and an empty table stays empty.
 
     Args:
         index_bytes: At most about this much benchmark text is indexed and broadcast at once. A

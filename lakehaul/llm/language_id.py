@@ -118,7 +118,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
     A null text, a text without a letter, and any text if no language was learned, is ``und`` with
     score 0. Equally likely languages go to the least name. Every row is judged by its text alone,
-    repeated ones too, and other columns pass through.
+    repeated ones too, and by all of it however long it is. Other columns pass through, null or not,
+    and an empty table stays empty.
     """
     predict = text_function(models.predict, "struct<lang_pred string, score double>", _BLOCK_BYTES)
     return with_fields(docs, predict("text"))

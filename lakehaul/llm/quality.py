@@ -89,7 +89,8 @@ def quality_signals(docs: DataFrame) -> DataFrame:
     - ``n_lines``: lines with a word, and ``n_dup_lines``: those that equal an earlier one;
     - ``n_repeat_words``: words in any 8-word window that occurs twice, the first time included.
 
-    All are 0 for a null or empty text. Each row is counted by itself, and other columns pass through.
+    All are 0 for a null or empty text, and a very long one is counted to its end. Each row is counted
+    by itself, repeated ones too. Other columns pass through, and an empty table stays empty.
     """
     prefix = unused_name(docs)
     words, odd_words, lines, hashes, windows, starts = working = [f"{prefix}{number}" for number in range(6)]

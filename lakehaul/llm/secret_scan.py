@@ -142,8 +142,9 @@ def find_secrets(docs: DataFrame, model: SecretModel, min_log_ratio: float = MIN
     Positions count the code points of the whole ``text``, and ends are exclusive. The matches of a
     pattern are leftmost and do not overlap, but those of different patterns may. A string that no
     pattern covers is of the kind ``random`` if it scores at least ``min_log_ratio``. Findings are
-    sorted by start, then as in :data:`KINDS`. A null or empty text has none. Every row is scanned
-    by itself, repeated ones too, and other columns pass through.
+    sorted by start, then as in :data:`KINDS`. A null or empty text has none, and a very long one is
+    read to its end. Every row is scanned by itself, repeated ones too. Other columns pass through,
+    null or not, and an empty table stays empty.
     """
 
     def as_structs(texts: pa.Array) -> pa.Array:

@@ -55,6 +55,7 @@ def near_duplicate_groups(
 
     Every row gets a row, repeated ones too, and other columns are ignored. Texts without words
     link like any others. Null ids take part in links but name no group, unless it has no other id.
+    All shingles of a very long text count, a tied bit is 0, and an empty table stays empty.
     """
     members = _members(docs, shingle_words, max_distance)
     names = members.groupBy("component").agg(F.min("key.doc_id").alias("component_id"))

@@ -80,12 +80,10 @@ def test_the_language_model_beats_unigrams_on_held_out_documents(spark, data_dir
 def test_languages_of_held_out_documents(spark, data_dir):
     languages = column_of(data_dir, "documents", "doc_id", "lang")
     rows = by_key(queries.language_predictions(spark, data_dir), "doc_id")
-    assert {
-        doc_id: row.held_out for doc_id, row in rows.items()
-    } == {key: fold(key, 4) == 2 for key in languages}
-    assert np.mean(
-        [row.lang_pred == languages[doc_id] for doc_id, row in rows.items() if row.held_out]
-    ) > 0.98
+    held_out = {doc_id for doc_id in languages if fold(doc_id, 4) == 2}
+    assert set(rows) == set(languages)
+    assert all(row.held_out == (doc_id in held_out) for doc_id, row in rows.items())
+    assert np.mean([rows[doc_id].lang_pred == languages[doc_id] for doc_id in held_out]) > 0.98
 
 
 def test_packed_pieces(spark, data_dir, texts):

@@ -60,9 +60,8 @@ def test_cuts_cost_as_little_as_by_trying_every_transition(steps):
 
 
 def test_every_id_lies_in_exactly_one_piece_in_order(spark):
-    rows = [
-        (number, prose(number, 5 * number)) for number in range(40)
-    ] + [(50, "ka " * 500), *odd_rows(5_000)]
+    rows = [(number, prose(number, 5 * number)) for number in range(40)]
+    rows += [(50, "ka " * 500), *odd_rows(5_000)]
     docs = docs_of(spark, rows)
     packed = pack_documents(docs, sequence_tokens=128, stretch_bytes=8_000)
     pieces = packed.orderBy("sequence_id", "offset").collect()
