@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where the data folder ``sf_dir`` holds the ``labels`` and
 the ``benchmark``. All but the last return the documents that they keep, with the same columns.
-Empty tables and null, empty or very long texts pass through every stage as its operator describes.
+In every stage an empty table stays empty, a text of any length is taken whole, and extra columns
+may have any name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,23 +15,38 @@ from lakehaul.llm.queries import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop all that the model rejects."""
+    """Learn toxicity from the labelled documents, and drop all that the model rejects.
+
+    Each row is judged by its text alone, repeated ones too. A null or empty text gets the base rate,
+    and a score at the threshold goes. Rows with a null id teach nothing, but are judged.
+    """
     model = toxicity.train_toxicity_model(docs, read_table(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Null, empty and blank texts form one group. Null ids come last, a hash of the text decides
+    between equal ids, and of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which at least one word in twenty comes from the benchmark."""
+    """Drop the documents in which at least one word in twenty comes from the benchmark.
+
+    Each row is judged by its text alone, repeated ones too. Null and empty texts stay.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a placeholder in the place of every secret, and correct ``n_chars`` where a text changes."""
+    """Put a placeholder in the place of every secret, and correct ``n_chars`` where a text changes.
+
+    All rows stay, repeated ones too, and null or empty texts are left as they are. Secrets that
+    overlap share one placeholder.
+    """
     model = secret_scan.train_secret_model(secret_scan.label_samples(docs))
     clean = unused_name(docs)
     n_chars = F.when(F.col(clean) != F.col("text"), F.length(clean)).otherwise(F.col("n_chars"))
@@ -39,7 +55,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and cut them into the pieces of 2,048-token sequences."""
+    """Tokenise the documents and cut them into the pieces of 2,048-token sequences.
+
+    A null or empty text is just its end token. Null ids come first, a hash of the text orders equal
+    ids, and a repeated row is packed once.
+    """
     return packing.pack_documents(docs)
 
 
