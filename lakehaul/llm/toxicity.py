@@ -13,13 +13,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakehaul import storage
 from lakehaul.llm.arrays import chain, offsets_of, owners, scramble
-from lakehaul.llm.frames import blocks_of, labelled_sample, map_batches, stash, text_function, text_hash
+from lakehaul.llm.frames import (
+    blocks_of,
+    labelled_sample,
+    lists_of,
+    map_batches,
+    stash,
+    text_function,
+    text_hash,
+)
 from lakehaul.llm.texts import Texts
 from lakehaul.operators.joins import lookup
 
@@ -42,7 +51,7 @@ _STRETCH_CHARACTERS = 1 << 19
 
 @dataclass(frozen=True)
 class NgramFeatures:
-    """The hashes of the n-grams that tell the classes apart best, and their log-count ratios."""
+    """The hashes of the n-grams that tell the classes apart, and their log-count ratios."""
 
     hashes: np.ndarray
     ratios: np.ndarray
@@ -91,18 +100,17 @@ def train_toxicity_model(
     labels: DataFrame,
     *,
     texts_per_class: int = 10_000,
-    max_features: int = 1_000,
     penalty: float = 3.0,
 ) -> ToxicityModel:
     """Learn from the documents for which ``labels`` has ``toxic`` 0 or 1 under their ``doc_id``.
 
     Null ids and labels teach nothing, copies of a text count once, and an id with both labels is
-    toxic. If no n-gram tells the classes apart, every text scores the smoothed share of toxic
+    toxic. Every n-gram that tells the classes apart is a feature, so those of a large group of near
+    copies cannot crowd out others. If there is none, every text scores the smoothed share of toxic
     examples, which is a third if there is no example at all.
 
     Args:
         texts_per_class: The model is fitted on at most this many texts of each class.
-        max_features: It keeps at most this many n-grams, by their chi-squared statistic.
         penalty: The strength of the L2 penalty, against the loss summed over the examples.
     """
     verdicts = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.expr("int(max(toxic)) AS label"))
@@ -110,15 +118,15 @@ def train_toxicity_model(
     with storage.temporary_folder(docs.sparkSession, "toxicity") as folder:
         sample = stash(labelled_sample(docs, labelled, texts_per_class), "sample", folder)
         toxic, clean = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-        features = _choose_features(sample, toxic, clean, max_features)
+        features = _choose_features(sample, toxic, clean)
         if len(features.hashes) == 0:
             return ToxicityModel(features, np.zeros(0), float(np.log((toxic + 1) / (clean + 2))))
-        scaled = map_batches(sample, partial(_feature_rows, features), "label int, features array<float>")
+        scaled = _sparse_examples(sample, features, f"{folder}/examples")
         examples = scaled.repartition(1 + (toxic + clean) // _ROWS_PER_FIT_TASK)
         regression = LogisticRegression(
             regParam=penalty / (toxic + clean), standardization=False, tol=1e-4, maxIter=10_000
         )
-        fitted = regression.fit(examples.withColumn("features", array_to_vector("features")))
+        fitted = regression.fit(examples)
     return ToxicityModel(features, fitted.coefficients.toArray(), fitted.intercept)
 
 
@@ -170,7 +178,7 @@ def _count_pairs(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.n
     return *np.divmod(pairs, 1 << _HASH_BITS), counts
 
 
-def _choose_features(sample: DataFrame, toxic: int, clean: int, max_features: int) -> NgramFeatures:
+def _choose_features(sample: DataFrame, toxic: int, clean: int) -> NgramFeatures:
     if not (toxic and clean):
         return NgramFeatures(np.zeros(0, np.int64), np.zeros(0))
     counts = map_batches(sample, _count_ngrams, "hash int, in_toxic bigint, in_clean bigint")
@@ -179,8 +187,8 @@ def _choose_features(sample: DataFrame, toxic: int, clean: int, max_features: in
     rate = (F.col("in_toxic") + F.col("in_clean") + 1) / (toxic + clean + 2)
     chi_squared = (toxic_rate - clean_rate) ** 2 / (rate * (1 - rate) * (1 / toxic + 1 / clean))
     ratio = F.log((F.col("in_toxic") + 1) / (toxic + 2)) - F.log((F.col("in_clean") + 1) / (clean + 2))
-    best = totals.where(chi_squared >= _SIGNIFICANT).orderBy(chi_squared.desc(), "hash").limit(max_features)
-    return NgramFeatures(*[values.to_numpy() for values in best.select("hash", ratio).toArrow().columns])
+    significant = totals.where(chi_squared >= _SIGNIFICANT).select("hash", ratio).toArrow().sort_by("hash")
+    return NgramFeatures(*[values.to_numpy() for values in significant.columns])
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -196,10 +204,21 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     yield {"hash": seen, "in_toxic": counts[1, seen], "in_clean": counts[0, seen]}
 
 
+def _sparse_examples(sample: DataFrame, features: NgramFeatures, path: str) -> DataFrame:
+    """Each text's ``label`` and its ``features`` as a sparse vector, kept in a new table at ``path``."""
+    columns = "label int, indices array<int>, values array<double>"
+    vector = f"struct(0Y AS type, {len(features.hashes)} AS size, indices, values) AS features"
+    rows = map_batches(sample, partial(_feature_rows, features), columns).selectExpr("label", vector)
+    # No SQL function makes a sparse vector, but Parquet stores one as just this struct.
+    rows.write.parquet(path, compression="zstd")
+    schema = StructType().add("label", "integer").add("features", VectorUDT())
+    return sample.sparkSession.read.schema(schema).parquet(path)
+
+
 def _feature_rows(features: NgramFeatures, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for block in blocks_of(batch["text"]):
+            labels = batch["label"][block]
             rows, numbers, values = features.values_in(batch["text"][block])
-            matrix = np.zeros((block.stop - block.start, len(features.hashes)), np.float32)
-            matrix[rows, numbers] = values
-            yield {"label": batch["label"][block], "features": list(matrix)}
+            indices, values = (lists_of(entries, rows, len(labels)) for entries in (numbers, values))
+            yield {"label": labels, "indices": indices, "values": values}

@@ -38,6 +38,17 @@ def test_features_are_scaled_by_their_log_count_ratio(model):
     assert model.features.ratios[numbers] == pytest.approx([np.log((31 / 62) / (1 / 243))] * 22)
 
 
+def test_near_copies_of_one_toxic_text_do_not_crowd_out_other_insults(spark):
+    # The copied text has a made-up insult of its own and thousands of n-grams that no other text has.
+    copied = prose("copied", 400, "fa ge hi jo pu wa xe yi zo cu".split()) + " vlurchk"
+    rows = [(number, rude(number) if number < 60 else prose(number, 30)) for number in range(300)]
+    rows += [(number, f"{copied} {number}") for number in range(300, 450)]
+    labels = frame(spark, LABELS, [(number, int(not 60 <= number < 300)) for number in range(450)])
+    model = toxicity.train_toxicity_model(docs_of(spark, rows), labels)
+    texts = [copied, *map(rude, range(500, 550)), *[prose(seed, 30) for seed in range(550, 650)]]
+    assert (model.probabilities(pa.array(texts)).to_numpy() >= 0.5).tolist() == [True] * 51 + [False] * 100
+
+
 def test_the_end_of_a_long_text_counts(model):
     clean = prose("long", 20_000)
     scores = model.probabilities(pa.array([clean, clean + f" {INSULTS[0]}" * 300])).to_pylist()
