@@ -8,6 +8,7 @@ weighs the features. Because n-grams lie within words, unseen inflections of an
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakehaul import storage
-from lakehaul.llm.arrays import chain, offsets_of, owners, scramble
+from lakehaul.llm.arrays import chain, offsets_of, owners, ranges, scramble
 from lakehaul.llm.frames import (
     blocks_of,
     labelled_sample,
@@ -42,6 +43,8 @@ _SPACE = ord(" ")
 _IS_SEPARATOR = np.isin(np.arange(129), list(b" \t\n\v\f\r.,;:!?\"()[]"))
 # An n-gram has its full strength of 1 if it occurs once in about this many, which is a paragraph.
 _PARAGRAPH_NGRAMS = 2_000
+# About the characters of such a paragraph. Windows of this size overlap by half.
+_WINDOW_CHARACTERS = 800
 # An n-gram that says nothing about the label reaches this chi-squared statistic one time in 2,000.
 _SIGNIFICANT = 12.0
 _ROWS_PER_FIT_TASK = 4_000
@@ -49,6 +52,14 @@ _ROWS_PER_FIT_TASK = 4_000
 _STRETCH_CHARACTERS = 1 << 19
 
 
+class Occurrences(NamedTuple):
+    """The piece of text and the feature of each occurrence, and how many n-grams each piece has in all."""
+
+    pieces: np.ndarray
+    numbers: np.ndarray
+    sizes: np.ndarray
+
+
 @dataclass(frozen=True)
 class NgramFeatures:
     """The hashes of the n-grams that tell the classes apart, and their log-count ratios."""
@@ -64,15 +75,23 @@ class NgramFeatures:
 
     def values_in(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text's number, the feature's number and the scaled value of every feature that occurs."""
-        sizes, found_rows, found_numbers = np.zeros(len(texts), np.int64), [], []
-        for rows, hashes in _ngrams(texts):
-            sizes += np.bincount(rows, minlength=len(texts))
+        return self.values_by(self.find(*_characters(texts)), np.arange(len(texts)))
+
+    def find(self, characters: np.ndarray, offsets: np.ndarray) -> Occurrences:
+        """The features in the pieces between ``offsets``. An n-gram belongs to the piece where it begins."""
+        sizes, found_pieces, found_numbers = np.zeros(len(offsets) - 1, np.int64), [], []
+        for pieces, hashes in _ngrams(characters, offsets):
+            sizes += np.bincount(pieces, minlength=len(sizes))
             numbers = self._numbers.take(hashes)
             known = np.flatnonzero(numbers)
-            found_rows.append(rows[known])
+            found_pieces.append(pieces[known])
             found_numbers.append(numbers[known] - 1)
-        rows, numbers, counts = _count_pairs(chain(found_rows), chain(found_numbers))
-        paragraphs = 1 + sizes / _PARAGRAPH_NGRAMS
+        return Occurrences(chain(found_pieces), chain(found_numbers), sizes)
+
+    def values_by(self, found: Occurrences, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """:meth:`values_in` for the passages that result if each piece joins its one of ``groups``."""
+        rows, numbers, counts = _count_pairs(groups[found.pieces], found.numbers)
+        paragraphs = 1 + np.bincount(groups, found.sizes) / _PARAGRAPH_NGRAMS
         return rows, numbers, np.minimum(counts / paragraphs[rows], 1) * self.ratios[numbers]
 
 
@@ -85,15 +104,25 @@ class ToxicityModel:
     intercept: float
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
-        """How likely each text is toxic."""
-        rows, numbers, values = self.features.values_in(texts)
-        evidence = np.bincount(rows, self.weights[numbers] * values, len(texts))
+        """How likely each text is toxic: the highest score of the whole and of all its windows."""
+        characters, offsets = _characters(texts)
+        rows, halves = _half_windows(offsets)
+        found = self.features.find(characters, halves)
+        evidence = self._evidence(found, rows)
+        for shift in (0, 1):
+            windows, firsts = (np.arange(len(rows)) + shift) // 2, np.arange(shift, len(rows) - 1, 2)
+            firsts = firsts[rows[firsts] == rows[firsts + 1]]
+            np.maximum.at(evidence, rows[firsts], self._evidence(found, windows)[windows[firsts]])
         return pa.array(0.5 + 0.5 * np.tanh((self.intercept + evidence) / 2))
 
     def score(self, text: Column | str) -> Column:
         """:meth:`probabilities` for a column."""
         return text_function(self.probabilities, "double")(text)
 
+    def _evidence(self, found: Occurrences, groups: np.ndarray) -> np.ndarray:
+        rows, numbers, values = self.features.values_by(found, groups)
+        return np.bincount(rows, self.weights[numbers] * values, groups.max(initial=-1) + 1)
+
 
 def train_toxicity_model(
     docs: DataFrame,
@@ -131,11 +160,12 @@ def train_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the probability that the whole ``text`` is toxic, in place of any such column.
+    """Add ``score``, the probability that ``text`` or a passage of it is toxic, in place of any such column.
 
     Every row is scored by itself, repeated rows and null ids included, and other columns pass
     through. A null or empty text has no features and gets the model's base rate. A very long one
-    counts to its end, by the density of its n-grams. An empty table stays empty.
+    counts to its end: as a whole and in overlapping windows of a paragraph, of which the highest score
+    wins, so clean text around a toxic passage does not hide it. An empty table stays empty.
     """
     return docs.withColumn("score", model.score("text"))
 
@@ -145,11 +175,23 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score("text") < threshold)
 
 
-def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The text's number and the hash of all n-grams, from 3 up, of each word with a space around it."""
+def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The lower-case code points of all texts, each with a space around it, and where each text begins."""
     padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts), " ", "")
     characters = np.frombuffer(Texts.of(padded).data.tobytes().decode().encode("utf-32-le"), "<u4")
-    offsets = offsets_of(pc.utf8_length(padded).to_numpy())
+    return characters, offsets_of(pc.utf8_length(padded).to_numpy())
+
+
+def _half_windows(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut each text into equal pieces of at most half a window: their texts' numbers and their offsets."""
+    lengths = np.diff(offsets)
+    counts = -(-lengths // (_WINDOW_CHARACTERS // 2))
+    rows, places = owners(offsets_of(counts)), ranges(np.zeros_like(counts), counts)
+    return rows, np.append(offsets[rows] + places * lengths[rows] // counts[rows], offsets[-1])
+
+
+def _ngrams(characters: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The piece's number and the hash of all n-grams, from 3 up, of each word with a space around it."""
     for first in range(0, len(characters), _STRETCH_CHARACTERS):
         stretch = characters[first : first + _STRETCH_CHARACTERS + LONGEST_NGRAM]
         yield _ngrams_of_stretch(stretch, owners(np.clip(offsets - first, 0, len(stretch))))
@@ -196,7 +238,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     counts = np.zeros((2, 1 << _HASH_BITS), np.uint32)
     for batch in batches:
         for block in blocks_of(batch["text"]):
-            rows, hashes, _ = zip(*[_count_pairs(*found) for found in _ngrams(batch["text"][block])])
+            ngrams = _ngrams(*_characters(batch["text"][block]))
+            rows, hashes, _ = zip(*[_count_pairs(*found) for found in ngrams])
             rows, hashes, _ = _count_pairs(chain(rows), chain(hashes))
             labels, hashes, texts = _count_pairs(batch["label"][block].to_numpy()[rows], hashes)
             counts[labels, hashes] += texts.astype(np.uint32)

@@ -55,6 +55,13 @@ def test_the_end_of_a_long_text_counts(model):
     assert scores[0] < 0.5 < scores[1]
 
 
+@pytest.mark.parametrize("before", [0, 7_000, 7_020, 7_040, 20_000])
+def test_one_toxic_passage_counts_anywhere_in_a_long_clean_text(model, before):
+    start, end = prose("start", before), prose("end", 20_000 - before)
+    scores = model.probabilities(pa.array([f"{start} {end}", f"{start} {rude(900)} {end}", ""])).to_pylist()
+    assert [score >= 0.5 for score in scores] == [False, True, False]
+
+
 @pytest.mark.parametrize("characters", [1, 5, 64])
 def test_stretches_change_no_score(model, monkeypatch, characters):
     texts = pa.array([rude(800), "", INSULTS[1] * 30, *[text or "" for _, text in odd_rows(50)], rude(801)])
