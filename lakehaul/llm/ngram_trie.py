@@ -30,11 +30,12 @@ class Smoothing(NamedTuple):
         prior_tokens: The weight of the prior, which keeps rare contexts close to the shorter one.
         backoff_share: The share of every context's probability that goes to the shorter one.
         min_count: N-grams of three or more words that are rarer leave their share to it as well.
+            By default the model keeps them all.
     """
 
     prior_tokens: float = 4.0
     backoff_share: float = 0.6
-    min_count: int = 2
+    min_count: int = 1
 
     def probability(self, count: np.ndarray, context_count: np.ndarray) -> np.ndarray:
         """The part of a word's probability that its context gives it directly."""

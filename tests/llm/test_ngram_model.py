@@ -33,8 +33,8 @@ def rounded(probability):
 class DictionaryModel:
     """The same model from plain counts."""
 
-    def __init__(self, rows, order):
-        self.order, self.smoothing, self.counts = order, Smoothing(), Counter()
+    def __init__(self, rows, order, smoothing=Smoothing()):
+        self.order, self.smoothing, self.counts = order, smoothing, Counter()
         for _, text in rows:
             tokens = self.tokens(text)
             self.counts.update((token,) for token in tokens[1:])
@@ -123,6 +123,15 @@ def test_the_successors_of_a_hot_pair_are_spread_without_changing_a_score(spark,
     assert len(trigrams) > 5 and max(trigrams) < 1.3 * np.mean(trigrams)
 
 
+@pytest.mark.parametrize(("smoothing", "trigrams"), [(Smoothing(), 5), (Smoothing(min_count=2), 1)])
+def test_trigrams_seen_once_are_kept_unless_pruning_is_asked_for(spark, tmp_path, smoothing, trigrams):
+    rows, options = [(1, "ka lo mi"), (2, "ka lo ne")], NgramOptions(smoothing=smoothing)
+    model, scores = train_and_score(docs_of(spark, rows), F.lit(False), f"{tmp_path}/m", options)
+    assert len(map_table(model.trie_path(0))["probabilities"][2].as_py()) == trigrams
+    expected = DictionaryModel(rows, 3, smoothing)
+    assert sorted(scores.collect()) == [pytest.approx(expected.row(*row)) for row in rows]
+
+
 def test_many_tasks_answer_for_one_shard_in_bounded_portions(spark):
     def answer(shard, packets):
         return {"asked": [sum(packets["size"].to_pylist())]}
