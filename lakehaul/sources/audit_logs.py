@@ -28,7 +28,7 @@ from lakehaul.operators.ordering import running_in_slices, running_sum, with_run
 from lakehaul.sources import task_files
 from lakehaul.sources.crawl import LIST, crawl
 from lakehaul.sources.mounted import write_range
-from lakehaul.sources.requests import call_for_all
+from lakehaul.sources.requests import call_for_all, list_for_all
 
 RANGE_BYTES_SETTING = "spark.lakehaul.logRangeBytes"
 DEFAULT_RANGE_BYTES = 16 * MIB
@@ -66,7 +66,7 @@ def list_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_log_lines(spark: SparkSession, folder: str, log_name: str | None = None) -> DataFrame:
     """The lines of all logs, or of one, as ``schemas.AUDIT_LINES`` for the audit operators."""
-    lines = _read_numbered(spark, folder, log_name, lambda lines: lines)
+    lines = _read_numbered(_list_log_files(spark, folder, log_name), lambda lines: lines)
     return lines.select("log_name", "line_no", "line_text")
 
 
@@ -77,7 +77,15 @@ def read_audit_logs(
     log_name: str | None = None,
 ) -> DataFrame:
     """The events of all logs, or of one. ``line_no`` counts a log's events from 1 in file order."""
-    return _read_numbered(spark, folder, log_name, lambda lines: parse_events(lines, fields))
+    return _read_numbered(_list_log_files(spark, folder, log_name), lambda lines: parse_events(lines, fields))
+
+
+def read_run_logs(names: DataFrame, folder: str, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
+    """:func:`read_audit_logs` for each ``log_name`` that is a folder of parts. No other log is listed."""
+    top = task_files.task_path(names.sparkSession, folder)
+    columns = "path string, log_name string, part string, size_bytes bigint"
+    files = list_for_all(names.select("log_name"), partial(_list_parts, top), columns)
+    return _read_numbered(files, lambda lines: parse_events(lines, fields))
 
 
 def import_audit_logs(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
@@ -119,6 +127,17 @@ def add_logs(lines: DataFrame, folder: str, order: Sequence[str]) -> None:
         call_for_all(spread(moves, "path"), _move_once)
 
 
+def extend_logs(lines: DataFrame, parts: DataFrame, folder: str, order: Sequence[str]) -> None:
+    """Append lines to logs that are folders. ``parts`` names the ``next_part`` of each ``log_name``."""
+    spark = lines.sparkSession
+    with storage.temporary_folder(spark, "new-parts", parent=folder) as work:
+        write_logs(lines, f"{work}/logs", order)
+        top = F.lit(task_files.task_path(spark, folder))
+        target = F.concat(F.concat_ws("/", top, "log_name", "next_part"), "part").alias("target")
+        moves = _list_log_files(spark, f"{work}/logs", None).join(parts, "log_name").select("path", target)
+        call_for_all(spread(moves, "path"), _move_once)
+
+
 def export_audit_json(events: DataFrame, folder: str) -> None:
     """Write events as clean JSON lines, one file per log, for outside tools.
 
@@ -152,6 +171,17 @@ def _list_log_files(spark: SparkSession, folder: str, log_name: str | None) -> D
     return crawl(spark, [top], partial(_expand, log_name), _LOG_ENTRY)
 
 
+def _list_parts(folder: str, log_name: str) -> dict:
+    entries = [_LogEntry(f"{folder}/{log_name}", LIST, log_name)]
+    files = []
+    while entries:
+        if (entry := entries.pop()).todo:
+            entries.extend(_expand(log_name, entry))
+        else:
+            files.append((entry.path, log_name, entry.part, entry.size_bytes))
+    return {"found": files}
+
+
 def _expand(wanted: str | None, folder: _LogEntry) -> Iterator[_LogEntry]:
     if not task_files.exists(folder.path):
         return
@@ -171,12 +201,11 @@ def _expand(wanted: str | None, folder: _LogEntry) -> Iterator[_LogEntry]:
             yield _LogEntry(f"{folder.path}/{name}", None, log_name, part, found.size, found.mtime_ns // 1000)
 
 
-def _read_numbered(
-    spark: SparkSession, folder: str, log_name: str | None, pick: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _read_numbered(files: DataFrame, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Number the lines that ``pick`` keeps. The byte ranges in which they are read share the work."""
+    spark = files.sparkSession
     range_bytes = int(spark.conf.get(RANGE_BYTES_SETTING, str(DEFAULT_RANGE_BYTES)))
-    files = _list_log_files(spark, folder, log_name).where("size_bytes > 0")
+    files = files.where("size_bytes > 0")
     is_cut = (F.col("size_bytes") > range_bytes) | (F.col("part") != "")
     total_bytes, cut_files = files.agg(or_zero(F.sum("size_bytes")), F.count_if(is_cut)).first()
     tasks = max(spark.sparkContext.defaultParallelism, total_bytes // (4 * range_bytes))

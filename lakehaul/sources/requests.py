@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lakehaul import storage
 from lakehaul.defaults import CONCURRENCY, MIB
 
 # How much one task takes on, which is also how much is repeated when its executor is lost.
@@ -89,7 +90,17 @@ def call_per_row(
 
 def call_for_all(rows: DataFrame, request: Request) -> None:
     """Make the request for every row now, one at a time per task, and raise if any has failed."""
-    outcomes = call_per_row(rows, request, threads=1, consumes=rows.columns)
+    _raise_first_error(call_per_row(rows, request, threads=1, consumes=rows.columns))
+
+
+def list_for_all(rows: DataFrame, request: Request, returns: str) -> DataFrame:
+    """Make the request for every row now, and give a row for all it has ``found``. Raises if any fails."""
+    outcomes = storage.materialize(call_per_row(rows, request, f"found array<struct<{returns}>>"))
+    _raise_first_error(outcomes)
+    return outcomes.selectExpr("inline(found)")
+
+
+def _raise_first_error(outcomes: DataFrame) -> None:
     if errors := outcomes.where("error_text IS NOT NULL").orderBy("error_text").take(1):
         raise OSError(errors[0].error_text)
 

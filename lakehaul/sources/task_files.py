@@ -50,6 +50,18 @@ def move(path: str, target: str) -> None:
     file_system.move(location, destination)
 
 
+def move_folder(path: str, target: str) -> None:
+    """:func:`move` for a folder, safe to repeat. Object stores cannot rename one, so there its files move."""
+    if exists(target) and not exists(path):
+        return
+    if _locate(path)[0].type_name not in ("s3", "gcs"):
+        move(path, target)
+        return
+    for name, found in list_folder(path, recursive=True).items():
+        if found.is_file:
+            move(f"{path}/{name}", f"{target}/{name}")
+
+
 def open_file(path: str, *, mapped: bool = False) -> pa.NativeFile:
     """Open a file for random access. With ``mapped``, a mounted one is mapped into memory."""
     file_system, location = _locate(path)

@@ -6,6 +6,7 @@ import socket
 from collections import Counter
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,11 @@ from lakehaul.defaults import CANCELLED, DEFAULT_ENDPOINT_LABEL
 from lakehaul.functions.columns import or_zero
 from lakehaul.functions.times import MICROS_PER_SECOND
 from lakehaul.operators import audit_lines
-from lakehaul.operators.audit_events import LOG_SUFFIX
 from lakehaul.operators.estimates import estimate_time
+from lakehaul.operators.joins import lookup
 from lakehaul.operators.runs import error_report, run_summary
 from lakehaul.operators.throughput import peak_speed
-from lakehaul.sources.audit_logs import read_audit_logs
+from lakehaul.sources.audit_logs import extend_logs, read_run_logs
 from lakehaul.sources.task_files import exists, task_path, touch
 from lakehaul.stores import Store
 from lakehaul.transfer.copier import RECEIPTS, Copier
@@ -215,30 +216,41 @@ def settle_stopped_runs(state: StateFolder, session_id: str) -> None:
 
     The log gets no closing line, so it still shows that the run never ended.
     """
-    for run_id in state.unsettled_runs(session_id):
-        entries = state.journal(session_id).where(F.col("run_id") == run_id)
-        results = entries.where("status IS NOT NULL")
-        reported = entries.join(results, "object_key", "left_anti").dropDuplicates(["object_key"])
-        outcome = {
-            "status": F.lit("done"),
-            "transferred_bytes": F.col("size_bytes"),
-            "resumed_bytes": F.lit(0),
-        }
-        recovered = state.record(session_id, as_journal_entries(reported.withColumns(outcome)))
-
-        events = read_audit_logs(state.spark, state.logs_dir, ["s3_key"], run_id + LOG_SUFFIX)
-        logged = events.where("event IN ('file_done', 'file_error')").selectExpr("s3_key AS object_key")
-        results = results.unionByName(recovered, allowMissingColumns=True)
-        unlogged = results.join(logged, "object_key", "left_anti")
-        state.log_lines(run_id, audit_lines.finished_lines(unlogged, in_order=True))
-        state.settle_run(run_id)
+    if state.unsettled_runs(session_id):
+        # Uploads of other sessions may be writing too, so this one keeps to its own journal folder.
+        session = storage.single_row(state.spark, session_id=session_id)
+        _settle(state, session, partial(state.record, session_id))
 
 
 def settle_sessions(state: StateFolder, sessions: DataFrame) -> None:
-    """:func:`settle_stopped_runs` for those of some open sessions in which a run has finished a file."""
+    """:func:`settle_stopped_runs` for those of some open sessions in which a run has finished a file.
+
+    All their runs are settled together, so the number of Spark jobs does not grow with them.
+    """
     begun = state.ledger().where("run_id IS NOT NULL").select("session_id").distinct()
-    for session in storage.materialize(begun.join(sessions, "session_id", "left_semi")).toLocalIterator():
-        settle_stopped_runs(state, session.session_id)
+    begun = storage.materialize(begun.join(sessions, "session_id", "left_semi"))
+    if not begun.isEmpty():
+        _settle(state, begun, partial(state.record_many, step=F.col("next_step")))
+
+
+def _settle(state: StateFolder, sessions: DataFrame, record: Callable[[DataFrame], object]) -> None:
+    runs = state.find_unsettled_runs(sessions)
+    if runs.isEmpty():
+        return
+    run_file = ["log_name", "object_key"]
+    entries = storage.materialize(lookup(state.journals(runs), runs, ["session_id", "run_id"]))
+    results = entries.where("status IS NOT NULL")
+    reported = entries.join(results.select(*run_file), run_file, "left_anti").dropDuplicates(run_file)
+    outcome = {"status": F.lit("done"), "transferred_bytes": F.col("size_bytes"), "resumed_bytes": F.lit(0)}
+    recovered = storage.materialize(as_journal_entries(reported.withColumns(outcome)))
+    record(recovered)
+
+    events = read_run_logs(runs, state.logs_dir, ["s3_key"])
+    logged = events.where("event IN ('file_done', 'file_error')").selectExpr("log_name", "s3_key object_key")
+    unlogged = results.unionByName(recovered).join(logged, run_file, "left_anti")
+    lines = storage.materialize(audit_lines.finished_lines(unlogged))
+    extend_logs(lines, runs, state.logs_dir, audit_lines.LINE_ORDER)
+    state.settle_runs(runs)
 
 
 def _unsent(plan: DataFrame) -> DataFrame:

@@ -14,20 +14,24 @@ itself, so a step that a crash cuts short loses nothing but the entries it did n
 session moves only its record, and work on open sessions lists no folder of a closed one.
 """
 
+import fnmatch
 import secrets
 from datetime import datetime, timedelta, timezone
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakehaul import storage
 from lakehaul.operators.audit_events import LOG_SUFFIX
+from lakehaul.operators.joins import spread
 from lakehaul.operators.ledger import FILE_ID
 from lakehaul.operators.manifest import resolve_options
 from lakehaul.operators.ordering import top_rows
 from lakehaul.schemas import TRANSFER_RESULTS, UPLOAD_SESSIONS
-from lakehaul.sources.task_files import publish, task_path
+from lakehaul.sources.requests import call_for_all, list_for_all
+from lakehaul.sources.task_files import exists, list_folder, move_folder, publish, task_path, touch
 
 SESSION_ID_DIGITS = 12
 
@@ -54,7 +58,7 @@ class StateFolder:
 
     def ledger(self, session_id: str | None = None) -> DataFrame:
         """The latest state of every file of one session, or of all open sessions."""
-        entries = self._open_journals() if session_id is None else self.journal(session_id)
+        entries = self.journals(self.sessions()) if session_id is None else self.journal(session_id)
         return top_rows(entries, FILE_ID, ["step"], 1, "_rank", reverse=True).drop("_rank")
 
     def journal(self, session_id: str | None = None) -> DataFrame:
@@ -64,6 +68,14 @@ class StateFolder:
         entries = storage.load_table(self.spark, self._journal_dir(session_id), _JOURNAL)
         return entries.withColumn("session_id", F.lit(session_id))
 
+    def journals(self, sessions: DataFrame) -> DataFrame:
+        """Every entry of each ``session_id``. The executors find out which of them have a journal."""
+        found = list_for_all(_session_ids(sessions), partial(_find_journal, self._top), "session_id string")
+        folders = [self._journal_dir(session_id) for (session_id,) in found.collect()]
+        if not folders:
+            return storage.empty_table(self.spark, _JOURNAL)
+        return self.spark.read.schema(_JOURNAL).option("basePath", f"{self.path}/journal").parquet(*folders)
+
     def results(self, session_id: str | None = None) -> DataFrame:
         """The entries that are transfer results, ready for ``operators.runs``."""
         return self.journal(session_id).where("status IS NOT NULL")
@@ -99,9 +111,8 @@ class StateFolder:
         storage.rename(self.spark, self._record_dir(session_id), self._record_dir(session_id, "closed"))
 
     def close_sessions(self, sessions: DataFrame) -> None:
-        """:meth:`close_session` for each ``session_id``."""
-        for session in storage.materialize(sessions.select("session_id")).toLocalIterator():
-            self.close_session(session.session_id)
+        """:meth:`close_session` for each ``session_id``, on the executors."""
+        call_for_all(storage.materialize(_session_ids(sessions)), partial(_close_session, self._top))
 
     def new_step(self, session_id: str) -> str:
         """Make the folder of a session's next step. Any Parquet file put there adds to the journal."""
@@ -119,7 +130,7 @@ class StateFolder:
         stored = self.spark.read.schema(entries.schema).parquet(step)
         return stored.withColumn("session_id", F.lit(session_id))
 
-    def record_many(self, files: DataFrame, step: int) -> None:
+    def record_many(self, files: DataFrame, step: int | Column) -> None:
         """Append entries of many sessions as a ``step`` that is later than all they have."""
         entries = _conform(files.withColumn("step", F.lit(step)), _JOURNAL).fillna({"done": False})
         entries.write.parquet(f"{self.path}/journal", "append", ["session_id", "step"])
@@ -141,6 +152,15 @@ class StateFolder:
         runs = storage.glob(self.spark, f"{self.path}/runs/{session_id}/*")
         return [run.rpartition("/")[2] for run in runs if not storage.exists(self.spark, f"{run}/settled")]
 
+    def settle_runs(self, runs: DataFrame) -> None:
+        """:meth:`settle_run` for each ``session_id`` and ``run_id``, on the executors."""
+        call_for_all(runs.select("session_id", "run_id"), partial(_settle_run, self._top))
+
+    def find_unsettled_runs(self, sessions: DataFrame) -> DataFrame:
+        """:meth:`unsettled_runs` of each ``session_id``, with where their journals and logs go on."""
+        columns = "session_id string, run_id string, next_step int, log_name string, next_part string"
+        return list_for_all(_session_ids(sessions), partial(_find_unsettled_runs, self._top), columns)
+
     def receipts_dir(self, run_id: str) -> str:
         """Where a run keeps a receipt for every whole file and chunk."""
         return f"{self._run_dir(run_id)}/receipts"
@@ -166,6 +186,10 @@ class StateFolder:
         with publish(task_path(self.spark, self._next_log_part(run_id))) as stream:
             stream.write(f"{text}\n".encode())
 
+    @property
+    def _top(self) -> str:
+        return task_path(self.spark, self.path)
+
     def _next_log_part(self, run_id: str) -> str:
         parts = storage.glob(self.spark, f"{self.log_dir(run_id)}/[0-9]*")
         return f"{self.log_dir(run_id)}/{len(parts) + 1:06d}"
@@ -186,13 +210,36 @@ class StateFolder:
         reader = self.spark.read.schema(UPLOAD_SESSIONS).option("ignoreMissingFiles", True)
         return _conform(reader.parquet(f"{self.path}/{table}"), UPLOAD_SESSIONS)
 
-    def _open_journals(self) -> DataFrame:
-        records = storage.glob(self.spark, f"{self._record_dir('*')}/*.parquet")
-        folders = {self._journal_dir(record.split("/")[-2].partition("=")[2]) for record in records}
-        folders = [folder for folder in folders if storage.exists(self.spark, folder)]
-        if not folders:
-            return storage.empty_table(self.spark, _JOURNAL)
-        return self.spark.read.schema(_JOURNAL).option("basePath", f"{self.path}/journal").parquet(*folders)
+
+def _session_ids(sessions: DataFrame) -> DataFrame:
+    return spread(sessions.select("session_id").distinct(), "session_id")
+
+
+def _find_journal(top: str, session_id: str) -> dict:
+    return {"found": [(session_id,)] if exists(f"{top}/journal/session_id={session_id}") else []}
+
+
+def _find_unsettled_runs(top: str, session_id: str) -> dict:
+    runs, found = f"{top}/runs/{session_id}", []
+    for run_id in _names_in(runs):
+        if not exists(f"{runs}/{run_id}/settled"):
+            steps = _names_in(f"{top}/journal/session_id={session_id}", "step=*")
+            next_step = max((int(step.removeprefix("step=")) for step in steps), default=-1) + 1
+            parts = _names_in(f"{top}/logs/{run_id}{LOG_SUFFIX}", "[0-9]*")
+            found.append((session_id, run_id, next_step, run_id + LOG_SUFFIX, f"{len(parts) + 1:06d}"))
+    return {"found": found}
+
+
+def _names_in(folder: str, pattern: str = "[!.]*") -> list[str]:
+    return fnmatch.filter(list_folder(folder), pattern) if exists(folder) else []
+
+
+def _settle_run(top: str, session_id: str, run_id: str) -> None:
+    touch(f"{top}/runs/{session_id}/{run_id}/settled")
+
+
+def _close_session(top: str, session_id: str) -> None:
+    move_folder(f"{top}/sessions/session_id={session_id}", f"{top}/closed/session_id={session_id}")
 
 
 def _conform(rows: DataFrame, schema: str) -> DataFrame:
