@@ -88,7 +88,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: how many each pattern finds, a digest of those, and all positions."""
+    """Each document's secrets: how often each pattern matches, a digest of the matches, and all spans."""
     docs = read_table(spark, data_dir, "documents")
     model = secret_scan.train_secret_model(secret_scan.label_samples(docs))
     kinds = [pattern.kind for pattern in secret_scan.PATTERNS]
@@ -100,7 +100,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         spelt = F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
         return F.array_join(spelt, ",")
 
-    return secret_scan.find_secrets(docs, model).select(
+    return secret_scan.find_secrets(docs, model, whole_matches=True).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds],
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

@@ -103,12 +103,26 @@ def test_packed_pieces(spark, data_dir, texts):
 def test_secret_findings(spark, data_dir, texts):
     rows = by_key(queries.secret_findings(spark, data_dir), "doc_id")
     for doc_id, text in texts.items():
-        found = test_secret_scan.by_plain_patterns(text)
+        found = test_secret_scan.by_plain_patterns(text, group=0)
         kinds, spans = Counter(kind for kind, _, _ in found), [":".join(map(str, span)) for span in found]
         assert rows[doc_id][1:5] == (kinds["assign"], kinds["access"], kinds["hex"], sha256(",".join(spans)))
         assert set(spans) <= set(rows[doc_id].spans.split(","))
 
 
+def test_secret_findings_report_an_assignment_from_its_keyword(spark, tmp_path):
+    # The credentials are made up for the test.
+    cases = {
+        f'📁é Token = "{test_secret_scan.HEX}"': (1, 0, 1, "assign:3:36,hex:12:36"),
+        f"my_apikey:{test_secret_scan.ACCESS}": (1, 1, 0, "assign:3:30,access:10:30"),
+        "API_KEY:abcde passwd='abcdef'": (1, 0, 0, "assign:14:28"),
+        None: (0, 0, 0, ""),
+    }
+    pq.write_table(arrow_table(DOCUMENTS, list(enumerate(cases))), tmp_path / "documents.parquet")
+    assert tuples(queries.secret_findings(spark, str(tmp_path))) == [
+        (doc_id, *counts, sha256(spans), spans) for doc_id, (*counts, spans) in enumerate(cases.values())
+    ]
+
+
 def test_quality_verdicts(spark, data_dir, texts):
     rows = by_key(queries.quality_verdicts(spark, data_dir), "doc_id")
     for doc_id, text in texts.items():

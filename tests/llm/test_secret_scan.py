@@ -21,9 +21,9 @@ def model(spark):
     return secret_scan.train_secret_model(secret_scan.label_samples(docs))
 
 
-def by_plain_patterns(text):
+def by_plain_patterns(text, group=2):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [(*m.span(2), "assign") for m in re.finditer(assign, text, re.A | re.I) if len(m[2]) >= 6]
+    found = [(*m.span(group), "assign") for m in re.finditer(assign, text, re.A | re.I) if len(m[2]) >= 6]
     found += [(*m.span(), "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [(*m.span(), "hex") for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return [(kind, start, end) for start, end, kind in sorted(found, key=lambda span: span[0])]
