@@ -35,8 +35,12 @@ def with_json_object(rows: DataFrame, text: str, fields: Mapping[str, str], into
     sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
     items = F.col(f"{into}.{_SEAL}")
     intact = F.col(f"{into}.corrupt").isNull() & F.get(items, 1)[_SEAL]
+    # Spark scales its size estimate by the row width in a projection, but not in a generator. If the wide
+    # variants arose in the generator, dropping them would make any table seem small enough to broadcast.
+    listed = rows.withColumn(into, F.array(F.from_json(sealed, schema, _STRICT)))
     # The generator keeps later filters from being pushed down as a second parse of the same text.
-    parsed = rows.withColumn(into, F.explode(F.array(F.from_json(sealed, schema, _STRICT))))
+    # Only an outer one adds no such filter of its own.
+    parsed = listed.withColumn(into, F.explode_outer(into))
     return parsed.withColumn(into, F.when(intact, F.get(items, 0)))
 
 

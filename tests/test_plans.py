@@ -1,5 +1,7 @@
 """Every ready-made job against its SQL statement, and the shape of its plan."""
 
+import hashlib
+import json
 import re
 import threading
 from collections import defaultdict
@@ -11,7 +13,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from lakehaul.operators.ordering import SLICE_ROWS_SETTING
 from lakehaul.plans.catalog import JOBS, specification
-from tests.support import assert_same_table, run_sql, settings
+from tests.support import assert_same_table, run_sql, settings, write_tables
 
 STATED = [name for name, job in JOBS.items() if specification(job)]
 # These move bytes between files and stores, which only Python tasks can do.
@@ -121,3 +123,19 @@ def test_a_transfer_plan_shuffles_manifest_and_inventory_once_each(spark, data_d
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
         plan = physical_plan(JOBS["transfer_plan"](spark, data_dir))
     assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize("name", ["checkpoint_drift", "recover_done_flags"])
+def test_tables_parsed_from_json_are_not_taken_for_small_ones(spark, tmp_path, monkeypatch, name):
+    # Made-up logs and torn checkpoints, whose ids alone are twice what may be broadcast.
+    ids = [hashlib.sha256(str(number).encode()).hexdigest() for number in range(2048)]
+    events = [json.dumps({"event": "file_done", "session_id": one, "s3_key": "k"}) for one in ids]
+    tables = {
+        "audit_lines": [("1.log", *line) for line in enumerate(events)],
+        "checkpoint_files": [(f"{one}.json", "{") for one in ids],
+    }
+    monkeypatch.setattr("lakehaul.plans.audit.save_table", lambda rows, _: rows)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        plan = physical_plan(JOBS[name](spark, write_tables(tmp_path, tables)))
+    assert "BroadcastExchange" not in plan
+    assert plan.count("from_json(") == len(tables)
