@@ -45,7 +45,7 @@ def adopt_checkpoints(
     entries = checkpoints.checkpoint_entries(read_checkpoints(spark, folder))
     entries = storage.materialize(lookup(entries, known, ["session_id"], "left_anti"))
     documents = entries.select(*checkpoints.SESSION_COLUMNS, (-F.unix_micros("created_at")).alias("age"))
-    chosen = top_rows(documents.distinct(), ["session_id"], ["age", "file_name"], 1)
+    chosen = storage.materialize(top_rows(documents.distinct(), ["session_id"], ["age", "file_name"], 1))
     if odd := chosen.where(~F.col("session_id").rlike(r"\A[\w.-]+\z")).first():
         raise ValueError(f"{odd.file_name} has a session id that cannot name a folder: {odd.session_id!r}")
     sessions = chosen.drop("file_name", "age", "position").withColumn("chunk_bytes", F.lit(chunk_bytes))
@@ -106,7 +106,8 @@ def _match_sources(pending: DataFrame, sources: DataFrame) -> DataFrame:
     found = sources.select(
         F.col("object_key").alias("rel_path"), F.struct(*_SOURCE, "error_text").alias("now")
     )
-    matched = lookup(pending.withColumn("rel_path", rel_path), found, ["rel_path"], "left")
+    # Spark takes a scan to be as small as its list of roots, and would broadcast every file of the trees.
+    matched = lookup(pending.withColumn("rel_path", rel_path), found.hint("merge"), ["rel_path"], "left")
     error = F.when(F.col("now").isNull(), SOURCE_GONE).otherwise(F.col("now.error_text"))
     changed = F.expr("size_bytes <> now.size_bytes OR size_bytes = 0 OR modified_at <> now.modified_at")
     return matched.select(
@@ -147,5 +148,5 @@ def _send(claims: DataFrame, store: Buckets, options: UploadOptions) -> DataFram
 
     record = storage.scratch_folder(claims.sparkSession, "copies")
     copied = copy_files(objects.withColumnRenamed("target", "object_key"), store, record, options)
-    outcomes = copied.results.withColumnRenamed("object_key", "target")
+    outcomes = copied.results.withColumnRenamed("object_key", "target").hint("merge")
     return lookup(claims.select(*FILE_ID, "target"), outcomes, ["target"]).drop("target")

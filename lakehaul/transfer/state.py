@@ -5,6 +5,7 @@
     sessions/   a record per open session
     closed/     the records of the sessions that are finished or cleaned up
     journal/    per session and step, the files whose state changed in that step
+    bulk/       the same three tables for many sessions at once, in files that the sessions share
     runs/       per session and run: receipts, progress samples, and whether it was asked to stop
     logs/       one audit log per run
 
@@ -12,10 +13,14 @@ Step 0 of a journal registers the session's files, and the ledger is each file's
 Nothing is rewritten, so saving progress costs as much as the progress made. Every entry is true by
 itself, so a step that a crash cuts short loses nothing but the entries it did not write. Closing a
 session moves only its record, and work on open sessions lists no folder of a closed one.
+
+A folder costs far more than a row, so work on many sessions makes none per session. A session's journal
+is its own folder together with its rows in ``bulk/``, and a record there is closed by noting its id.
 """
 
 import fnmatch
 import secrets
+import uuid
 from datetime import datetime, timedelta, timezone
 from functools import partial
 
@@ -25,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from lakehaul import storage
 from lakehaul.operators.audit_events import LOG_SUFFIX
-from lakehaul.operators.joins import spread
+from lakehaul.operators.joins import lookup, spread
 from lakehaul.operators.ledger import FILE_ID
 from lakehaul.operators.manifest import resolve_options
 from lakehaul.operators.ordering import top_rows
@@ -53,8 +58,11 @@ class StateFolder:
 
     def sessions(self, include_closed: bool = False) -> DataFrame:
         """The sessions that are open, or all that ever were."""
-        opened = self._read_records("sessions")
-        return opened.union(self._read_records("closed")) if include_closed else opened
+        own, bulk = self._read_records("sessions"), self._read_bulk("sessions", UPLOAD_SESSIONS)
+        if include_closed:
+            return own.union(self._read_records("closed")).union(bulk)
+        closed = self._read_bulk("closed", "session_id string, part string")
+        return own.union(bulk.join(closed, "session_id", "left_anti"))
 
     def ledger(self, session_id: str | None = None) -> DataFrame:
         """The latest state of every file of one session, or of all open sessions."""
@@ -63,18 +71,21 @@ class StateFolder:
 
     def journal(self, session_id: str | None = None) -> DataFrame:
         """Every entry of one session, or of all sessions including closed ones."""
+        bulk = self._read_bulk("journal", _JOURNAL)
         if session_id is None:
-            return storage.load_table(self.spark, f"{self.path}/journal", _JOURNAL)
+            return storage.load_table(self.spark, f"{self.path}/journal", _JOURNAL).unionByName(bulk)
         entries = storage.load_table(self.spark, self._journal_dir(session_id), _JOURNAL)
-        return entries.withColumn("session_id", F.lit(session_id))
+        own = entries.withColumn("session_id", F.lit(session_id))
+        return own.unionByName(bulk.where(F.col("session_id") == session_id))
 
     def journals(self, sessions: DataFrame) -> DataFrame:
-        """Every entry of each ``session_id``. The executors find out which of them have a journal."""
-        found = list_for_all(_session_ids(sessions), partial(_find_journal, self._top), "session_id string")
-        folders = [self._journal_dir(session_id) for (session_id,) in found.collect()]
-        if not folders:
-            return storage.empty_table(self.spark, _JOURNAL)
-        return self.spark.read.schema(_JOURNAL).option("basePath", f"{self.path}/journal").parquet(*folders)
+        """Every entry of each ``session_id``."""
+        ids = sessions.select("session_id")
+        bulk = lookup(self._read_bulk("journal", _JOURNAL), ids, ["session_id"], "left_semi")
+        if not (folders := self._find_journal_dirs(ids)):
+            return bulk
+        own = self.spark.read.schema(_JOURNAL).option("basePath", f"{self.path}/journal").parquet(*folders)
+        return own.unionByName(bulk)
 
     def results(self, session_id: str | None = None) -> DataFrame:
         """The entries that are transfer results, ready for ``operators.runs``."""
@@ -83,7 +94,7 @@ class StateFolder:
     def open_session(self, files: DataFrame, bucket: str, prefix: str, chunk_bytes: int) -> str:
         """Register ``files``, one per key, in a new session and return its id."""
         session_id = new_session_id()
-        self.record(session_id, files)
+        self._write_step(f"{self._journal_dir(session_id)}/step=0", files)
         record = storage.single_row(
             self.spark,
             bucket_name=bucket,
@@ -97,7 +108,7 @@ class StateFolder:
     def open_sessions(self, sessions: DataFrame, files: DataFrame) -> None:
         """Open many sessions at once. Their records are written last, so none shows half filled."""
         self.record_many(files, 0)
-        _conform(sessions, UPLOAD_SESSIONS).write.parquet(f"{self.path}/sessions", "append", "session_id")
+        _conform(sessions, UPLOAD_SESSIONS).write.parquet(self._bulk_dir("sessions"), "append")
 
     def open_job_sessions(self, jobs: DataFrame, files: DataFrame) -> None:
         """Open a session for each job that has ``files`` in a manifest with one row per job and key."""
@@ -108,32 +119,36 @@ class StateFolder:
 
     def close_session(self, session_id: str) -> None:
         """Take a session off the list of open ones. Its journal stays for later analysis."""
-        storage.rename(self.spark, self._record_dir(session_id), self._record_dir(session_id, "closed"))
+        if storage.exists(self.spark, record := self._record_dir(session_id)):
+            storage.rename(self.spark, record, self._record_dir(session_id, "closed"))
+        else:
+            self.close_sessions(storage.single_row(self.spark, session_id=session_id))
 
     def close_sessions(self, sessions: DataFrame) -> None:
         """:meth:`close_session` for each ``session_id``, on the executors."""
-        call_for_all(storage.materialize(_session_ids(sessions)), partial(_close_session, self._top))
+        ids, bulk = storage.materialize(_session_ids(sessions)), self._read_bulk("sessions", UPLOAD_SESSIONS)
+        # Jobs that append to one folder at the same time disturb each other's commits.
+        part = f"{self._bulk_dir('closed')}/part={uuid.uuid4().hex}"
+        ids.join(bulk, "session_id", "left_semi").write.parquet(part)
+        call_for_all(ids.join(bulk, "session_id", "left_anti"), partial(_close_session, self._top))
 
     def new_step(self, session_id: str) -> str:
         """Make the folder of a session's next step. Any Parquet file put there adds to the journal."""
         folder = self._journal_dir(session_id)
-        steps = [int(path.rpartition("=")[2]) for path in storage.glob(self.spark, f"{folder}/step=*")]
-        step = f"{folder}/step={max(steps, default=-1) + 1}"
+        step = f"{folder}/step={self._step_after(folder, self._bulk_dir('journal'))}"
         storage.touch(self.spark, f"{step}/_begun")
         return step
 
     def record(self, session_id: str, files: DataFrame) -> DataFrame:
         """Append the new state of some files as the session's next step, and return it as stored."""
-        entries = _conform(files, _JOURNAL).drop("session_id", "step").fillna({"done": False})
-        step = self.new_step(session_id)
-        entries.write.parquet(step, "append")
-        stored = self.spark.read.schema(entries.schema).parquet(step)
-        return stored.withColumn("session_id", F.lit(session_id))
+        return self._write_step(self.new_step(session_id), files).withColumn("session_id", F.lit(session_id))
 
     def record_many(self, files: DataFrame, step: int | Column) -> None:
         """Append entries of many sessions as a ``step`` that is later than all they have."""
         entries = _conform(files.withColumn("step", F.lit(step)), _JOURNAL).fillna({"done": False})
-        entries.write.parquet(f"{self.path}/journal", "append", ["session_id", "step"])
+        # The order lets a reader of one session skip the pages of the others.
+        ordered = entries.sortWithinPartitions("step", "session_id")
+        ordered.write.parquet(self._bulk_dir("journal"), "append", "step")
 
     def open_run(self, session_id: str, started_at: datetime) -> str:
         """Begin a run, named after its start or a second later if the session just had another."""
@@ -159,7 +174,8 @@ class StateFolder:
     def find_unsettled_runs(self, sessions: DataFrame) -> DataFrame:
         """:meth:`unsettled_runs` of each ``session_id``, with where their journals and logs go on."""
         columns = "session_id string, run_id string, next_step int, log_name string, next_part string"
-        return list_for_all(_session_ids(sessions), partial(_find_unsettled_runs, self._top), columns)
+        find = partial(_find_unsettled_runs, self._top, self._step_after(self._bulk_dir("journal")))
+        return list_for_all(_session_ids(sessions), find, columns)
 
     def receipts_dir(self, run_id: str) -> str:
         """Where a run keeps a receipt for every whole file and chunk."""
@@ -203,6 +219,28 @@ class StateFolder:
     def _record_dir(self, session_id: str, table: str = "sessions") -> str:
         return f"{self.path}/{table}/session_id={session_id}"
 
+    def _bulk_dir(self, table: str) -> str:
+        return f"{self.path}/bulk/{table}"
+
+    def _find_journal_dirs(self, sessions: DataFrame) -> list[str]:
+        """The journal folders of those sessions that have one of their own, as the executors find them."""
+        if not storage.exists(self.spark, f"{self.path}/journal"):
+            return []
+        found = list_for_all(_session_ids(sessions), partial(_find_journal, self._top), "session_id string")
+        return [self._journal_dir(session_id) for (session_id,) in found.collect()]
+
+    def _step_after(self, *journals: str) -> int:
+        steps = [step for folder in journals for step in storage.glob(self.spark, f"{folder}/step=*")]
+        return max((int(step.rpartition("=")[2]) for step in steps), default=-1) + 1
+
+    def _write_step(self, step: str, files: DataFrame) -> DataFrame:
+        entries = _conform(files, _JOURNAL).drop("session_id", "step").fillna({"done": False})
+        entries.write.parquet(step, "append")
+        return self.spark.read.schema(entries.schema).parquet(step)
+
+    def _read_bulk(self, table: str, schema: str) -> DataFrame:
+        return storage.load_table(self.spark, self._bulk_dir(table), schema)
+
     def _read_records(self, table: str) -> DataFrame:
         if not storage.exists(self.spark, f"{self.path}/{table}"):
             return storage.empty_table(self.spark, UPLOAD_SESSIONS)
@@ -219,12 +257,12 @@ def _find_journal(top: str, session_id: str) -> dict:
     return {"found": [(session_id,)] if exists(f"{top}/journal/session_id={session_id}") else []}
 
 
-def _find_unsettled_runs(top: str, session_id: str) -> dict:
+def _find_unsettled_runs(top: str, least_step: int, session_id: str) -> dict:
     runs, found = f"{top}/runs/{session_id}", []
     for run_id in _names_in(runs):
         if not exists(f"{runs}/{run_id}/settled"):
             steps = _names_in(f"{top}/journal/session_id={session_id}", "step=*")
-            next_step = max((int(step.removeprefix("step=")) for step in steps), default=-1) + 1
+            next_step = max([least_step, *[int(step.removeprefix("step=")) + 1 for step in steps]])
             parts = _names_in(f"{top}/logs/{run_id}{LOG_SUFFIX}", "[0-9]*")
             found.append((session_id, run_id, next_step, run_id + LOG_SUFFIX, f"{len(parts) + 1:06d}"))
     return {"found": found}
