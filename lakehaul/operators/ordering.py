export_logs_json: shuffle the log text once instead of three times

Symptom: Exporting 24 MB of audit lines wrote and read 218 MB of shuffle.
Evidence: The whole text crossed three exchanges: 79 MB to drop repeats, 79 MB to order the lines, and 59 MB to number them when read back.
Fix: Repeats are dropped inside the ordering shuffle, whose tasks now multiply with the lines, and lines are numbered in the task that reads them. All copies of one line now meet in one task.
Effect: at 1 GB of input CPU 708 -> 633 s, shuffle 2.67 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 369 -> 352 MB; at 6 GB of input CPU 3002 -> 2799 s, shuffle 16.51 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 4.43 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 687 -> 631 s, shuffle 2.67 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 369 -> 352 MB.

@@ -7,6 +7,7 @@ sample, which decides only how the work is divided and never what the result is.
 """
 
 import json
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -58,6 +59,9 @@ def with_running(
     group: Sequence[str],
     order: Sequence[str],
     row_count: int | None = None,
+    *,
+    distinct: bool = False,
+    rows_per_task: int | None = None,
     **columns: Running,
 ) -> DataFrame:
     """Add running aggregates per ``group``, in ascending ``order``.
@@ -65,18 +69,30 @@ def with_running(
     ``order`` must tell the rows of a group apart. The call runs a job to sample the keys, and large
     groups are read once more for their totals, so materialise rows that are costly to compute.
     A known ``row_count`` spares that job if all rows fit into one slice.
+
+    Args:
+        distinct: Drop repeated rows first, in the same shuffle.
+        rows_per_task: Size the tasks by rows. Spark goes by compressed bytes, which understate text.
     """
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     fits = row_count is not None and row_count <= slice_rows
-    cuts = [] if fits else _sample_cuts(rows, group, order, slice_rows)
-    if group and not cuts:
-        return running_in_slices(rows, group, [], order, None, columns)
-    sliced, cut_groups = _with_slice_number(rows, [*group, *order], cuts), None
+    cuts, row_count = ([], row_count) if fits else _sample_cuts(rows, group, order, slice_rows)
+    slices, cut_groups = [], None
+    if cuts or not group:
+        rows, slices = _with_slice_number(rows, [*group, *order], cuts), ["_slice"]
+    if rows_per_task:
+        # One key to deal by, since Spark leaves a constant group out of a window and would shuffle anew.
+        rows, slices = rows.withColumn("_slice_hash", F.hash(*group, *slices)), [*slices, "_slice_hash"]
     if cuts:
         # One SQL list, since a Python call per value would take seconds for thousands of groups.
         hashes = ", ".join(sorted({f"{cut['group_hash']}L" for cut in cuts}))
-        cut_groups = sliced.where(f"{_group_hash_sql(group)} IN ({hashes})")
-    return running_in_slices(sliced, group, ["_slice"], order, cut_groups, columns).drop("_slice")
+        cut_groups = (rows.distinct() if distinct else rows).where(f"{_group_hash_sql(group)} IN ({hashes})")
+    if rows_per_task:
+        tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(row_count / rows_per_task))
+        rows = rows.repartition(tasks, "_slice_hash")
+    if distinct:
+        rows = _distinct_in_slices(rows, [*group, *slices], order)
+    return running_in_slices(rows, group, slices, order, cut_groups, columns).drop(*slices)
 
 
 def running_in_slices(
@@ -100,9 +116,18 @@ def running_in_slices(
             for name, spec in columns.items()
         }
     )
-    if cut_groups is None:
-        return within
+    return within if cut_groups is None else carry_across_slices(within, group, slices, cut_groups, columns)
+
 
+def carry_across_slices(
+    within: DataFrame,
+    group: Sequence[str],
+    slices: Sequence[str],
+    cut_groups: DataFrame,
+    columns: Mapping[str, Running],
+) -> DataFrame:
+    """Extend ``columns`` that run ``within`` each slice by what its group's other slices carry into it."""
+    slice_key = [*group, *slices]
     totals = cut_groups.groupBy(*slice_key).agg(
         *[spec.aggregate(spec.value).alias(name) for name, spec in columns.items()]
     )
@@ -175,24 +200,36 @@ def _frame(
     return ordered.rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
 
 
-def _sample_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str], slice_rows: int) -> list[dict]:
+def _distinct_in_slices(rows: DataFrame, slice_key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep the first of equal rows. A later window in ``order`` needs no shuffle or sort of its own."""
+    others = [name for name in rows.columns if name not in (*slice_key, *order)]
+    by_all = _frame(slice_key, [*order, *others], reverse=False)
+    is_first = F.rank().over(by_all) == F.row_number().over(by_all)
+    return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+
+
+def _sample_cuts(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], slice_rows: int
+) -> tuple[list[dict], int]:
     """Pick sorted keys that divide the large groups evenly, each with the hash of its group.
 
     The cuts become literals, so they are the same in every stage and in every retried task.
+    They come with the number of rows that the sample stands for.
     """
-    keys = ", ".join([*group, *order])
+    keys, rows_per_key = ", ".join([*group, *order]), max(slice_rows // _KEYS_PER_CUT, 1)
     drawn = rows.selectExpr(
         f"named_struct('key', struct({keys}), 'group_hash', {_group_hash_sql(group)}) AS cut",
         f"xxhash64({keys}) AS draw",
         f"pmod(hash({keys}), {_SAMPLE_LANES}) AS lane",
-    ).where(f"draw % {max(slice_rows // _KEYS_PER_CUT, 1)} = 0")
+    ).where(f"draw % {rows_per_key} = 0")
     sample = top_rows(drawn, ["lane"], ["draw"], _EARLY_LIMIT).selectExpr(
         "sort_array(collect_list(cut)) AS cuts"
     )
     # A key becomes a cut only if a whole slice before it belongs to its group.
     chosen = f"""filter(cuts, (cut, place) ->
         place % {_KEYS_PER_CUT} = 0 AND cut.group_hash = get(cuts, place - {_KEYS_PER_CUT}).group_hash)"""
-    return json.loads(sample.selectExpr(f"to_json({chosen})").first()[0])
+    cuts, sampled_keys = sample.selectExpr(f"to_json({chosen})", "size(cuts)").first()
+    return json.loads(cuts), sampled_keys * rows_per_key
 
 
 def _with_slice_number(rows: DataFrame, keys: Sequence[str], cuts: list[dict]) -> DataFrame:

@@ -160,7 +160,7 @@ def export_logs_json(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Export all readable events as JSON lines for outside tools, and return the export as read."""
     out_dir = out_dir or scratch_folder(spark, "log-export")
     events = parse_events(read_table(spark, data_dir, "audit_lines"), [])
-    export_audit_json(events.distinct(), out_dir)
+    export_audit_json(events, out_dir)
     names = F.sort_array(F.array_distinct(F.json_object_keys("line_text")))
     return read_audit_logs(spark, out_dir, []).select(
         "log_name",

@@ -5,6 +5,7 @@ path order, which is how a running upload adds to its log. Spark's file sources
 some names and cannot open others, so the executors list and read logs themselves, in byte ranges.
 """
 
+import math
 import os
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
@@ -21,10 +22,10 @@ from pyspark.sql import functions as F
 
 from lakehaul import storage
 from lakehaul.defaults import MIB
-from lakehaul.functions.columns import or_zero
+from lakehaul.functions.columns import sum_if
 from lakehaul.operators.audit_events import ALL_FIELDS, LOG_SUFFIX, event_table, parse_events
 from lakehaul.operators.joins import spread
-from lakehaul.operators.ordering import running_in_slices, running_sum, with_running
+from lakehaul.operators.ordering import carry_across_slices, running_in_slices, running_sum, with_running
 from lakehaul.sources import task_files
 from lakehaul.sources.crawl import LIST, crawl
 from lakehaul.sources.mounted import write_range
@@ -35,6 +36,8 @@ DEFAULT_RANGE_BYTES = 16 * MIB
 
 _PARTITION = "log_name="
 _LINE_TAIL_BYTES = 1 << 14
+# Log lines have some hundred bytes, so a writing task sorts about ten megabytes however many there are.
+_LINES_PER_TASK = 1 << 15
 
 
 class _LogEntry(NamedTuple):
@@ -93,25 +96,31 @@ def import_audit_logs(spark: SparkSession, folder: str, out_dir: str) -> DataFra
     return storage.save_table(event_table(read_audit_logs(spark, folder)), out_dir)
 
 
-def write_logs(lines: DataFrame, folder: str, order: Sequence[str]) -> None:
+def write_logs(lines: DataFrame, folder: str, order: Sequence[str], *, distinct: bool = False) -> None:
     """Write the ``line_text`` of each ``log_name``, in ``order``, into a new folder.
 
     The folder gets its name only when it is complete. On a mounted file system every log becomes
     one plain file: a running sum gives each line its byte offset, so many tasks fill a large file
     side by side, and a repeated task writes the same bytes again. File systems without such writes
-    get a folder of ordered parts per log.
+    get a folder of ordered parts per log. With ``distinct``, rows equal in all columns are written once.
     """
     spark = lines.sparkSession
     with storage.staged_folder(spark, folder) as staged:
         mounted = storage.mounted_path(spark, staged)
         if mounted is None:
+            lines = lines.distinct() if distinct else lines
             ordered = lines.orderBy("log_name", *order).select("log_name", "line_text")
             ordered.write.mode("append").partitionBy("log_name").text(staged)
             return
-        encoded = lines.select(
-            "log_name", *order, F.concat("line_text", F.lit("\n")).cast("binary").alias("data")
+        encoded = lines.withColumn("data", F.concat("line_text", F.lit("\n")).cast("binary"))
+        placed = with_running(
+            encoded.drop("line_text"),
+            ["log_name"],
+            order,
+            distinct=distinct,
+            rows_per_task=_LINES_PER_TASK,
+            end=running_sum(F.octet_length("data")),
         )
-        placed = with_running(encoded, ["log_name"], order, end=running_sum(F.octet_length("data")))
         ranges = placed.selectExpr("log_name", "end - octet_length(data) AS start", "end", "data")
         ranges.mapInArrow(partial(_fill_files, mounted), "lines bigint").agg(F.sum("lines")).first()
 
@@ -142,9 +151,13 @@ def export_audit_json(events: DataFrame, folder: str) -> None:
     """Write events as clean JSON lines, one file per log, for outside tools.
 
     The source text is exported, so unknown, null and mistyped fields survive as they were logged.
+    An event that was delivered twice is written once.
     """
-    text = F.btrim("line_text", F.lit(" \t\r")).alias("line_text")
-    write_logs(events.select("log_name", "line_no", text), folder, ["line_no"])
+    text = F.btrim("line_text", F.lit(" \t\r"))
+    # Lines that differ only in the white space around them are not repeats of each other.
+    padding = F.replace("line_text", text, F.lit("|"))
+    lines = events.select("log_name", "line_no", text.alias("line_text"), padding.alias("padding"))
+    write_logs(lines, folder, ["line_no"], distinct=True)
 
 
 def _fill_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,34 +220,37 @@ def _read_numbered(files: DataFrame, pick: Callable[[DataFrame], DataFrame]) ->
     range_bytes = int(spark.conf.get(RANGE_BYTES_SETTING, str(DEFAULT_RANGE_BYTES)))
     files = files.where("size_bytes > 0")
     is_cut = (F.col("size_bytes") > range_bytes) | (F.col("part") != "")
-    total_bytes, cut_files = files.agg(or_zero(F.sum("size_bytes")), F.count_if(is_cut)).first()
-    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // (4 * range_bytes))
-
-    def picked(some: DataFrame) -> DataFrame:
+    whole_bytes, cut_bytes = files.agg(sum_if(~is_cut, "size_bytes"), sum_if(is_cut, "size_bytes")).first()
+    log, place, count = ["log_name"], ["part", "start"], {"line_no": running_sum(F.lit(1))}
+
+    # After an aggregate, unlike after mapInArrow, Spark still knows that each range lies in one task.
+    # Its lines are therefore numbered where they are read, without a shuffle.
+    @F.arrow_udf("array<binary>")
+    def read(paths: pa.Array, starts: pa.Array, sizes: pa.Array) -> list[bytes]:
+        return _read_ranges(range_bytes, paths, starts, sizes)
+
+    def picked(some: DataFrame, size_bytes: int) -> DataFrame:
+        # A task sorts what it reads. At half a range each, full ranges seldom meet in one.
+        tasks = max(spark.sparkContext.defaultParallelism, math.ceil(2 * size_bytes / range_bytes))
         ranges = some.selectExpr("*", f"explode(sequence(0, size_bytes - 1, {range_bytes})) AS start")
-        lines = ranges.repartition(tasks, "path", "start").mapInArrow(
-            partial(_read_ranges, range_bytes),
-            "log_name string, part string, start bigint, lines array<binary>",
-        )
-        each_line = lines.selectExpr("log_name", "part", "start", "posexplode(lines) AS (row, line_text)")
-        return pick(each_line.withColumn("line_text", F.col("line_text").cast("string")))
-
-    lines, cut_logs = picked(files.where(~is_cut)), None
-    if cut_files:
+        by_range = ranges.repartition(tasks, *log, *place).groupBy(*log, *place)
+        lines = by_range.agg(read("path", "start", "size_bytes").alias("lines"))
+        each_line = lines.selectExpr(*log, *place, "posexplode(lines) AS (row, line_text)")
+        texts = each_line.withColumn("line_text", F.col("line_text").cast("string"))
+        return running_in_slices(pick(texts), log, place, ["row"], None, count)
+
+    lines = picked(files.where(~is_cut), whole_bytes)
+    if cut_bytes:
         # A log of several ranges is needed twice, to count each range and to number its lines.
-        cut_logs = storage.materialize(picked(files.where(is_cut)))
-        lines = lines.union(cut_logs)
-    count = {"line_no": running_sum(F.lit(1))}
-    numbered = running_in_slices(lines, ["log_name"], ["part", "start"], ["row"], cut_logs, count)
-    return numbered.drop("part", "start", "row")
+        cut_logs = storage.materialize(picked(files.where(is_cut), cut_bytes))
+        lines = lines.union(carry_across_slices(cut_logs, log, place, cut_logs, count))
+    return lines.drop(*place, "row")
 
 
-def _read_ranges(range_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, asked in enumerate(batch.select(["path", "start", "size_bytes"]).to_pylist()):
-            text = pa.array(_whole_lines(length=range_bytes, **asked), pa.binary())
-            place = batch.select(["log_name", "part", "start"]).slice(row, len(text))
-            yield place.append_column("lines", pc.split_pattern(text, "\n"))
+def _read_ranges(range_bytes: int, paths: pa.Array, starts: pa.Array, sizes: pa.Array) -> list[bytes]:
+    asked = zip(paths.to_pylist(), starts.to_pylist(), sizes.to_pylist())
+    texts = [text for path, start, size in asked for text in _whole_lines(path, start, range_bytes, size)]
+    return [line for text in texts for line in text.split(b"\n")]
 
 
 def _whole_lines(path: str, start: int, length: int, size_bytes: int) -> list[bytes]:

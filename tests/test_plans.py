@@ -125,6 +125,23 @@ def test_a_transfer_plan_shuffles_manifest_and_inventory_once_each(spark, data_d
     assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 2
 
 
+def test_an_export_shuffles_its_lines_once(spark, data_dir, monkeypatch):
+    plans, map_in_arrow = [], DataFrame.mapInArrow
+
+    def noted(rows, *arguments):
+        plans.append(physical_plan(rows))
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(DataFrame, "mapInArrow", noted)
+    # As for a table with enough splits of its own.
+    monkeypatch.setattr("lakehaul.sources.tables.spread", lambda rows, *keys: rows)
+    reading = physical_plan(JOBS["export_logs_json"](spark, data_dir))
+    (writing,) = [plan for plan in plans if "FileScan parquet" in plan]
+    assert (writing.count("Exchange"), writing.count("Sort [")) == (1, 1)
+    after_the_read, _ = reading.split("Generate posexplode")
+    assert "Window" in after_the_read and "Exchange" not in after_the_read
+
+
 @pytest.mark.parametrize("name", ["checkpoint_drift", "recover_done_flags"])
 def test_tables_parsed_from_json_are_not_taken_for_small_ones(spark, tmp_path, monkeypatch, name):
     # Made-up logs and torn checkpoints, whose ids alone are twice what may be broadcast.

@@ -57,6 +57,29 @@ def test_running_aggregates_equal_a_plain_window(spark, rows, group, slice_rows)
     assert tuples(actual) == tuples(expected)
 
 
+@pytest.mark.parametrize("slice_rows", [16, 10**6])
+def test_running_aggregates_can_count_repeated_rows_once(spark, rows, slice_rows):
+    repeated = rows.union(rows.where("id % 3 = 0")).union(rows.where("id % 5 = 0"))
+    total = F.coalesce(F.sum("amount").over(Window.partitionBy("team").orderBy("name", "id")), F.lit(0))
+    with settings(spark, {ordering.SLICE_ROWS_SETTING: slice_rows}):
+        actual = ordering.with_running(
+            repeated, ["team"], ["name", "id"], distinct=True, total=ordering.running_sum("amount")
+        )
+    assert tuples(actual) == tuples(rows.withColumn("total", total))
+
+
+def test_tasks_sized_by_rows_multiply_with_a_hot_group(spark):
+    one_group = spark.range(40_000).withColumn("team", F.lit("hot"))
+    with settings(spark, {ordering.SLICE_ROWS_SETTING: 400}):
+        numbered = ordering.with_running(
+            one_group, ["team"], ["id"], rows_per_task=1000, position=ordering.running_sum(F.lit(1))
+        )
+    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.expr("position = id + 1")))
+    shares = [correct for _, correct in tasks.collect()]
+    assert sum(shares) == 40_000
+    assert max(shares) < 4000
+
+
 def test_a_hot_group_is_numbered_by_many_tasks(spark):
     one_group = spark.range(40_000).withColumn("team", F.lit("hot"))
     spread_out = {

@@ -157,6 +157,26 @@ def test_browsing_a_log_folder(spark, damaged_logs):
         logs(spark, damaged_logs, "c.LOG")
 
 
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_an_export_drops_exact_repeats_and_keeps_other_odd_events(
+    spark, tiny_slices, tmp_path, monkeypatch, is_mounted
+):
+    if not is_mounted:
+        monkeypatch.setattr(storage, "mounted_path", lambda spark, path: None)
+    # Made up for the test: a long log, events that share a number or have none, and unreadable lines.
+    long = [("long.log", number, f'{{"n": {number}}}') for number in range(1, 201)]
+    texts = ['{"a": 1}', '{"b": 2}', ' {"a": 1}', '{"a": 1} ']
+    tied = [("tied.log", number, text) for number in (None, 7) for text in texts]
+    unreadable = [(None, 1, "{}"), ("none.log", 1, None), ("none.log", 2, ""), ("long.log", 0, '{"n')]
+    tables = write_tables(tmp_path, {"audit_lines": (long + tied + unreadable) * 2 + long[::3]})
+    exported = JOBS["export_logs_json"](spark, tables, str(tmp_path / "export"))
+    rows = tuples(exported, "log_name", "position", "json_text")
+    assert rows[:200] == long
+    assert [row[:2] for row in rows[200:]] == [("tied.log", position) for position in range(1, 9)]
+    for same_number in (rows[200:204], rows[204:]):
+        assert sorted(text for *_, text in same_number) == sorted(map(str.strip, texts))
+
+
 def test_each_written_event_has_the_fields_of_its_type(spark, tmp_path):
     def result(number, status, **more):
         file = {"object_key": f"k{number}", "local_path": "/f", "size_bytes": 1280, "resumed_bytes": 0}
