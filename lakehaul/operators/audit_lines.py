write_audit_logs: make both lines of a result or run in one pass

Symptom: Logging 18 MB of transfer results wrote 133 MB of shuffle and read 143 MB.
Evidence: Each of four united branches computed its own input, so the results were shuffled for queued and again for finished lines (24 and 19 MB), and the run totals and their joins ran twice.
Fix: Each result and each run gives its two lines at once. Side by side they also compress better in the ordering shuffle (54 -> 44 MB).
Effect, together with 1 more commit on this code: at 1 GB of input CPU 705 -> 614 s, shuffle 1.53 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.17 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 252 -> 105 MB; at 6 GB of input CPU 2130 -> 2206 s, shuffle 9.60 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.02 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 503 -> 570 MB; with hot keys, at 1 GB of input CPU 676 -> 664 s, shuffle 1.54 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.17 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 252 -> 143 MB.

@@ -3,6 +3,8 @@
 Every function returns ``log_name``, ``line_text`` and the :data:`LINE_ORDER` columns. A log holds
 its start, the files as they were queued in key order, their outcomes as they finished, and its end.
 A line has the fields of its own event type only, and leaves out those that are not known.
+
+Given ``into``, a function keeps all its rows instead, and adds each one's line as a struct of that name.
 """
 
 from functools import cache
@@ -29,38 +31,42 @@ _FILE_NAMES = {"local_path": "local_path", "s3_key": "object_key"}
 
 
 def audit_log_lines(results: DataFrame, runs: DataFrame) -> DataFrame:
-    """Whole logs for ``results`` without repeats. ``runs`` is their summary with the options."""
-    return (
-        session_start_lines(runs)
-        .unionByName(queued_lines(results))
-        .unionByName(finished_lines(results))
-        .unionByName(session_end_lines(runs))
-    )
+    """Whole logs for ``results`` without repeats. ``runs`` is their summary with the options.
+
+    Each row gives both of its lines at once, so that neither table is computed twice. Side by side,
+    the two lines of a file also compress well in a shuffle, since they share its path and key.
+    """
+    of_runs = session_end_lines(session_start_lines(runs, into="_opening"), into="_closing")
+    of_files = finished_lines(queued_lines(results, into="_opening"), into="_closing")
+    both = F.inline(F.array("_opening", "_closing"))
+    return of_runs.select(both).unionByName(of_files.select(both)).where("line_text IS NOT NULL")
 
 
-def session_start_lines(runs: DataFrame) -> DataFrame:
+def session_start_lines(runs: DataFrame, *, into: str | None = None) -> DataFrame:
     """Who sends what to where. ``user``, ``hostname``, ``platform`` and ``resume`` are optional."""
     unknown = {"user", "hostname", "platform", "resume"}.difference(runs.columns)
-    return _run_lines(runs.withColumns(dict.fromkeys(unknown, F.lit(None))), _start_text(), _START)
+    return _run_lines(runs.withColumns(dict.fromkeys(unknown, F.lit(None))), _start_text(), _START, into)
 
 
-def queued_lines(results: DataFrame, *, in_order: bool = False) -> DataFrame:
+def queued_lines(results: DataFrame, *, in_order: bool = False, into: str | None = None) -> DataFrame:
     """A skip or a start for every result.
 
     ``in_order`` sorts the lines, before their text is built and so without shuffling it.
     """
-    return _lines(_placed(results, _QUEUED, "0L", "object_key", in_order), _queued_text())
+    return _lines(_placed(results, _QUEUED, "0L", "object_key", in_order), _queued_text(), into)
 
 
-def finished_lines(results: DataFrame, *, in_order: bool = False) -> DataFrame:
-    """A success or an error for every result that is no skip."""
-    sent = _placed(results.where("status <> 'skipped'"), _FINISHED, "unix_micros(ended_at)", "''", in_order)
-    return _lines(_with_speed(sent, "size_bytes"), _finished_text())
+def finished_lines(results: DataFrame, *, in_order: bool = False, into: str | None = None) -> DataFrame:
+    """A success or an error for every result that is no skip. In ``into``, a skip has a null text."""
+    is_sent = F.col("status") != "skipped"
+    rows = results if into else results.where(is_sent)
+    placed = _placed(rows, _FINISHED, "unix_micros(ended_at)", "''", in_order)
+    return _lines(_with_speed(placed, "size_bytes"), F.when(is_sent, _finished_text()), into)
 
 
-def session_end_lines(runs: DataFrame) -> DataFrame:
+def session_end_lines(runs: DataFrame, *, into: str | None = None) -> DataFrame:
     """The closing totals of each run."""
-    return _run_lines(_with_speed(runs, "transferred_bytes"), _end_text(), _END)
+    return _run_lines(_with_speed(runs, "transferred_bytes"), _end_text(), _END, into)
 
 
 def benchmark_lines(runs: DataFrame) -> DataFrame:
@@ -166,14 +172,15 @@ def _placed(results: DataFrame, phase: int, sort_us: str, sort_key: str, in_orde
     return placed.orderBy("run_id", *LINE_ORDER) if in_order else placed
 
 
-def _run_lines(runs: DataFrame, text: Column, phase: int) -> DataFrame:
+def _run_lines(runs: DataFrame, text: Column, phase: int, into: str | None = None) -> DataFrame:
     place = [f"{phase} AS phase", "0L AS sort_us", "'' AS sort_key", "0L AS sort_id"]
-    return _lines(runs.selectExpr("*", *place), text)
+    return _lines(runs.selectExpr("*", *place), text, into)
 
 
-def _lines(rows: DataFrame, text: Column) -> DataFrame:
+def _lines(rows: DataFrame, text: Column, into: str | None) -> DataFrame:
     log_name = F.concat("run_id", F.lit(LOG_SUFFIX)).alias("log_name")
-    return rows.select(log_name, *LINE_ORDER, text.alias("line_text"))
+    line = [log_name, *LINE_ORDER, text.alias("line_text")]
+    return rows.withColumn(into, F.struct(*line)).drop(*LINE_ORDER) if into else rows.select(*line)
 
 
 def _rounded(value: ColumnOrName, places: int) -> Column:

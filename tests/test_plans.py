@@ -142,6 +142,19 @@ def test_an_export_shuffles_its_lines_once(spark, data_dir, monkeypatch):
     assert "Window" in after_the_read and "Exchange" not in after_the_read
 
 
+def test_log_lines_take_one_pass_over_the_results_and_one_over_the_runs(spark, data_dir, monkeypatch):
+    plans = []
+
+    def noted(rows):
+        plans.append(physical_plan(rows))
+        return rows
+
+    monkeypatch.setattr("lakehaul.plans.logs.materialize", noted)
+    JOBS["write_audit_logs"](spark, data_dir)
+    # The results for their lines and for their totals, the sessions and the jobs.
+    assert [plan.count("FileScan parquet") for plan in plans] == [4]
+
+
 @pytest.mark.parametrize("name", ["checkpoint_drift", "recover_done_flags"])
 def test_tables_parsed_from_json_are_not_taken_for_small_ones(spark, tmp_path, monkeypatch, name):
     # Made-up logs and torn checkpoints, whose ids alone are twice what may be broadcast.

@@ -242,6 +242,29 @@ def test_each_written_event_has_the_fields_of_its_type(spark, tmp_path):
     assert tuples(verdicts, "verdict", "unaccounted_files") == [("consistent", 0)]
 
 
+def test_odd_results_are_logged_and_exact_repeats_count_once(spark, tmp_path):
+    def result(number, key, status, **more):
+        file = {"object_key": key, "status": status, "size_bytes": 5, "transferred_bytes": 0}
+        return {"result_id": number, "run_id": "r", "ended_at": at(number or 0), **file, **more}
+
+    same_id = [result(1, "a", "done"), result(1, "a", "done", transferred_bytes=5)]
+    with_nulls = [result(None, None, "failed"), result(2, "b", None), result(3, "c", "skipped")]
+    tables = write_tables(tmp_path, {"transfer_results": (same_id + with_nulls) * 2})
+    logged = JOBS["write_audit_logs"](spark, tables, str(tmp_path / "logs"))
+    assert tuples(logged, "position", "event", "s3_key", "byte_count", "file_count") == [
+        (1, "session_start", None, 25, 5),
+        (2, "file_start", None, 5, None),
+        (3, "file_start", "a", 5, None),
+        (4, "file_start", "a", 5, None),
+        (5, "file_start", "b", 5, None),
+        (6, "file_skipped", "c", None, None),
+        (7, "file_error", None, None, None),
+        (8, "file_done", "a", 5, None),
+        (9, "file_done", "a", 5, None),
+        (10, "session_end", None, 5, 2),
+    ]
+
+
 def test_a_checkpoint_folder_reads_like_its_table(spark, awkward_dir, tmp_path):
     rows = read_table(spark, awkward_dir, "checkpoint_files").collect()
     documents = {name: body.encode() for name, body in rows}
