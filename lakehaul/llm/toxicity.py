@@ -48,6 +48,7 @@ _WINDOW_CHARACTERS = 800
 # An n-gram that says nothing about the label reaches this chi-squared statistic one time in 2,000.
 _SIGNIFICANT = 12.0
 _ROWS_PER_FIT_TASK = 4_000
+_FILES_PER_FIT_TASK = 16
 # N-grams take about 100 bytes a character, so a very long text is gone through in stretches.
 _STRETCH_CHARACTERS = 1 << 19
 
@@ -150,8 +151,8 @@ def train_toxicity_model(
         features = _choose_features(sample, toxic, clean)
         if len(features.hashes) == 0:
             return ToxicityModel(features, np.zeros(0), float(np.log((toxic + 1) / (clean + 2))))
-        scaled = _sparse_examples(sample, features, f"{folder}/examples")
-        examples = scaled.repartition(1 + (toxic + clean) // _ROWS_PER_FIT_TASK)
+        tasks = 1 + (toxic + clean) // _ROWS_PER_FIT_TASK
+        examples = _sparse_examples(sample, features, f"{folder}/examples", tasks)
         regression = LogisticRegression(
             regParam=penalty / (toxic + clean), standardization=False, tol=1e-4, maxIter=10_000
         )
@@ -247,15 +248,23 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     yield {"hash": seen, "in_toxic": counts[1, seen], "in_clean": counts[0, seen]}
 
 
-def _sparse_examples(sample: DataFrame, features: NgramFeatures, path: str) -> DataFrame:
-    """Each text's ``label`` and its ``features`` as a sparse vector, kept in a new table at ``path``."""
+def _sparse_examples(sample: DataFrame, features: NgramFeatures, path: str, tasks: int) -> DataFrame:
+    """Each text's ``label`` and its ``features`` as a sparse vector, kept in a new table at ``path``.
+
+    The ``tasks`` share out the table's files. A shuffle instead would run four times, since the fit
+    plans its input anew for each use, and the vectors are several times the size of their texts.
+    """
     columns = "label int, indices array<int>, values array<double>"
     vector = f"struct(0Y AS type, {len(features.hashes)} AS size, indices, values) AS features"
     rows = map_batches(sample, partial(_feature_rows, features), columns).selectExpr("label", vector)
+    writer = rows.write
+    if tasks > 1:
+        # Small files make for even shares.
+        writer = writer.option("maxRecordsPerFile", _ROWS_PER_FIT_TASK // _FILES_PER_FIT_TASK)
     # No SQL function makes a sparse vector, but Parquet stores one as just this struct.
-    rows.write.parquet(path, compression="zstd")
+    writer.parquet(path, compression="zstd")
     schema = StructType().add("label", "integer").add("features", VectorUDT())
-    return sample.sparkSession.read.schema(schema).parquet(path)
+    return sample.sparkSession.read.schema(schema).parquet(path).coalesce(tasks)
 
 
 def _feature_rows(features: NgramFeatures, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

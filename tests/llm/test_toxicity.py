@@ -17,8 +17,7 @@ def rude(seed, ending=""):
     return f"{prose(seed, 15)} {INSULTS[seed % 2]}{ending}, {prose(-seed, 15)}"
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+def trained_on_odd_rows(spark):
     rows = [(number, rude(number) if number < 60 else prose(number, 30)) for number in range(300)]
     labels = [(number, int(number < 60)) for number in range(300)]
     odd_labels = [(0, 0), (1, 1), (None, 1), (9001, 0), (9005, None), (404, 1)]
@@ -26,6 +25,11 @@ def model(spark):
     return toxicity.train_toxicity_model(docs, frame(spark, LABELS, labels + odd_labels))
 
 
+@pytest.fixture(scope="module")
+def model(spark):
+    return trained_on_odd_rows(spark)
+
+
 def test_held_out_texts_are_told_apart_even_with_unseen_endings(model):
     texts = [rude(seed, "ish").upper() for seed in range(500, 550)]
     texts += [prose(seed, 30) for seed in range(550, 650)]
@@ -49,6 +53,23 @@ def test_near_copies_of_one_toxic_text_do_not_crowd_out_other_insults(spark):
     assert (model.probabilities(pa.array(texts)).to_numpy() >= 0.5).tolist() == [True] * 51 + [False] * 100
 
 
+def test_examples_are_shared_out_without_a_shuffle_and_teach_the_same(spark, model, monkeypatch):
+    seen, fit = {}, toxicity.LogisticRegression.fit
+
+    def noted(regression, examples):
+        seen["plan"] = examples._jdf.queryExecution().executedPlan().toString()
+        seen["shares"] = np.bincount(examples.selectExpr("spark_partition_id()").toArrow()[0])
+        return fit(regression, examples)
+
+    monkeypatch.setattr(toxicity.LogisticRegression, "fit", noted)
+    monkeypatch.setattr(toxicity, "_ROWS_PER_FIT_TASK", 160)
+    shared = trained_on_odd_rows(spark)
+    assert "Exchange" not in seen["plan"]
+    assert (len(seen["shares"]), sum(seen["shares"])) == (2, 301) and max(seen["shares"]) <= 220
+    assert shared.features.hashes.tolist() == model.features.hashes.tolist()
+    assert [shared.intercept, *shared.weights] == pytest.approx([model.intercept, *model.weights], abs=1e-6)
+
+
 def test_the_end_of_a_long_text_counts(model):
     clean = prose("long", 20_000)
     scores = model.probabilities(pa.array([clean, clean + f" {INSULTS[0]}" * 300])).to_pylist()
